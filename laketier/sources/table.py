@@ -165,8 +165,7 @@ class Table:
             return
         base = self.version()
         if base.number and base.schema.simpleString() != rows.schema.simpleString():
-            stored = empty_rows(self.spark, base.schema)
-            rows = stored.unionByName(rows, allowMissingColumns=True)
+            rows = _widened(rows, base.schema)
         self._publish("append", rows, base, batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -313,6 +312,15 @@ def _in_files(files: Collection[str]) -> Column:
     return F.expr(f"{_FILE_NAME} IN ({', '.join(map(repr, files))})")
 
 
+def _widened(rows: DataFrame, stored: T.StructType) -> DataFrame:
+    """The rows under the stored columns followed by their own, whose metadata is kept."""
+    widened = empty_rows(rows.sparkSession, stored).unionByName(rows, allowMissingColumns=True)
+    for column in rows.schema:
+        if column.metadata and column.name not in stored.names:
+            widened = widened.withMetadata(column.name, column.metadata)
+    return widened
+
+
 def _reads_as(stored: T.DataType, wanted: T.DataType) -> bool:
     """Whether Spark's Parquet reader can present ``stored`` values as ``wanted``."""
     match stored, wanted:
