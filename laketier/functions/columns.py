@@ -1,4 +1,4 @@
-"""Small helpers for building predicates over lists of columns."""
+"""Small helpers for building expressions over lists of columns."""
 
 import operator
 from collections.abc import Iterable
@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def packed(names: Iterable[str]) -> Column:
+    """The named columns as one struct, which sorts by them in turn and is never null."""
+    return F.expr(f"struct({', '.join(map(quoted, names))})")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
@@ -25,7 +30,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """True when none of the named columns is null."""
-    return all_of(F.isnotnull(name) for name in names)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
 def holds(condition: Column) -> Column:
@@ -40,4 +45,4 @@ def is_finite(number: Column) -> Column:
 
 def listed(names: Column) -> Column:
     """The non-null elements of an array as comma-separated text; null if there are none."""
-    return F.when(F.size(F.array_compact(names)) > 0, F.array_join(names, ","))
+    return F.when(F.array_max(names).isNotNull(), F.array_join(names, ","))

@@ -1,25 +1,12 @@
-"""Size checks, detection of hot keys, and a join that no single key can overload.
+"""Detection of hot keys, and joins that no single key can overload."""
 
-Two session settings tune this module:
+from collections.abc import Collection, Sequence
 
-``spark.laketier.smallInputBytes``
-    Inputs up to this size on storage are not examined for skew: one task could handle them.
-``spark.laketier.hotKeyRows``
-    A key with more rows than this is spread over several tasks.
-"""
-
-import operator
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketier.functions.columns import all_of
-from laketier.sources.scratch import materialize
-
-SMALL_INPUT_BYTES = "spark.laketier.smallInputBytes"
-HOT_KEY_ROWS = "spark.laketier.hotKeyRows"
-_DEFAULTS = {SMALL_INPUT_BYTES: 8 * 2**20, HOT_KEY_ROWS: 100_000}
+from laketier.functions.columns import quoted
+from laketier.sizing import HOT_KEY_ROWS, fits_broadcast, is_small, setting, shuffle_width
 
 # A key on the threshold of being hot shows up this many times in the sample.
 SAMPLES_PER_TASK = 16
@@ -27,34 +14,23 @@ SAMPLES_PER_TASK = 16
 MAX_HOT_KEYS = 1_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads is small, judged from file sizes without a job."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(_size_of(scans.apply(index)) for index in range(scans.size()))
-    return total <= _setting(rows.sparkSession, SMALL_INPUT_BYTES)
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """Materialize rows that are about to be read several times, unless recomputing is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def sample_keys(rows: DataFrame, keys: Sequence[str], *columns: Column) -> DataFrame:
     """A thin sample of ``rows`` for planning, with the hash of their keys as column ``key``."""
-    fraction = min(1.0, SAMPLES_PER_TASK / _setting(rows.sparkSession, HOT_KEY_ROWS))
-    return rows.select(F.xxhash64(*keys).alias("key"), *columns).sample(fraction, seed=0)
+    fraction = min(1.0, SAMPLES_PER_TASK / setting(rows.sparkSession, HOT_KEY_ROWS))
+    return rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"), *columns)
 
 
-def hot_keys(sample: DataFrame) -> dict[int, int]:
+def frequent_keys(sample: DataFrame) -> dict[int, int]:
     """The hashes of the hot keys in a ``sample_keys`` sample, and how often each was drawn."""
-    counts = sample.groupBy("key").count().where(F.col("count") >= SAMPLES_PER_TASK)
+    counts = sample.groupBy("key").count().where(f"count >= {SAMPLES_PER_TASK}")
     return dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Collection[int]:
+    """The hashes of the keys that have too many rows for one task."""
+    return () if is_small(rows) else frequent_keys(sample_keys(rows, keys))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -68,11 +44,11 @@ def lookup(
     keys of ``rows`` are salted, and only their table rows are replicated. Adaptive skew handling
     cannot be relied on instead: it gives up when one side of the join is an aggregate.
     """
-    if is_small(rows) or _fits_broadcast(table) or not (hot := hot_keys(sample_keys(rows, keys))):
+    if is_small(rows) or fits_broadcast(table) or not (hot := hot_keys(rows, keys)):
         return join_on(rows, table, keys, how, nulls_match)
     # Equal numbers of different widths hash differently, so both sides hash the same types.
-    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    salts = F.when(F.xxhash64(*typed_keys).isin(*hot), shuffle_width(rows.sparkSession)).otherwise(1)
+    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(*hot)
+    salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, replicated, [*keys, "_salt"], how, nulls_match).drop("_salt")
@@ -96,20 +72,8 @@ def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:
     """An equi-join that keeps the left side's key columns and column order."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equals = F.equal_null if nulls_match else operator.eq
-    condition = all_of(equals(F.col(key), F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _size_of(table._jdf.queryExecution().optimizedPlan()) <= limit
-
-
-def _size_of(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+    renamed = {key: f"_right_{index}" for index, key in enumerate(keys)}
+    equals = "<=>" if nulls_match else "="
+    condition = " AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())

@@ -1,17 +1,29 @@
-"""A Spark session with the settings that suit these jobs.
+"""A Spark session with the settings that suit these jobs, and running jobs side by side in it.
 
-Every function of the library takes the caller's session and gives the same result under any
-settings; the ones here only make it faster.
+Every function of the library takes the caller's session and never changes its settings; the ones
+here only make it faster.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a join skip its sorts when every partition of one side turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Each run repeats the plans of the one before; the default cache is too small to notice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream gets a class loader of its own and compiles everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every Column costs more than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -26,3 +38,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs at once, so that one's last tasks do not leave the cluster idle.
+
+    All of them have ended when this returns their results or raises the first one's error.
+    """
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
+    return [job.result() for job in running]

@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder. It can be read, listed and added to, but not removed."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
 
     @cached_property
     def _hadoop_path(self):
@@ -24,6 +25,8 @@ class Location:
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         configuration = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._hadoop_path.getFileSystem(configuration)
 
@@ -63,11 +66,11 @@ class Location:
 class OwnFolder(Location):
     """A folder that this process brings into being under a fresh name.
 
-    It is the only kind of path that the library ever removes.
+    It is the only kind of path that the library ever moves or removes.
     """
 
     def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}", parent)
 
     def publish(self, target: Location) -> None:
         """Make the folder appear at ``target`` with all its content, in one rename."""
@@ -77,6 +80,8 @@ class OwnFolder(Location):
 
     def remove(self, name: str = "") -> None:
         """Remove the folder, or the one file in it that ``name`` gives."""
+        if ".." in name.split("/"):
+            raise ValueError(f"{name} leads out of {self.path}")
         self._file_system.delete((self / name)._hadoop_path, True)
 
     def remove_at_exit(self) -> None:

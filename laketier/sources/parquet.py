@@ -1,4 +1,4 @@
-"""Plain Parquet folders: reading across layouts, and listing their files."""
+"""Plain Parquet folders: writing them, reading across layouts, and listing their files."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Codes and names fit a small dictionary. Ids, hashes and times never fit one, and with the default
+# of 1 MiB the writer spends a third of its time finding that out.
+_WRITE_OPTIONS = {"parquet.dictionary.page.size": 32 * 2**10}
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``rows`` to a folder that does not exist yet."""
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
+
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """All Parquet files below ``path`` as one table, under the union of their schemas.
@@ -23,8 +32,5 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 def empty_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
-    return spark.range(0).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*").limit(0)
-
-
-def _struct(schema: T.StructType | str) -> T.StructType:
-    return (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema.toNullable()
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)

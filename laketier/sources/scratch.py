@@ -8,7 +8,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laketier.sizing import is_small
 from laketier.sources.files import Location, OwnFolder
+from laketier.sources.parquet import write_parquet
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -44,10 +46,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are about to be read several times, unless recomputing is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

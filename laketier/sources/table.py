@@ -16,28 +16,29 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laketier.functions.clock import EPOCH, Clock, utc_now
 from laketier.functions.text import to_folder_name
-from laketier.operators.skew import is_small
+from laketier.sizing import is_small
 from laketier.sources.files import Location, OwnFolder
-from laketier.sources.parquet import empty_rows, list_files
+from laketier.sources.parquet import empty_rows, list_files, write_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
 
 VERSION_FILE = "_version.json"
-_FOLDER_NAME = r"(\d{8,})-(?:append|update)"
+_APPEND, _UPDATE = "append", "update"
+_FOLDER_NAME = rf"(\d{{8,}})-(?:{_APPEND}|{_UPDATE})"
 _DATA_FILES = "{part-*,*/part-*}"
-# A data file's path below the table's folder. Spark applies filters on it before reading.
-_FILE_NAME = r"regexp_extract(_metadata.file_path, '/([^/=]+/(?:split=[^/]*/)?[^/]+)$')"
+_FILE_IN_TABLE = rf"{_FOLDER_NAME}/(?:split=[^/]*/)?[^/]+$"
 
 
 class Batch(NamedTuple):
@@ -101,26 +102,28 @@ class Table:
         self.split_by = split_by
         self.clock = clock
         self._own_folders: dict[str, OwnFolder] = {}
+        self._last_seen = Version()
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or an earlier one that is still retained."""
-        folders = self._version_folders()
-        if number is None:
-            return self._read_version(folders[max(folders)]) if folders else Version()
-        if number not in folders or not (self.root / folders[number] / VERSION_FILE).exists():
-            raise LookupError(f"{self.root.path} has no retained version {number}")
-        return self._read_version(folders[number])
+        if number is not None:
+            if not (description := self._description(number)):
+                raise LookupError(f"{self.root.path} has no retained version {number}")
+            return Version.from_json(description.read_text())
+        # Looking for a successor is cheap; listing a table that a stream writes to is not.
+        seen = self._last_seen.number
+        if not seen or self._description(seen + 1) or not self._description(seen):
+            newest = max(self._version_folders(), default=0)
+            self._last_seen = self.version(newest) if newest else Version()
+        return self._last_seen
 
     def versions(self) -> list[Version]:
         """All retained versions, oldest first."""
-        return [
-            self._read_version(folder)
-            for folder in self._version_folders().values()
-            if (self.root / folder / VERSION_FILE).exists()
-        ]
+        descriptions = filter(None, map(self._description, self._version_folders()))
+        return [Version.from_json(description.read_text()) for description in descriptions]
 
     def exists(self) -> bool:
-        return bool(self._version_folders())
+        return self.version().number > 0
 
     def last_batch(self, writer: str, default: int = 0) -> int:
         return self.version().batches.get(writer, default)
@@ -133,31 +136,44 @@ class Table:
         return self._rows(self.version(version))
 
     def read_appended(self, after_version: int) -> DataFrame:
-        """The rows that were appended after a version, without opening older files."""
-        return self._scan(self._appends(after_version), self.version().schema)
+        """The rows appended after a version, without opening older files.
+
+        Raises ``LookupError`` if some of them may have expired.
+        """
+        newest = self.version()
+        if after_version < newest.number:
+            self.version(after_version + 1)
+        later = range(after_version + 1, newest.number + 1)
+        return self._scan(list(self._appends(later)), newest.schema)
 
     def read_last_appended(self) -> DataFrame:
-        return self._scan(self._appends(0)[-1:], self.version().schema)
+        newest = self.version()
+        return self._scan(list(islice(self._appends(range(newest.number, 0, -1)), 1)), newest.schema)
 
     def read_with_files(self) -> DataFrame:
         """The table's rows, each with the ``data_file`` that holds it and its ``file_bytes``."""
         version = self.version()
-        name, size = (_FILE_NAME, "_metadata.file_size") if version.folders else ("''", "0L")
-        return self._rows(version).selectExpr("*", f"{name} AS data_file", f"{size} AS file_bytes")
+        path, size = ("_metadata.file_path", "_metadata.file_size") if version.folders else ("''", "0L")
+        return self._rows(version).selectExpr("*", f"{path} AS data_file", f"{size} AS file_bytes")
 
     def files(self) -> DataFrame:
-        """The live files, as ``data_file`` and ``size_bytes``."""
+        """The live files, as ``file_path`` and ``size_bytes``."""
         version = self.version()
         if not version.folders:
-            return empty_rows(self.spark, "data_file string, size_bytes bigint")
+            return empty_rows(self.spark, "file_path string, size_bytes bigint")
         listing = list_files(self.spark, self._paths(version.folders))
-        live = listing.where(~_in_files(version.retired))
-        return live.select(F.expr(_FILE_NAME).alias("data_file"), "size_bytes")
+        return listing.where(f"NOT {_in_files(version.retired)}")
+
+    def files_holding(self, wanted: Transform) -> list[str]:
+        """The live files with a row that ``wanted`` selects."""
+        # Paths only: Spark holds the full list in this process anyway to plan the scan.
+        found = wanted(self.read_with_files()).select("data_file").distinct()
+        return [path for (path,) in found.collect()]
 
     def stream(self) -> DataFrame:
         """Follow the table's appends. Updates and compactions do not send rows again."""
         reader = self.spark.readStream.schema(self.version().schema)
-        return reader.option("recursiveFileLookup", True).parquet(f"{self.root.path}/*-append")
+        return reader.option("recursiveFileLookup", True).parquet(f"{self.root.path}/*-{_APPEND}")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. New columns join the schema, and rows read null in the columns they lack."""
@@ -166,50 +182,38 @@ class Table:
         base = self.version()
         if base.number and base.schema.simpleString() != rows.schema.simpleString():
             rows = _widened(rows, base.schema)
-        self._publish("append", rows, base, batch)
+        self._publish(_APPEND, rows, base, batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         if not self.has(batch):
-            self._publish("update", rows, self.version().without(None), batch)
+            self._publish(_UPDATE, rows, self.version().without(None), batch)
 
-    def update(
-        self,
-        change: Transform,
-        affected: Transform,
-        batch: Batch | None = None,
-        always_prune: bool = False,
-    ) -> None:
-        """Rewrite the files that hold ``affected`` rows, and keep the others.
-
-        ``change`` gets all rows of those files and returns the rows that take their place. A small
-        table is rewritten whole, which is cheaper than searching it, unless ``always_prune``.
-        """
-        if self.has(batch):
-            return
-        files = None
-        if always_prune or not is_small(self.read()):
-            # File names only: Spark holds the full list in this process anyway to plan the scan.
-            found = affected(self.read_with_files()).select("data_file").distinct()
-            files = [name for (name,) in found.collect()]
-        self.rewrite(files, change, batch)
+    def update(self, change: Transform, affected: Transform, batch: Batch | None = None) -> None:
+        """``rewrite`` the files that hold ``affected`` rows; all of a table too small to search."""
+        if not self.has(batch):
+            files = None if is_small(self.read()) else self.files_holding(affected)
+            self.rewrite(change, files, batch)
 
     def rewrite(
         self,
-        files: Sequence[str] | None,
         change: Transform,
+        files: Sequence[str] | None = None,
         batch: Batch | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Put the changed rows of some live ``files`` (None for all) in place of those files.
+        """Replace live ``files``, by default all, with what ``change`` makes of their rows.
 
         ``verify`` sees the listing of the new files before readers do, and may raise to refuse it.
         """
+        if self.has(batch):
+            return
         base = self.version()
-        rows = self._rows(base)
+        rows, names = self._rows(base), None
         if files is not None and len(files) < base.file_count:
-            rows = rows.where(_in_files(files))
-        self._publish("update", change(rows), base.without(files), batch, verify)
+            names = [re.search(_FILE_IN_TABLE, path)[0] for path in files]
+            rows = rows.where(_in_files(names))
+        self._publish(_UPDATE, change(rows), base.without(names), batch, verify)
 
     def expire_before(self, oldest: Version) -> list[str]:
         """Let go of everything that only versions before ``oldest`` need.
@@ -243,7 +247,7 @@ class Table:
                 f"the files of {self.root.path} are {kept.schema.simpleString()} "
                 f"and cannot be read as {schema.simpleString()}"
             )
-        name = f"{kept.number + 1:08d}-{kind}"
+        name = _folder_name(kept.number + 1, kind)
         folder = OwnFolder(self.root / "_staging", kind)
         try:
             self._write_files(rows, folder.path)
@@ -259,37 +263,40 @@ class Table:
                 batches=kept.batches | ({batch.writer: batch.number} if batch else {}),
             )
             (folder / VERSION_FILE).write_text(version.to_json())
-            if max(self._version_folders(), default=0) != kept.number:
+            if self.version().number != kept.number:
                 raise RuntimeError(f"another writer has changed {self.root.path} meanwhile")
             folder.publish(self.root / name)
         except Exception:
             folder.remove()
             raise
-        self._own_folders[name] = folder
+        self._own_folders[name], self._last_seen = folder, version
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         if self.split_by is None:
-            rows.write.parquet(path)
-        else:
-            split = to_folder_name(F.col(self.split_by)).alias("split")
-            rows.select("*", split).write.partitionBy("split").parquet(path)
+            write_parquet(rows, path)
+            return
+        split = F.col(self.split_by)
+        if rows.schema[self.split_by].dataType != T.BooleanType():
+            split = to_folder_name(split)
+        write_parquet(rows.select("*", split.alias("split")), path, "split")
 
     def _version_folders(self) -> dict[int, str]:
         matches = (re.fullmatch(_FOLDER_NAME, name) for name in self.root.names())
         return {int(match[1]): match[0] for match in matches if match}
 
-    def _appends(self, after_version: int) -> list[str]:
-        folders = self._version_folders().items()
-        return [name for n, name in folders if n > after_version and name.endswith("-append")]
+    def _appends(self, numbers: Iterable[int]) -> Iterator[str]:
+        names = (_folder_name(number, _APPEND) for number in numbers)
+        return (name for name in names if (self.root / name).exists())
 
-    def _read_version(self, folder: str) -> Version:
-        return Version.from_json((self.root / folder / VERSION_FILE).read_text())
+    def _description(self, number: int) -> Location | None:
+        names = (f"{_folder_name(number, kind)}/{VERSION_FILE}" for kind in (_UPDATE, _APPEND))
+        return next((self.root / name for name in names if (self.root / name).exists()), None)
 
     def _rows(self, version: Version) -> DataFrame:
         if not version.number:
             raise FileNotFoundError(f"there is no table at {self.root.path}")
         rows = self._scan(version.folders, version.schema)
-        return rows.where(~_in_files(version.retired)) if version.retired else rows
+        return rows.where(f"NOT {_in_files(version.retired)}") if version.retired else rows
 
     def _scan(self, folders: Collection[str], schema: T.StructType) -> DataFrame:
         if not folders:
@@ -301,15 +308,18 @@ class Table:
         return [(self.root / folder).path for folder in folders]
 
 
+def _folder_name(number: int, kind: str) -> str:
+    return f"{number:08d}-{kind}"
+
+
 def _folder_of(file: str) -> str:
     return file.partition("/")[0]
 
 
-def _in_files(files: Collection[str]) -> Column:
-    """Built as SQL text, because ``isin`` makes one call to the JVM per value."""
-    if not files:
-        return F.lit(False)
-    return F.expr(f"{_FILE_NAME} IN ({', '.join(map(repr, files))})")
+def _in_files(files: Collection[str]) -> str:
+    """A filter that Spark applies to the listing, so that other files are not opened."""
+    ends = ", ".join(repr("/".join(file.split("/")[-2:])) for file in files)
+    return f"substring_index(_metadata.file_path, '/', -2) IN ({ends})" if files else "false"
 
 
 def _widened(rows: DataFrame, stored: T.StructType) -> DataFrame:
