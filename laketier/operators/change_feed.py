@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from laketier.functions.columns import all_present
 from laketier.operators.dedup import last_per_key
-from laketier.operators.skew import is_small, join_on, with_key_in
+from laketier.operators.skew import join_on, with_key_in
+from laketier.sizing import is_small
 
 INSERT, DELETE = "insert", "delete"
 PREIMAGE, POSTIMAGE = "update_preimage", "update_postimage"

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from laketier.functions.clock import utc_day_number
 from laketier.functions.columns import all_present, quoted
-from laketier.operators.skew import is_small, join_on, settle, with_key_in
+from laketier.operators.skew import join_on, with_key_in
+from laketier.sizing import is_small
+from laketier.sources.scratch import settle
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

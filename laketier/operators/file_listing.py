@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from laketier.functions.clock import instant
-from laketier.operators.skew import lookup, settle
+from laketier.operators.skew import lookup
 from laketier.operators.timeline import Timeline
+from laketier.sources.scratch import settle
 
 MIB = 2**20
 RETENTION = timedelta(hours=168)

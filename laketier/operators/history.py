@@ -12,8 +12,9 @@ from laketier.functions.columns import all_present, holds
 from laketier.functions.hashing import fingerprint, surrogate_key
 from laketier.operators.dedup import last_per_key
 from laketier.operators.merge import incoming, merge, unmatched, update_matched
-from laketier.operators.skew import lookup, settle
+from laketier.operators.skew import lookup
 from laketier.operators.timeline import Timeline
+from laketier.sources.scratch import settle
 
 # The batch in which ``splice_arrivals`` ended a version; null if something else ended it.
 CLOSED_BY = "closed_by_batch"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketier.operators.skew import lookup, settle
-from laketier.sources.scratch import materialize
+from laketier.operators.skew import lookup
+from laketier.sources.scratch import materialize, settle
 
 
 def resolve_entities(claims: DataFrame, member: str, token: str) -> DataFrame:

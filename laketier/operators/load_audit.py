@@ -15,7 +15,8 @@ from laketier.functions.clock import instant, period_number
 from laketier.functions.columns import all_present, holds
 from laketier.operators.marks import INITIAL_MARK, SOURCE_TABLE
 from laketier.operators.quality import Rules, passes
-from laketier.operators.skew import lookup, settle
+from laketier.operators.skew import lookup
+from laketier.sources.scratch import settle
 
 
 @dataclass(frozen=True)

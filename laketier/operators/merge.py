@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketier.functions.columns import all_of, all_present, holds, quoted
-from laketier.operators.skew import is_small, lookup, with_key_in, with_key_not_in
+from laketier.operators.skew import lookup, with_key_in, with_key_not_in
+from laketier.sizing import is_small
 
 _SOURCE = "_source"
 

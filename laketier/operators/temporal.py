@@ -10,8 +10,9 @@ from laketier.functions.clock import EPOCH, instant, utc_day_number
 from laketier.functions.columns import all_present
 from laketier.operators.dedup import last_per_key
 from laketier.operators.history import Dimension
-from laketier.operators.skew import lookup, settle
+from laketier.operators.skew import lookup
 from laketier.operators.timeline import Timeline
+from laketier.sources.scratch import settle
 
 # Instants as non-negative microsecond ticks, and the tick on which an open interval ends.
 _TICK_OF_EPOCH = 2**60

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from laketier.functions.clock import EXACT_JSON_TIMES
 from laketier.operators import skew
+from laketier.sizing import is_small, shuffle_width
 
 # With skew.MAX_HOT_KEYS, this bounds the rows of the summaries that are broadcast.
 MAX_CUTS = 8_192
@@ -38,7 +39,7 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        segment = None if skew.is_small(rows) else _plan_segments(rows, keys, order)
+        segment = None if is_small(rows) else _plan_segments(rows, keys, order)
         return cls(rows if segment is None else rows.withColumn(_SEGMENT, segment), keys, order)
 
     def rows(self) -> DataFrame:
@@ -138,7 +139,7 @@ def _plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     position = F.struct(F.xxhash64(*keys).alias("_key"), *order)
     sample = skew.sample_keys(rows, keys, position.alias("position")).persist()
     try:
-        hot = skew.hot_keys(sample)
+        hot = skew.frequent_keys(sample)
         cuts = _cut_points(sample, hot) if hot else []
     finally:
         sample.unpersist()
@@ -159,7 +160,7 @@ def _plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def _cut_points(sample: DataFrame, hot: dict[int, int]) -> list[str]:
     """Evenly spaced positions within the hot keys, ascending, as JSON."""
-    wanted = min(MAX_CUTS, 4 * skew.shuffle_width(sample.sparkSession))
+    wanted = min(MAX_CUTS, 4 * shuffle_width(sample.sparkSession))
     thinning = min(1.0, wanted * skew.SAMPLES_PER_TASK / sum(hot.values()))
     rank = F.row_number().over(Window.partitionBy("key").orderBy("position"))
     cuts = (

@@ -13,10 +13,10 @@ from laketier.operators import history
 from laketier.operators.aggregates import daily_counts
 from laketier.operators.dedup import first_per_key
 from laketier.operators.history import Dimension
-from laketier.operators.skew import settle, with_key_in
+from laketier.operators.skew import with_key_in
 from laketier.sources.parquet import empty_rows
 from laketier.sources.schemas import SchemaStore
-from laketier.sources.scratch import scratch_scope
+from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table
 from laketier.streaming.feed import Feed, Handler, wait_for_next_look
 from laketier.streaming.handlers import first_arrivals

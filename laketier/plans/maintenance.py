@@ -98,4 +98,4 @@ def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes)
             file_count, table.split_by, "_metadata.file_path", "_metadata.row_index"
         )
 
-    table.rewrite(files, spread, verify=verify)
+    table.rewrite(spread, files, verify=verify)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from laketier.operators.dedup import reduce_changes
 from laketier.operators.merge import apply_changes, require_unique_keys, upsert
-from laketier.operators.skew import settle, with_key_in
-from laketier.sources.scratch import scratch_scope
+from laketier.operators.skew import with_key_in
+from laketier.sizing import dwarfs
+from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table, Transform
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -38,12 +39,10 @@ def merge_into(
         return
     with scratch_scope():
         source = settle(source)
-        table.update(
-            lambda stored: merge(stored, source),
-            lambda stored: with_key_in(stored, source, keys, nulls_match),
-            batch,
-            always_prune=table.split_by in keys,
-        )
+        files = None
+        if table.split_by in keys or dwarfs(table.read(), source):
+            files = table.files_holding(lambda rows: with_key_in(rows, source, keys, nulls_match))
+        table.rewrite(lambda stored: merge(stored, source), files, batch)
 
 
 def upsert_into(

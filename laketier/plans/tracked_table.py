@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from laketier.operators.aggregates import MeasureSummary
 from laketier.operators.change_feed import DELETE, PREIMAGE, feed_of_changes
-from laketier.operators.skew import settle
 from laketier.plans.merging import mirror_into
-from laketier.sources.scratch import scratch_scope
+from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table
 
 # The writer name under which a table remembers the last commit version applied to it.

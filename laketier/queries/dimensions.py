@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laketier.functions.clock import instant
 from laketier.operators import history
 from laketier.operators.dedup import last_per_key, reduce_changes
-from laketier.plans.dimension_load import CUSTOMER_SCHEMA, CUSTOMERS
+from laketier.plans.dimension_load import CUSTOMERS, CUSTOMER_SCHEMA
 from laketier.plans.event_job import EventSpec
 from laketier.plans.merging import merge_into
 from laketier.queries.recordings import (

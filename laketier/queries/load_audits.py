@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laketier.functions.clock import midnight
 from laketier.operators.load_audit import LoadAudit
 from laketier.operators.monitoring import daily_volumes, forecast_volumes, load_health
-from laketier.queries.database_load import RECORD_LOAD, THREE_RUN_LAYERS_SQL, THREE_RUNS_SQL
+from laketier.queries.database_load import RECORD_LOAD, THREE_RUNS_SQL, THREE_RUN_LAYERS_SQL
 from laketier.queries.recordings import CUTOFFS, FIRST_CUTOFF_SQL, SECOND_CUTOFF_SQL, read_table
 
 _MONTH = LoadAudit(CUTOFFS)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from laketier.functions.clock import ManualClock, instant, midnight
 from laketier.operators import file_listing
-from laketier.operators.skew import shuffle_width
 from laketier.plans import maintenance
 from laketier.queries.recordings import (
     CUTOFFS,
@@ -20,6 +19,7 @@ from laketier.queries.recordings import (
     read_table,
     states,
 )
+from laketier.sizing import shuffle_width
 from laketier.sources.scratch import scratch_folder
 from laketier.sources.sized import folder_sizes, write_sized
 from laketier.sources.table import Table
@@ -45,7 +45,7 @@ def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     clock.now = MONTH_END
     if not maintenance.compact(table):
         # With nothing to merge, maintenance is still recorded as a version that keeps all files.
-        table.rewrite([], lambda nothing: nothing)
+        table.rewrite(lambda nothing: nothing, files=[])
 
     written = table.versions()
     maintenance.expire_versions(table)

@@ -3,7 +3,6 @@
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laketier.functions.text import normal_email
 from laketier.operators import quality

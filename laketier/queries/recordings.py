@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from laketier.functions.clock import instant, midnight
 from laketier.functions.text import from_folder_name, to_folder_name
 from laketier.operators.drift import HEADER, LINE
-from laketier.operators.skew import lookup, settle, shuffle_width
+from laketier.operators.skew import lookup
+from laketier.sizing import shuffle_width
 from laketier.sources.files import Location
-from laketier.sources.scratch import scratch_folder
+from laketier.sources.scratch import scratch_folder, settle
 from laketier.sources.table import Table
 from laketier.streaming.feed import Feed
 from laketier.streaming.landing import parquet_rows

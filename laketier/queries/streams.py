@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laketier.operators.aggregates import hourly_arrivals
 from laketier.operators.history import current_versions
-from laketier.plans.dimension_load import CUSTOMER_SCHEMA, CUSTOMERS
+from laketier.plans.dimension_load import CUSTOMERS, CUSTOMER_SCHEMA
 from laketier.queries.gold import CURRENT_CUSTOMERS_SQL
 from laketier.queries.recordings import CUTOFFS, MID_MONTH, deliver, new_table, read_table
 from laketier.sources.scratch import scratch_folder

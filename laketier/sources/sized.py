@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from laketier.functions.columns import quoted
 from laketier.functions.text import to_folder_name
 from laketier.operators.file_listing import FileSizes
-from laketier.operators.skew import lookup, shuffle_width
+from laketier.operators.skew import lookup
+from laketier.sizing import shuffle_width
 from laketier.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A trial write holds this share of the target size, counted before compression.

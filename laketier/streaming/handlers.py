@@ -9,8 +9,9 @@ from laketier.functions.columns import all_present, holds
 from laketier.operators.aggregates import add_up
 from laketier.operators.change_feed import DELETE, PREIMAGE
 from laketier.operators.dedup import first_per_key, last_per_key, unseen
-from laketier.operators.skew import lookup, settle
+from laketier.operators.skew import lookup
 from laketier.plans.merging import accumulate_into, mirror_into
+from laketier.sources.scratch import settle
 from laketier.sources.table import Batch, Table, Transform
 from laketier.streaming.feed import Handler
 

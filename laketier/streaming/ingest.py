@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from laketier.operators import drift
-from laketier.operators.skew import settle
 from laketier.sources.schemas import SchemaStore
+from laketier.sources.scratch import settle
 from laketier.sources.table import Batch, Table
 from laketier.streaming import landing
 from laketier.streaming.feed import Feed, Handler
