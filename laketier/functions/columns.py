@@ -1,10 +1,10 @@
 """Small helpers for building expressions over lists of columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,11 +13,36 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def column_named(name: str) -> Column:
+    """The top-level column with exactly this name, whatever characters it has."""
+    return F.expr(quoted(name))
+
+
+def choose(condition: Column, then: Column, otherwise: Column) -> Column:
+    """SQL's ``IF``. It is much quicker to build than ``when``, which tells on wide tables."""
+    return F.call_function("if", condition, then, otherwise)
+
+
+def overridden(values: Mapping[str, Column], condition: Column) -> dict[str, Column]:
+    """Columns for ``withColumns`` that take ``values`` where ``condition`` holds, and else stay."""
+    return {name: choose(condition, value, column_named(name)) for name, value in values.items()}
+
+
 def packed(names: Iterable[str]) -> Column:
     """The named columns as one struct, which sorts by them in turn and is never null."""
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
+def text_last(rows: DataFrame, keys: Iterable[str]) -> list[str]:
+    """The keys in the order that is quickest to group or join by.
+
+    Spark's sort compares the first eight bytes of the first key before it looks at whole rows.
+    Numbers and times differ in those bytes; names and codes mostly do not.
+    """
+    types = dict(rows.dtypes)
+    return sorted(keys, key=lambda key: types.get(key) == "string")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(operator.and_, list(conditions) or [F.lit(True)])

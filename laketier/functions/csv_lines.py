@@ -19,18 +19,25 @@ def header_names(header: Column) -> Column:
     return F.split(F.lower(header), ",")
 
 
+def is_record(line: Column, header: Column) -> Column:
+    """False for a line that is empty, breaks the quoting or has too few or too many fields."""
+    return line.rlike(_RECORD) & (F.size(_cells(line)) == F.size(header_names(header)))
+
+
 def csv_fields(line: Column, header: Column) -> Column:
     """A record as a map from column name to unquoted text, with null for empty fields.
 
-    The map is null if the line is empty, breaks the quoting or has another number of fields than
-    its header. Of repeated names the first counts.
+    The map is null unless the line ``is_record``. Of repeated names the first counts.
     """
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    record = F.struct(header_names(header).alias("names"), cells.alias("cells"))
+    record = F.struct(header_names(header).alias("names"), _cells(line).alias("cells"))
     # Binding the record to a lambda variable keeps Spark from splitting once per use.
     return F.when(line.rlike(_RECORD), F.transform(F.array(record), _by_name)[0])
 
 
+def _cells(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+
+
 def _by_name(record: Column) -> Column:
     names, cells = record["names"], record["cells"]
     distinct = F.array_distinct(names)

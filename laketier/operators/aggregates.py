@@ -75,7 +75,8 @@ class MeasureSummary:
 
 def daily_counts(events: DataFrame, time: str) -> DataFrame:
     """``total_events`` per ``event_date``, the UTC date of ``time``; null is a date of its own."""
-    return events.groupBy(utc_date(time).alias("event_date")).agg(F.count("*").alias("total_events"))
+    by_date = events.groupBy(utc_date(time).alias("event_date"))
+    return by_date.agg(F.count("*").alias("total_events"))
 
 
 def hourly_arrivals(

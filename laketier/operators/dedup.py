@@ -1,24 +1,24 @@
 """Choosing one row per key.
 
-These are aggregations rather than windows: each task reduces its own rows before the shuffle, so
-a key with a third of all rows sends on one row per task.
+Every task reduces its own rows before the shuffle, so a key with a third of all rows sends on one
+row per task. Spark does that for aggregates, and for a window that is filtered to its first row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketier.functions.clock import utc_day_number
-from laketier.functions.columns import all_present, quoted
-from laketier.operators.skew import join_on, with_key_in
-from laketier.sizing import is_small
-from laketier.sources.scratch import settle
+from laketier.functions.columns import all_present, packed, quoted, text_last
+from laketier.operators.skew import with_key_in
+from laketier.sizing import dwarfs
+from laketier.sources.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that comes first in ``order`` for each key. Null is a key value like any other."""
-    return _pick(rows, keys, order, F.min_by)
+    return _top_row(rows, keys, order, "ASC")
 
 
 def last_per_key(
@@ -28,7 +28,14 @@ def last_per_key(
 
     In ``order`` null is oldest. The ``summed`` columns are added up over all rows of the key.
     """
-    return _pick(rows, keys, order, F.max_by, summed)
+    if not summed:
+        return _top_row(rows, keys, order, "DESC")
+    others = [name for name in rows.columns if name not in (*keys, *summed)]
+    grouped = rows.groupBy(*text_last(rows, keys)).agg(
+        F.max_by(packed(others), packed(order)).alias("_last"),
+        *(F.sum(name).alias(name) for name in summed),
+    )
+    return grouped.selectExpr(*keys, *summed, "_last.*").selectExpr(*map(quoted, rows.columns))
 
 
 def reduce_changes(
@@ -43,28 +50,28 @@ def reduce_changes(
     return newest.unionByName(changes.where(~has_key))
 
 
-def unseen(arrivals: DataFrame, seen: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The arrivals whose keys are not in ``seen``. Both sides have one row per key.
+def first_unseen(
+    arrivals: DataFrame, seen: DataFrame, keys: Sequence[str], order: Sequence[str], time: str
+) -> DataFrame:
+    """``first_per_key`` of the arrivals whose keys are not in ``seen``.
 
     ``time`` is the timestamp among the keys. Of a large ``seen``, only the days that occur in
-    ``arrivals`` take part in the join, so its cost follows the batch and not the table's age.
+    ``arrivals`` are shuffled, so the cost follows the batch and not the table's age.
     """
     known = seen.select(*keys)
-    if not is_small(known):
+    if dwarfs(seen, arrivals):
         day = utc_day_number(time).alias("_day")
-        days = settle(arrivals.select(day).distinct())
+        days = materialize(arrivals.select(day).distinct())
         known = with_key_in(known.select("*", day), days, ["_day"], nulls_match=True).drop("_day")
-    return join_on(arrivals, known, keys, "left_anti", nulls_match=True)
+    # Known keys read null in the flag, which puts them ahead of every arrival.
+    both = arrivals.withColumn("_is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    return first_per_key(both, keys, ["_is_new", *order]).where("_is_new").drop("_is_new")
 
 
-def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-    summed: Sequence[str] = (),
+def _top_row(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str
 ) -> DataFrame:
-    others = [quoted(name) for name in rows.columns if name not in (*keys, *summed)]
-    chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")
-    grouped = rows.groupBy(*keys).agg(chosen, *(F.sum(name).alias(name) for name in summed))
-    return grouped.select(*keys, *summed, "_chosen.*").select(*map(quoted, rows.columns))
+    group = ", ".join(map(quoted, text_last(rows, keys)))
+    ranking = ", ".join(f"{quoted(name)} {direction}" for name in order)
+    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY {ranking}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")

@@ -9,17 +9,23 @@ Every ``conform_*`` function returns the declared columns, the input's lineage c
     Whether the record could not be read at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laketier.functions.clock import EXACT_JSON_TIMES
-from laketier.functions.columns import listed, quoted
-from laketier.functions.csv_lines import csv_fields, header_names
+from laketier.functions.columns import column_named, listed, quoted
+from laketier.functions.csv_lines import csv_fields, header_names, is_record
 from laketier.functions.json_lines import json_fields, json_type, json_value
 from laketier.functions.parsing import parse_text
+from laketier.functions.shapes import with_metadata
+from laketier.operators.skew import lookup
+from laketier.sizing import spread
+from laketier.sources.scratch import materialize
+
+NullTest = Callable[[Column], Column]
 
 LINE, HEADER = "raw_line", "header_line"
 RESCUED, MALFORMED = "rescued_data", "is_malformed"
@@ -38,16 +44,16 @@ def conform_json(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Type the JSON object in each ``raw_line``. Names must match exactly, case included."""
     fields = F.col("_fields")
     typed = {field.name: json_value(fields[sent_name(field)], field.dataType) for field in schema}
-    leftovers = F.map_filter(_leftovers(schema), lambda _, value: ~F.is_variant_null(value))
-    return _with_rescue(_with_json_fields(lines).withColumns(typed), leftovers)
+    parsed = _with_fields(lines, json_fields(F.col(LINE))).withColumns(typed)
+    return _with_rescue(parsed, schema, F.is_variant_null)
 
 
 def conform_csv(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Type the CSV record in each ``raw_line``, naming its fields by its ``header_line``."""
     fields = F.col("_fields")
     typed = {field.name: parse_text(fields[sent_name(field)], field.dataType) for field in schema}
-    leftovers = F.map_filter(_leftovers(schema), lambda _, value: value.isNotNull())
-    return _with_rescue(_with_csv_fields(lines).withColumns(typed), leftovers).drop(HEADER)
+    parsed = _with_fields(lines, _csv_fields()).withColumns(typed)
+    return _with_rescue(parsed, schema, F.isnull).drop(HEADER)
 
 
 def conform_columns(rows: DataFrame, schema: T.StructType, lineage: Sequence[Column]) -> DataFrame:
@@ -60,12 +66,12 @@ def conform_columns(rows: DataFrame, schema: T.StructType, lineage: Sequence[Col
         if sent_type is None:
             value = F.lit(None).cast(field.dataType)
         elif sent_type.simpleString() == field.dataType.simpleString():
-            value = F.col(quoted(name))
+            value = column_named(name)
         else:
-            value = _convert(F.col(quoted(name)), sent_type, field.dataType)
-            rescued.append(F.when(value.isNull(), F.col(quoted(name))).alias(name))
-        typed.append(value.alias(field.name))
-    rescued += [F.col(quoted(name)) for name in sent]
+            value = _convert(column_named(name), sent_type, field.dataType)
+            rescued.append(F.when(value.isNull(), column_named(name)).alias(name))
+        typed.append(value.alias(field.name, metadata=field.metadata))
+    rescued += [column_named(name) for name in sent]
     options = {**EXACT_JSON_TIMES, "ignoreNullFields": "true"}
     document = F.to_json(F.struct(*rescued), options) if rescued else F.lit("{}")
     return rows.select(
@@ -86,20 +92,20 @@ def promote_rescued(rows: DataFrame, columns: T.StructType) -> DataFrame:
 
     Values that do not fit stay where they are. Promoting again changes nothing.
     """
-    parsed = _evaluated_once(rows, F.when(~F.col(MALFORMED), json_fields(F.col(RESCUED))))
-    values, taken = {}, []
+    parsed = _with_fields(rows, F.when(~F.col(MALFORMED), json_fields(F.col(RESCUED))))
+    values, taken = {}, {}
     for field in columns:
         found = json_value(F.col("_fields")[sent_name(field)], field.dataType)
-        held = F.col(quoted(field.name)) if field.name in rows.columns else F.lit(None)
+        held = column_named(field.name) if field.name in rows.columns else F.lit(None)
         values[field.name] = F.coalesce(held, found)
-        taken.append(F.when(held.isNull() & found.isNotNull(), sent_name(field)))
-    rest = F.when(F.isnull("_fields"), F.col(RESCUED)).otherwise(_as_json(_without(taken)))
-    return parsed.withColumns({**values, RESCUED: rest}).drop("_fields")
+        taken[sent_name(field)] = held.isNull() & found.isNotNull()
+    sifted = _with_rest(parsed, taken, F.is_variant_null, unread=RESCUED)
+    return sifted.withColumns(values).drop("_fields")
 
 
 def json_field_usage(lines: DataFrame, file: str, landed: str) -> DataFrame:
     """Per top-level ``field_name`` and ``json_type``: how often, in how many files and when."""
-    entries = lines.select(file, landed, F.explode(json_fields(F.col(LINE))))
+    entries = spread(lines).select(file, landed, F.explode(json_fields(F.col(LINE))))
     field = [F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type")]
     return entries.groupBy(*field).agg(
         F.count("*").alias("line_count"),
@@ -120,7 +126,8 @@ def json_column_types(lines: DataFrame) -> DataFrame:
              WHEN kinds IN ('string', '') THEN 'string'
              ELSE 'variant' END AS column_type"""
     return (
-        lines.select(F.explode(json_fields(F.col(LINE))))
+        spread(lines)
+        .select(F.explode(json_fields(F.col(LINE))))
         .groupBy("key")
         .agg(F.array_join(kinds, ",").alias("kinds"))
         .selectExpr("key AS column_name", column_type)
@@ -130,26 +137,28 @@ def json_column_types(lines: DataFrame) -> DataFrame:
 def csv_column_names(lines: DataFrame, readable_only: bool) -> DataFrame:
     """The distinct ``column_name`` values in the headers of all lines, or of the readable ones."""
     if readable_only:
-        lines = lines.where(csv_fields(F.col(LINE), F.col(HEADER)).isNotNull())
+        lines = lines.where(is_record(F.col(LINE), F.col(HEADER)))
     headers = lines.select(HEADER).distinct()
     return headers.select(F.explode(header_names(F.col(HEADER))).alias("column_name")).distinct()
 
 
 def csv_column_types(lines: DataFrame, file: str) -> DataFrame:
     """Per file and column, the narrowest type that fits all its values there and in all files."""
-    cells = lines.select(file, F.explode(csv_fields(F.col(LINE), F.col(HEADER))))
+    cells = spread(lines).select(file, F.explode(_csv_fields()))
     value = F.col("value")
     # One bit per candidate type; the AND over a column's values keeps the types that fit them all.
     fits = sum(
         parse_text(value, candidate).isNotNull().cast("int") * 2**bit
         for bit, candidate in enumerate(_INFERRED_TYPES)
     )
-    per_file = cells.groupBy(file, F.col("key").alias("column_name")).agg(
-        F.count(value).alias("filled_values"),
-        F.bit_and(F.when(value.isNotNull(), fits)).alias("fits"),
+    per_file = materialize(
+        cells.groupBy(file, F.col("key").alias("column_name")).agg(
+            F.count(value).alias("filled_values"),
+            F.bit_and(F.when(value.isNotNull(), fits)).alias("fits"),
+        )
     )
-    fits_everywhere = F.bit_and("fits").over(Window.partitionBy("column_name"))
-    return per_file.withColumn("fits_everywhere", fits_everywhere).select(
+    overall = per_file.groupBy("column_name").agg(F.bit_and("fits").alias("fits_everywhere"))
+    return lookup(per_file, overall, ["column_name"]).select(
         file,
         "column_name",
         "filled_values",
@@ -166,37 +175,42 @@ def _narrowest(fits: str) -> Column:
     return F.coalesce(*options, F.lit("string"))
 
 
-def _with_json_fields(lines: DataFrame) -> DataFrame:
-    return _evaluated_once(lines, json_fields(F.col(LINE)))
-
-
-def _with_csv_fields(lines: DataFrame) -> DataFrame:
-    return _evaluated_once(lines, csv_fields(F.col(LINE), F.col(HEADER)))
-
-
-def _evaluated_once(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add ``_fields`` through a generator, which the optimizer does not copy into later filters."""
-    return rows.select("*", F.explode(F.array(fields)).alias("_fields"))
+def _csv_fields() -> Column:
+    return csv_fields(F.col(LINE), F.col(HEADER))
 
 
-def _leftovers(schema: T.StructType) -> Column:
-    """The ``_fields`` that did not end up in a declared column."""
-    return _without([F.when(F.isnotnull(quoted(field.name)), sent_name(field)) for field in schema])
+def _with_fields(rows: DataFrame, fields: Column) -> DataFrame:
+    return _evaluated_once(spread(rows), "_fields", fields)
 
 
-def _without(names: Sequence[Column]) -> Column:
-    taken = F.array(*names).cast("array<string>")
-    return F.map_filter("_fields", lambda name, _: F.array_position(taken, name) == 0)
+def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, which the optimizer does not copy into its uses."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _as_json(fields: Column) -> Column:
-    return F.nullif(F.to_json(fields), F.lit("{}"))
+def _with_rest(
+    parsed: DataFrame, taken: Mapping[str, Column], is_null: NullTest, unread: str
+) -> DataFrame:
+    """Rescue the ``_fields`` that were not ``taken``, or column ``unread`` if there are none."""
+    names = F.array(*(F.when(is_taken, name) for name, is_taken in taken.items()))
+    rest = F.map_filter(
+        "_fields", lambda name, value: (F.array_position("_taken", name) == 0) & ~is_null(value)
+    )
+    rescued = F.when(F.isnull("_fields"), F.col(unread)).when(
+        F.size("_rest") > 0, F.to_json("_rest")
+    )
+    return (
+        _evaluated_once(parsed, "_taken", names.cast("array<string>"))
+        .withColumn("_rest", rest)
+        .withColumn(RESCUED, rescued)
+        .drop("_taken", "_rest")
+    )
 
 
-def _with_rescue(typed: DataFrame, leftovers: Column) -> DataFrame:
-    is_malformed = F.isnull("_fields")
-    rescued = F.when(is_malformed, F.col(LINE)).otherwise(_as_json(leftovers))
-    return typed.withColumns({RESCUED: rescued, MALFORMED: is_malformed}).drop("_fields", LINE)
+def _with_rescue(parsed: DataFrame, schema: T.StructType, is_null: NullTest) -> DataFrame:
+    taken = {sent_name(field): F.isnotnull(quoted(field.name)) for field in schema}
+    rescued = _with_rest(with_metadata(parsed, schema), taken, is_null, unread=LINE)
+    return rescued.withColumn(MALFORMED, F.isnull("_fields")).drop("_fields", LINE)
 
 
 def _convert(value: Column, sent: T.DataType, declared: T.DataType) -> Column:

@@ -6,18 +6,21 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from laketier.functions.clock import instant
-from laketier.functions.columns import all_present, holds
+from laketier.functions.columns import all_present, holds, overridden
 from laketier.functions.hashing import fingerprint, surrogate_key
+from laketier.functions.shapes import widened
 from laketier.operators.dedup import last_per_key
 from laketier.operators.merge import incoming, merge, unmatched, update_matched
 from laketier.operators.skew import lookup
 from laketier.operators.timeline import Timeline
 from laketier.sources.scratch import settle
 
-# The batch in which ``splice_arrivals`` ended a version; null if something else ended it.
+# The batch whose arrival ended a version; null if something else ended it.
 CLOSED_BY = "closed_by_batch"
+_CLOSED_BY_SCHEMA = T.StructType([T.StructField(CLOSED_BY, T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,7 @@ def version_on_change(
     A key without a current version gets one. Repeating the merge changes nothing.
     """
     state, is_current = F.struct(*tracked), F.col(dimension.current)
-    offered = source.withColumn("_state", state)
+    offered = settle(source).withColumn("_state", state)
     differs = is_current & (state != incoming("_state"))
     ended = update_matched(history, offered, dimension.keys, dimension.ending(instant(at)), differs)
     held = history.where(is_current).withColumn("_state", state)
@@ -165,7 +168,7 @@ def mixed_history(
 def classify_arrivals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
-    """Add the ``row_hash`` of the tracked columns and a ``change_kind``: new, changed, unchanged."""
+    """Add the tracked columns' ``row_hash`` and a ``change_kind``: new, changed or unchanged."""
     hashed = rows.withColumn("row_hash", fingerprint(tracked))
     has_key = all_present(keys)
     compared = Timeline.of(hashed.where(has_key), keys, order).preceding("_before", "row_hash")
@@ -188,6 +191,16 @@ def reached_by(history: DataFrame, since: DataFrame, dimension: Dimension) -> Da
     return lookup(history, since, dimension.keys, "inner").where(_is_reached(dimension))
 
 
+def chain_arrivals(
+    versions: DataFrame, dimension: Dimension, order: Sequence[str], batch_id: int
+) -> DataFrame:
+    """Build a history from ``new_versions``, each ending where the next one of its key starts."""
+    versions, has_key = widened(versions, _CLOSED_BY_SCHEMA), all_present(dimension.keys)
+    closed_by = F.when(~F.col(dimension.current), F.coalesce(CLOSED_BY, F.lit(batch_id)))
+    chained = _chain(Timeline.of(versions.where(has_key), dimension.keys, order), dimension)
+    return chained.withColumn(CLOSED_BY, closed_by).unionByName(versions.where(~has_key))
+
+
 def splice_arrivals(
     history: DataFrame,
     versions: DataFrame,
@@ -196,35 +209,22 @@ def splice_arrivals(
     order: Sequence[str],
     batch_id: int,
 ) -> DataFrame:
-    """Add ``new_versions``, any number per key, each ending where the key's next one starts.
+    """Continue a history with ``new_versions``, any number per key, as ``chain_arrivals`` would.
 
     A version that arrives out of order takes its place in the past, so the result does not depend
     on how arrivals are batched. Stored versions without ``order`` values predate the feed: a
     current one ends at its key's first arrival, and the others stay as they are.
     """
-    this_batch = F.lit(batch_id).cast("bigint")
-    versions = versions.withColumn(CLOSED_BY, F.lit(None).cast("bigint"))
-    widened = history.unionByName(versions.limit(0), allowMissingColumns=True)
-    stored = lookup(widened, since, dimension.keys)
+    versions = widened(versions, _CLOSED_BY_SCHEMA)
+    stored = lookup(widened(history, versions.schema), since, dimension.keys)
     is_movable = _is_reached(dimension) & (F.col(dimension.current) | F.isnotnull(CLOSED_BY))
     is_reopened = holds(is_movable & all_present(order))
 
-    cut_short = {**dimension.ending(F.col("_since")), CLOSED_BY: this_batch}
-    settled = stored.where(~is_reopened).withColumns(
-        {name: F.when(is_movable, value).otherwise(F.col(name)) for name, value in cut_short.items()}
-    )
-
-    has_key = all_present(dimension.keys)
-    reopened = stored.where(is_reopened).drop("_since")
-    linked = settle(reopened.unionByName(versions.where(has_key), allowMissingColumns=True))
-    chained = _chain(Timeline.of(linked, dimension.keys, order), dimension).withColumn(
-        CLOSED_BY, F.when(~F.col(dimension.current), F.coalesce(CLOSED_BY, this_batch))
-    )
-    return (
-        settled.drop("_since")
-        .unionByName(chained)
-        .unionByName(versions.where(~has_key), allowMissingColumns=True)
-    )
+    ending = {**dimension.ending(F.col("_since")), CLOSED_BY: F.lit(batch_id)}
+    kept = stored.where(~is_reopened).withColumns(overridden(ending, is_movable))
+    reopened = settle(stored.where(is_reopened).drop("_since"))
+    linked = reopened.unionByName(versions, allowMissingColumns=True)
+    return kept.drop("_since").unionByName(chain_arrivals(linked, dimension, order, batch_id))
 
 
 def splice_changes(

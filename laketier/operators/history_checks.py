@@ -49,7 +49,8 @@ def repair_intervals(history: DataFrame, dimension: Dimension) -> DataFrame:
         .withColumns({**mended, "was_changed": was_changed})
         .drop("_next_start")
     )
-    return repaired.unionByName(_keyless(history, dimension).withColumn("was_changed", F.lit(False)))
+    untouched = _keyless(history, dimension).withColumn("was_changed", F.lit(False))
+    return repaired.unionByName(untouched)
 
 
 def collapse_unchanged(

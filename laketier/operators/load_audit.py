@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laketier.functions.clock import instant, period_number
-from laketier.functions.columns import all_present, holds
+from laketier.functions.columns import all_present, holds, text_last
 from laketier.operators.marks import INITIAL_MARK, SOURCE_TABLE
 from laketier.operators.quality import Rules, passes
 from laketier.operators.skew import lookup
@@ -54,7 +54,7 @@ class LoadAudit:
         return missed.drop("is_extracted").withColumn("reason", reason)
 
     def reconcile(self, log: DataFrame, deletes: DataFrame) -> DataFrame:
-        """The keys whose newest extracted row is not what the source holds, with the ``finding``."""
+        """The keys whose newest extracted row is not the source's own, with the ``finding``."""
         keys = [SOURCE_TABLE, *self.keys]
         extracted = F.when(F.col("is_extracted"), F.struct(self.watermark, self.change_id))
         versions = self.trace(log).select(
@@ -71,7 +71,7 @@ class LoadAudit:
         return (
             versions.unionByName(removals, allowMissingColumns=True)
             .where(all_present(keys))
-            .groupBy(*keys)
+            .groupBy(*text_last(log, keys))
             .agg(
                 F.max("loaded")[self.change_id].alias("loaded_change_id"),
                 F.when(~is_deleted, last[self.change_id]).alias("true_change_id"),
@@ -87,12 +87,13 @@ class LoadAudit:
         has_key = all_present(keys)
         newest_is_valid = F.max_by("is_valid", F.struct(self.watermark, self.change_id))
         # After the aggregation a key has one row per run, so the window over it is tiny.
-        first_valid_run = F.min(F.when(F.col("is_valid"), F.col("run_no")))
+        whole_key = Window.partitionBy(*text_last(log, keys))
+        first_valid_run = F.min(F.when(F.col("is_valid"), F.col("run_no"))).over(whole_key)
         keyed = (
             extracted.where(has_key)
-            .groupBy(*keys, "run_no")
+            .groupBy(*text_last(log, keys), "run_no")
             .agg(newest_is_valid.alias("is_valid"), F.count("*").alias("rows"))
-            .withColumn("is_new", F.col("run_no") == first_valid_run.over(Window.partitionBy(*keys)))
+            .withColumn("is_new", F.col("run_no") == first_valid_run)
         )
         keyless = extracted.where(~has_key).withColumns({"rows": F.lit(1), "is_new": F.lit(True)})
         is_valid, is_new = F.col("is_valid"), F.col("is_new")

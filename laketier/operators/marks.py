@@ -38,7 +38,8 @@ class Marks:
     def of(cls, marks: DataFrame) -> Marks:
         """From a DataFrame of ``source_table``, ``mark`` and optionally ``limit``."""
         limit = F.unix_micros("limit") if "limit" in marks.columns else F.lit(None).cast("bigint")
-        frame = marks.select(SOURCE_TABLE, F.unix_micros("mark").alias("_mark"), limit.alias("_limit"))
+        mark = F.unix_micros("mark")
+        frame = marks.select(SOURCE_TABLE, mark.alias("_mark"), limit.alias("_limit"))
         listed = frame.limit(MAX_PUSHED_MARKS + 1).collect()
         if len(listed) <= MAX_PUSHED_MARKS:
             oldest = min((row["_mark"] for row in listed), default=0)
@@ -50,7 +51,9 @@ class Marks:
     def is_empty(self) -> bool:
         return self.listed == []
 
-    def select(self, rows: DataFrame, watermark: str, lookback: timedelta = timedelta()) -> DataFrame:
+    def select(
+        self, rows: DataFrame, watermark: str, lookback: timedelta = timedelta()
+    ) -> DataFrame:
         """The rows strictly after their table's mark less ``lookback``, with it as ``start_mark``.
 
         Rows with a null ``watermark`` and rows of tables without a mark are left out.

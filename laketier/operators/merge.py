@@ -2,9 +2,6 @@
 
 Keys compare with ``=``, so a null key matches nothing. The source must have at most one row per
 key (see ``reduce_changes`` and ``require_unique_keys``); the target may repeat keys.
-
-A merge is a left join and an anti join rather than one full outer join. That lets Spark broadcast
-a small batch, in which case the target's rows are never shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +9,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketier.functions.columns import all_of, all_present, holds, quoted
-from laketier.operators.skew import lookup, with_key_in, with_key_not_in
-from laketier.sizing import is_small
+from laketier.functions.columns import all_present, choose, column_named, holds, overridden, quoted
+from laketier.functions.shapes import widened
+from laketier.operators.skew import hot_keys, join_on, lookup, with_key_in, with_key_not_in
+from laketier.sizing import fits_broadcast, is_small
+from laketier.sources.scratch import settle
 
-_SOURCE = "_source"
+_SOURCE, _IS_STORED = "_source", "_is_stored"
 
 
 class DuplicateKeyError(ValueError):
@@ -25,7 +24,7 @@ class DuplicateKeyError(ValueError):
 
 def incoming(name: str) -> Column:
     """A column of the source row, for use in merge clauses. Plain names refer to the target."""
-    return F.col(f"{_SOURCE}.{quoted(name)}")
+    return F.expr(f"{_SOURCE}.{quoted(name)}")
 
 
 def merge(
@@ -44,11 +43,19 @@ def merge(
     that satisfy ``update_if`` get the ``update`` values. A source row without any match is added
     with the ``insert`` values, and null in the other columns.
     """
-    conditions = [condition for condition in (among, update_if) if condition is not None]
-    updated = update_matched(target, source, keys, update, all_of(conditions))
-    new = unmatched(source, target if among is None else target.where(among), keys)
-    inserted = new.select(F.struct("*").alias(_SOURCE)).withColumns(dict(insert)).drop(_SOURCE)
-    return updated.unionByName(inserted, allowMissingColumns=True)
+    is_new = F.isnull(_IS_STORED)
+    is_updated = F.isnotnull(_SOURCE) if update_if is None else F.isnotnull(_SOURCE) & update_if
+    null = F.lit(None)
+    stored = {name: column_named(name) for name in target.columns} | overridden(update, is_updated)
+    outcome = {
+        name: choose(is_new, insert.get(name, null), stored.get(name, null))
+        for name in (*stored, *insert)
+    }
+    pairs = _paired(target if among is None else target.where(among), source, keys)
+    merged = pairs.withColumns(outcome).selectExpr(*map(quoted, outcome))
+    if among is None:
+        return merged
+    return merged.unionByName(target.where(~holds(among)), allowMissingColumns=True)
 
 
 def update_matched(
@@ -59,12 +66,8 @@ def update_matched(
     condition: Column,
 ) -> DataFrame:
     """All target rows; those that have a source row and satisfy ``condition`` get ``values``."""
-    offers = source.where(all_present(keys)).select(*keys, F.struct("*").alias(_SOURCE))
-    is_hit = F.isnotnull(_SOURCE) & condition
-    assigned = {
-        name: F.when(is_hit, value).otherwise(F.col(quoted(name))) for name, value in values.items()
-    }
-    return lookup(target, offers, keys).withColumns(assigned).drop(_SOURCE)
+    assigned = overridden(values, F.isnotnull(_SOURCE) & condition)
+    return _with_source(target, source, keys).withColumns(assigned).drop(_SOURCE)
 
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,7 +94,8 @@ def upsert(
     ``inserted`` or ``kept``.
     """
     if evolve and not set(source.dtypes) <= set(target.dtypes):
-        target = target.unionByName(source.limit(0), allowMissingColumns=True)
+        target = widened(target, source.schema)
+        source = widened(source, target.select(*map(quoted, source.columns)).schema)
     values = {name: incoming(name) for name in source.columns if name in target.columns}
     update, insert = dict(values), dict(values)
     if action:
@@ -138,3 +142,26 @@ def key_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
         .otherwise("duplicate_insert")
     )
     return counts.where("source_rows > 1 OR target_rows > 1").withColumn("verdict", verdict)
+
+
+def _with_source(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    offers = source.where(all_present(keys)).select(*keys, F.struct("*").alias(_SOURCE))
+    return lookup(target, offers, keys)
+
+
+def _paired(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each target row with its source row, if any, and the source rows that have no target row.
+
+    A full outer join reads both sides once, but it can neither broadcast a small batch nor split a
+    key that the target repeats a million times. Those cases take a left join and an anti join.
+    """
+    stored, has_key = target.withColumn(_IS_STORED, F.lit(True)), all_present(keys)
+    offer = F.struct("*").alias(_SOURCE)
+    if not is_small(target) and (fits_broadcast(source) or hot_keys(target.where(has_key), keys)):
+        source = settle(source)
+        new = unmatched(source, target, keys).select(offer)
+        return _with_source(stored, source, keys).unionByName(new, allowMissingColumns=True)
+    # Null keys match nothing, so they need not meet in one task.
+    salt = F.when(has_key, 0).otherwise(F.spark_partition_id()).alias("_salt")
+    offers = source.select(*keys, salt, offer)
+    return join_on(stored.select("*", salt), offers, [*keys, "_salt"], "full")

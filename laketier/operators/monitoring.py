@@ -11,6 +11,7 @@ from laketier.functions.clock import instant
 from laketier.functions.columns import holds
 from laketier.functions.parsing import parse_text, parse_timestamp
 from laketier.operators.timeline import Timeline
+from laketier.sources.scratch import settle
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
@@ -34,7 +35,7 @@ def load_health(log: DataFrame, stale_before: datetime) -> DataFrame:
         .dropna(subset=times)
         .withColumn("succeeded", F.col("status") == SUCCESS)
     )
-    timeline = Timeline.of(runs, ["source_table", "succeeded"], times)
+    timeline = Timeline.of(settle(runs), ["source_table", "succeeded"], times)
     succeeded, records = F.col("succeeded"), F.col("records_processed")
     went_back = F.col("last_watermark") < F.col("mark_before")
     latest = F.max(F.when(succeeded, F.struct(*times)))
@@ -83,7 +84,8 @@ def forecast_volumes(volumes: DataFrame, train_before: date) -> DataFrame:
             "size": F.when(is_training, F.log1p(F.greatest("actual_records", F.lit(0)))),
         }
     )
-    table, weekday = Window.partitionBy("source_table"), Window.partitionBy("source_table", "weekday")
+    table = Window.partitionBy("source_table")
+    weekday = Window.partitionBy("source_table", "weekday")
     day, size = F.col("day"), F.col("size")
 
     typical = F.percentile_approx(size, 0.5).over(weekday)

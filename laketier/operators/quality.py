@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laketier.functions.clock import utc_date
-from laketier.functions.columns import all_of, holds, is_finite, listed, quoted
+from laketier.functions.columns import all_of, column_named, holds, is_finite, listed
 from laketier.functions.text import ascii_lower, normal_email, tidy_spaces
 from laketier.operators.skew import lookup
 
@@ -29,7 +29,8 @@ def failed_rules(rules: Rules) -> Column:
 def split_valid(rows: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """The rows that pass, and the others with their ``failed_rules``."""
     is_valid = passes(rules)
-    return rows.where(is_valid), rows.where(~is_valid).withColumn("failed_rules", failed_rules(rules))
+    faulty = rows.where(~is_valid).withColumn("failed_rules", failed_rules(rules))
+    return rows.where(is_valid), faulty
 
 
 def enforce_schema(rows: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +42,7 @@ def enforce_schema(rows: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
     """
     conformed, checks = [], {}
     for field in schema:
-        sent = F.col(quoted(field.name)) if field.name in rows.columns else F.lit(None)
+        sent = column_named(field.name) if field.name in rows.columns else F.lit(None)
         is_time = (field.name, "timestamp") in rows.dtypes
         if is_time and field.dataType == T.DateType():
             value = utc_date(sent)
@@ -54,7 +55,10 @@ def enforce_schema(rows: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
 
 
 def standardize_text(
-    rows: DataFrame, plain: Sequence[str] = (), codes: Sequence[str] = (), emails: Sequence[str] = ()
+    rows: DataFrame,
+    plain: Sequence[str] = (),
+    codes: Sequence[str] = (),
+    emails: Sequence[str] = (),
 ) -> DataFrame:
     """Tidy the white space of all named columns, lower ``codes``, and null unusable ``emails``."""
     return rows.withColumns(

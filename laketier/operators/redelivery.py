@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laketier.functions.columns import text_last
 from laketier.operators.timeline import Timeline
 
 
@@ -16,6 +17,7 @@ def file_contributions(
     ``keys`` identify an event and ``arrival`` starts with the landing time. Copies are counted per
     event and file before the first arrival is chosen, so no row is joined back to its event.
     """
+    keys = text_last(events, keys)
     per_file = events.groupBy(*keys, file).agg(
         F.min(F.struct(*arrival)).alias("first"), F.count("*").alias("copies")
     )
@@ -51,11 +53,11 @@ def conflicting_copies(
 ) -> DataFrame:
     """The events whose copies differ in ``content``, with their ``first`` and ``last`` arrival."""
     position = F.struct(*arrival)
-    variants = events.groupBy(*keys, *content).agg(
+    variants = events.groupBy(*text_last(events, keys), *content).agg(
         F.count("*").alias("copies"), F.min(position).alias("first"), F.max(position).alias("last")
     )
     return (
-        variants.groupBy(*keys)
+        variants.groupBy(*text_last(events, keys))
         .agg(
             F.sum("copies").alias("copies"),
             F.count("*").alias("variants"),

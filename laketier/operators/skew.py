@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketier.functions.columns import quoted
+from laketier.functions.columns import quoted, text_last
 from laketier.sizing import HOT_KEY_ROWS, fits_broadcast, is_small, setting, shuffle_width
 
 # A key on the threshold of being hot shows up this many times in the sample.
@@ -47,8 +47,8 @@ def lookup(
     if is_small(rows) or fits_broadcast(table) or not (hot := hot_keys(rows, keys)):
         return join_on(rows, table, keys, how, nulls_match)
     # Equal numbers of different widths hash differently, so both sides hash the same types.
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(*hot)
-    salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    salts = F.when(key_hash.isin(*hot), shuffle_width(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, replicated, [*keys, "_salt"], how, nulls_match).drop("_salt")
@@ -72,7 +72,7 @@ def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:
     """An equi-join that keeps the left side's key columns and column order."""
-    renamed = {key: f"_right_{index}" for index, key in enumerate(keys)}
+    renamed = {key: f"_right_{index}" for index, key in enumerate(text_last(left, keys))}
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)

@@ -139,7 +139,7 @@ def daily_key_counts(
         "block", F.expr(f"explode(sequence(begin - begin % {size}, stop - 1, {size}))")
     )
     mask = f"shiftleft(1L, least(stop - block, {size})) - shiftleft(1L, greatest(begin - block, 0))"
-    masks = blocks.groupBy(*dimension.keys, group, "block").agg(F.bit_or(F.expr(mask)).alias("mask"))
+    masks = blocks.groupBy(*dimension.keys, group, "block").agg(F.expr(f"bit_or({mask}) AS mask"))
     day = F.date_from_unix_date(F.col("block") + F.col("bit") + first_day)
     return (
         masks.groupBy(group, "block", "mask")

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laketier.functions.clock import EXACT_JSON_TIMES
+from laketier.functions.columns import text_last
 from laketier.operators import skew
 from laketier.sizing import is_small, shuffle_width
 
 # With skew.MAX_HOT_KEYS, this bounds the rows of the summaries that are broadcast.
 MAX_CUTS = 8_192
-_SEGMENT = "_segment"
+_IS_HOT, _SEGMENT = "_is_hot", "_segment"
 
 
 @dataclass(frozen=True)
@@ -39,11 +40,11 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        segment = None if is_small(rows) else _plan_segments(rows, keys, order)
-        return cls(rows if segment is None else rows.withColumn(_SEGMENT, segment), keys, order)
+        keys = text_last(rows, keys)
+        return cls(rows if is_small(rows) else _segmented(rows, keys, order), keys, order)
 
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SEGMENT)
+        return self.frame.drop(_IS_HOT, _SEGMENT)
 
     def where(self, condition: Column) -> Timeline:
         """Drop rows; later steps see only the remaining ones as neighbours."""
@@ -119,8 +120,8 @@ class Timeline:
         across = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
         within = Window.partitionBy(*segment).orderBy(*self.order)
         outside = (
-            self.frame.where(F.isnotnull(_SEGMENT))
-            .groupBy(*segment)
+            self.frame.where(_IS_HOT)
+            .groupBy(_SEGMENT, *self.keys)
             .agg(summary.alias("_summary"))
             .select(*segment, over("_summary", across).alias("_outside"))
         )
@@ -134,8 +135,8 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """The segment number of each row of a hot key (null for other rows); None if no key is hot."""
+def _segmented(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the segments of hot keys; other rows get null. Without hot keys nothing is added."""
     position = F.struct(F.xxhash64(*keys).alias("_key"), *order)
     sample = skew.sample_keys(rows, keys, position.alias("position")).persist()
     try:
@@ -144,18 +145,17 @@ def _plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     finally:
         sample.unpersist()
     if not cuts:
-        return None
+        return rows
 
     cut_type = T.ArrayType(sample.schema["position"].dataType)
     sorted_cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, EXACT_JSON_TIMES)
-
-    def advance(passed: Column, step: Column) -> Column:
-        is_past = F.get(sorted_cuts, passed + step - 1) < position
-        return F.when(is_past, passed + step).otherwise(passed)
-
-    # A binary search for the number of cuts before the row.
-    steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.when(F.xxhash64(*keys).isin(*hot), F.aggregate(steps, F.lit(0), advance))
+    is_hot, passed = F.xxhash64(*keys).isin(*hot), F.col(_SEGMENT)
+    rows = rows.withColumns({_IS_HOT: is_hot, _SEGMENT: F.when(is_hot, 0), "_position": position})
+    # A binary search for the number of cuts before the row, unrolled so that Spark compiles it.
+    for bit in reversed(range(len(cuts).bit_length())):
+        is_past = F.get(sorted_cuts, passed + (2**bit - 1)) < F.col("_position")
+        rows = rows.withColumn(_SEGMENT, passed + F.when(is_past, 2**bit).otherwise(0))
+    return rows.drop("_position")
 
 
 def _cut_points(sample: DataFrame, hot: dict[int, int]) -> list[str]:

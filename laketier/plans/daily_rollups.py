@@ -8,7 +8,7 @@ from laketier.operators import sketches
 from laketier.operators.aggregates import add_up, daily_counts
 from laketier.plans.event_job import EventSpec
 from laketier.plans.merging import accumulate_into
-from laketier.sources.scratch import scratch_scope
+from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table
 from laketier.streaming.handlers import first_arrivals
 
@@ -32,8 +32,8 @@ class DailyEventCounts:
         with scratch_scope():
             remember = first_arrivals(self.seen, identity, time, order=identity)
             remember(events.select(*identity), batch)
-        added = daily_counts(self.seen.read_last_appended(), time)
-        accumulate_into(self.summary, added, _DATE, lambda both: add_up(both, _DATE), batch)
+            added = settle(daily_counts(self.seen.read_last_appended(), time))
+            accumulate_into(self.summary, added, _DATE, lambda both: add_up(both, _DATE), batch)
 
 
 class DailyDistinctKeys:

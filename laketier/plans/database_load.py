@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, fields
 from datetime import datetime, timedelta
 from enum import IntEnum, auto
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from laketier.operators.merge import incoming, upsert
 from laketier.operators.monitoring import FAILED, SUCCESS
 from laketier.operators.quality import Rules, passes
 from laketier.plans.extraction import Extraction
-from laketier.plans.maintenance import compact, expire_versions
+from laketier.plans.maintenance import maintain
 from laketier.plans.merging import merge_into, upsert_into
+from laketier.session import side_by_side
 from laketier.sources.control import RUN, ControlTable, RunLog
 from laketier.sources.origins import Source
 from laketier.sources.table import Batch, Table, Transform
@@ -170,6 +172,6 @@ class DatabaseLoad:
             self.gold.replace(self.spec.summarize(self.silver.read()), Batch(RUN, run.number))
 
     def _maintain(self, run: Run) -> None:
-        for table in (self.bronze, self.silver, self.gold):
-            compact(table)
-            run.expired += expire_versions(table, self.spec.retention)
+        layers = (self.bronze, self.silver, self.gold)
+        jobs = [partial(maintain, layer, self.spec.retention) for layer in layers]
+        run.expired += chain.from_iterable(side_by_side(self.raw.spark, jobs))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from laketier.operators import history
 from laketier.operators.history import Dimension
 from laketier.sources.table import Batch, Table
-from laketier.streaming.ingest import Intake
+from laketier.streaming.ingest import Intake, OnDrift
 from laketier.streaming.landing import ARRIVAL_ORDER
 
 CUSTOMER_SCHEMA = T.StructType(
@@ -71,21 +71,29 @@ class DimensionLoad:
             return
         dimension, order = self.dimension, self.arrival_order
         versions = history.new_versions(arrivals, dimension, F.col(order[0]), batch.number, order)
+        if not self.history.exists():
+            first = history.chain_arrivals(versions, dimension, order, batch.number)
+            self.history.replace(first, batch)
+            return
         since = history.earliest_times(versions, dimension.keys, dimension.start)
 
         def splice(stored: DataFrame) -> DataFrame:
             return history.splice_arrivals(stored, versions, since, dimension, order, batch.number)
 
-        if self.history.exists():
-            self.history.update(splice, lambda rows: history.reached_by(rows, since, dimension), batch)
-        else:
-            self.history.replace(splice(versions.limit(0)), batch)
+        self.history.update(splice, lambda rows: history.reached_by(rows, since, dimension), batch)
 
 
-def load_customers(
-    spark: SparkSession, source: str, target: str, file_format: str = "parquet"
+def load_dimension(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    file_format: str = "parquet",
+    *,
+    schema: T.StructType = CUSTOMER_SCHEMA,
+    dimension: Dimension = CUSTOMERS,
+    on_drift: OnDrift = OnDrift.RESCUE,
 ) -> Table:
-    """Load the customer files that have landed in ``source``, and return their history table."""
-    load = DimensionLoad(spark, target)
-    load.run(Intake.from_folder(spark, source, file_format, CUSTOMER_SCHEMA), file_format)
+    """Load the files that have landed in ``source``, by default customers; return the history."""
+    load = DimensionLoad(spark, target, dimension)
+    load.run(Intake.from_folder(spark, source, file_format, schema, on_drift), file_format)
     return load.history

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketier.functions.columns import all_present, holds
+from laketier.functions.shapes import empty_rows
 from laketier.operators import history
 from laketier.operators.aggregates import daily_counts
 from laketier.operators.dedup import first_per_key
 from laketier.operators.history import Dimension
 from laketier.operators.skew import with_key_in
-from laketier.sources.parquet import empty_rows
 from laketier.sources.schemas import SchemaStore
 from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table
@@ -91,8 +91,8 @@ class EventJob:
         batch = Batch(_SILVER_VERSION, self.silver.version().number)
         spec = self.spec
         if not self.history.exists():
-            log = self._log(self.silver.read())
-            versions = history.history_of_changes(log, spec.dimension, spec.event_order, spec.tracked)
+            log, order = self._log(self.silver.read()), spec.event_order
+            versions = history.history_of_changes(log, spec.dimension, order, spec.tracked)
             self.history.replace(versions, batch)
         elif not self.history.has(batch):
             fresh = self.silver.read_appended(self.history.last_batch(_SILVER_VERSION))

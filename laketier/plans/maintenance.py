@@ -64,17 +64,24 @@ def expire_versions(
     """Let go of the files needed only by versions superseded more than ``retention`` ago.
 
     Files written through this ``Table`` object are removed. The library never removes what other
-    runs wrote: those paths are returned, and passed to the caller's ``on_expired`` if given.
+    runs wrote or left unfinished: those paths are returned, and passed to the caller's
+    ``on_expired`` if given. Like any write, this must not run beside another writer.
     """
     horizon = table.clock() - retention
     # Whatever came before the last of these was superseded before the horizon.
     aged = [version for version in table.versions() if version.written_at < horizon]
-    expired = table.expire_before(aged[-1]) if aged else []
+    expired = table.unfinished() + (table.expire_before(aged[-1]) if aged else [])
     for path in expired if on_expired else ():
         on_expired(path)
     return expired
 
 
+def maintain(table: Table, retention: timedelta = RETENTION) -> list[str]:
+    """``compact`` the table, then ``expire_versions`` and return what that leaves to the caller."""
+    compact(table)
+    return expire_versions(table, retention)
+
+
 def _files_for(total_bytes: int, sizes: FileSizes) -> int:
     return max(1, math.ceil(total_bytes / (sizes.largest * _FILL)))
 
@@ -89,7 +96,7 @@ def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes)
         if table.split_by is None and count > total // sizes.small + 1:
             raise _Missized(_files_for(total, sizes))
 
-    def spread(rows: DataFrame) -> DataFrame:
+    def deal_out(rows: DataFrame) -> DataFrame:
         if file_count == 1:
             return rows.coalesce(1)
         if table.split_by is None:
@@ -98,4 +105,4 @@ def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes)
             file_count, table.split_by, "_metadata.file_path", "_metadata.row_index"
         )
 
-    table.rewrite(spread, files, verify=verify)
+    table.rewrite(deal_out, files, verify=verify)

@@ -1,5 +1,7 @@
-"""Merges into stored tables. Each creates its table if absent, and rewrites only the files that
-hold a key of the batch.
+"""Merges into stored tables.
+
+Each creates its table if absent. Of a table much larger than the batch, it rewrites only the files
+that hold a key of the batch.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from laketier.operators.dedup import reduce_changes
 from laketier.operators.merge import apply_changes, require_unique_keys, upsert
 from laketier.operators.skew import with_key_in
-from laketier.sizing import dwarfs
+from laketier.sizing import dwarfs, fills_cluster
 from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table, Transform
 
@@ -38,11 +40,13 @@ def merge_into(
         table.replace(first_load(source), batch)
         return
     with scratch_scope():
-        source = settle(source)
-        files = None
-        if table.split_by in keys or dwarfs(table.read(), source):
+        stored, files = table.read(), None
+        if fills_cluster(stored) or dwarfs(stored, source):
+            # A filtered or reduced source shows how small it is only once it has been computed.
+            source = settle(source)
+        if table.split_by in keys or dwarfs(stored, source):
             files = table.files_holding(lambda rows: with_key_in(rows, source, keys, nulls_match))
-        table.rewrite(lambda stored: merge(stored, source), files, batch)
+        table.rewrite(lambda rows: merge(rows, source), files, batch)
 
 
 def upsert_into(

@@ -55,5 +55,6 @@ class TrackedTable:
         if number > self.rows.last_batch(_COMMIT):
             change_type = F.col("change_type")
             final = self.changes(number).where(change_type != PREIMAGE)
-            flagged = final.select(*self.keys, *self.values, (change_type == DELETE).alias("is_delete"))
+            is_delete = (change_type == DELETE).alias("is_delete")
+            flagged = final.select(*self.keys, *self.values, is_delete)
             mirror_into(self.rows, flagged, self.keys, Batch(_COMMIT, number))

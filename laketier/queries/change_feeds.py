@@ -6,10 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketier.operators.change_feed import final_changes
+from laketier.functions.clock import midnight
+from laketier.operators.change_feed import feed_between, final_changes
+from laketier.operators.temporal import snapshots
+from laketier.plans.dimension_load import CUSTOMERS
 from laketier.plans.tracked_table import TrackedTable
 from laketier.queries.database_load import REGION_MEASURES
 from laketier.queries.dimensions import CUSTOMER_ATTRIBUTES
+from laketier.queries.point_in_time import QUARTERLY_SNAPSHOTS_SQL
 from laketier.queries.recordings import (
     DELIVERY_SQL,
     FIRST_CUTOFF_SQL,
@@ -24,6 +28,7 @@ from laketier.streaming.handlers import replica
 
 _RECORD_KEYS = ("source_table", "id")
 _RECORD_VALUES = ("some_dimension_column", "some_measure_column", "other_measure")
+_HALF_YEAR = (midnight(2023, 7, 1), midnight(2024, 1, 1))
 
 # Defines states, the full content of the keyed table in each of its three versions.
 _RECORD_STATES_SQL = f"""
@@ -39,6 +44,15 @@ states AS (
         PARTITION BY commit_version, source_table, id
         ORDER BY committed_at DESC, is_delete DESC, change_id DESC) = 1)"""
 
+# Unfolds changed, which holds keys with their before and after values, into feed rows.
+_IMAGES_SQL = """
+SELECT * EXCLUDE (before, after), IF(after IS NULL, 'delete', 'update_preimage') AS change_type,
+       before.*
+FROM changed WHERE before IS NOT NULL
+UNION ALL
+SELECT * EXCLUDE (before, after), IF(before IS NULL, 'insert', 'update_postimage'), after.*
+FROM changed WHERE after IS NOT NULL"""
+
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, deletes and update images between three versions of the source's records."""
@@ -57,23 +71,37 @@ changed AS (
     FROM (SELECT * REPLACE (commit_version + 1 AS commit_version) FROM packed) o
     FULL JOIN packed n USING (commit_version, source_table, id)
     WHERE o.image IS DISTINCT FROM n.image AND commit_version <= 3)
-SELECT commit_version, source_table, id,
-       IF(after IS NULL, 'delete', 'update_preimage') AS change_type, before.*
-FROM changed WHERE before IS NOT NULL
-UNION ALL
-SELECT commit_version, source_table, id, IF(before IS NULL, 'insert', 'update_postimage'), after.*
-FROM changed WHERE after IS NOT NULL"""
+{_IMAGES_SQL}"""
+
+
+def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net changes to the customer table over half a year, from comparing its two states."""
+    versions = read_table(spark, data_dir, "customer_history")
+    old, new = (snapshots(versions, CUSTOMERS, [moment]) for moment in _HALF_YEAR)
+    return feed_between(old, new, CUSTOMERS.keys, CUSTOMER_ATTRIBUTES)
+
+
+NET_CUSTOMER_CHANGES_SQL = f"""
+WITH packed AS (
+    SELECT as_of, customer_id, struct_pack({", ".join(CUSTOMER_ATTRIBUTES)}) AS image
+    FROM ({QUARTERLY_SNAPSHOTS_SQL})),
+changed AS (
+    SELECT customer_id, o.image AS before, n.image AS after
+    FROM (FROM packed WHERE as_of = '{_HALF_YEAR[0]}') o
+    FULL JOIN (FROM packed WHERE as_of = '{_HALF_YEAR[1]}') n USING (customer_id)
+    WHERE o.image IS DISTINCT FROM n.image)
+{_IMAGES_SQL}"""
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after each of three versions, kept current from their changed rows alone."""
     records, gold = _tracked_records(spark), new_table(spark, "gold")
-    snapshots = []
+    published = []
     for changes in _record_changes(spark, data_dir):
         version = F.lit(records.commit(changes)).alias("commit_version")
         records.refresh_summary(gold, REGION_MEASURES)
-        snapshots.append(gold.read().select(version, "*").drop("tallies"))
-    return reduce(DataFrame.unionByName, snapshots)
+        published.append(gold.read().select(version, "*").drop("tallies"))
+    return reduce(DataFrame.unionByName, published)
 
 
 GOLD_PER_VERSION_SQL = f"""{_RECORD_STATES_SQL}
@@ -86,7 +114,8 @@ FROM states GROUP BY ALL"""
 def stream_change_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active customers, as kept by a consumer that streams the customer table's change feed."""
     root, keys = scratch_folder(spark, "customers"), ["customer_id"]
-    customers, active = TrackedTable(spark, root, keys, CUSTOMER_ATTRIBUTES), new_table(spark, "active")
+    customers = TrackedTable(spark, root, keys, CUSTOMER_ATTRIBUTES)
+    active = new_table(spark, "active")
     follow = replica(active, keys, keep=F.col("status") == "active")
     for delivery in periods(read_table(spark, data_dir, "customer_files"), "landed_at"):
         customers.commit(final_changes(delivery, None, keys, ["landed_at", "row_id"]))
@@ -102,10 +131,11 @@ offered AS (
     FROM dated QUALIFY row_number() OVER (
         PARTITION BY customer_id, commit_version ORDER BY landed_at DESC, row_id DESC) = 1),
 published AS (
-    FROM offered
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY customer_id ORDER BY commit_version))
+    FROM offered QUALIFY state IS DISTINCT FROM lag(state) OVER (
+        PARTITION BY customer_id ORDER BY commit_version))
 SELECT customer_id, name, email, address, commit_version FROM published
-QUALIFY commit_version = max(commit_version) OVER (PARTITION BY customer_id) AND status = 'active'"""
+QUALIFY commit_version = max(commit_version) OVER (PARTITION BY customer_id)
+    AND status = 'active'"""
 
 
 def _tracked_records(spark: SparkSession) -> TrackedTable:
@@ -114,7 +144,8 @@ def _tracked_records(spark: SparkSession) -> TrackedTable:
 
 def _record_changes(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     order = ("committed_at", "change_id")
-    log = read_table(spark, data_dir, "source_changes").select(*_RECORD_KEYS, *_RECORD_VALUES, *order)
+    columns = (*_RECORD_KEYS, *_RECORD_VALUES, *order)
+    log = read_table(spark, data_dir, "source_changes").select(*columns)
     deletes = read_table(spark, data_dir, "source_deletes")
     for versions, removals in zip(periods(log, order[0]), periods(deletes, order[0]), strict=True):
         yield final_changes(versions, removals, _RECORD_KEYS, order)

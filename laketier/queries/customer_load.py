@@ -12,7 +12,7 @@ from laketier.queries.recordings import (
     deliver,
     read_table,
     recorded_lines,
-    write_parquet,
+    write_unnamed_parquet,
 )
 from laketier.queries.text_feeds import CSV_CUSTOMERS_SQL, JSON_CUSTOMERS_SQL
 from laketier.sources.scratch import scratch_folder
@@ -49,7 +49,7 @@ FROM customer_files WINDOW arrivals AS (PARTITION BY customer_id ORDER BY landed
 
 
 def customer_history_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dimension continued from the feed, with a crash that makes Spark replay a batch."""
+    """The stored dimension continued from the feed, with a crash that replays a batch."""
     root = scratch_folder(spark, "customers")
     load = DimensionLoad(spark, root, arrival_order=("landed_at", "row_id"))
     load.history.replace(read_table(spark, data_dir, "customer_history"))
@@ -104,7 +104,7 @@ FROM customers WINDOW arrivals AS (PARTITION BY customer_id ORDER BY landed_at,
 
 
 def customer_history_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dimension loaded by the Parquet, CSV and JSON streams in turn, their versions interleaved.
+    """One dimension loaded by the Parquet, CSV and JSON streams in turn.
 
     A customer's versions follow landing time whichever ``feed`` sent them, so each later stream
     slots its rows in between those already stored.
@@ -117,7 +117,7 @@ def customer_history_all_formats(spark: SparkSession, data_dir: str) -> DataFram
         ("json", "customer_json", JsonRecords),
     ):
         recorded, landing = read_table(spark, data_dir, table), f"{root}/landing/{feed}"
-        write_parquet(recorded, landing)
+        write_unnamed_parquet(recorded, landing)
         if records is None:
             load.run(_parquet_intake(spark, landing), feed)
         else:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketier.functions.clock import ManualClock
+from laketier.functions.shapes import empty_rows
 from laketier.operators.aggregates import MeasureSummary
 from laketier.plans.database_load import DatabaseLoad, LayerPaths, LoadSpec, Stage
 from laketier.queries.recordings import (
@@ -21,7 +22,6 @@ from laketier.queries.recordings import (
     states,
 )
 from laketier.sources.origins import FrameSource
-from laketier.sources.parquet import empty_rows
 from laketier.sources.scratch import materialize, scratch_folder
 
 REGION_MEASURES = MeasureSummary(
@@ -44,7 +44,9 @@ RECORD_COLUMNS = (
     "some_measure_column",
     "other_measure",
 )
-_LANDING_COLUMNS = "source_table string, run_no int, start_mark timestamp, source_watermark timestamp"
+_LANDING_COLUMNS = (
+    "source_table string, run_no int, start_mark timestamp, source_watermark timestamp"
+)
 
 RECORD_COLUMNS_SQL = ", ".join(RECORD_COLUMNS)
 INITIAL_MARK_SQL = "TIMESTAMPTZ '1900-01-01 00:00:00+00'"
@@ -122,7 +124,7 @@ FROM raw"""
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after three runs: each key's newest extracted row, stamped and flagged valid or not."""
+    """Bronze after three runs: each key's newest extracted row, stamped and validated."""
     load = _load_month(spark, data_dir, replace(RECORD_LOAD, last_stage=Stage.BRONZE))
     stamps = ("is_valid", "run_no", "ingestion_timestamp")
     return load.bronze.read().select("change_id", *RECORD_COLUMNS, *stamps)
@@ -165,6 +167,19 @@ silver AS (
 SELECT {REGION_MEASURES_SQL} FROM silver GROUP BY ALL"""
 
 
+def watermark_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: each table's stored mark and how much is waiting behind it."""
+    load = _load_with_stored_marks(spark, data_dir, RECORD_LOAD)
+    return load.extraction.backlog(_whole_log(spark, data_dir))
+
+
+BACKLOG_SQL = f"""
+WITH {PENDING_CHANGES_SQL}
+SELECT source_table, mark, count(time) AS pending_rows, min(time) AS oldest_pending,
+       max(time) AS newest_pending
+FROM (SELECT *, IF(last_updated > mark, last_updated, NULL) AS time FROM marked) GROUP BY ALL"""
+
+
 def watermark_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored control table after one more extraction, with what changed for each table."""
     load = _load_with_stored_marks(spark, data_dir, RECORD_LOAD)

@@ -49,7 +49,7 @@ WITH newest AS (
 
 
 def scd2_every_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension after one batch in which every arriving customer gets a new version."""
+    """The customer dimension after one batch that gives every arriving customer a version."""
     table = stored(read_table(spark, data_dir, "customer_history"), "customers")
     arrivals = read_table(spark, data_dir, "customer_files")
     versions = _customer_batch(arrivals, _NEXT_BATCH, MONTH_END)
@@ -111,7 +111,9 @@ def scd2_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored(read_table(spark, data_dir, "hash_history"), "history")
     events = read_table(spark, data_dir, "event_files").dropna(subset=["id"])
     newest = last_per_key(events.select("id", "name", "hash", *_EVENT_ORDER), ["id"], _EVENT_ORDER)
-    merge = partial(history.version_on_change, dimension=_HASH_HISTORY, tracked=["hash"], at=MONTH_END)
+    merge = partial(
+        history.version_on_change, dimension=_HASH_HISTORY, tracked=["hash"], at=MONTH_END
+    )
     merge_into(table, newest.drop("row_id"), ["id"], merge)
     return table.read()
 
@@ -133,7 +135,9 @@ def merge_expire_on_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored(read_table(spark, data_dir, "hash_history"), "history")
     events = read_table(spark, data_dir, "event_files").select("id", "name", "hash", *_EVENT_ORDER)
     newest = reduce_changes(events, ["id"], _EVENT_ORDER).drop(*_EVENT_ORDER)
-    merge = partial(history.expire_on_hash, dimension=_HASH_HISTORY, hash_column="hash", at=MONTH_END)
+    merge = partial(
+        history.expire_on_hash, dimension=_HASH_HISTORY, hash_column="hash", at=MONTH_END
+    )
     merge_into(table, newest, ["id"], merge)
     return table.read().drop("event_timestamp")
 

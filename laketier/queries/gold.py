@@ -24,7 +24,8 @@ WITH current_customers AS (
 
 def gold_avg_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's average amount and total quantity per region, refreshed in full from silver."""
-    return stored(RECORD_LOAD.summarize(read_table(spark, data_dir, "silver_records")), "gold").read()
+    silver = read_table(spark, data_dir, "silver_records")
+    return stored(RECORD_LOAD.summarize(silver), "gold").read()
 
 
 STORED_SILVER_MEASURES_SQL = f"SELECT {REGION_MEASURES_SQL} FROM silver_records GROUP BY ALL"
@@ -57,7 +58,8 @@ def daily_counts_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, events in enumerate(deliveries, start=1):
         counts.add(events, Batch("delivery", number))
         published.append(counts.summary.read().select(F.lit(number).alias("delivery"), "*"))
-    previous = F.lag("total_events", 1, 0).over(Window.partitionBy("event_date").orderBy("delivery"))
+    restatements = Window.partitionBy("event_date").orderBy("delivery")
+    previous = F.lag("total_events", 1, 0).over(restatements)
     return (
         reduce(DataFrame.unionByName, published)
         .select("delivery", "event_date", previous.alias("previous_total"), "total_events")

@@ -8,7 +8,8 @@ from laketier.queries.dimensions import CUSTOMER_ATTRIBUTES
 from laketier.queries.recordings import read_table, stored
 
 _INTERVAL = ("effective_date", "expiry_date", "is_current")
-_VERSION_WINDOW_SQL = "WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date, surrogate_key)"
+_VERSION_WINDOW_SQL = """
+    WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date, surrogate_key)"""
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ _MONTH = LoadAudit(CUTOFFS)
 def missed_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows that a strict high-water mark skips without a trace, and why."""
     missed = _MONTH.missed_rows(read_table(spark, data_dir, "source_changes"))
-    return missed.select("change_id", "source_table", "id", "last_updated", "run_no", "mark", "reason")
+    return missed.select(
+        "change_id", "source_table", "id", "last_updated", "run_no", "mark", "reason"
+    )
 
 
 MISSED_ROWS_SQL = f"""{THREE_RUNS_SQL}
@@ -30,7 +32,7 @@ WHERE m.run_no = (committed_at >= {FIRST_CUTOFF_SQL})::INT
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that the load has missed, holds an outdated row for, or keeps after their deletion."""
+    """The keys that the load has missed, holds an outdated row for, or keeps though deleted."""
     return _MONTH.reconcile(
         read_table(spark, data_dir, "source_changes"), read_table(spark, data_dir, "source_deletes")
     )

@@ -35,7 +35,7 @@ WITH files AS (
 
 
 def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which versions of a thrice replaced table can still be read after compaction and retention."""
+    """Which versions of a thrice replaced table are readable after compaction and retention."""
     clock = ManualClock(_VERSION_TIMES[0])
     table = Table(spark, scratch_folder(spark, "table"), clock=clock)
     contents = states(read_table(spark, data_dir, "source_changes"), "committed_at")
@@ -79,7 +79,8 @@ UNION ALL SELECT 4, NULL, true, count(*) FROM source_changes"""
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events after their many small files were compacted, each with the file it is now in."""
     table = Table(spark, scratch_folder(spark, "events"))
-    _append_file_by_file(table, read_table(spark, data_dir, "event_files"))
+    events = read_table(spark, data_dir, "event_files")
+    _append_file_by_file(table, events.hint("rebalance", "file_name"))
     maintenance.compact(table)
     return table.read_with_files().select(
         "row_id",
@@ -93,7 +94,8 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-EVENT_NOTES_SQL = "SELECT row_id, primary_key, event_timestamp, id, name, payload.note FROM event_files"
+EVENT_NOTES_SQL = """
+SELECT row_id, primary_key, event_timestamp, id, name, payload.note FROM event_files"""
 
 
 def auto_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def auto_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     table, reports = Table(spark, scratch_folder(spark, "events")), []
     deliveries = periods(read_table(spark, data_dir, "event_files"), "landed_at")
     for number, events in enumerate(deliveries, start=1):
-        _append_file_by_file(table, events)
+        _append_file_by_file(table, events.repartition(shuffle_width(spark), "file_name"))
         before = maintenance.small_files(table)
         was_compacted = maintenance.auto_compact(table)
         reports.append(
@@ -171,6 +173,5 @@ FROM files GROUP BY ALL"""
 
 
 def _append_file_by_file(table: Table, events: DataFrame) -> None:
-    """Append one data file for each file that the events landed in."""
-    writer = Table(table.spark, table.root.path, split_by="file_name")
-    writer.append(events.repartition(shuffle_width(table.spark), "file_name"))
+    """Append the events so that those from different landed files never share a data file."""
+    Table(table.spark, table.root.path, split_by="file_name").append(events)

@@ -88,7 +88,7 @@ SELECT {RECORD_COLUMNS_SQL}, NULL FROM silver_records ANTI JOIN final USING (sou
 
 
 def merge_duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the unreduced change log to silver, and report the repeated keys that get it refused."""
+    """Offer the unreduced change log to silver, and report the keys that get it refused."""
     records = read_table(spark, data_dir, "silver_records")
     changes = read_table(spark, data_dir, "source_changes")
     with suppress(DuplicateKeyError):

@@ -96,7 +96,8 @@ FROM keyed"""
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers in each status at the start of every day of a year."""
     versions = read_table(spark, data_dir, "customer_history")
-    counts = temporal.daily_key_counts(versions, CUSTOMERS, "status", date(2023, 1, 1), date(2024, 1, 1))
+    first, last = date(2023, 1, 1), date(2024, 1, 1)
+    counts = temporal.daily_key_counts(versions, CUSTOMERS, "status", first, last)
     return counts.withColumnRenamed("key_count", "customers")
 
 

@@ -9,7 +9,8 @@ from laketier.operators import quality
 from laketier.operators.dedup import last_per_key
 from laketier.operators.identity import resolve_entities
 from laketier.plans.dimension_load import CUSTOMER_SCHEMA
-from laketier.queries.recordings import read_table, stored
+from laketier.plans.screening import Screening
+from laketier.queries.recordings import new_table, read_table, stored
 from laketier.queries.streams import NEWEST_CUSTOMER_RECORDS_SQL
 from laketier.sources.schemas import parse_schema
 
@@ -25,8 +26,9 @@ _IS_EMAIL_SQL = "regexp_full_match({0}, '[^ @]+@[^ @]+')"
 
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every source row, read back from the valid table and the quarantine."""
-    valid, faulty = quality.split_valid(read_table(spark, data_dir, "source_changes"), _CHANGE_RULES)
-    passed, quarantined = stored(valid, "valid").read(), stored(faulty, "quarantine").read()
+    screening = _new_screening(spark)
+    screening.by_rules(read_table(spark, data_dir, "source_changes"), _CHANGE_RULES)
+    passed, quarantined = screening.accepted.read(), screening.rejected.read()
     return passed.unionByName(quarantined, allowMissingColumns=True).selectExpr(
         "change_id", "source_table", "failed_rules IS NULL AS is_valid", "failed_rules"
     )
@@ -45,9 +47,9 @@ FROM checked"""
 def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that conform to ``event_schema.json``; the others go to a side table."""
     schema = parse_schema(files(__package__).joinpath("event_schema.json").read_text())
-    accepted, rejected = quality.enforce_schema(read_table(spark, data_dir, "event_files"), schema)
-    stored(rejected, "rejected")
-    return stored(accepted, "accepted").read()
+    screening = _new_screening(spark)
+    screening.by_schema(read_table(spark, data_dir, "event_files"), schema)
+    return screening.accepted.read()
 
 
 CONFORMED_EVENTS_SQL = """
@@ -125,3 +127,7 @@ reached AS (
     UNION
     SELECT customer_id, there FROM reached JOIN links ON member = here)
 SELECT customer_id, min(member) AS entity_id, count(*) AS entity_size FROM reached GROUP BY ALL"""
+
+
+def _new_screening(spark: SparkSession) -> Screening:
+    return Screening(new_table(spark, "accepted"), new_table(spark, "rejected"))

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,10 @@ from laketier.functions.clock import instant, midnight
 from laketier.functions.text import from_folder_name, to_folder_name
 from laketier.operators.drift import HEADER, LINE
 from laketier.operators.skew import lookup
+from laketier.session import side_by_side
 from laketier.sizing import shuffle_width
-from laketier.sources.files import Location
+from laketier.sources.files import Location, OwnFolder
+from laketier.sources.parquet import write_parquet
 from laketier.sources.scratch import scratch_folder, settle
 from laketier.sources.table import Table
 from laketier.streaming.feed import Feed
@@ -27,7 +30,8 @@ RUN_TIMES = (*CUTOFFS, MONTH_END)
 MID_MONTH = (midnight(2024, 1, 16),)
 
 FIRST_CUTOFF_SQL, SECOND_CUTOFF_SQL, MONTH_END_SQL = (f"TIMESTAMPTZ '{time}'" for time in RUN_TIMES)
-DELIVERY_SQL = f"1 + (landed_at >= {FIRST_CUTOFF_SQL})::INT + (landed_at >= {SECOND_CUTOFF_SQL})::INT"
+DELIVERY_SQL = f"""
+    1 + (landed_at >= {FIRST_CUTOFF_SQL})::INT + (landed_at >= {SECOND_CUTOFF_SQL})::INT"""
 
 _ROWS_PER_PART = 500_000
 
@@ -57,20 +61,27 @@ def states(rows: DataFrame, time: str) -> list[DataFrame]:
     return [_between(rows, time, None, end) for end in [*CUTOFFS, None]]
 
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
+def write_unnamed_parquet(rows: DataFrame, folder: str) -> None:
     """Land rows as Parquet files without regard to the file names that they were recorded under."""
-    rows.drop("file_name").write.parquet(folder)
+    write_parquet(rows.drop("file_name"), folder)
 
 
 def deliver(
     rows: DataFrame,
     landing: str,
     cutoffs: Sequence[datetime] = CUTOFFS,
-    write: Callable[[DataFrame, str], None] = write_parquet,
+    write: Callable[[DataFrame, str], None] = write_unnamed_parquet,
 ) -> Iterator[int]:
-    """Land a recorded feed period by period, yielding each delivery's number once it has landed."""
-    for number, delivery in enumerate(periods(rows, "landed_at", cutoffs), start=1):
-        write(delivery, f"{landing}/delivery-{number}")
+    """Land a recorded feed period by period, yielding each delivery's number once it has landed.
+
+    Like a careful sender, this writes the files out of sight and then moves them in.
+    """
+    spark, deliveries = rows.sparkSession, periods(rows, "landed_at", cutoffs)
+    inbox = Location(spark, landing)
+    parcels = {OwnFolder(inbox, "_upload"): delivery for delivery in deliveries}
+    side_by_side(spark, (partial(write, parcels[parcel], parcel.path) for parcel in parcels))
+    for number, parcel in enumerate(parcels, start=1):
+        parcel.publish(inbox / f"delivery-{number}")
         yield number
 
 
@@ -88,7 +99,7 @@ def write_named_parquet(rows: DataFrame, folder: str) -> None:
 
 
 def write_text(lines: DataFrame, folder: str, separator: str) -> None:
-    """Land lines as text under their ``file_name``, each file below its header if lines have one."""
+    """Land lines as text under their ``file_name``, below their header if they have one."""
     file = [name for name in ("file_name", HEADER) if name in lines.columns]
     pieces, parts = _in_parts(lines, file, "line_id")
     if HEADER in file:
@@ -116,7 +127,7 @@ def _between(
 
 
 def _in_parts(rows: DataFrame, file: list[str], row_id: str) -> tuple[DataFrame, DataFrame]:
-    """Split large files so that several tasks write them: the rows with their part, and all parts."""
+    """Split large files among several tasks: the rows with their part, and all parts."""
     counts = settle(rows.groupBy(*file).agg(F.ceil(F.count("*") / _ROWS_PER_PART).alias("parts")))
     pieces = lookup(rows, counts, file).withColumn("part", F.pmod(F.xxhash64(row_id), "parts"))
     return pieces, counts.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laketier.functions.clock import period_number
-from laketier.functions.columns import quoted
+from laketier.functions.columns import column_named
+from laketier.functions.shapes import empty_rows
 from laketier.operators import drift
 from laketier.plans.dimension_load import CUSTOMER_SCHEMA
 from laketier.queries.recordings import (
@@ -23,7 +24,6 @@ from laketier.queries.recordings import (
     stored,
     write_text,
 )
-from laketier.sources.parquet import empty_rows
 from laketier.sources.schemas import SchemaStore
 from laketier.sources.scratch import materialize, scratch_folder
 from laketier.sources.table import Table
@@ -144,7 +144,7 @@ def drift_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _ingest_lines(lines, CsvRecords, OnDrift.ADD_COLUMNS).where(~F.col(drift.MALFORMED))
     own = (*CUSTOMER_SCHEMA.names, *ARRIVAL_ORDER, drift.RESCUED, drift.MALFORMED)
     cells = [
-        F.struct(F.lit(drift.sent_name(field)), F.col(quoted(field.name)))
+        F.struct(F.lit(drift.sent_name(field)), column_named(field.name))
         for field in table.schema
         if field.name not in own
     ]
@@ -207,7 +207,7 @@ FROM deliveries d"""
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each CSV column has in each file and overall. The overall schema is saved."""
     lines = read_table(spark, data_dir, "customer_csv")
-    types = materialize(drift.csv_column_types(lines, "file_name"))
+    types = drift.csv_column_types(lines, "file_name")
     overall = types.selectExpr("column_name", "overall_type AS column_type").distinct()
     SchemaStore(spark, scratch_folder(spark, "schema")).save(schema_of(overall))
     return types
@@ -228,6 +228,24 @@ FROM types f JOIN types o USING (column_name)
 WHERE f.file_name IS NOT NULL AND o.file_name IS NULL"""
 
 
+def infer_json_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest type that holds every value of each JSON field. The schema is saved."""
+    types = materialize(drift.json_column_types(read_table(spark, data_dir, "customer_json")))
+    SchemaStore(spark, scratch_folder(spark, "schema")).save(schema_of(types))
+    return types
+
+
+INFERRED_JSON_TYPES_SQL = f"""{JSON_CUSTOMERS_SQL}
+SELECT key AS column_name,
+       CASE count(*) FILTER (type != 'NULL')
+           WHEN count(text) THEN 'string'
+           WHEN count(number) FILTER (type != 'VARCHAR') THEN 'bigint'
+           WHEN count(*) FILTER (type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
+           WHEN count(*) FILTER (type = 'BOOLEAN') THEN 'boolean'
+           ELSE 'variant' END AS column_type
+FROM entries GROUP BY key"""
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and value types the JSON feed has sent, how often and since when."""
     lines = read_table(spark, data_dir, "customer_json")

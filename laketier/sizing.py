@@ -18,7 +18,7 @@ PRUNE_RATIO = "spark.laketier.pruneRatio"
 _DEFAULTS = {SMALL_INPUT_BYTES: 8 * 2**20, HOT_KEY_ROWS: 100_000, PRUNE_RATIO: 8}
 
 _ROW_GROUP_BYTES = 128 * 2**20
-_LEAST_TASK_BYTES = 256 * 2**10
+_LEAST_TASK_BYTES = 64 * 2**10
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -39,6 +39,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether reading ``rows`` keeps every core busy with a full-sized task."""
+    return input_bytes(rows) > _cores(rows) * _ROW_GROUP_BYTES
+
+
 def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
     """Whether extra passes over ``batch`` are a fair price for leaving part of ``table`` alone."""
     ratio = setting(table.sparkSession, PRUNE_RATIO)
@@ -51,14 +56,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimate(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Share costly work on each row among all cores, if the input has too few row groups for that.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share costly work on each row among all cores. A large input needs no shuffle for that."""
+    size = input_bytes(rows)
+    tasks = min(_cores(rows), size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > max(1, size // _ROW_GROUP_BYTES) else rows
+
 
-    ``by`` is a column with many values. A large input is left as it is, without a shuffle.
-    """
-    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks, by) if tasks > max(1, size // _ROW_GROUP_BYTES) else rows
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _estimate(plan) -> int:

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Codes and names fit a small dictionary. Ids, hashes and times never fit one, and with the default
-# of 1 MiB the writer spends a third of its time finding that out.
-_WRITE_OPTIONS = {"parquet.dictionary.page.size": 32 * 2**10}
+_WRITE_OPTIONS = {
+    # Codes and names fit a small dictionary. Ids, hashes and times never fit one, and with the
+    # default of 1 MiB the writer spends a third of its time finding that out.
+    "parquet.dictionary.page.size": 32 * 2**10,
+    # Folders are handed to readers once they are complete, so nobody looks for a marker.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -28,9 +30,3 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The data files below ``folders`` as ``file_path`` and ``size_bytes``; none is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(list(folders)).selectExpr("path AS file_path", "length AS size_bytes")
-
-
-def empty_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
-    """No rows, in a form that the optimizer removes from joins and unions."""
-    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema.toNullable()
-    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)

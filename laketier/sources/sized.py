@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from laketier.functions.columns import quoted
+from laketier.functions.columns import column_named
 from laketier.functions.text import to_folder_name
 from laketier.operators.file_listing import FileSizes
 from laketier.operators.skew import lookup
@@ -25,7 +25,7 @@ def write_sized(
     identity: Sequence[str],
     target_bytes: int = FileSizes().largest,
 ) -> None:
-    """Write ``rows`` to a new ``path``, one folder per ``group``, in files of about the target size.
+    """Write ``rows`` to a new ``path``, one folder per ``group``, in files near the target size.
 
     A group that fits the target even uncompressed is one file. For larger groups the compression
     is measured on a small trial write, and rows are dealt out over the files needed by the hash
@@ -82,11 +82,12 @@ def _plain_bytes(rows: DataFrame) -> Column:
     """About the size of a row without compression."""
 
     def content_bytes(field: T.StructField) -> Column:
-        value = F.col(quoted(field.name))
+        value = column_named(field.name)
         if isinstance(field.dataType, T.StructType | T.ArrayType | T.MapType | T.VariantType):
             value = F.to_json(value)
         elif not isinstance(field.dataType, T.StringType | T.BinaryType):
             return F.lit(0)
         return F.coalesce(F.octet_length(value), F.lit(0))
 
-    return sum(map(content_bytes, rows.schema), F.lit(_FIXED_WIDTH * len(rows.schema)).cast("bigint"))
+    fixed = F.lit(_FIXED_WIDTH * len(rows.schema)).cast("bigint")
+    return sum(map(content_bytes, rows.schema), fixed)

@@ -27,14 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laketier.functions.clock import EPOCH, Clock, utc_now
+from laketier.functions.shapes import empty_rows, with_metadata
 from laketier.functions.text import to_folder_name
 from laketier.sizing import is_small
 from laketier.sources.files import Location, OwnFolder
-from laketier.sources.parquet import empty_rows, list_files, write_parquet
+from laketier.sources.parquet import list_files, write_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
 
 VERSION_FILE = "_version.json"
+_STAGING = "_staging"
 _APPEND, _UPDATE = "append", "update"
 _FOLDER_NAME = rf"(\d{{8,}})-(?:{_APPEND}|{_UPDATE})"
 _DATA_FILES = "{part-*,*/part-*}"
@@ -148,12 +150,14 @@ class Table:
 
     def read_last_appended(self) -> DataFrame:
         newest = self.version()
-        return self._scan(list(islice(self._appends(range(newest.number, 0, -1)), 1)), newest.schema)
+        newest_first = self._appends(range(newest.number, 0, -1))
+        return self._scan(list(islice(newest_first, 1)), newest.schema)
 
     def read_with_files(self) -> DataFrame:
         """The table's rows, each with the ``data_file`` that holds it and its ``file_bytes``."""
         version = self.version()
-        path, size = ("_metadata.file_path", "_metadata.file_size") if version.folders else ("''", "0L")
+        path = "_metadata.file_path" if version.folders else "''"
+        size = "_metadata.file_size" if version.folders else "0L"
         return self._rows(version).selectExpr("*", f"{path} AS data_file", f"{size} AS file_bytes")
 
     def files(self) -> DataFrame:
@@ -181,7 +185,7 @@ class Table:
             return
         base = self.version()
         if base.number and base.schema.simpleString() != rows.schema.simpleString():
-            rows = _widened(rows, base.schema)
+            rows = _aligned(rows, base.schema)
         self._publish(_APPEND, rows, base, batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -233,6 +237,11 @@ class Table:
                 left.append((self.root / path).path)
         return left
 
+    def unfinished(self) -> list[str]:
+        """The folders of writes that were never published, because their process was killed."""
+        staging = self.root / _STAGING
+        return [(staging / name).path for name in staging.names()]
+
     def _publish(
         self,
         kind: str,
@@ -248,7 +257,7 @@ class Table:
                 f"and cannot be read as {schema.simpleString()}"
             )
         name = _folder_name(kept.number + 1, kind)
-        folder = OwnFolder(self.root / "_staging", kind)
+        folder = OwnFolder(self.root / _STAGING, kind)
         try:
             self._write_files(rows, folder.path)
             if verify:
@@ -322,13 +331,10 @@ def _in_files(files: Collection[str]) -> str:
     return f"substring_index(_metadata.file_path, '/', -2) IN ({ends})" if files else "false"
 
 
-def _widened(rows: DataFrame, stored: T.StructType) -> DataFrame:
+def _aligned(rows: DataFrame, stored: T.StructType) -> DataFrame:
     """The rows under the stored columns followed by their own, whose metadata is kept."""
-    widened = empty_rows(rows.sparkSession, stored).unionByName(rows, allowMissingColumns=True)
-    for column in rows.schema:
-        if column.metadata and column.name not in stored.names:
-            widened = widened.withMetadata(column.name, column.metadata)
-    return widened
+    aligned = empty_rows(rows.sparkSession, stored).unionByName(rows, allowMissingColumns=True)
+    return with_metadata(aligned, rows.schema)
 
 
 def _reads_as(stored: T.DataType, wanted: T.DataType) -> bool:

@@ -1,8 +1,10 @@
 """Deduplication of an endless stream in bounded memory."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,25 @@ def drop_recent_repeats(
     # Spark's watermark starts at the epoch and would drop older rows even at the stream's start.
     clamped = F.greatest(time, F.timestamp_millis(F.lit(1)))
     return (
-        stream.where(F.isnotnull(time))
+        _thinned(stream.where(F.isnotnull(time)), [*keys, time])
         .withColumn("_event_time", clamped)
         .withWatermark("_event_time", f"{delay // timedelta(milliseconds=1)} milliseconds")
         .dropDuplicates([*keys, time, "_event_time"])
         .drop("_event_time")
     )
+
+
+def _thinned(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the repeats within each Arrow batch, where they were read.
+
+    Streaming deduplication does not combine rows before its shuffle. Without this, one event sent
+    a billion times would reach a single task a billion times.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema)

@@ -73,7 +73,7 @@ class Feed:
 
 
 def wait_for_next_look(query: StreamingQuery) -> None:
-    """Wait until a running query has looked for input after this call and processed what it found."""
+    """Wait until a running query has looked for input again and processed what it found."""
     asked = utc_now()
     while not (last := query.lastProgress) or datetime.fromisoformat(last.timestamp) < asked:
         if not query.isActive:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from laketier.functions.columns import all_present, holds
 from laketier.operators.aggregates import add_up
 from laketier.operators.change_feed import DELETE, PREIMAGE
-from laketier.operators.dedup import first_per_key, last_per_key, unseen
+from laketier.operators.dedup import first_per_key, first_unseen, last_per_key
 from laketier.operators.skew import lookup
 from laketier.plans.merging import accumulate_into, mirror_into
 from laketier.sources.scratch import settle
@@ -24,16 +24,16 @@ def first_arrivals(table: Table, keys: Sequence[str], time: str, order: Sequence
     """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        firsts = first_per_key(rows, keys, order)
         if table.exists():
-            firsts = unseen(settle(firsts), table.read(), keys, time)
-        table.append(firsts, batch)
+            table.append(first_unseen(rows, table.read(), keys, order, time), batch)
+        else:
+            table.append(first_per_key(rows, keys, order), batch)
 
     return handle
 
 
 def newest_rows(table: Table, keys: Sequence[str], order: Sequence[str]) -> Handler:
-    """Keep each non-null key's last row in ``order``, whenever it came, and count its ``arrivals``."""
+    """Keep each non-null key's last row in ``order``, whenever it came, and its ``arrivals``."""
 
     def newest(rows: DataFrame) -> DataFrame:
         return last_per_key(rows, keys, order, summed=["arrivals"])

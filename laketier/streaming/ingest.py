@@ -1,4 +1,4 @@
-"""Turning a feed of JSON lines, CSV lines or Parquet paths into typed rows, under a drift policy."""
+"""Turning JSON lines, CSV lines or Parquet paths into typed rows, under a drift policy."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ _RESERVED_NAMES = (*ARRIVAL_ORDER, drift.LINE, drift.HEADER, drift.RESCUED, drif
 
 
 class OnDrift(StrEnum):
-    """What to do about columns that are not declared. Values of the wrong type are always rescued."""
+    """What to do about undeclared columns. Values of the wrong type are always rescued."""
 
     RESCUE = "rescue"
     ADD_COLUMNS = "add_columns"
@@ -187,11 +187,12 @@ def schema_of(columns: DataFrame) -> T.StructType:
     found = columns.select("column_name", "column_type").limit(MAX_COLUMNS + 1).collect()
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the input has over {MAX_COLUMNS} distinct column names")
-    return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in sorted(found)])
+    fields = [T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in sorted(found)]
+    return T.StructType(fields)
 
 
 def _grow(known: T.StructType, found: T.StructType) -> T.StructType:
-    """Add the new columns, each under a plain name that clashes with no other, whatever its case."""
+    """Add the new columns, each under a plain name that clashes with no other in any case."""
     grown = T.StructType(list(known))
     sent = set(map(drift.sent_name, known))
     for field in found:

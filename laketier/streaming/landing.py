@@ -5,9 +5,10 @@ the last two themselves; otherwise they are the file's modification time and the
 """
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from urllib.parse import quote
 
-import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,9 @@ from laketier.streaming.feed import Feed
 ARRIVAL_ORDER = ("landed_at", "row_id", "source_file")
 # Bounds the file names and headers that one batch has to pass around; the rest wait their turn.
 FILES_PER_BATCH = 20_000
+# Reading this many footers takes less time than starting a Python worker.
+_FEW_FILES = 32
+_GLOB_SIGNS = r"[\\*?\[\]{}]"
 
 
 def lineage_columns(declared: T.StructType) -> list[Column]:
@@ -36,7 +40,7 @@ def lineage_columns(declared: T.StructType) -> list[Column]:
 
 
 def remembered_schema(spark: SparkSession, folder: str, store: SchemaStore) -> T.StructType:
-    """The schema inferred from the first Parquet files that were found; later files do not alter it."""
+    """The schema inferred from the first Parquet files found; later files do not alter it."""
     schema = store.load()
     if schema is None:
         schema = read_merged(spark, folder).schema
@@ -46,7 +50,8 @@ def remembered_schema(spark: SparkSession, folder: str, store: SchemaStore) -> T
 
 def parquet_rows(spark: SparkSession, folder: str, schema: T.StructType) -> Feed:
     """The rows of Parquet files that keep to ``schema``. Undeclared columns are not read."""
-    return Feed(_reader(spark, folder).schema(schema).parquet(folder).select("*", *lineage_columns(schema)))
+    rows = _reader(spark, folder).schema(schema).parquet(folder)
+    return Feed(rows.select("*", *lineage_columns(schema)))
 
 
 def parquet_paths(spark: SparkSession, folder: str) -> Feed:
@@ -69,29 +74,25 @@ def headed_lines(spark: SparkSession, folder: str, separator: str | None = None)
 def read_by_layout(paths: DataFrame) -> list[DataFrame]:
     """Read a batch of ``parquet_paths`` as one DataFrame per distinct file schema.
 
-    Spark reads all files of a scan under one schema and fails on a conflicting type. So executors
-    first read each file's footer, and files are scanned together with their like.
+    Spark reads all files of a scan under one schema and fails on a conflicting type. So the
+    footers are read first, by executors unless there are few, and like files are scanned together.
     """
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from urllib.parse import quote
-
-        from pyarrow import fs, parquet
-
-        def layout(path: str) -> str:
-            uri = quote(path.replace("s3a://", "s3://", 1), safe=":/@")
-            file_system, name = fs.FileSystem.from_uri(uri)
-            schema = parquet.read_schema(name, filesystem=file_system)
-            return repr([(column.name, str(column.type)) for column in schema])
-
-        for batch in batches:
-            layouts = [layout(path) for path in batch["path"].to_pylist()]
-            yield batch.append_column("layout", pa.array(layouts, pa.string()))
-
-    described = paths.mapInArrow(describe, "path string, layout string")
-    groups: dict[int, list[str]] = {}
-    for path, layout in described.select("path", F.xxhash64("layout")).collect():
-        groups.setdefault(layout, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+    def layout(path: str) -> str:
+        uri = quote(path.replace("s3a://", "s3://", 1), safe=":/@")
+        file_system, name = fs.FileSystem.from_uri(uri)
+        schema = parquet.read_schema(name, filesystem=file_system)
+        return repr([(column.name, str(column.type)) for column in schema])
+
+    # At most FILES_PER_BATCH paths, which Spark has listed in this process already.
+    listed = paths.collect()
+    if len(listed) <= _FEW_FILES:
+        described = [(path, layout(path)) for (path,) in listed]
+    else:
+        described = paths.select("path", F.xxhash64(F.udf(layout, useArrow=True)("path"))).collect()
+    groups = defaultdict(list)
+    for path, key in described:
+        groups[key].append(re.sub(_GLOB_SIGNS, r"\\\g<0>", path))
     return [paths.sparkSession.read.parquet(*files) for files in groups.values()]
 
 

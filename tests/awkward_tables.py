@@ -27,6 +27,7 @@ EMAILS = [None, "", "@x", "x@", "a@b@c", "a b@c", "É@x", "é@x", "t@x\n"]
 AMOUNTS = [None, 0.0, -0.0, -3.5, 0.1, 0.2, 7.25, 7.25, 19.99, 1e-7, 1e6]
 RARE_AMOUNTS = [float("nan"), float("inf"), float("-inf"), 1e300]
 SENT_IDS = ["7", "7", "-7", "007", "3", "+3", " 3", "3.0", "C-3", "9223372036854775808", "", "٣"]
+SENT_FLAGS = ["TRUE", "false", ""]
 SENT_TIMES = [
     "2024-01-05 10:00:00",
     "2024-02-29 23:59:59",
@@ -66,13 +67,19 @@ HEADERS = [
 BROKEN_CSV = ["", "end of export", '"open,1,2,3', 'a"b,1,2,3', '"a"b,1,2,3', ",,,", '"",,,,', '""']
 
 
+def _on_and_just_before(days: Sequence[int]) -> list[datetime]:
+    return [day(number) - shift for number in days for shift in (TICK, timedelta())]
+
+
 def write_awkward_tables(folder: Path, rows: int, days: Sequence[float], seed: int = 0) -> str:
     """Write all tables with about ``rows`` rows each, arriving on the given days of January."""
     pick = random.Random(seed).choice
     arrivals = [day(number) + shift for number in days for shift in (timedelta(), TICK)]
-    changed = [day(number) - shift for number in (1, 8, 9, 11, 12, 19, 21, 28) for shift in (TICK, 0 * TICK)]
-    stamps = [*changed, None, datetime(1900, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, tzinfo=UTC)]
-    past = [day(-n) + shift for n in (400, 364, 274, 200, 183, 91, 30, -1) for shift in (TICK, 0 * TICK)]
+    changed = _on_and_just_before([1, 8, 9, 11, 12, 19, 21, 28])
+    ancient = [datetime(1900, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, tzinfo=UTC)]
+    stamps = [*changed, None, *ancient]
+    ages = (400, 364, 274, 200, 183, 91, 30, -1)
+    past = [day(-age) + shift for age in ages for shift in (TICK, timedelta())]
 
     def key() -> int | None:
         return pick([7, 7, 7, 7, None, -1, 2**62, *(pick(range(rows // 8 + 1)) for _ in range(5))])
@@ -104,9 +111,13 @@ def write_awkward_tables(folder: Path, rows: int, days: Sequence[float], seed: i
         line = json.dumps({name: value for name, value in sent.items() if pick(range(5))})
         return pick([line, line, pick(BROKEN_JSON)])
 
+    def header_line(landed: datetime) -> str:
+        return pick(HEADERS[:2] if landed < day(11) else HEADERS)
+
     def csv_line(header: str) -> str:
-        choices = {"customer_id": SENT_IDS, "load_date": SENT_TIMES, "opt_in": ["TRUE", "false", ""]}
-        values = [pick(choices.get(name, TEXTS[1:] + ["1,5"])) for name in header.lower().split(",")]
+        choices = {"customer_id": SENT_IDS, "load_date": SENT_TIMES, "opt_in": SENT_FLAGS}
+        names = header.lower().split(",")
+        values = [pick(choices.get(name, TEXTS[1:] + ["1,5"])) for name in names]
         quoted = ['"' + value.replace('"', '""') + '"' for value in values]
         fields = [q if set(v) & set('",\r\n') else pick([q, v]) for v, q in zip(values, quoted)]
         return pick([",".join(fields)] * 3 + [pick(BROKEN_CSV)])
@@ -115,7 +126,7 @@ def write_awkward_tables(folder: Path, rows: int, days: Sequence[float], seed: i
         time = day(pick(range(-20, 31))) + pick([timedelta(), timedelta(hours=2), TICK * 500])
         return pick([str(time.replace(tzinfo=None))] * 6 + [pick(SENT_TIMES), "2024-01"])
 
-    def write(name: str, count: int, /, **columns: tuple[pa.DataType, Callable[[dict], object]]) -> None:
+    def write(name: str, count: int, /, **columns: tuple[pa.DataType, Callable]) -> None:
         table = []
         for number in random.Random(seed).sample(range(-5, count - 5), count):
             row = {"number": number}
@@ -173,13 +184,14 @@ def write_awkward_tables(folder: Path, rows: int, days: Sequence[float], seed: i
         event_timestamp=one_of(TIME, stamps),
     )
     write("customer_files", rows, row_id=serial, **landing, **customer)
-    write("customer_json", rows, line_id=serial, **landing, raw_line=(pa.string(), lambda _: json_line()))
+    any_json = (pa.string(), lambda _: json_line())
+    write("customer_json", rows, line_id=serial, **landing, raw_line=any_json)
     write(
         "customer_csv",
         rows,
         line_id=serial,
         **landing,
-        header_line=(pa.string(), lambda row: pick(HEADERS[: 2 if row["landed_at"] < day(11) else None])),
+        header_line=(pa.string(), lambda row: header_line(row["landed_at"])),
         raw_line=(pa.string(), lambda row: csv_line(row["header_line"])),
     )
     write(
@@ -203,7 +215,13 @@ def write_awkward_tables(folder: Path, rows: int, days: Sequence[float], seed: i
         **measures,
         remark=text,
     )
-    write("source_deletes", rows // 3, id=any_key, source_table=table_name, committed_at=one_of(TIME, arrivals))
+    write(
+        "source_deletes",
+        rows // 3,
+        id=any_key,
+        source_table=table_name,
+        committed_at=one_of(TIME, arrivals),
+    )
     write(
         "silver_records",
         rows,

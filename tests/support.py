@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 AS_IF_LARGE = {
     "spark.laketier.smallInputBytes": "0",
     "spark.laketier.hotKeyRows": "16",
+    "spark.laketier.pruneRatio": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

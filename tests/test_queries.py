@@ -35,6 +35,7 @@ EXPECTED = {
     database_load.raw_to_bronze: database_load.BRONZE_LAYER_SQL,
     database_load.bronze_to_silver: database_load.SILVER_LAYER_SQL,
     database_load.incremental_load_next_run: database_load.GOLD_AFTER_NEXT_RUN_SQL,
+    database_load.watermark_lookup: database_load.BACKLOG_SQL,
     database_load.watermark_commit: database_load.ADVANCED_MARKS_SQL,
     database_load.run_log_append: database_load.LOGGED_ATTEMPTS_SQL,
     database_load.incremental_load_recovery: database_load.UNDISTURBED_COUNTS_SQL,
@@ -65,6 +66,7 @@ EXPECTED = {
     text_feeds.drift_add_columns: text_feeds.ADDED_CELLS_SQL,
     text_feeds.drift_fail: text_feeds.DELIVERY_OUTCOMES_SQL,
     text_feeds.infer_column_types: text_feeds.INFERRED_TYPES_SQL,
+    text_feeds.infer_json_types: text_feeds.INFERRED_JSON_TYPES_SQL,
     text_feeds.schema_drift_report: text_feeds.JSON_FIELD_USAGE_SQL,
     text_feeds.rescued_field_promotion: text_feeds.PROMOTED_FIELDS_SQL,
     merges.merge_upsert: merges.UPSERTED_RECORDS_SQL,
@@ -87,6 +89,7 @@ EXPECTED = {
     point_in_time.surrogate_key_lookup: point_in_time.COVERING_KEYS_SQL,
     point_in_time.daily_status_counts: point_in_time.CUSTOMERS_PER_DAY_AND_STATUS_SQL,
     change_feeds.change_feed: change_feeds.RECORD_CHANGES_SQL,
+    change_feeds.snapshot_change_feed: change_feeds.NET_CUSTOMER_CHANGES_SQL,
     change_feeds.gold_incremental_refresh: change_feeds.GOLD_PER_VERSION_SQL,
     change_feeds.stream_change_feed_replica: change_feeds.ACTIVE_CUSTOMERS_SQL,
     gold.gold_avg_sum: gold.STORED_SILVER_MEASURES_SQL,
