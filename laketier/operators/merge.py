@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketier.functions.columns import all_present, choose, column_named, holds, overridden, quoted
-from laketier.functions.shapes import widened
+from laketier.functions.shapes import aligned, widened
 from laketier.operators.skew import hot_keys, join_on, lookup, with_key_in, with_key_not_in
 from laketier.sizing import fits_broadcast, is_small
 from laketier.sources.scratch import settle
@@ -95,7 +95,7 @@ def upsert(
     """
     if evolve and not set(source.dtypes) <= set(target.dtypes):
         target = widened(target, source.schema)
-        source = widened(source, target.select(*map(quoted, source.columns)).schema)
+        source = aligned(source, target.select(*map(quoted, source.columns)).schema)
     values = {name: incoming(name) for name in source.columns if name in target.columns}
     update, insert = dict(values), dict(values)
     if action:

@@ -86,7 +86,7 @@ class Timeline:
             value,
             lambda column, window: F.coalesce(F.sum(column).over(_earlier(window)), F.lit(0)),
             F.sum(value),
-            lambda inside, outside: inside + outside,
+            lambda inside, outside: inside + F.coalesce(outside, F.lit(0)),
         )
 
     def _neighbour(

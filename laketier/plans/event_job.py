@@ -20,7 +20,7 @@ from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table
 from laketier.streaming.feed import Feed, Handler, wait_for_next_look
 from laketier.streaming.handlers import first_arrivals
-from laketier.streaming.landing import ARRIVAL_ORDER, parquet_rows, remembered_schema
+from laketier.streaming.landing import ARRIVAL_ORDER, has_files, parquet_rows, remembered_schema
 
 LIVE_INTERVAL = timedelta(seconds=10)
 # The writer name under which the history remembers how far it has read silver.
@@ -54,7 +54,8 @@ class EventSpec:
 class EventJob:
     """Four tasks over the Parquet files that land in ``landing``, with all tables below ``target``.
 
-    Each task takes up where it left off, so it can be scheduled alone, rerun or retried.
+    Each task takes up where it left off, so it can be scheduled alone, rerun or retried. Until
+    the first file has landed, they do nothing.
     """
 
     def __init__(
@@ -80,16 +81,19 @@ class EventJob:
 
     def ingest(self) -> None:
         """Append the rows of new files to bronze, each with its ``source_file``."""
-        self._landed().drain(self.bronze.append, self._bronze_checkpoint)
+        if self.bronze.exists() or has_files(self.spark, self.landing):
+            self._landed().drain(self.bronze.append, self._bronze_checkpoint)
 
     def deduplicate(self) -> None:
         """Append the first arrival of each new event in bronze to silver."""
-        Feed(self.bronze.stream()).drain(self._first_arrivals(), self._silver_checkpoint)
+        if self.bronze.exists():
+            Feed(self.bronze.stream()).drain(self._first_arrivals(), self._silver_checkpoint)
 
     def update_history(self) -> None:
         """Merge the new events of silver into the history, putting late ones in their place."""
-        batch = Batch(_SILVER_VERSION, self.silver.version().number)
-        spec = self.spec
+        if not self.silver.exists():
+            return
+        spec, batch = self.spec, Batch(_SILVER_VERSION, self.silver.version().number)
         if not self.history.exists():
             log, order = self._log(self.silver.read()), spec.event_order
             versions = history.history_of_changes(log, spec.dimension, order, spec.tracked)
@@ -100,7 +104,8 @@ class EventJob:
 
     def publish_summary(self) -> None:
         """Replace the daily counts of current versions."""
-        self.summary.replace(current_counts(self.history.read(), self.spec))
+        if self.history.exists():
+            self.summary.replace(current_counts(self.history.read(), self.spec))
 
     @contextmanager
     def live(self, every: timedelta = LIVE_INTERVAL) -> Iterator[Callable[[], None]]:
@@ -131,6 +136,10 @@ class EventJob:
         An event whose first arrival is withdrawn is represented by its next one. Bronze is
         corrected last, so a withdrawal that was interrupted can simply be repeated.
         """
+        # Appends stay readable for followers, so none with bad rows may be left for later.
+        self.deduplicate()
+        if self.history.exists():
+            self.update_history()
         is_good, identity = ~holds(is_bad), self.spec.identity
         withdrawn = self.silver.read().where(is_bad)
         with scratch_scope():

@@ -138,7 +138,7 @@ def bad_delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     job, events = _job_and_events(spark, data_dir)
     identity = job.spec.identity
     job.bronze.append(_as_bronze(events))
-    job.silver.append(first_per_key(job.bronze.read(), identity, ARRIVAL_ORDER))
+    job.deduplicate()
 
     landed = F.col("landed_at")
     is_bad = (landed >= instant(midnight(2024, 1, 17))) & (landed < instant(midnight(2024, 1, 19)))

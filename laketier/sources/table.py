@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laketier.functions.clock import EPOCH, Clock, utc_now
-from laketier.functions.shapes import empty_rows, with_metadata
+from laketier.functions.shapes import aligned, empty_rows
 from laketier.functions.text import to_folder_name
 from laketier.sizing import is_small
 from laketier.sources.files import Location, OwnFolder
@@ -185,7 +185,7 @@ class Table:
             return
         base = self.version()
         if base.number and base.schema.simpleString() != rows.schema.simpleString():
-            rows = _aligned(rows, base.schema)
+            rows = aligned(rows, base.schema)
         self._publish(_APPEND, rows, base, batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -331,12 +331,6 @@ def _in_files(files: Collection[str]) -> str:
     return f"substring_index(_metadata.file_path, '/', -2) IN ({ends})" if files else "false"
 
 
-def _aligned(rows: DataFrame, stored: T.StructType) -> DataFrame:
-    """The rows under the stored columns followed by their own, whose metadata is kept."""
-    aligned = empty_rows(rows.sparkSession, stored).unionByName(rows, allowMissingColumns=True)
-    return with_metadata(aligned, rows.schema)
-
-
 def _reads_as(stored: T.DataType, wanted: T.DataType) -> bool:
     """Whether Spark's Parquet reader can present ``stored`` values as ``wanted``."""
     match stored, wanted:

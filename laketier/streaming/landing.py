@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from laketier.operators.drift import HEADER, LINE
 from laketier.sources.files import Location
-from laketier.sources.parquet import read_merged
+from laketier.sources.parquet import list_files, read_merged
 from laketier.sources.schemas import SchemaStore
 from laketier.streaming.feed import Feed
 
@@ -39,6 +39,10 @@ def lineage_columns(declared: T.StructType) -> list[Column]:
     return [F.col(value).alias(name) for name, value in known.items() if name not in declared.names]
 
 
+def has_files(spark: SparkSession, folder: str) -> bool:
+    return Location(spark, folder).exists() and not list_files(spark, [folder]).isEmpty()
+
+
 def remembered_schema(spark: SparkSession, folder: str, store: SchemaStore) -> T.StructType:
     """The schema inferred from the first Parquet files found; later files do not alter it."""
     schema = store.load()

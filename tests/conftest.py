@@ -1,10 +1,12 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from laketier.session import build_session
+from laketier.sources.table import Table
 from tests.awkward_tables import write_awkward_tables
 from tests.support import AS_IF_LARGE, settings
 
@@ -46,3 +48,8 @@ def either_size(request: pytest.FixtureRequest) -> None:
     """Run a test once with the plans for small inputs and once with those for large ones."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def table(spark: SparkSession, tmp_path: Path) -> Table:
+    return Table(spark, f"{tmp_path}/table")

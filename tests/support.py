@@ -1,14 +1,18 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NoReturn
 
 import duckdb
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -21,6 +25,14 @@ AS_IF_LARGE = {
 }
 
 
+class Crash(Exception):
+    """Stands in for whatever stops a job."""
+
+
+def crash(*_: object) -> NoReturn:
+    raise Crash
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
@@ -42,9 +54,30 @@ def day(number: float) -> datetime:
 
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
-    schema = T.StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_arrow_table(ddl, rows), T.StructType.fromDDL(ddl))
+
+
+def land_parquet(path: Path, ddl: str, rows: Iterable[Sequence]) -> None:
+    """Write one Parquet file the way a sender without Spark would."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    parquet.write_table(_arrow_table(ddl, rows), path)
+
+
+def land_lines(path: Path, *lines: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def fullest_task(rows: DataFrame) -> int:
+    """The most rows in one partition, when Spark does not merge small partitions."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -81,6 +114,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def _arrow_table(ddl: str, rows: Iterable[Sequence]) -> pa.Table:
+    schema = to_arrow_schema(T.StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     return ordered(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
