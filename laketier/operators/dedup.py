@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from laketier.functions.clock import utc_day_number
 from laketier.functions.columns import all_present, packed, quoted, text_last
-from laketier.operators.skew import with_key_in
 from laketier.sizing import dwarfs
-from laketier.sources.scratch import materialize
+
+# A batch that is spread over more days than this is compared with the whole table.
+_MAX_SPANS = 256
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -55,19 +56,28 @@ def first_unseen(
 ) -> DataFrame:
     """``first_per_key`` of the arrivals whose keys are not in ``seen``.
 
-    ``time`` is the timestamp among the keys. Of a large ``seen``, only the days that occur in
-    ``arrivals`` are shuffled, so the cost follows the batch and not the table's age.
+    ``time`` is the timestamp among the keys. Of a large ``seen``, only the spans of time that occur
+    in ``arrivals`` are read, so the cost follows the batch and not the table's age.
     """
     known = seen.select(*keys)
     if dwarfs(seen, arrivals):
-        day = utc_day_number(time).alias("_day")
-        days = materialize(arrivals.select(day).distinct())
-        known = with_key_in(known.select("*", day), days, ["_day"], nulls_match=True).drop("_day")
+        known = known.where(_spans_of(arrivals, time))
     # Known keys read null in the flag, which puts them ahead of every arrival.
     both = arrivals.withColumn("_is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
     return first_per_key(both, keys, ["_is_new", *order]).where("_is_new").drop("_is_new")
 
 
+def _spans_of(rows: DataFrame, time: str) -> str:
+    """A filter that Parquet statistics can answer: per day, from the first to the last ``time``."""
+    days = rows.groupBy(utc_day_number(time))
+    spans = days.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).take(_MAX_SPANS + 1)
+    if len(spans) > _MAX_SPANS:
+        return "true"
+    between = "BETWEEN timestamp_micros({}) AND timestamp_micros({})"
+    tests = ("IS NULL" if day is None else between.format(*span) for day, *span in spans)
+    return " OR ".join(f"{quoted(time)} {test}" for test in tests) or "false"
+
+
 def _top_row(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from laketier.operators.merge import incoming, upsert
 from laketier.operators.monitoring import FAILED, SUCCESS
 from laketier.operators.quality import Rules, passes
 from laketier.plans.extraction import Extraction
-from laketier.plans.maintenance import maintain
+from laketier.plans.maintenance import AUTO_COMPACT_FILES, maintain
 from laketier.plans.merging import merge_into, upsert_into
 from laketier.session import side_by_side
 from laketier.sources.control import RUN, ControlTable, RunLog
@@ -172,6 +172,7 @@ class DatabaseLoad:
             self.gold.replace(self.spec.summarize(self.silver.read()), Batch(RUN, run.number))
 
     def _maintain(self, run: Run) -> None:
-        layers = (self.bronze, self.silver, self.gold)
-        jobs = [partial(maintain, layer, self.spec.retention) for layer in layers]
+        tables = (self.bronze, self.silver, self.gold, self.control.table)
+        jobs = [partial(maintain, table, self.spec.retention) for table in tables]
+        jobs.append(partial(maintain, self.log.table, self.spec.retention, AUTO_COMPACT_FILES))
         run.expired += chain.from_iterable(side_by_side(self.raw.spark, jobs))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from laketier.operators import history
 from laketier.operators.history import Dimension
+from laketier.plans.history_table import HistoryTable
 from laketier.sources.table import Batch, Table
 from laketier.streaming.ingest import Intake, OnDrift
 from laketier.streaming.landing import ARRIVAL_ORDER
@@ -43,8 +44,7 @@ class DimensionLoad:
         self.target = target
         self.dimension = dimension
         self.arrival_order = arrival_order
-        # Ended versions get files of their own, which later batches rarely have to rewrite.
-        self.history = Table(spark, f"{target}/history", split_by=dimension.current)
+        self.history = HistoryTable(spark, f"{target}/history", dimension)
         self.malformed = Table(spark, f"{target}/malformed")
 
     def run(

@@ -15,11 +15,12 @@ from laketier.operators.aggregates import daily_counts
 from laketier.operators.dedup import first_per_key
 from laketier.operators.history import Dimension
 from laketier.operators.skew import with_key_in
+from laketier.plans.history_table import HistoryTable
 from laketier.sources.schemas import SchemaStore
 from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table
 from laketier.streaming.feed import Feed, Handler, wait_for_next_look
-from laketier.streaming.handlers import first_arrivals
+from laketier.streaming.handlers import compacting, first_arrivals
 from laketier.streaming.landing import ARRIVAL_ORDER, has_files, parquet_rows, remembered_schema
 
 LIVE_INTERVAL = timedelta(seconds=10)
@@ -66,8 +67,7 @@ class EventJob:
         self.spec = spec
         self.bronze = Table(spark, f"{target}/bronze")
         self.silver = Table(spark, f"{target}/silver")
-        # Ended versions get files of their own, which only late events cause to be rewritten.
-        self.history = Table(spark, f"{target}/history", split_by=spec.dimension.current)
+        self.history = HistoryTable(spark, f"{target}/history", spec.dimension)
         self.summary = Table(spark, f"{target}/daily_summary")
         self._bronze_checkpoint = f"{target}/checkpoints/bronze"
         self._silver_checkpoint = f"{target}/checkpoints/silver"
@@ -113,15 +113,18 @@ class EventJob:
 
         The block gets a function that waits until all files landed so far have reached silver.
         The streams share their checkpoints with the scheduled tasks, so the modes can alternate.
+        The first file must have landed, because the columns are learned from it.
         """
         landed = self._landed()
         if not self.bronze.exists():
             self.bronze.replace(empty_rows(self.spark, landed.stream.schema))
+        ingest = compacting(self.bronze, self.bronze.append)
+        deduplicate = compacting(self.silver, self._first_arrivals(), sort_by=self.spec.time)
         with ExitStack() as running:
-            ingestion = landed.start(self.bronze.append, self._bronze_checkpoint, every)
+            ingestion = landed.start(ingest, self._bronze_checkpoint, every)
             running.callback(ingestion.stop)
             appended = Feed(self.bronze.stream())
-            deduplication = appended.start(self._first_arrivals(), self._silver_checkpoint, every)
+            deduplication = appended.start(deduplicate, self._silver_checkpoint, every)
             running.callback(deduplication.stop)
 
             def catch_up() -> None:

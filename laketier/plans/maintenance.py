@@ -29,11 +29,14 @@ def small_files(table: Table, sizes: FileSizes = FileSizes()) -> DataFrame:
     return table.files().where(F.col("size_bytes") < sizes.small)
 
 
-def compact(table: Table, sizes: FileSizes = FileSizes(), at_least: int = 2) -> bool:
+def compact(
+    table: Table, sizes: FileSizes = FileSizes(), at_least: int = 2, sort_by: str | None = None
+) -> bool:
     """Rewrite the small files as few large ones if there are ``at_least`` so many; true if it did.
 
     Rows and larger files stay as they are. Compression changes when files are merged, so the new
     files are measured before they are published, and written again if they miss ``sizes``.
+    Sorting each file by ``sort_by`` lets filters on that column skip most of it.
     """
     if table.version().file_count < at_least:
         return False
@@ -44,7 +47,7 @@ def compact(table: Table, sizes: FileSizes = FileSizes(), at_least: int = 2) ->
         return False
     for _ in range(_ATTEMPTS):
         try:
-            _rewrite(table, list(small), file_count, sizes)
+            _rewrite(table, list(small), file_count, sizes, sort_by)
             return True
         except _Missized as refusal:
             file_count = refusal.file_count
@@ -67,18 +70,17 @@ def expire_versions(
     runs wrote or left unfinished: those paths are returned, and passed to the caller's
     ``on_expired`` if given. Like any write, this must not run beside another writer.
     """
-    horizon = table.clock() - retention
-    # Whatever came before the last of these was superseded before the horizon.
-    aged = [version for version in table.versions() if version.written_at < horizon]
-    expired = table.unfinished() + (table.expire_before(aged[-1]) if aged else [])
+    # Whatever came before this version was superseded when it was written, or earlier.
+    oldest = table.version_before(table.clock() - retention)
+    expired = table.unfinished() + table.expire_before(oldest)
     for path in expired if on_expired else ():
         on_expired(path)
     return expired
 
 
-def maintain(table: Table, retention: timedelta = RETENTION) -> list[str]:
+def maintain(table: Table, retention: timedelta = RETENTION, at_least: int = 2) -> list[str]:
     """``compact`` the table, then ``expire_versions`` and return what that leaves to the caller."""
-    compact(table)
+    compact(table, at_least=at_least)
     return expire_versions(table, retention)
 
 
@@ -86,7 +88,9 @@ def _files_for(total_bytes: int, sizes: FileSizes) -> int:
     return max(1, math.ceil(total_bytes / (sizes.largest * _FILL)))
 
 
-def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes) -> None:
+def _rewrite(
+    table: Table, files: list[str], file_count: int, sizes: FileSizes, sort_by: str | None
+) -> None:
     def verify(listing: DataFrame) -> None:
         count, total, largest = listing.selectExpr(
             "count(*)", "sum(size_bytes)", "max(size_bytes)"
@@ -105,4 +109,7 @@ def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes)
             file_count, table.split_by, "_metadata.file_path", "_metadata.row_index"
         )
 
-    table.rewrite(deal_out, files, verify=verify)
+    def lay_out(rows: DataFrame) -> DataFrame:
+        return deal_out(rows).sortWithinPartitions(sort_by) if sort_by else deal_out(rows)
+
+    table.rewrite(lay_out, files, verify=verify)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from laketier.operators.dedup import reduce_changes
 from laketier.operators.merge import apply_changes, require_unique_keys, upsert
 from laketier.operators.skew import with_key_in
-from laketier.sizing import dwarfs, fills_cluster
+from laketier.sizing import dwarfs, fills_cluster, is_small
 from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table, Transform
 
@@ -28,24 +28,35 @@ def merge_into(
     batch: Batch | None = None,
     *,
     first_load: Transform = lambda rows: rows,
+    among: str | None = None,
     nulls_match: bool = False,
 ) -> None:
     """Replace the stored rows by ``merge(stored, source)``, or create the table by ``first_load``.
 
-    ``merge`` must leave rows alone whose key is not in the source, since it may not see them.
+    ``merge`` must neither alter nor depend on the rows whose key is not in the source, since it
+    may not see them. With ``among``, the same goes for the rows in which that column is not true.
     """
     if table.has(batch):
         return
     if not table.exists():
         table.replace(first_load(source), batch)
         return
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        return rows.where(among) if among else rows
+
+    def matches(rows: DataFrame) -> DataFrame:
+        return with_key_in(candidates(rows), source, keys, nulls_match)
+
     with scratch_scope():
         stored, files = table.read(), None
         if fills_cluster(stored) or dwarfs(stored, source):
             # A filtered or reduced source shows how small it is only once it has been computed.
             source = settle(source)
         if table.split_by in keys or dwarfs(stored, source):
-            files = table.files_holding(lambda rows: with_key_in(rows, source, keys, nulls_match))
+            files = table.files_holding(matches)
+        elif among and not is_small(stored):
+            files = table.files_holding(candidates)
         table.rewrite(lambda rows: merge(rows, source), files, batch)
 
 

@@ -1,16 +1,16 @@
 """Type 2 batch merges of the recorded feeds into the stored dimensions."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laketier.functions.clock import instant
 from laketier.operators import history
 from laketier.operators.dedup import last_per_key, reduce_changes
+from laketier.operators.history import Dimension
 from laketier.plans.dimension_load import CUSTOMERS, CUSTOMER_SCHEMA
 from laketier.plans.event_job import EventSpec
-from laketier.plans.merging import merge_into
+from laketier.plans.history_table import HistoryTable
 from laketier.queries.recordings import (
     DELIVERY_SQL,
     FIRST_CUTOFF_SQL,
@@ -22,6 +22,7 @@ from laketier.queries.recordings import (
     read_table,
     stored,
 )
+from laketier.sources.scratch import scratch_folder
 from laketier.sources.table import Batch
 
 CUSTOMER_ATTRIBUTES = ("name", "email", "address", "status")
@@ -50,11 +51,10 @@ WITH newest AS (
 
 def scd2_every_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after one batch that gives every arriving customer a version."""
-    table = stored(read_table(spark, data_dir, "customer_history"), "customers")
+    table = _stored_history(spark, data_dir, "customer_history", CUSTOMERS)
     arrivals = read_table(spark, data_dir, "customer_files")
     versions = _customer_batch(arrivals, _NEXT_BATCH, MONTH_END)
-    merge = partial(history.version_every_arrival, dimension=CUSTOMERS)
-    merge_into(table, versions, CUSTOMERS.keys, merge, Batch("daily", _NEXT_BATCH))
+    table.version_every_arrival(versions, Batch("daily", _NEXT_BATCH))
     return table.read().selectExpr(*_MERGED_CUSTOMER, "surrogate_key")
 
 
@@ -72,12 +72,11 @@ SELECT NULL, row_id, customer_id, status, {MONTH_END_SQL}, NULL, true, 365 FROM
 
 def merge_expire_on_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after three batches of the merge that only ends or only inserts."""
-    table = stored(read_table(spark, data_dir, "customer_history"), "customers")
+    table = _stored_history(spark, data_dir, "customer_history", CUSTOMERS)
     batches = periods(read_table(spark, data_dir, "customer_files"), "landed_at")
-    merge = partial(history.expire_on_match, dimension=CUSTOMERS)
     for number, (arrivals, clock) in enumerate(zip(batches, RUN_TIMES), start=_NEXT_BATCH):
         versions = _customer_batch(arrivals, number, clock)
-        merge_into(table, versions, CUSTOMERS.keys, merge, Batch("daily", number))
+        table.expire_on_match(versions, Batch("daily", number))
     return table.read().selectExpr(*_MERGED_CUSTOMER)
 
 
@@ -108,13 +107,10 @@ FROM arrivals WHERE (turn + was_current::INT) % 2 = 1"""
 
 def scd2_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash history after one batch that opens a version wherever the hash has changed."""
-    table = stored(read_table(spark, data_dir, "hash_history"), "history")
+    table = _stored_history(spark, data_dir, "hash_history", _HASH_HISTORY)
     events = read_table(spark, data_dir, "event_files").dropna(subset=["id"])
     newest = last_per_key(events.select("id", "name", "hash", *_EVENT_ORDER), ["id"], _EVENT_ORDER)
-    merge = partial(
-        history.version_on_change, dimension=_HASH_HISTORY, tracked=["hash"], at=MONTH_END
-    )
-    merge_into(table, newest.drop("row_id"), ["id"], merge)
+    table.version_on_change(newest.drop("row_id"), tracked=["hash"], at=MONTH_END)
     return table.read()
 
 
@@ -132,13 +128,10 @@ WHERE id IS NOT NULL AND NOT EXISTS (FROM stored s WHERE s.id = n.id AND is_curr
 
 def merge_expire_on_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash history after the merge that ends changed versions but inserts only unknown ids."""
-    table = stored(read_table(spark, data_dir, "hash_history"), "history")
+    table = _stored_history(spark, data_dir, "hash_history", _HASH_HISTORY)
     events = read_table(spark, data_dir, "event_files").select("id", "name", "hash", *_EVENT_ORDER)
     newest = reduce_changes(events, ["id"], _EVENT_ORDER).drop(*_EVENT_ORDER)
-    merge = partial(
-        history.expire_on_hash, dimension=_HASH_HISTORY, hash_column="hash", at=MONTH_END
-    )
-    merge_into(table, newest, ["id"], merge)
+    table.expire_on_hash(newest, "hash", at=MONTH_END)
     return table.read().drop("event_timestamp")
 
 
@@ -199,6 +192,14 @@ SELECT row_id, customer_id,
 FROM states WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at, row_id)"""
 
 
+def _stored_history(
+    spark: SparkSession, data_dir: str, name: str, dimension: Dimension
+) -> HistoryTable:
+    table = HistoryTable(spark, scratch_folder(spark, name), dimension)
+    table.replace(read_table(spark, data_dir, name))
+    return table
+
+
 def _customer_batch(arrivals: DataFrame, number: int, clock: datetime) -> DataFrame:
     """The versions that a batch offers: each customer's last arrival, starting at the clock."""
     newest = reduce_changes(arrivals, CUSTOMERS.keys, _ARRIVAL)

@@ -119,14 +119,15 @@ CUSTOMER_ENTITIES_SQL = f"""
 WITH RECURSIVE claims AS (
     SELECT DISTINCT customer_id, {_LOWERED_SQL.format("trim(email, ' ')")} AS email
     FROM customer_files WHERE customer_id IS NOT NULL),
-links AS (
-    SELECT DISTINCT a.customer_id AS here, b.customer_id AS there
-    FROM claims a JOIN claims b USING (email) WHERE {_IS_EMAIL_SQL.format("email")}),
-reached AS (
-    SELECT customer_id, customer_id AS member FROM claims
-    UNION
-    SELECT customer_id, there FROM reached JOIN links ON member = here)
-SELECT customer_id, min(member) AS entity_id, count(*) AS entity_size FROM reached GROUP BY ALL"""
+usable AS (FROM claims WHERE {_IS_EMAIL_SQL.format("email")}),
+labels (customer_id, entity_id) USING KEY (customer_id) AS (
+    SELECT DISTINCT customer_id, customer_id FROM claims
+    UNION ALL
+    SELECT customer_id, min(offer)
+    FROM (SELECT email, min(entity_id) AS offer FROM labels NATURAL JOIN usable GROUP BY email)
+    JOIN usable USING (email) JOIN recurring.labels held USING (customer_id)
+    WHERE offer < held.entity_id GROUP BY customer_id)
+SELECT *, count(*) OVER (PARTITION BY entity_id) AS entity_size FROM labels"""
 
 
 def _new_screening(spark: SparkSession) -> Screening:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
@@ -109,9 +110,9 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The newest version, or an earlier one that is still retained."""
         if number is not None:
-            if not (description := self._description(number)):
+            if not (version := self._retained(number)).number:
                 raise LookupError(f"{self.root.path} has no retained version {number}")
-            return Version.from_json(description.read_text())
+            return version
         # Looking for a successor is cheap; listing a table that a stream writes to is not.
         seen = self._last_seen.number
         if not seen or self._description(seen + 1) or not self._description(seen):
@@ -121,8 +122,14 @@ class Table:
 
     def versions(self) -> list[Version]:
         """All retained versions, oldest first."""
-        descriptions = filter(None, map(self._description, self._version_folders()))
-        return [Version.from_json(description.read_text()) for description in descriptions]
+        versions = map(self._retained, sorted(self._version_folders()))
+        return [version for version in versions if version.number]
+
+    def version_before(self, moment: datetime) -> Version:
+        """The last retained version written before ``moment``; version 0 if there is none."""
+        numbers = sorted(self._version_folders())
+        count = bisect_left(numbers, moment, key=lambda number: self._retained(number).written_at)
+        return self._retained(numbers[count - 1]) if count else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -301,6 +308,11 @@ class Table:
         names = (f"{_folder_name(number, kind)}/{VERSION_FILE}" for kind in (_UPDATE, _APPEND))
         return next((self.root / name for name in names if (self.root / name).exists()), None)
 
+    def _retained(self, number: int) -> Version:
+        """The version with this number, or version 0 if it has expired."""
+        description = self._description(number)
+        return Version.from_json(description.read_text()) if description else Version()
+
     def _rows(self, version: Version) -> DataFrame:
         if not version.number:
             raise FileNotFoundError(f"there is no table at {self.root.path}")

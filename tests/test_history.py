@@ -9,6 +9,7 @@ from laketier.functions.clock import instant
 from laketier.operators import history, history_checks, temporal
 from laketier.operators.history import Dimension
 from laketier.plans.dimension_load import DimensionLoad
+from laketier.plans.history_table import HistoryTable
 from laketier.sources.table import Batch
 from tests.support import day, frame, ordered, tuples
 
@@ -25,20 +26,30 @@ def stamped(source, number):
     return history.new_versions(source, DIMENSION, instant(day(number)), number, ["id"])
 
 
-def every_arrival(stored, source, number):
-    return history.version_every_arrival(stored, stamped(source, number), DIMENSION)
+def every_arrival(table, source, number):
+    table.version_every_arrival(stamped(source, number))
 
 
-def on_change(stored, source, number):
-    return history.version_on_change(stored, source, DIMENSION, ["value"], day(number))
+def on_change(table, source, number):
+    table.version_on_change(source, ["value"], day(number))
 
 
-def expire_on_match(stored, source, number):
-    return history.expire_on_match(stored, stamped(source, number), DIMENSION)
+def expire_on_match(table, source, number):
+    table.expire_on_match(stamped(source, number))
 
 
-def expire_on_hash(stored, source, number):
-    return history.expire_on_hash(stored, source, DIMENSION, "value", day(number))
+def expire_on_hash(table, source, number):
+    table.expire_on_hash(source, "value", day(number))
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return HistoryTable(spark, f"{tmp_path}/history", DIMENSION)
+
+
+def merge_batches(table, apply, numbers):
+    for number in numbers:
+        apply(table, frame(table.spark, "id int, value string", BATCHES[number]), number)
 
 
 def spelled(versions) -> list[str]:
@@ -60,17 +71,21 @@ def spelled(versions) -> list[str]:
         (expire_on_hash, ["A1-2", "A1-", "?1-", "A2-"]),
     ],
 )
-def test_what_each_merge_makes_of_three_batches(spark, table, apply, expected):
-    table.replace(stamped(frame(spark, "id int, value string", []), 0))
-    for number, rows in BATCHES.items():
-        table.replace(apply(table.read(), frame(spark, "id int, value string", rows), number))
+def test_what_each_merge_makes_of_three_batches(table, apply, expected):
+    merge_batches(table, apply, BATCHES)
     assert spelled(table.read()) == expected
 
 
-def test_repeating_a_merge_on_change_changes_nothing(spark):
-    first, second = (frame(spark, "id int, value string", BATCHES[number]) for number in (1, 2))
-    once = on_change(stamped(first, 1), second, 2)
-    assert tuples(on_change(once, second, 3)) == tuples(once)
+def test_repeating_a_merge_on_change_changes_nothing(table):
+    merge_batches(table, on_change, [1, 2, 2])
+    assert tuples(table.read(version=3)) == tuples(table.read(version=2))
+
+
+def test_ended_versions_are_not_written_again(table, as_if_large):
+    merge_batches(table, every_arrival, [1, 2])
+    ended = tuples(table.read_with_files().where("NOT is_current"))
+    merge_batches(table, every_arrival, [3])
+    assert set(ended) < set(tuples(table.read_with_files()))
 
 
 def test_arrivals_out_of_order_give_the_same_dimension_and_keys(spark, tmp_path, either_size):
