@@ -17,14 +17,15 @@ from laketier.operators.aggregates import MeasureSummary
 from laketier.operators.file_listing import RETENTION
 from laketier.operators.history import Dimension
 from laketier.plans.database_load import DatabaseLoad, LayerPaths, LoadSpec
-from laketier.plans.dimension_load import CUSTOMERS, CUSTOMER_SCHEMA, load_dimension
-from laketier.plans.event_job import LIVE_INTERVAL, EventJob
+from laketier.plans.dimension_load import CUSTOMERS, CUSTOMER_SCHEMA, DimensionLoad
+from laketier.plans.event_job import EventJob
 from laketier.plans.maintenance import maintain
 from laketier.session import build_session
 from laketier.sources.origins import DatabaseSource, FrameSource, Source
 from laketier.sources.schemas import read_schema
 from laketier.sources.table import Table
-from laketier.streaming.ingest import FILE_FORMATS, OnDrift
+from laketier.streaming.feed import LIVE_INTERVAL
+from laketier.streaming.ingest import FILE_FORMATS, Intake, OnDrift
 
 _EVENT_TASKS = {
     "all": EventJob.run,
@@ -109,19 +110,18 @@ def _dimension_options(parser: ArgumentParser) -> None:
     add("--schema", help="a JSON document with the declared columns; by default a customer's")
     add("--key", nargs="+", default=CUSTOMERS.keys, help="the columns of the business key")
     add("--on-drift", type=OnDrift, choices=list(OnDrift), default=OnDrift.RESCUE)
+    add("--live", action="store_true", help="keep looking for new files until stopped")
 
 
 def _load_dimension(spark: SparkSession, options: Namespace) -> None:
-    """Stream newly landed files into a type 2 dimension, then stop."""
-    load_dimension(
-        spark,
-        options.source,
-        options.target,
-        options.format,
-        schema=read_schema(spark, options.schema) if options.schema else CUSTOMER_SCHEMA,
-        dimension=Dimension(options.key),
-        on_drift=options.on_drift,
-    )
+    """Stream newly landed files into a type 2 dimension."""
+    schema = read_schema(spark, options.schema) if options.schema else CUSTOMER_SCHEMA
+    intake = Intake.from_folder(spark, options.source, options.format, schema, options.on_drift)
+    load = DimensionLoad(spark, options.target, Dimension(options.key))
+    if options.live:
+        load.start(intake, LIVE_INTERVAL, options.format).awaitTermination()
+    else:
+        load.run(intake, options.format)
 
 
 def _event_options(parser: ArgumentParser) -> None:

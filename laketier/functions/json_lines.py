@@ -27,6 +27,23 @@ def json_fields(line: Column) -> Column:
     return F.transform(F.array(sealed), unseal)[0]
 
 
+def json_object(fields: Column) -> Column:
+    """A map of ``json_fields`` as text again.
+
+    Unlike ``to_json``, this does not write 12.0 as 12, which a later reader would take for an
+    integer.
+    """
+
+    def member(entry: Column) -> Column:
+        name, value = entry["key"].cast("variant"), entry["value"]
+        is_whole = F.schema_of_variant(value).like("DECIMAL(%,0)")
+        point = F.when(is_whole & value.try_cast("bigint").isNotNull(), ".0")
+        return F.concat_ws("", F.to_json(name), F.lit(":"), F.to_json(value), point)
+
+    members = F.array_join(F.transform(F.map_entries(fields), member), ",")
+    return F.concat(F.lit("{"), members, F.lit("}"))
+
+
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, object, array and null."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)

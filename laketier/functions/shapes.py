@@ -16,7 +16,7 @@ def widened(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.unionByName(empty_rows(rows.sparkSession, schema), allowMissingColumns=True)
 
 
-def aligned(rows: DataFrame, schema: T.StructType) -> DataFrame:
+def aligned(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Like ``widened``, but in the order of ``schema``, with the rows' further columns last."""
     both = empty_rows(rows.sparkSession, schema).unionByName(rows, allowMissingColumns=True)
     return with_metadata(both, rows.schema)

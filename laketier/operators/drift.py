@@ -9,7 +9,7 @@ Every ``conform_*`` function returns the declared columns, the input's lineage c
     Whether the record could not be read at all.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +18,19 @@ from pyspark.sql import types as T
 from laketier.functions.clock import EXACT_JSON_TIMES
 from laketier.functions.columns import column_named, listed, quoted
 from laketier.functions.csv_lines import csv_fields, header_names, is_record
-from laketier.functions.json_lines import json_fields, json_type, json_value
+from laketier.functions.json_lines import (
+    JSON_FIELDS,
+    json_fields,
+    json_object,
+    json_type,
+    json_value,
+)
 from laketier.functions.parsing import parse_text
 from laketier.functions.shapes import with_metadata
 from laketier.operators.skew import lookup
 from laketier.sizing import spread
 from laketier.sources.scratch import materialize
 
-NullTest = Callable[[Column], Column]
-
 LINE, HEADER = "raw_line", "header_line"
 RESCUED, MALFORMED = "rescued_data", "is_malformed"
 # Key of a column's metadata that holds the sender's name for it, where the two differ.
@@ -45,7 +49,7 @@ def conform_json(lines: DataFrame, schema: T.StructType) -> DataFrame:
     fields = F.col("_fields")
     typed = {field.name: json_value(fields[sent_name(field)], field.dataType) for field in schema}
     parsed = _with_fields(lines, json_fields(F.col(LINE))).withColumns(typed)
-    return _with_rescue(parsed, schema, F.is_variant_null)
+    return _with_rescue(parsed, schema)
 
 
 def conform_csv(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -53,7 +57,7 @@ def conform_csv(lines: DataFrame, schema: T.StructType) -> DataFrame:
     fields = F.col("_fields")
     typed = {field.name: parse_text(fields[sent_name(field)], field.dataType) for field in schema}
     parsed = _with_fields(lines, _csv_fields()).withColumns(typed)
-    return _with_rescue(parsed, schema, F.isnull).drop(HEADER)
+    return _with_rescue(parsed, schema).drop(HEADER)
 
 
 def conform_columns(rows: DataFrame, schema: T.StructType, lineage: Sequence[Column]) -> DataFrame:
@@ -99,7 +103,7 @@ def promote_rescued(rows: DataFrame, columns: T.StructType) -> DataFrame:
         held = column_named(field.name) if field.name in rows.columns else F.lit(None)
         values[field.name] = F.coalesce(held, found)
         taken[sent_name(field)] = held.isNull() & found.isNotNull()
-    sifted = _with_rest(parsed, taken, F.is_variant_null, unread=RESCUED)
+    sifted = _with_rest(parsed, taken, unread=RESCUED)
     return sifted.withColumns(values).drop("_fields")
 
 
@@ -188,17 +192,16 @@ def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _with_rest(
-    parsed: DataFrame, taken: Mapping[str, Column], is_null: NullTest, unread: str
-) -> DataFrame:
+def _with_rest(parsed: DataFrame, taken: Mapping[str, Column], unread: str) -> DataFrame:
     """Rescue the ``_fields`` that were not ``taken``, or column ``unread`` if there are none."""
+    is_json = ("_fields", JSON_FIELDS) in parsed.dtypes
+    is_null, as_text = (F.is_variant_null, json_object) if is_json else (F.isnull, F.to_json)
     names = F.array(*(F.when(is_taken, name) for name, is_taken in taken.items()))
     rest = F.map_filter(
         "_fields", lambda name, value: (F.array_position("_taken", name) == 0) & ~is_null(value)
     )
-    rescued = F.when(F.isnull("_fields"), F.col(unread)).when(
-        F.size("_rest") > 0, F.to_json("_rest")
-    )
+    document = F.when(F.size("_rest") > 0, as_text(F.col("_rest")))
+    rescued = F.when(F.isnull("_fields"), F.col(unread)).otherwise(document)
     return (
         _evaluated_once(parsed, "_taken", names.cast("array<string>"))
         .withColumn("_rest", rest)
@@ -207,9 +210,9 @@ def _with_rest(
     )
 
 
-def _with_rescue(parsed: DataFrame, schema: T.StructType, is_null: NullTest) -> DataFrame:
+def _with_rescue(parsed: DataFrame, schema: T.StructType) -> DataFrame:
     taken = {sent_name(field): F.isnotnull(quoted(field.name)) for field in schema}
-    rescued = _with_rest(with_metadata(parsed, schema), taken, is_null, unread=LINE)
+    rescued = _with_rest(with_metadata(parsed, schema), taken, unread=LINE)
     return rescued.withColumn(MALFORMED, F.isnull("_fields")).drop("_fields", LINE)
 
 

@@ -6,11 +6,11 @@ import json
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from laketier.functions.clock import EPOCH, micros, midnight
-from laketier.functions.columns import any_of
+from laketier.functions.columns import any_of, quoted
 from laketier.operators.skew import lookup
 from laketier.sources.scratch import materialize
 
@@ -37,9 +37,8 @@ class Marks:
     @classmethod
     def of(cls, marks: DataFrame) -> Marks:
         """From a DataFrame of ``source_table``, ``mark`` and optionally ``limit``."""
-        limit = F.unix_micros("limit") if "limit" in marks.columns else F.lit(None).cast("bigint")
-        mark = F.unix_micros("mark")
-        frame = marks.select(SOURCE_TABLE, mark.alias("_mark"), limit.alias("_limit"))
+        limit = "unix_micros(limit)" if "limit" in marks.columns else "bigint(NULL)"
+        frame = marks.selectExpr(SOURCE_TABLE, "unix_micros(mark) AS _mark", f"{limit} AS _limit")
         listed = frame.limit(MAX_PUSHED_MARKS + 1).collect()
         if len(listed) <= MAX_PUSHED_MARKS:
             oldest = min((row["_mark"] for row in listed), default=0)
@@ -58,26 +57,22 @@ class Marks:
 
         Rows with a null ``watermark`` and rows of tables without a mark are left out.
         """
-        time, slack = F.col(watermark), micros(lookback)
+        time, slack = quoted(watermark), micros(lookback)
+
+        def in_range(mark: int | str, limit: int | str | None = None) -> str:
+            is_past = f"{time} > timestamp_micros({mark} - {slack}L)"
+            return is_past if limit is None else f"{is_past} AND {time} < timestamp_micros({limit})"
+
         if self.listed is None:
-            recent = rows.where(time > _at(micros(self.oldest - EPOCH) - slack))
+            recent = rows.where(in_range(micros(self.oldest - EPOCH)))
             marked = lookup(recent, self.frame, [SOURCE_TABLE], "inner")
-            marked = marked.where(F.isnull("_limit") | (time < F.timestamp_micros("_limit")))
+            marked = marked.where(f"_limit IS NULL OR {in_range('_mark', '_limit')}")
         else:
+            name = F.col(SOURCE_TABLE)
+            ranges = [(name == table) & F.expr(in_range(*span)) for table, *span in self.listed]
             by_table = json.dumps({table: mark for table, mark, _ in self.listed})
-            mark = F.from_json(F.lit(by_table), "map<string,bigint>")[F.col(SOURCE_TABLE)]
-            ranges = [_in_range(time, row, slack) for row in self.listed]
+            mark = F.from_json(F.lit(by_table), "map<string,bigint>")[name]
             marked = rows.where(any_of(ranges)).withColumn("_mark", mark)
         # Checked in Spark too, because a database may compare table names without regard to case.
-        exact = marked.where(time > F.timestamp_micros(F.col("_mark") - slack))
+        exact = marked.where(in_range("_mark"))
         return exact.withColumn("start_mark", F.timestamp_micros("_mark")).drop("_mark", "_limit")
-
-
-def _in_range(time: Column, marks: Row, slack: int) -> Column:
-    table, mark, limit = marks
-    is_past = (F.col(SOURCE_TABLE) == table) & (time > _at(mark - slack))
-    return is_past if limit is None else is_past & (time < _at(limit))
-
-
-def _at(epoch_micros: int) -> Column:
-    return F.timestamp_micros(F.lit(epoch_micros))

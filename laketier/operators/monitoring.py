@@ -3,7 +3,7 @@
 import math
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,8 @@ def load_health(log: DataFrame, stale_before: datetime) -> DataFrame:
         .dropna(subset=times)
         .withColumn("succeeded", F.col("status") == SUCCESS)
     )
-    timeline = Timeline.of(settle(runs), ["source_table", "succeeded"], times)
+    order = [*times, "records_processed", "status"]
+    timeline = Timeline.of(settle(runs), ["source_table", "succeeded"], order)
     succeeded, records = F.col("succeeded"), F.col("records_processed")
     went_back = F.col("last_watermark") < F.col("mark_before")
     latest = F.max(F.when(succeeded, F.struct(*times)))
@@ -84,8 +85,7 @@ def forecast_volumes(volumes: DataFrame, train_before: date) -> DataFrame:
             "size": F.when(is_training, F.log1p(F.greatest("actual_records", F.lit(0)))),
         }
     )
-    table = Window.partitionBy("source_table")
-    weekday = Window.partitionBy("source_table", "weekday")
+    table, weekday = _all_days("source_table"), _all_days("source_table", "weekday")
     day, size = F.col("day"), F.col("size")
 
     typical = F.percentile_approx(size, 0.5).over(weekday)
@@ -112,3 +112,9 @@ def forecast_volumes(volumes: DataFrame, train_before: date) -> DataFrame:
         .where(~is_training & F.isnotnull("baseline_records"))
         .select(*volumes.columns, "baseline_records", "predicted_records")
     )
+
+
+def _all_days(*group: str) -> WindowSpec:
+    """A whole group, in date order so that floating-point sums come out the same every time."""
+    by_date = Window.partitionBy(*group).orderBy("run_date")
+    return by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -107,8 +107,9 @@ def covering_version(
         "IF(getbit(_tick, level) = 0, _tick, -_tick) AS inwards",
         "version IS NULL AS is_probe",
     )
+    # Ordering by version too lets a crowd of intervals that end together be split.
     winners = (
-        Timeline.of(settle(entries), [*keys, "level", "cell"], ["inwards", "is_probe"])
+        Timeline.of(settle(entries), [*keys, "level", "cell"], ["inwards", "is_probe", "version"])
         .max_before("winner", "version")
         .where(F.col("is_probe"))
         .rows()

@@ -1,15 +1,19 @@
 """The load of landed files into a type 2 dimension in which every arrival is a version."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from laketier.operators import history
 from laketier.operators.history import Dimension
 from laketier.plans.history_table import HistoryTable
 from laketier.sources.table import Batch, Table
+from laketier.streaming.feed import Handler
+from laketier.streaming.handlers import compacting
 from laketier.streaming.ingest import Intake, OnDrift
 from laketier.streaming.landing import ARRIVAL_ORDER
 
@@ -57,13 +61,11 @@ class DimensionLoad:
 
         ``after_merge`` is told of each batch once it is stored, before its progress is saved.
         """
+        intake.drain(self._handler(feed, after_merge), self._checkpoint(feed), self.malformed)
 
-        def handle(arrivals: DataFrame, batch: Batch) -> None:
-            self.merge(arrivals.withColumn("feed", F.lit(feed)), batch)
-            if after_merge:
-                after_merge(batch)
-
-        intake.drain(handle, f"{self.target}/checkpoints/{feed}", self.malformed)
+    def start(self, intake: Intake, every: timedelta, feed: str = "files") -> StreamingQuery:
+        """Like ``run``, but keep looking for new files until the returned query is stopped."""
+        return intake.start(self._handler(feed), self._checkpoint(feed), every, self.malformed)
 
     def merge(self, arrivals: DataFrame, batch: Batch) -> None:
         """Add one batch of arrivals, unless it has been added before."""
@@ -82,6 +84,17 @@ class DimensionLoad:
 
         self.history.update(splice, lambda rows: history.reached_by(rows, since, dimension), batch)
 
+    def _handler(self, feed: str, after_merge: Callable[[Batch], None] | None = None) -> Handler:
+        def handle(arrivals: DataFrame, batch: Batch) -> None:
+            self.merge(arrivals.withColumn("feed", F.lit(feed)), batch)
+            if after_merge:
+                after_merge(batch)
+
+        return compacting(self.history, handle)
+
+    def _checkpoint(self, feed: str) -> str:
+        return f"{self.target}/checkpoints/{feed}"
+
 
 def load_dimension(
     spark: SparkSession,
@@ -91,9 +104,10 @@ def load_dimension(
     *,
     schema: T.StructType = CUSTOMER_SCHEMA,
     dimension: Dimension = CUSTOMERS,
+    arrival_order: Sequence[str] = ARRIVAL_ORDER,
     on_drift: OnDrift = OnDrift.RESCUE,
 ) -> Table:
     """Load the files that have landed in ``source``, by default customers; return the history."""
-    load = DimensionLoad(spark, target, dimension)
+    load = DimensionLoad(spark, target, dimension, arrival_order)
     load.run(Intake.from_folder(spark, source, file_format, schema, on_drift), file_format)
     return load.history

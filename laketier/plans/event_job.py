@@ -19,11 +19,10 @@ from laketier.plans.history_table import HistoryTable
 from laketier.sources.schemas import SchemaStore
 from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table
-from laketier.streaming.feed import Feed, Handler, wait_for_next_look
+from laketier.streaming.feed import LIVE_INTERVAL, Feed, Handler, wait_for_next_look
 from laketier.streaming.handlers import compacting, first_arrivals
 from laketier.streaming.landing import ARRIVAL_ORDER, has_files, parquet_rows, remembered_schema
 
-LIVE_INTERVAL = timedelta(seconds=10)
 # The writer name under which the history remembers how far it has read silver.
 _SILVER_VERSION = "silver_version"
 

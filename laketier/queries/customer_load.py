@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from laketier.plans.dimension_load import CUSTOMER_SCHEMA, DimensionLoad
+from laketier.plans.dimension_load import CUSTOMER_SCHEMA, DimensionLoad, load_dimension
 from laketier.queries.database_load import Interruption
 from laketier.queries.recordings import (
     MID_MONTH,
@@ -24,6 +24,7 @@ _RECORDED_SCHEMA = T.StructType(
     [T.StructField("row_id", T.LongType()), T.StructField("landed_at", T.TimestampType())]
     + CUSTOMER_SCHEMA.fields
 )
+_RECORDED_ORDER = ("landed_at", "row_id")
 _INTERVAL = ("effective_date", "expiry_date", "is_current")
 
 _CUSTOMER_SQL = ", ".join(CUSTOMER_SCHEMA.names)
@@ -36,11 +37,13 @@ _INTERVAL_SQL = """
 def customer_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension built from the Parquet feed, with a restart in mid-month: a version per row."""
     root = scratch_folder(spark, "customers")
-    load = DimensionLoad(spark, root, arrival_order=("landed_at", "row_id"))
-    for _ in deliver(read_table(spark, data_dir, "customer_files"), f"{root}/landing", MID_MONTH):
-        load.run(_parquet_intake(spark, f"{root}/landing"))
+    landing = f"{root}/landing"
+    for _ in deliver(read_table(spark, data_dir, "customer_files"), landing, MID_MONTH):
+        history = load_dimension(
+            spark, landing, root, schema=_RECORDED_SCHEMA, arrival_order=_RECORDED_ORDER
+        )
     columns = ("row_id", *CUSTOMER_SCHEMA.names, "surrogate_key", *_INTERVAL, "batch_id")
-    return load.history.read().select(*columns)
+    return history.read().select(*columns)
 
 
 VERSION_PER_ARRIVAL_SQL = f"""
@@ -51,7 +54,7 @@ FROM customer_files WINDOW arrivals AS (PARTITION BY customer_id ORDER BY landed
 def customer_history_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension continued from the feed, with a crash that replays a batch."""
     root = scratch_folder(spark, "customers")
-    load = DimensionLoad(spark, root, arrival_order=("landed_at", "row_id"))
+    load = DimensionLoad(spark, root, arrival_order=_RECORDED_ORDER)
     load.history.replace(read_table(spark, data_dir, "customer_history"))
     intake = _parquet_intake(spark, f"{root}/landing")
 
@@ -87,7 +90,7 @@ FROM ({VERSION_PER_ARRIVAL_SQL})"""
 def customer_history_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension built from the drifting JSON feed, noting the versions with rescued values."""
     root, lines = scratch_folder(spark, "customers"), read_table(spark, data_dir, "customer_json")
-    load = DimensionLoad(spark, root, arrival_order=("landed_at", "row_id"))
+    load = DimensionLoad(spark, root, arrival_order=_RECORDED_ORDER)
     for _ in deliver(lines, f"{root}/landing", MID_MONTH):
         load.run(Intake(recorded_lines(lines, f"{root}/landing"), JsonRecords, CUSTOMER_SCHEMA))
     return load.history.read().selectExpr(

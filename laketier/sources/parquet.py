@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _WRITE_OPTIONS = {
     # Codes and names fit a small dictionary. Ids, hashes and times never fit one, and with the
@@ -21,12 +22,21 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """All Parquet files below ``path`` as one table, under the union of their schemas.
 
-    Columns and nested fields are matched by name, and read null where a file lacks them.
+    Columns and nested fields are matched by name, and read null where a file lacks them. Columns
+    of times without a zone, which pandas writes by default, are taken to be in UTC.
     """
-    return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
+    reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+    rows = reader.parquet(path)
+    zoned = T.StructType(list(map(_in_utc, rows.schema)))
+    return rows if zoned == rows.schema else reader.schema(zoned).parquet(path)
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The data files below ``folders`` as ``file_path`` and ``size_bytes``; none is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(list(folders)).selectExpr("path AS file_path", "length AS size_bytes")
+
+
+def _in_utc(field: T.StructField) -> T.StructField:
+    is_naive = field.dataType == T.TimestampNTZType()
+    return T.StructField(field.name, T.TimestampType()) if is_naive else field

@@ -19,6 +19,8 @@ from laketier.sources.table import Batch, Transform
 # the Batch on to every table that it writes. ``Table.append`` is a handler as it stands.
 Handler = Callable[[DataFrame, Batch], None]
 
+# How often a stream that keeps running looks for new input, unless told otherwise.
+LIVE_INTERVAL = timedelta(seconds=10)
 _POLL_SECONDS = 0.1
 
 

@@ -10,19 +10,21 @@ from laketier.operators.aggregates import add_up
 from laketier.operators.change_feed import DELETE, PREIMAGE
 from laketier.operators.dedup import first_per_key, first_unseen, last_per_key
 from laketier.operators.skew import lookup
-from laketier.plans.maintenance import AUTO_COMPACT_FILES, compact
+from laketier.plans.maintenance import compact
 from laketier.plans.merging import accumulate_into, mirror_into
 from laketier.sources.scratch import settle
 from laketier.sources.table import Batch, Table, Transform
 from laketier.streaming.feed import Handler
 
+BATCHES_PER_COMPACTION = 16
+
 
 def compacting(table: Table, handler: Handler, sort_by: str | None = None) -> Handler:
-    """Run a ``handler`` that appends to ``table``, and compact it every so many batches."""
+    """Run a ``handler`` that writes to ``table``, and compact it every so many batches."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         handler(rows, batch)
-        if (batch.number + 1) % AUTO_COMPACT_FILES == 0:
+        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
             compact(table, sort_by=sort_by)
 
     return handle

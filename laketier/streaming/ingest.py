@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laketier.operators import drift
 from laketier.sources.schemas import SchemaStore
-from laketier.sources.scratch import settle
+from laketier.sources.scratch import materialize
 from laketier.sources.table import Batch, Table
 from laketier.streaming import landing
 from laketier.streaming.feed import Feed, Handler
@@ -168,7 +168,8 @@ class Intake:
         def split(rows: DataFrame, batch: Batch) -> None:
             is_malformed, line = F.col(drift.MALFORMED), F.col(drift.RESCUED).alias(drift.LINE)
             if self.records is not ParquetRecords:
-                rows = settle(rows)
+                # Parsing costs more than a copy, and a handler may read its rows several times.
+                rows = materialize(rows)
                 malformed.append(rows.where(is_malformed).select(*ARRIVAL_ORDER, line), batch)
             handler(rows.where(~is_malformed).drop(drift.MALFORMED), batch)
 

@@ -106,7 +106,7 @@ def write_awkward_tables(folder: Path, rows: int, days: Sequence[float], seed: i
             "status": pick([*STATUSES, []]),
             "load_date": pick([*SENT_TIMES, None, 1700000000]),
             "phone": pick([None, "", "555", 555]),
-            "loyalty_points": pick([*SENT_IDS, -4, 1.5, None]),
+            "loyalty_points": pick([*SENT_IDS, -4, 1.5, 120.0, None]),
         }
         line = json.dumps({name: value for name, value in sent.items() if pick(range(5))})
         return pick([line, line, pick(BROKEN_JSON)])

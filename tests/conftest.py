@@ -18,6 +18,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The tests are too short for the JVM's optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.streaming.noDataProgressEventInterval": "200ms",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -60,7 +60,9 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
 def land_parquet(path: Path, ddl: str, rows: Iterable[Sequence]) -> None:
     """Write one Parquet file the way a sender without Spark would."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    parquet.write_table(_arrow_table(ddl, rows), path)
+    unfinished = path.with_name("_upload")
+    parquet.write_table(_arrow_table(ddl, rows), unfinished)
+    unfinished.rename(path)
 
 
 def land_lines(path: Path, *lines: str) -> None:

@@ -69,8 +69,9 @@ def test_a_dimension_is_loaded_under_a_schema_document(spark, tmp_path):
 
 
 def test_event_tasks_can_be_scheduled_one_by_one(spark, tmp_path):
-    ddl = "primary_key string, event_timestamp timestamp, id bigint, name string, hash string"
-    land_parquet(tmp_path / "landing/a.parquet", ddl, [("k", day(1), 1, "a", "h")])
+    ddl = "primary_key string, event_timestamp timestamp_ntz, id bigint, name string, hash string"
+    without_zone = day(1).replace(tzinfo=None)
+    land_parquet(tmp_path / "landing/a.parquet", ddl, [("k", without_zone, 1, "a", "h")])
     for task in ("ingest", "deduplicate", "history", "summary"):
         main(["events", f"{tmp_path}/landing", f"{tmp_path}/lake", "--task", task])
     assert tuples(Table(spark, f"{tmp_path}/lake/daily_summary").read()) == [(day(1).date(), 1)]

@@ -1,6 +1,7 @@
 """Type 2 merges, and reading and mending the histories that they build."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from laketier.functions.clock import instant
 from laketier.operators import history, history_checks, temporal
 from laketier.operators.history import Dimension
-from laketier.plans.dimension_load import DimensionLoad
+from laketier.plans.dimension_load import CUSTOMER_SCHEMA, DimensionLoad
 from laketier.plans.history_table import HistoryTable
 from laketier.sources.table import Batch
-from tests.support import day, frame, ordered, tuples
+from laketier.streaming.ingest import Intake
+from tests.support import day, frame, land_parquet, ordered, tuples
 
 DIMENSION = Dimension(keys=("id",))
 # Key 1 changes and changes back, 2 is resent unchanged, 3 starts as null, and 4 comes later.
@@ -100,6 +102,23 @@ def test_arrivals_out_of_order_give_the_same_dimension_and_keys(spark, tmp_path,
     assert tuples(pieces.history.read(), *columns) == tuples(whole.history.read(), *columns)
 
 
+def test_a_running_load_versions_the_files_that_land_meanwhile(spark, tmp_path):
+    load = DimensionLoad(spark, f"{tmp_path}/lake")
+    intake = Intake.from_folder(spark, f"{tmp_path}/landing", "parquet", CUSTOMER_SCHEMA)
+    query = load.start(intake, every=timedelta(milliseconds=100))
+    try:
+        for status in ("trial", "active"):
+            path = tmp_path / "landing" / status
+            land_parquet(path, "customer_id int, status string", [(1, status)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(load.history.read(), "batch_id", "status", "is_current") == [
+        (0, "trial", False),
+        (1, "active", True),
+    ]
+
+
 @pytest.fixture
 def tangled(spark):
     """Versions that overlap, nest, run backwards and share their start."""

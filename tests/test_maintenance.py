@@ -9,7 +9,8 @@ from laketier.functions.clock import ManualClock
 from laketier.operators.file_listing import FileSizes, sweep_expired
 from laketier.plans.maintenance import auto_compact, compact, expire_versions
 from laketier.sources.sized import folder_sizes, write_sized
-from laketier.sources.table import Table
+from laketier.sources.table import Batch, Table
+from laketier.streaming.handlers import BATCHES_PER_COMPACTION, compacting
 from tests.support import Crash, crash, day, frame, tuples
 
 SIZES = FileSizes(small=100_000, largest=200_000)
@@ -61,6 +62,15 @@ def test_automatic_compaction_waits_for_sixteen_small_files(spark, table):
     assert (table.files().count(), table.read().count()) == (1, 16)
 
 
+def test_a_stream_compacts_and_sorts_its_table_now_and_then(spark, table):
+    append = compacting(table, table.append, sort_by="text")
+    for number, files in ((BATCHES_PER_COMPACTION - 2, 3), (BATCHES_PER_COMPACTION - 1, 1)):
+        append(noise(spark, 9, files=3), Batch("stream", number))
+        assert table.version().file_count == files
+    texts = [row.text for row in table.read().collect()]
+    assert texts == sorted(texts)
+
+
 def test_a_sized_write_splits_large_groups_and_joins_small_ones(spark, tmp_path):
     rows = noise(spark, 20_000, files=16).selectExpr("*", "IF(id % 500 = 0, 'few', 'many') AS kind")
     write_sized(rows, f"{tmp_path}/out", "kind", ["id"], SIZES.largest)

@@ -7,7 +7,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from laketier.operators.dedup import last_per_key
+from laketier.operators.dedup import first_unseen, last_per_key
 from laketier.operators.identity import resolve_entities
 from laketier.operators.marks import Marks
 from laketier.operators.merge import upsert
@@ -99,3 +99,12 @@ def test_entities_follow_long_chains_and_crowded_tokens(spark):
     entities = resolve_entities(frame(spark, "id int, token string", claims), "id", "token")
     sizes = entities.groupBy("entity_id", "entity_size").agg(F.count("*"))
     assert tuples(sizes) == [(0, 100, 100), (200, 500, 500), (900, 1, 1), (901, 1, 1)]
+
+
+@pytest.mark.parametrize("days", [3, 300])
+def test_known_events_are_found_however_many_days_a_batch_spans(spark, as_if_large, days):
+    ddl, times = "key string, at timestamp", [None, *(day(n + 0.5) for n in range(days))]
+    seen = frame(spark, ddl, [("old", at) for at in [*times, day(-9)]])
+    arrivals = frame(spark, ddl, [(key, at) for key in ("old", "new", "new") for at in times])
+    fresh = first_unseen(arrivals, seen, ["key", "at"], order=["key"], time="at")
+    assert tuples(fresh) == [("new", at) for at in times]
