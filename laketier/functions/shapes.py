@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 def empty_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     row_type = f"struct<{schema}>" if isinstance(schema, str) else schema.toNullable()
-    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
 def widened(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -18,8 +18,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets a join skip its sorts when every partition of one side turns out to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # A partition of this size makes a file that needs no compaction; the default's is too small.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    # Keeps the state of bounded deduplication off the heap, and saves only what a batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Each run repeats the plans of the one before; the default cache is too small to notice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation, every stream gets a class loader of its own and compiles everything anew.

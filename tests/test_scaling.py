@@ -7,6 +7,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
+from laketier.functions.shapes import empty_rows
 from laketier.operators.dedup import first_unseen, last_per_key
 from laketier.operators.identity import resolve_entities
 from laketier.operators.marks import Marks
@@ -83,6 +84,10 @@ def test_a_batch_under_the_broadcast_limit_does_not_shuffle_the_rows_of_its_targ
     assert "BroadcastHashJoin" in outer_join
 
 
+def test_a_table_that_does_not_exist_yet_costs_no_join(spark, skewed):
+    assert "Join" not in plan_of(upsert(empty_rows(spark, skewed.schema), skewed, ["at"]))
+
+
 def test_marks_reach_the_parquet_scan(spark, recorded_dir):
     marks = Marks.of(frame(spark, "source_table string, mark timestamp", [("orders", day(5))]))
     rows = marks.select(read_table(spark, recorded_dir, "source_changes"), "last_updated")
