@@ -14,7 +14,7 @@ from laketier.functions.hashing import fingerprint, surrogate_key
 from laketier.functions.shapes import widened
 from laketier.operators.dedup import last_per_key
 from laketier.operators.merge import incoming, merge, unmatched, update_matched
-from laketier.operators.skew import lookup
+from laketier.operators.skew import lookup, sparse_lookup
 from laketier.operators.timeline import Timeline
 from laketier.sources.scratch import settle
 
@@ -188,7 +188,7 @@ def earliest_times(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
 
 def reached_by(history: DataFrame, since: DataFrame, dimension: Dimension) -> DataFrame:
     """The versions that rows arriving at or after their key's ``earliest_times`` can alter."""
-    return lookup(history, since, dimension.keys, "inner").where(_is_reached(dimension))
+    return sparse_lookup(history, since, dimension.keys, "inner").where(_is_reached(dimension))
 
 
 def chain_arrivals(
@@ -216,7 +216,7 @@ def splice_arrivals(
     current one ends at its key's first arrival, and the others stay as they are.
     """
     versions = widened(versions, _CLOSED_BY_SCHEMA)
-    stored = lookup(widened(history, versions.schema), since, dimension.keys)
+    stored = sparse_lookup(widened(history, versions.schema), since, dimension.keys)
     is_movable = _is_reached(dimension) & (F.col(dimension.current) | F.isnotnull(CLOSED_BY))
     is_reopened = holds(is_movable & all_present(order))
 
@@ -241,10 +241,10 @@ def splice_changes(
     rebuilt from its ``earliest_times`` onwards. The version in force just before that point
     stands in for all earlier rows of the log.
     """
-    stored = lookup(history, since, dimension.keys)
+    stored = sparse_lookup(history, since, dimension.keys)
     is_reached, is_replayed = holds(_is_reached(dimension)), F.col(order[0]) >= F.col("_since")
     anchors = stored.where(is_reached & ~is_replayed).select(*log.columns)
-    tail = lookup(log, since, dimension.keys, "inner").where(is_replayed).drop("_since")
+    tail = sparse_lookup(log, since, dimension.keys, "inner").where(is_replayed).drop("_since")
     rebuilt = history_of_changes(settle(anchors.unionByName(tail)), dimension, order, tracked)
     return stored.where(~is_reached).drop("_since").unionByName(rebuilt)
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from laketier.functions.columns import all_present, choose, column_named, holds, overridden, quoted
 from laketier.functions.shapes import aligned, widened
-from laketier.operators.skew import hot_keys, join_on, lookup, with_key_in, with_key_not_in
-from laketier.sizing import fits_broadcast, is_small
+from laketier.operators.skew import hot_keys, join_on, sparse_lookup, with_key_in, with_key_not_in
+from laketier.sizing import can_spare
 from laketier.sources.scratch import settle
 
 _SOURCE, _IS_STORED = "_source", "_is_stored"
@@ -72,7 +72,7 @@ def update_matched(
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key is not in the target."""
-    if is_small(source) and not is_small(target):
+    if can_spare(target, source):
         # Filtering by the batch first keeps the target's keys out of the shuffle.
         target = with_key_in(target.select(*keys), source, keys)
     return with_key_not_in(source, target, keys)
@@ -112,7 +112,7 @@ def apply_changes(
     The result has the target's columns, and one row for each key that was replaced.
     """
     versions = changes.where(~holds(is_delete)).select(*map(quoted, target.columns))
-    return lookup(target, changes.select(*keys), keys, "left_anti").unionByName(versions)
+    return sparse_lookup(target, changes.select(*keys), keys, "left_anti").unionByName(versions)
 
 
 def require_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
@@ -146,18 +146,19 @@ def key_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 
 def _with_source(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     offers = source.where(all_present(keys)).select(*keys, F.struct("*").alias(_SOURCE))
-    return lookup(target, offers, keys)
+    return sparse_lookup(target, offers, keys)
 
 
 def _paired(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each target row with its source row, if any, and the source rows that have no target row.
 
-    A full outer join reads both sides once, but it can neither broadcast a small batch nor split a
-    key that the target repeats a million times. Those cases take a left join and an anti join.
+    A full outer join reads both sides once, but it shuffles the whole target however small the
+    batch, and cannot split a key that the target repeats a million times. Those cases take a left
+    join and an anti join.
     """
     stored, has_key = target.withColumn(_IS_STORED, F.lit(True)), all_present(keys)
     offer = F.struct("*").alias(_SOURCE)
-    if not is_small(target) and (fits_broadcast(source) or hot_keys(target.where(has_key), keys)):
+    if can_spare(target, source) or hot_keys(target.where(has_key), keys):
         source = settle(source)
         new = unmatched(source, target, keys).select(offer)
         return _with_source(stored, source, keys).unionByName(new, allowMissingColumns=True)

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketier.functions.columns import quoted, text_last
-from laketier.sizing import HOT_KEY_ROWS, fits_broadcast, is_small, setting, shuffle_width
+from laketier.operators.key_filter import sift
+from laketier.sizing import (
+    HOT_KEY_ROWS,
+    can_spare,
+    fits_broadcast,
+    is_small,
+    setting,
+    shuffle_width,
+)
 
 # A key on the threshold of being hot shows up this many times in the sample.
 SAMPLES_PER_TASK = 16
@@ -54,11 +62,31 @@ def lookup(
     return join_on(salted, replicated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def sparse_lookup(
+    rows: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A ``lookup`` that few of the rows are expected to match, such as a table's in one batch.
+
+    Even if the batch is too large to broadcast, most rows that it does not concern stay unshuffled.
+    """
+    is_worthwhile = can_spare(rows, batch) and not fits_broadcast(batch)
+    if not is_worthwhile or rows.select(*keys).dtypes != batch.select(*keys).dtypes:
+        return lookup(rows, batch, keys, how, nulls_match)
+    concerned, others = sift(rows, batch, keys)
+    joined = lookup(concerned, batch, keys, how, nulls_match)
+    keeps_unmatched = how in ("left", "left_anti")
+    return joined.unionByName(others, allowMissingColumns=True) if keeps_unmatched else joined
+
+
 def with_key_in(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
     """The rows whose key occurs in ``others``. Either side may repeat keys at will."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", nulls_match)
+    return sparse_lookup(rows, others.select(*keys).distinct(), keys, "left_semi", nulls_match)
 
 
 def with_key_not_in(

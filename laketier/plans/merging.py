@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from laketier.operators.dedup import reduce_changes
 from laketier.operators.merge import apply_changes, require_unique_keys, upsert
 from laketier.operators.skew import with_key_in
-from laketier.sizing import dwarfs, fills_cluster, is_small
+from laketier.sizing import dwarfs, is_large, is_small
 from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table, Transform
 
@@ -50,7 +50,7 @@ def merge_into(
 
     with scratch_scope():
         stored, files = table.read(), None
-        if fills_cluster(stored) or dwarfs(stored, source):
+        if is_large(stored) or dwarfs(stored, source):
             # A filtered or reduced source shows how small it is only once it has been computed.
             source = settle(source)
         if table.split_by in keys or dwarfs(stored, source):

@@ -1,9 +1,11 @@
 """Size checks that choose between plans. They go by file sizes and never run a job.
 
-Results do not depend on the choices, which three session settings tune:
+Results do not depend on the choices, which four session settings tune:
 
 ``spark.laketier.smallInputBytes``
     Inputs up to this size are neither examined for skew nor pruned: one task could handle them.
+``spark.laketier.largeInputBytes``
+    Tables above this size are worth extra jobs that keep them out of a shuffle.
 ``spark.laketier.hotKeyRows``
     A key with more rows than this is spread over several tasks.
 ``spark.laketier.pruneRatio``
@@ -13,9 +15,15 @@ Results do not depend on the choices, which three session settings tune:
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = "spark.laketier.smallInputBytes"
+LARGE_INPUT_BYTES = "spark.laketier.largeInputBytes"
 HOT_KEY_ROWS = "spark.laketier.hotKeyRows"
 PRUNE_RATIO = "spark.laketier.pruneRatio"
-_DEFAULTS = {SMALL_INPUT_BYTES: 8 * 2**20, HOT_KEY_ROWS: 100_000, PRUNE_RATIO: 8}
+_DEFAULTS = {
+    SMALL_INPUT_BYTES: 8 * 2**20,
+    LARGE_INPUT_BYTES: 4 * 2**30,
+    HOT_KEY_ROWS: 100_000,
+    PRUNE_RATIO: 8,
+}
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _LEAST_TASK_BYTES = 64 * 2**10
@@ -39,9 +47,8 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
-def fills_cluster(rows: DataFrame) -> bool:
-    """Whether reading ``rows`` keeps every core busy with a full-sized task."""
-    return input_bytes(rows) > _cores(rows) * _ROW_GROUP_BYTES
+def is_large(rows: DataFrame) -> bool:
+    return input_bytes(rows) > setting(rows.sparkSession, LARGE_INPUT_BYTES)
 
 
 def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
@@ -56,16 +63,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimate(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
+def can_spare(table: DataFrame, batch: DataFrame) -> bool:
+    """Whether it pays to join with ``batch`` in a way that leaves most of ``table`` unshuffled."""
+    return dwarfs(table, batch) and (is_large(table) or fits_broadcast(batch))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share costly work on each row among all cores. A large input needs no shuffle for that."""
     size = input_bytes(rows)
-    tasks = min(_cores(rows), size // _LEAST_TASK_BYTES)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
     return rows.repartition(tasks) if tasks > max(1, size // _ROW_GROUP_BYTES) else rows
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
 def _estimate(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # Sends a handful of rows down the routes that large, skewed tables take.
 AS_IF_LARGE = {
     "spark.laketier.smallInputBytes": "0",
+    "spark.laketier.largeInputBytes": "0",
     "spark.laketier.hotKeyRows": "16",
     "spark.laketier.pruneRatio": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

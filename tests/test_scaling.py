@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from laketier.functions.shapes import empty_rows
 from laketier.operators.dedup import first_unseen, last_per_key
 from laketier.operators.identity import resolve_entities
+from laketier.operators.key_filter import sift
 from laketier.operators.marks import Marks
 from laketier.operators.merge import upsert
 from laketier.operators.skew import lookup
 from laketier.operators.timeline import Timeline
 from laketier.queries.recordings import read_table
+from laketier.sizing import PRUNE_RATIO
 from tests.support import day, frame, fullest_task, ordered, plan_of, settings, tuples
 
 ROWS = 3_000
@@ -64,12 +66,20 @@ def test_a_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
     assert joined.where("name = string(key)").count() == joined.count() == ROWS
 
 
-@pytest.mark.parametrize("crowded", [7, None])
-def test_a_merge_spreads_a_key_that_crowds_its_target(spark, skewed, as_if_large, crowded):
+@pytest.mark.parametrize("prune_ratio", ["0", "1000000"], ids=["small batch", "large batch"])
+@pytest.mark.parametrize("key", [7, None])
+def test_a_merge_spreads_a_key_that_crowds_its_target(spark, skewed, as_if_large, key, prune_ratio):
     source = frame(spark, "key bigint, at bigint", [(7, -1), (-7, -1)])
-    merged = upsert(skewed.replace({7: crowded}, subset="key"), source, ["key"])
+    with settings(spark, {PRUNE_RATIO: prune_ratio}):
+        merged = upsert(skewed.replace({7: key}, subset="key"), source, ["key"])
     assert fullest_task(merged) < HOT_ROWS / 2
-    assert merged.where("at = -1").count() == (HOT_ROWS + 1 if crowded else 2)
+    assert merged.where("at = -1").count() == (HOT_ROWS + 1 if key else 2)
+
+
+def test_the_key_filter_passes_every_key_of_the_batch_and_few_others(spark):
+    concerned, others = sift(spark.range(1_000_000), spark.range(0, 1_000_000, 5), ["id"])
+    assert others.where("id % 5 = 0").isEmpty()
+    assert 200_000 <= concerned.count() == 1_000_000 - others.count() < 201_000
 
 
 def test_rows_are_reduced_before_they_are_shuffled(skewed):
