@@ -115,7 +115,7 @@ class DatabaseLoad:
 
         ``before_stage`` is told of each stage about to start, and can cancel the run by raising.
         """
-        run = self._next_attempt()
+        run = self._next_attempt(source)
         stages = {
             Stage.RAW: lambda: self.extraction.land(source, run.number),
             Stage.MARKS: lambda: self.extraction.commit_marks(source, run.number),
@@ -138,8 +138,8 @@ class DatabaseLoad:
             self.log.append(marks, run.number, run.attempt, status, run.started)
         return run
 
-    def _next_attempt(self) -> Run:
-        last, number = self.log.last_attempt(), self.extraction.next_run()
+    def _next_attempt(self, source: Source) -> Run:
+        last, number = self.log.last_attempt(source.tables()), self.extraction.next_run()
         if last is not None and last.status == FAILED and last.run_no >= number - 1:
             return Run(last.run_no, last.attempt + 1, self.clock())
         return Run(number, 1, self.clock())

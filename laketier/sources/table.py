@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
@@ -56,6 +57,8 @@ class Version:
     """What a table consists of after a write. Version 0 is the table before it exists."""
 
     number: int = 0
+    # Names the table for as long as it exists, wherever it is moved.
+    table_id: str = ""
     written_at: datetime = EPOCH
     schema: T.StructType = field(default_factory=T.StructType)
     # Folders that hold rows of this version, each with its number of live files.
@@ -272,6 +275,7 @@ class Table:
             written = folder.count(_DATA_FILES)
             version = Version(
                 number=kept.number + 1,
+                table_id=kept.table_id or uuid.uuid4().hex,
                 written_at=self.clock(),
                 schema=schema,
                 folders=kept.folders | ({name: written} if written else {}),

@@ -85,6 +85,28 @@ def test_more_tables_than_fit_a_pushed_filter_keep_their_own_marks(spark, tmp_pa
     assert tuples(landed, "source_table", "start_mark") == [(f"t{n}", day(n)) for n in range(10)]
 
 
+def test_loads_that_share_their_bookkeeping_recover_independently(spark, tmp_path):
+    shared = {"control": f"{tmp_path}/control", "log": f"{tmp_path}/log"}
+    spec = replace(SPEC, last_stage=Stage.MARKS)
+    a, b = (
+        DatabaseLoad(spark, replace(LayerPaths.under(f"{tmp_path}/{name}"), **shared), spec)
+        for name in "ab"
+    )
+    with pytest.raises(Crash):
+        a.run(source(spark, FIRST), lambda stage: stage == Stage.MARKS and crash())
+    b.run(source(spark, [("b", 1, day(9), 1)]))
+    a.run(source(spark, FIRST))
+
+    assert a.raw.read().count() == 3
+    marks = tuples(a.control.read(), "table_name", "last_processed_timestamp")
+    assert marks == [("a", day(2)), ("b", day(9))]
+    assert tuples(a.log.table.read(), "source_table", "run_no", "attempt", "status") == [
+        ("a", 1, 1, "FAILED"),
+        ("a", 1, 2, "SUCCESS"),
+        ("b", 1, 1, "SUCCESS"),
+    ]
+
+
 def test_looking_at_the_backlog_stores_nothing(spark, tmp_path):
     backlog = open_load(spark, tmp_path).extraction.backlog(source(spark, FIRST))
     assert tuples(backlog) == [("a", INITIAL_MARK, 3, day(1), day(2))]
