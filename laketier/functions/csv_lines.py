@@ -7,6 +7,7 @@ it can neither follow a sender who reorders columns nor tell which lines were da
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from laketier.functions.columns import choose
 from laketier.functions.text import null_if_empty
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -41,7 +42,9 @@ def _cells(line: Column) -> Column:
 def _by_name(record: Column) -> Column:
     names, cells = record["names"], record["cells"]
     distinct = F.array_distinct(names)
-    picked = F.transform(distinct, lambda name: cells[F.array_position(names, name) - 1])
+    firsts = F.transform(distinct, lambda name: cells[F.array_position(names, name) - 1])
+    # Searching for each name is slow, and only a header that repeats one needs it.
+    picked = choose(F.size(distinct) == F.size(names), cells, firsts)
     fields = F.map_from_arrays(distinct, F.transform(picked, _unquote))
     return F.when(F.size(names) == F.size(cells), fields)
 

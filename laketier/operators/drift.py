@@ -184,30 +184,23 @@ def _csv_fields() -> Column:
 
 
 def _with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    return _evaluated_once(spread(rows), "_fields", fields)
-
-
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, which the optimizer does not copy into its uses."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    """Add ``_fields`` through a generator, which the optimizer does not copy into later filters."""
+    return spread(rows).select("*", F.explode(F.array(fields)).alias("_fields"))
 
 
 def _with_rest(parsed: DataFrame, taken: Mapping[str, Column], unread: str) -> DataFrame:
     """Rescue the ``_fields`` that were not ``taken``, or column ``unread`` if there are none."""
     is_json = ("_fields", JSON_FIELDS) in parsed.dtypes
     is_null, as_text = (F.is_variant_null, json_object) if is_json else (F.isnull, F.to_json)
-    names = F.array(*(F.when(is_taken, name) for name, is_taken in taken.items()))
-    rest = F.map_filter(
-        "_fields", lambda name, value: (F.array_position("_taken", name) == 0) & ~is_null(value)
-    )
+
+    def is_left(name: Column, value: Column) -> Column:
+        verdicts = [F.when(name == declared, is_taken) for declared, is_taken in taken.items()]
+        return ~F.coalesce(*verdicts, F.lit(False)) & ~is_null(value)
+
     document = F.when(F.size("_rest") > 0, as_text(F.col("_rest")))
     rescued = F.when(F.isnull("_fields"), F.col(unread)).otherwise(document)
-    return (
-        _evaluated_once(parsed, "_taken", names.cast("array<string>"))
-        .withColumn("_rest", rest)
-        .withColumn(RESCUED, rescued)
-        .drop("_taken", "_rest")
-    )
+    sifted = parsed.withColumn("_rest", F.map_filter("_fields", is_left))
+    return sifted.withColumn(RESCUED, rescued).drop("_rest")
 
 
 def _with_rescue(parsed: DataFrame, schema: T.StructType) -> DataFrame:
