@@ -14,7 +14,7 @@ from laketier.functions.text import from_folder_name, to_folder_name
 from laketier.operators.drift import HEADER, LINE
 from laketier.operators.skew import lookup
 from laketier.session import side_by_side
-from laketier.sizing import shuffle_width
+from laketier.sizing import HOT_KEY_ROWS, setting, shuffle_width
 from laketier.sources.files import Location, OwnFolder
 from laketier.sources.parquet import write_parquet
 from laketier.sources.scratch import scratch_folder, settle
@@ -33,8 +33,6 @@ FIRST_CUTOFF_SQL, SECOND_CUTOFF_SQL, MONTH_END_SQL = (f"TIMESTAMPTZ '{time}'" fo
 DELIVERY_SQL = f"""
     1 + (landed_at >= {FIRST_CUTOFF_SQL})::INT + (landed_at >= {SECOND_CUTOFF_SQL})::INT"""
 
-_ROWS_PER_PART = 500_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -128,7 +126,10 @@ def _between(
 
 def _in_parts(rows: DataFrame, file: list[str], row_id: str) -> tuple[DataFrame, DataFrame]:
     """Split large files among several tasks: the rows with their part, and all parts."""
-    counts = settle(rows.groupBy(*file).agg(F.ceil(F.count("*") / _ROWS_PER_PART).alias("parts")))
+    spark = rows.sparkSession
+    needed = F.ceil(F.count("*") / setting(spark, HOT_KEY_ROWS))
+    parts = F.least(needed, F.lit(shuffle_width(spark)))
+    counts = settle(rows.groupBy(*file).agg(parts.alias("parts")))
     pieces = lookup(rows, counts, file).withColumn("part", F.pmod(F.xxhash64(row_id), "parts"))
     return pieces, counts.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
 

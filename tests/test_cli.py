@@ -61,11 +61,16 @@ def test_a_dimension_is_loaded_under_a_schema_document(spark, tmp_path):
     schema = T.StructType().add("sku", "string").add("price", "long")
     land_lines(tmp_path / "schema.json", schema.json())
     options = ["--format", "csv", "--schema", f"{tmp_path}/schema.json", "--key", "sku"]
-    for name, lines in (("1.csv", ["sku,price", "a,1", "a,2"]), ("2.csv", ["price,sku", "3,a"])):
-        land_lines(tmp_path / "landing" / name, *lines)
+    options += ["--on-drift", "add_columns"]
+    for number, lines in enumerate([["sku,price", "a,1", "a,2"], ["price,size,sku", "3,XL,a"]]):
+        land_lines(tmp_path / f"landing/{number}.csv", *lines)
         main(["dimension", f"{tmp_path}/landing", f"{tmp_path}/lake", *options])
     versions = Table(spark, f"{tmp_path}/lake/history").read()
-    assert tuples(versions, "price", "is_current") == [(1, False), (2, False), (3, True)]
+    assert tuples(versions, "price", "size", "is_current") == [
+        (1, None, False),
+        (2, None, False),
+        (3, "XL", True),
+    ]
 
 
 def test_event_tasks_can_be_scheduled_one_by_one(spark, tmp_path):
@@ -78,7 +83,7 @@ def test_event_tasks_can_be_scheduled_one_by_one(spark, tmp_path):
 
 
 def test_maintenance_compacts_and_prints_what_may_be_removed(spark, table, capsys):
-    table.append(spark.range(8))
+    table.append(spark.range(8, numPartitions=4))
     main(["maintain", table.root.path, "--retention", "0"])
     assert table.files().count() == 1
     assert f"{table.root.path}/00000001-append" in capsys.readouterr().out.splitlines()

@@ -90,7 +90,7 @@ def test_an_update_rewrites_only_the_files_it_concerns(spark, tmp_path, as_if_la
 def test_followers_see_appends_but_not_rewrites(spark, table, tmp_path):
     copy = Table(spark, f"{tmp_path}/copy")
     for start in (0, 2):
-        table.append(spark.range(start, start + 2))
+        table.append(spark.range(start, start + 2, numPartitions=2))
         assert compact(table)
         Feed(table.stream()).drain(copy.append, f"{tmp_path}/checkpoint")
     assert tuples(copy.read()) == [(0,), (1,), (2,), (3,)]
