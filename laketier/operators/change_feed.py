@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from laketier.functions.columns import all_present
 from laketier.operators.dedup import last_per_key
-from laketier.operators.skew import join_on, with_key_in
-from laketier.sizing import can_spare
+from laketier.operators.skew import join_on, narrowed
 
 INSERT, DELETE = "insert", "delete"
 PREIMAGE, POSTIMAGE = "update_preimage", "update_postimage"
@@ -36,10 +35,7 @@ def feed_of_changes(
     table: DataFrame, changes: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """The feed that applying ``final_changes`` to a table with unique keys would publish."""
-    if can_spare(table, changes):
-        # Filtering by the batch first keeps the rest of the table out of the shuffle.
-        table = with_key_in(table, changes, keys)
-    before = table.select(*keys, F.struct(*values).alias("before"))
+    before = narrowed(table, changes, keys).select(*keys, F.struct(*values).alias("before"))
     after = changes.select(*keys, F.when(~F.col("is_delete"), F.struct(*values)).alias("after"))
     return _images(join_on(after, before, keys, "left"), keys)
 

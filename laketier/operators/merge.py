@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from laketier.functions.columns import all_present, choose, column_named, holds, overridden, quoted
 from laketier.functions.shapes import aligned, widened
-from laketier.operators.skew import hot_keys, join_on, sparse_lookup, with_key_in, with_key_not_in
+from laketier.operators.skew import hot_keys, join_on, narrowed, sparse_lookup, with_key_not_in
 from laketier.sizing import can_spare
 from laketier.sources.scratch import settle
 
@@ -72,10 +72,7 @@ def update_matched(
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key is not in the target."""
-    if can_spare(target, source):
-        # Filtering by the batch first keeps the target's keys out of the shuffle.
-        target = with_key_in(target.select(*keys), source, keys)
-    return with_key_not_in(source, target, keys)
+    return with_key_not_in(source, narrowed(target, source, keys), keys)
 
 
 def upsert(

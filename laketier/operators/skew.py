@@ -96,6 +96,11 @@ def with_key_not_in(
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti", nulls_match)
 
 
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of ``table`` that ``batch`` can match: only those, where that pays."""
+    return with_key_in(table, batch, keys) if can_spare(table, batch) else table
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from laketier.operators.dedup import reduce_changes
 from laketier.operators.merge import apply_changes, require_unique_keys, upsert
-from laketier.operators.skew import with_key_in
-from laketier.sizing import dwarfs, is_large, is_small
+from laketier.operators.skew import sparse_lookup, with_key_in
+from laketier.sizing import can_spare, dwarfs, is_large, is_small
 from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table, Transform
 
@@ -108,6 +108,12 @@ def accumulate_into(
     """Fold a batch's partial aggregates into stored ones; ``combine`` groups both by ``keys``."""
 
     def fold(stored: DataFrame, added: DataFrame) -> DataFrame:
-        return combine(stored.unionByName(added))
+        if not can_spare(stored, added):
+            return combine(stored.unionByName(added))
+        touched, others = (
+            sparse_lookup(stored, added.select(*keys), keys, how, nulls_match=True)
+            for how in ("left_semi", "left_anti")
+        )
+        return combine(touched.unionByName(added)).unionByName(others)
 
     merge_into(table, partials, keys, fold, batch, nulls_match=True)

@@ -9,7 +9,7 @@ from laketier.functions.columns import all_present, holds
 from laketier.operators.aggregates import add_up
 from laketier.operators.change_feed import DELETE, PREIMAGE
 from laketier.operators.dedup import first_per_key, first_unseen, last_per_key
-from laketier.operators.skew import lookup
+from laketier.operators.skew import lookup, narrowed
 from laketier.plans.maintenance import compact
 from laketier.plans.merging import accumulate_into, mirror_into
 from laketier.sources.scratch import settle
@@ -73,7 +73,7 @@ def enriched_rows(table: Table, details: DataFrame, keys: Sequence[str]) -> Hand
     details = settle(details)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        table.append(lookup(rows, details, keys), batch)
+        table.append(lookup(rows, narrowed(details, rows, keys), keys), batch)
 
     return handle
 
