@@ -42,7 +42,7 @@ def _messages(potentials: np.ndarray, moves: np.ndarray, is_first: np.ndarray) -
     padding = lanes * depth - positions
     padded = np.pad(potentials, [(0, padding), (0, 0)], constant_values=1)
     steps = np.ascontiguousarray(padded.reshape(lanes, depth, labels).transpose(1, 2, 0))
-    restarts = [np.flatnonzero(step) for step in np.pad(is_first, (0, padding)).reshape(lanes, -1).T]
+    restarts = list(map(np.flatnonzero, np.pad(is_first, (0, padding)).reshape(lanes, depth).T))
 
     transfers = np.repeat(np.eye(labels)[:, :, None], lanes, axis=2)
     for step, restarting in zip(steps, restarts, strict=True):

@@ -68,7 +68,9 @@ class LeakSearch:
 
 
 @stored
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """One row per distinct document and item (``item_id``, ``text``) that leaked into it.
 
     Columns: ``ROW_KEY``, ``item_id``, the best alignment's ``score``, its ``similarity`` (1 for a
@@ -133,7 +135,8 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, search: LeakSearch) -> DataF
     # A seed with a word that the corpus lacks cannot occur, so it does not compete for rarest.
     rates = lookup(parts, counts, ["word"]).groupBy("item", "item_position", "seed")
     rates = rates.agg(
-        F.sum(F.log(F.col("n") / total)).alias("log_rate"), F.every(F.isnotnull("n")).alias("occurs")
+        F.sum(F.log(F.col("n") / total)).alias("log_rate"),
+        F.every(F.isnotnull("n")).alias("occurs"),
     )
     rank = F.percent_rank().over(Window.partitionBy("item").orderBy(F.round("log_rate", 6)))
     is_rare = F.col("log_rate") <= log(max(search.max_seed_rate, 1 / total))
@@ -185,7 +188,7 @@ def _seed_hits(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFr
 
 
 def _bloom_filter(rows: DataFrame, hashes: str) -> Broadcast:
-    """A filter in which each hash sets two bits of one cell. Executors do the work of filling it."""
+    """A filter in which each hash sets two bits of one cell. Executors fill it."""
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashes}, {at}) & 63))" for at in (52, 58))
     cell = F.pmod(hashes, F.lit(FILTER_CELLS)).alias("cell")
     filled = rows.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()

@@ -9,11 +9,12 @@ a hash only if they share the picks and their order, so unlike plain MinHash it
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from laketier.llm.arrays import combine, mix, over_windows, ranges, runs
-from laketier.llm.frames import text_function
+from laketier.llm.frames import Columns, text_function
 
 # A fingerprint has this many hexadecimal digits per permutation.
 _DIGITS = 8
@@ -34,8 +35,11 @@ class OrderMinHash:
 
     def fingerprint(self, text: Column | str = "text") -> Column:
         """The whole text's fingerprint in hexadecimal. Null and empty texts share one."""
-        signed = text_function(lambda texts: [list(map(self.sign, texts.to_pylist()))], "hex string")
-        return signed(text)["hex"]
+
+        def sign_all(texts: pa.Array) -> Columns:
+            return [list(map(self.sign, texts.to_pylist()))]
+
+        return text_function(sign_all, "digits string")(text)["digits"]
 
     def likeness(self, one: Column, other: Column) -> Column:
         """From 0 to 1: an estimate of the share of k-mers that both texts have, in like order.
@@ -45,9 +49,8 @@ class OrderMinHash:
         """
 
         def agrees(at: Column) -> Column:
-            return F.substring(one.cast("binary"), at, _DIGITS) == F.substring(
-                other.cast("binary"), at, _DIGITS
-            )
+            mine, theirs = (F.substring(side.cast("binary"), at, _DIGITS) for side in (one, other))
+            return mine == theirs
 
         starts = F.sequence(F.lit(1), F.lit(self.permutations * _DIGITS), F.lit(_DIGITS))
         agreeing = F.aggregate(starts, F.lit(0), lambda total, at: total + agrees(at).cast("int"))
@@ -74,7 +77,7 @@ class OrderMinHash:
         return seeds.astype(np.uint32) | 1
 
     def numbered_kmers(self, text: str) -> np.ndarray:
-        """For each character, a hash of the k-mer that it starts and of how often that came before."""
+        """Per character, a hash of the k-mer that it starts and of how often that came before."""
         characters = np.full(len(text) + self.kmer_chars - 1, _END_MARK, np.uint64)
         characters[: len(text)] = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         kmers = over_windows(mix(characters), self.kmer_chars)

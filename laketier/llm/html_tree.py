@@ -55,6 +55,11 @@ class Element:
         self.holds_title = tag in ("h1", "main")
         self.is_deleted = False
 
+    @property
+    def plain_chars(self) -> int:
+        """The characters of the subtree that are not in links."""
+        return self.chars - self.link_chars
+
     def kept(self) -> Iterator["Element"]:
         """This element and those below it in page order. One deleted meanwhile is not entered."""
         pending = [self]

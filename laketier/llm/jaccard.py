@@ -157,10 +157,11 @@ def _suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     )
     # A list is a set's own if it is as long as the set has copies. An id that stands for several
     # sets does not say whose list it is, so those sets stay suspects.
+    its_set = F.first(F.struct("node", "copies", "needs")).alias("set")
     named = sets.where(F.isnotnull("doc_id")).groupBy("doc_id")
-    named = named.agg(F.count("*").alias("n"), F.first(F.struct("node", "copies", "needs")).alias("s"))
+    named = named.agg(F.count("*").alias("n"), its_set)
     own = lists.groupBy("doc_id", "copies", "band").count()
-    own = own.join(named.where("n = 1").select("doc_id", "s.*"), ["doc_id", "copies"])
+    own = own.join(named.where("n = 1").select("doc_id", "set.*"), ["doc_id", "copies"])
     cleared = own.where("count >= needs[band]").groupBy("node", F.size("needs").alias("bands"))
     loners = cleared.count().where("count = bands")
     suspects = materialize(sets.drop("needs").join(loners, "node", "left_anti"))
@@ -215,7 +216,7 @@ def _probes(shared: DataFrame) -> DataFrame:
         F.collect_list(F.struct("signature", "is_whole")).alias("lists"),
     )
     offers = costs.selectExpr("*", "posexplode(array(equal, equal + near)) AS (second, cost)")
-    dearest = Window.partitionBy("node", "band").orderBy(F.desc("cost"), F.desc("second"), "segment")
+    dearest = Window.partitionBy("node", "band").orderBy(F.desc("cost"), F.desc("second"))
     ranked = offers.where("cost > 0").withColumn("rank", F.row_number().over(dearest))
     reads = ranked.where("rank > spare").select("node", "second", F.inline("lists"))
     reads = reads.where("is_whole OR second = 1")
@@ -257,7 +258,9 @@ def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
 
 
 @stored
-def _verify_around_hubs(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _verify_around_hubs(
+    members: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
     """Verdicts that span all components: blocks with their hub, then strays with every block."""
     members = _in_blocks(members, block_shingles)
     blocks = F.expr("IF(node = hub, sequence(0, blocks - 1), array(block))")
@@ -278,7 +281,9 @@ def _verify_around_hubs(members: DataFrame, similarity: Similarity, block_shingl
 
 
 @stored
-def _verify_all_blocks(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _verify_all_blocks(
+    members: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
     """Verdicts in which each link counts once: every block of a cluster with every other."""
     members = _in_blocks(members, block_shingles)
     return _verify_tiles(_tiles(members, F.expr("sequence(0, blocks - 1)")), similarity)
@@ -306,7 +311,8 @@ def _verify_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
     keys = ["cluster", "low", "high"]
     tiles = tiles.select(*keys, "block", "hub", "node", "copies", "text")
-    return map_groups(tiles, keys, verify, "node long, parent long, reaches_hub boolean, reached long")
+    ddl = "node long, parent long, reaches_hub boolean, reached long"
+    return map_groups(tiles, keys, verify, ddl)
 
 
 def _first_reachable(links: np.ndarray) -> np.ndarray:

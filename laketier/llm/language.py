@@ -71,12 +71,13 @@ class LanguageModel:
         for lexicon in self.lexicons:
             listed_in = combine(listed_in, pc.is_in(whole, pa.array(lexicon)).to_numpy(False))
         hashed.append((listed_in, np.ones(len(whole), int)))
-        buckets = len(self.weights)
-        return [((mix(found) % buckets).view(np.int64), counts) for found, counts in hashed], entries
+        size = len(self.weights)
+        return [((mix(found) % size).view(np.int64), counts) for found, counts in hashed], entries
 
     def emissions(self, features: Features) -> np.ndarray:
-        scores = (sums(self.weights.take(found, 0), offsets_of(counts)) for found, counts in features)
-        return sum(scores)
+        return sum(
+            sums(self.weights.take(found, 0), offsets_of(counts)) for found, counts in features
+        )
 
     def label(self, texts: pa.Array) -> Columns:
         """Each text's main language, that language's expected share of its words, and its spans."""
@@ -94,7 +95,8 @@ class LanguageModel:
         likeliest = marginals.argmax(axis=1)
         heads, lengths = runs(owners_of(words.counts), likeliest)
         spans = pa.StructArray.from_arrays(
-            [position[heads], lengths, names.take(likeliest[heads])], ["first_word", "n_words", "lang"]
+            [position[heads], lengths, names.take(likeliest[heads])],
+            names=["first_word", "n_words", "lang"],
         )
         by_text = pa.ListArray.from_arrays(np.searchsorted(heads, words.offsets), spans)
         return [main, shares.max(axis=1).round(9), by_text]
@@ -105,7 +107,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
     Without any such document, the model leaves every text undetermined.
     """
-    examples = keyed(docs.where(F.col("text").rlike(_LETTER))).withColumn("label", F.col("row.lang"))
+    examples = keyed(docs).withColumn("label", F.col("row.lang"))
+    examples = examples.where(F.col("text").rlike(_LETTER))
     sample = training_sample(examples, training.rows_per_language, training.max_sample_bytes)
     languages, text_labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     words = _words(sample["text"].combine_chunks())
@@ -152,7 +155,8 @@ def _ascend(model: LanguageModel, words: Words, labels: np.ndarray, training: Tr
     features, entries = model.features(words)
     starts = [offsets_of(counts) for _, counts in features]
     truths = np.eye(len(model.languages))
-    squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
+    learned = [model.weights, model.transitions]
+    squares = list(map(np.ones_like, learned))
     # A word has dozens of features but one transition, which therefore takes larger steps.
     rates = [training.learning_rate, 5 * training.learning_rate]
     for _ in range(training.steps):
@@ -172,8 +176,7 @@ def _ascend(model: LanguageModel, words: Words, labels: np.ndarray, training: Tr
             np.column_stack([np.bincount(buckets, e[owners], len(model.weights)) for e in errors]),
             truth[:-1].T * ~is_first[1:] @ truth[1:] - expected,
         ]
-        parameters = [model.weights, model.transitions]
-        for values, gradient, square, rate in zip(parameters, gradients, squares, rates, strict=True):
+        for values, gradient, square, rate in zip(learned, gradients, squares, rates, strict=True):
             square += gradient**2
             values += rate * gradient / np.sqrt(square)
 
@@ -183,7 +186,8 @@ def _spliced(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Random runs of words, four to a sequence, and a mark on each sequence's first word."""
     text = random.choice(np.flatnonzero(words.counts), training.runs_per_step)
-    lengths = np.minimum(random.geometric(1 / training.mean_run_words, len(text)), words.counts[text])
+    wanted = random.geometric(1 / training.mean_run_words, len(text))
+    lengths = np.minimum(wanted, words.counts[text])
     skipped = random.integers(words.counts[text] - lengths + 1)
     is_first = np.zeros(lengths.sum(), bool)
     is_first[offsets_of(lengths)[:-1:4]] = True

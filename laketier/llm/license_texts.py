@@ -3,7 +3,11 @@
 # SPDX identifiers, and the names that texts use for those licenses.
 NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
+    "Apache-2.0": [
+        "the Apache License, Version 2.0",
+        "the Apache License 2.0",
+        "the Apache 2.0 License",
+    ],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "CC0-1.0": ["CC0 1.0", "the Creative Commons CC0 1.0 Universal"],
@@ -29,10 +33,10 @@ CREATIVE_COMMONS = {
 }
 
 _BSD = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: 1. Redistributions of source code must retain "
-    "the above copyright notice, this list of conditions and the following disclaimer. 2. "
-    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
     "conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
@@ -68,10 +72,12 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions:"
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:"
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 

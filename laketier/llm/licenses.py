@@ -93,10 +93,13 @@ class _Template:
         content = _spaced(self.words)
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = _compressor(dictionary).compress
-        self.best_saving = max(len(_compressor().compress(content)) - len(self.compress(content)), 1)
+        alone = len(_compressor().compress(content))
+        self.best_saving = max(alone - len(self.compress(content)), 1)
 
 
-def _compressor(dictionary: zstandard.ZstdCompressionDict | None = None) -> zstandard.ZstdCompressor:
+def _compressor(
+    dictionary: zstandard.ZstdCompressionDict | None = None,
+) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY, min_match=4, window_log=14, hash_log=12, chain_log=12
     )
@@ -178,7 +181,7 @@ def _differences(
 
 
 def _is_harmless(template: _Template, missing: list[str], added: list[str]) -> bool:
-    """Whether the differences leave the license what it is. A short wording is little but a name."""
+    """Whether the differences leave the license what it is. A short wording allows none."""
     versions = {word for last, word in pairwise(template.words) if last == "version"}
     changes_meaning = DECISIVE_WORDS.intersection(missing + added) or versions.intersection(missing)
     return not changes_meaning and len(missing + added) <= max(len(template.words) - 16, 0) // 5

@@ -71,7 +71,8 @@ def source_targets(
     everything = Window.partitionBy()
     level = F.try_divide(F.sum("source_size").over(everything) * budget - full, open_weight)
     target = F.least(limit, weight * F.max("level").over(everything))
-    return sources.withColumn("level", level).select("source", "source_size", target.alias("target"))
+    sources = sources.withColumn("level", level)
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def plan_copies(
@@ -162,9 +163,10 @@ def _rounded_cells(histogram: DataFrame, targets: DataFrame, max_copies: int) ->
     tilts = _tilts(histogram, targets, max_copies)
     rate, tokens = _rate(max_copies), F.expr("size * n")
     cells = lookup(histogram, tilts, ["source"], "inner", nulls_match=True)
+    # Sums of decimals do not depend on the order of their terms.
+    fraction = (tokens * (rate - F.floor(rate))).cast("decimal(24, 4)")
     cells = cells.groupBy(*tilts.columns, "cell").agg(
-        # Sums of decimals do not depend on the order of their terms.
-        F.sum((tokens * (rate - F.floor(rate))).cast("decimal(24, 4)")).cast("double").alias("owed"),
+        F.sum(fraction).cast("double").alias("owed"),
         F.sum(tokens * (F.ceil(rate) - F.floor(rate))).alias("extra"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("cell", "owed", "extra")), asc=False)

@@ -30,8 +30,9 @@ from laketier.sources.scratch import materialize, scratch_scope
 NGRAM_WIDTHS = (2, 3, 4)
 # Every text ends in this feature. Its share of the mean tells the model how short the text is.
 _END_OF_TEXT = 0
-# All pairs of twice the same word are this one feature, so that it carries over to unseen words.
-_ECHO = 1
+# A word that repeats the one before is read as this one, so that what the model learns about
+# repetition carries over to unseen words. No real word holds a tab.
+_DITTO = "\tditto"
 
 
 @dataclass(frozen=True)
@@ -98,18 +99,20 @@ class _Features:
 
     def __init__(self, texts: pa.Array, buckets: int):
         def bucketed(hashes: np.ndarray) -> np.ndarray:
-            return (hashes % (buckets - 2) + 2).astype(np.int32)
+            return (hashes % (buckets - 1) + 1).astype(np.int32)
 
         self.words = words = Words(texts)
         vocabulary, self.entries = words.vocabulary()
-        whole = np.zeros(len(vocabulary), np.uint64)
+        whole = np.zeros(len(vocabulary) + 1, np.uint64)
         whole[self.entries] = words.hashes
+        repeats = (self.entries == np.roll(self.entries, 1)) & (ranges(0, words.counts) > 0)
+        self.entries = np.where(repeats, len(vocabulary), self.entries)
+        vocabulary = pa.concat_arrays([vocabulary, pa.array([_DITTO], vocabulary.type)])
         parts = [(whole, np.ones(len(whole), int)), *character_ngrams(vocabulary, NGRAM_WIDTHS)]
         self.subwords = [(bucketed(hashes), counts) for hashes, counts in parts]
 
-        following = np.roll(words.hashes, -1)
-        self.pairs = bucketed(combine(words.hashes, following))
-        self.pairs[words.hashes == following] = _ECHO
+        hashes = whole[self.entries]
+        self.pairs = bucketed(combine(hashes, np.roll(hashes, -1)))
         self.pairs[words.offsets[1:][words.counts > 0] - 1] = _END_OF_TEXT
 
     def means(self, values: np.ndarray) -> np.ndarray:

@@ -75,7 +75,7 @@ WITH RECURSIVE words AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
+        range(1, greatest(len(w) - 2, 2)), lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
     FROM words WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY ALL),
 sized AS (FROM shingles JOIN sizes USING (doc_id)),
@@ -130,7 +130,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score", switches)
 
 
-def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the model's context.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.

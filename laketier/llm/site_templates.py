@@ -60,9 +60,8 @@ def host_of(url: Column) -> Column:
 @stored
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
     """Per ``host``, its ``template``: a map from subtree hashes to their share of its pages."""
-    outline = text_function(_outlines, "article long, subtrees array<long>")("html")
-    hosted = on_all_cores(pages).select(host_of(F.col("url")).alias("host"), "html")
-    outlines = hosted.where(F.isnotnull("host")).select("host", outline.alias("outline"))
+    outline = text_function(_outlines, "article long, subtrees array<long>")("row.html")
+    outlines = _hosted(pages).where(F.isnotnull("host")).select("host", outline.alias("outline"))
     distinct = outlines.select("host", "outline.*").groupBy("host", "article")
     distinct = materialize(distinct.agg(F.min("subtrees").alias("subtrees")))
 
@@ -90,42 +89,49 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
 
         return [list(map(main_text, htmls.to_pylist(), templates))]
 
-    hosted = on_all_cores(pages).select(host_of(F.col("url")).alias("host"), F.struct("*").alias("row"))
-    rows = lookup(hosted, site_templates(pages, recurrence), ["host"])
+    rows = lookup(_hosted(pages), site_templates(pages, recurrence), ["host"])
     text = text_function(extract, "text string")("row.html", "template")["text"]
     return unpacked(rows, {"text": text})
 
 
+def _hosted(pages: DataFrame) -> DataFrame:
+    host = host_of(F.col("url")).alias("host")
+    return on_all_cores(pages).select(host, F.struct("*").alias("row"))
+
+
 def _outlines(htmls: pa.Array) -> Columns:
-    """Each page's block subtrees, and a hash of its article as the markup alone shows it."""
+    """Each page's block subtrees, and a hash of the text that its markup does not rule out."""
     articles, subtrees = [], []
     for root in map(parse, htmls.to_pylist()):
         blocks = (element for element in root.kept() if element.block is element and element.chars)
         subtrees.append(sorted({block.digest for block in blocks}))
-        articles.append(xxh3_64_intdigest(_main_text(root, {}, 1.0).encode()) >> 1)
+        articles.append(xxh3_64_intdigest(_without_furniture(root).text().encode()) >> 1)
     return [articles, subtrees]
 
 
-def _main_text(root: Element, template: Mapping[int, float], prose_share: float) -> str:
+def _without_furniture(root: Element) -> Element:
     for element in root.kept():
         element.is_deleted = _is_furniture(element, root)
-    parts = _article(root, template)
+    return root
+
+
+def _main_text(root: Element, template: Mapping[int, float], prose_share: float) -> str:
+    parts = _article(_without_furniture(root), template)
     size = sum(part.chars for part in parts)
     for part in parts:
         for element in part.kept():
-            # An article that recurs as a whole is a copy, and stays.
-            if element.block is element and 2 * element.chars < size:
-                least_share = 0 if element.tag in CONTAINERS else prose_share
-                recurs = template.get(element.digest, -1) >= least_share and not element.holds_title
-                element.is_deleted = recurs or _is_link_list(element)
-            elif element is not part:
-                element.is_deleted = template.get(element.digest, 0) >= max(prose_share, 0.9)
+            if element.block is element and element is not part and not element.holds_title:
+                # The bulk of an article is treated as prose: where it recurs, it is a copy.
+                is_minor = 2 * element.chars < size
+                least_share = 0 if is_minor and element.tag in CONTAINERS else prose_share
+                recurs = template.get(element.digest, -1) >= least_share
+                element.is_deleted = recurs or (is_minor and _is_link_list(element))
     return " ".join(filter(None, (part.text() for part in parts)))
 
 
 def _is_furniture(element: Element, root: Element) -> bool:
     """Whether markup says so. A wrapper of the title and most of the page is none, by any name."""
-    if element.holds_title and 2 * (element.chars - element.link_chars) > root.chars - root.link_chars:
+    if element.holds_title and 2 * element.plain_chars > root.plain_chars:
         return False
     names = " ".join(_NAMES.findall(element.attributes)) if element.attributes else ""
     words = {word.lower() for word in _NAME_WORDS.findall(names)} if names else set()
@@ -139,7 +145,8 @@ def _is_furniture(element: Element, root: Element) -> bool:
 
 
 def _is_link_list(element: Element) -> bool:
-    return element.tag not in PROSE and element.links > 1 and element.link_chars > 0.7 * element.chars
+    is_mostly_links = element.links > 1 and element.link_chars > 2 * element.plain_chars
+    return is_mostly_links and element.tag not in PROSE
 
 
 def _article(root: Element, template: Collection[int]) -> list[Element]:
@@ -150,7 +157,7 @@ def _article(root: Element, template: Collection[int]) -> list[Element]:
     title = min(titles, key=lambda heading: heading.digest in template, default=None)
     articles = [element for element in elements if element.tag == "article"]
     if articles:
-        best = max(articles, key=lambda one: (one.holds_title, one.chars - one.link_chars))
+        best = max(articles, key=lambda one: (one.holds_title, one.plain_chars))
         parts = {best}
     elif scores := _prose_scores(elements, title, template):
         best = max(scores, key=scores.get)
@@ -180,10 +187,12 @@ def _prose_scores(
         home = homes[element] = element if is_home else homes[element.parent]
         if element is title:
             before_title = len(scores) - (home in scores)
-        elif element.link_chars < element.chars:
+        elif element.plain_chars:
             chars = sum(len(child.strip()) for child in element.children if isinstance(child, str))
             weight = 1 if element.block.tag in PROSE | LISTS else 0.5
             if chars:
                 scores[home] += chars * (0.01 if element.block.digest in template else weight)
-    ranks = (abs(place - before_title) if title else 0 for place in range(len(scores)))
-    return {home: score / (1 + rank) for (home, score), rank in zip(scores.items(), ranks, strict=True)}
+    return {
+        home: score / (1 + abs(place - before_title)) if title else score
+        for place, (home, score) in enumerate(scores.items())
+    }

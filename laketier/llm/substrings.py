@@ -57,7 +57,9 @@ class Sharding:
 
 
 @stored
-def repeated_spans(docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()
+) -> DataFrame:
     """Per row with repeats: ``ROW_KEY`` and ``spans``, sorted (``start``, ``n_words``) of words.
 
     The spans cover the runs of ``min_words`` words that a document with a smaller id also has.
@@ -72,7 +74,9 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, sharding: Sharding = Sh
     return spans.agg(F.array_sort(F.collect_set(F.struct("start", "n_words"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()
+) -> DataFrame:
     """Cut the ``repeated_spans`` out of ``text``; add ``n_words`` (before) and ``n_removed``.
 
     Words are compared unchanged, and repeats are judged on the input. Kept words keep the white
@@ -80,7 +84,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, sharding: Sharding = Sh
     or among rows with one id stay, and a row without id neither loses nor supplies any. A null text
     stays null and has no words.
     """
-    rows = join_findings(keyed(on_all_cores(docs)), repeated_spans(docs, min_words, sharding), "left")
+    spans = repeated_spans(docs, min_words, sharding)
+    rows = join_findings(keyed(on_all_cores(docs)), spans, "left")
     cut = text_function(_cut, "kept string, n_words long, n_removed long")
     rows = rows.withColumn("cut", cut("text", "spans"))
     counts = {name: F.col("cut")[name] for name in ("n_words", "n_removed")}
@@ -106,7 +111,9 @@ def _match(passages: DataFrame, min_words: int, anchor_words: int, sharding: Sha
     return in_place.union(_match_shuffled(others.where("lanes > 0"), min_words))
 
 
-def _anchors(passages: DataFrame, min_words: int, anchor_words: int, section_words: int) -> DataFrame:
+def _anchors(
+    passages: DataFrame, min_words: int, anchor_words: int, section_words: int
+) -> DataFrame:
     """The stretches of windows with one anchor. None crosses a ``section`` of its document."""
 
     def anchors(batch: pa.RecordBatch) -> Columns:
@@ -125,7 +132,9 @@ def _anchors(passages: DataFrame, min_words: int, anchor_words: int, section_wor
 
 
 @stored
-def _pieces(passages: DataFrame, min_words: int, anchor_words: int, section_words: int) -> DataFrame:
+def _pieces(
+    passages: DataFrame, min_words: int, anchor_words: int, section_words: int
+) -> DataFrame:
     """The text of all windows whose anchor several documents have, grouped into pieces.
 
     An anchor's ``home`` is a section of the first document that has it, and the windows there are
@@ -134,7 +143,8 @@ def _pieces(passages: DataFrame, min_words: int, anchor_words: int, section_word
     anchors = materialize(_anchors(passages, min_words, anchor_words, section_words))
     anchors = anchors.withColumn("place", F.xxhash64("doc_id", "section"))
     homes = anchors.groupBy("anchor").agg(
-        F.min_by("place", "doc_id").alias("home"), (F.min("doc_id") < F.max("doc_id")).alias("recurs")
+        F.min_by("place", "doc_id").alias("home"),
+        (F.min("doc_id") < F.max("doc_id")).alias("recurs"),
     )
     homes = materialize(homes.where("recurs").drop("recurs"))
     hit = F.struct("first", "windows", "home", F.expr("home = place AS is_reference"))
@@ -201,9 +211,10 @@ def _match_shuffled(pieces: DataFrame, min_words: int) -> DataFrame:
         automata = {lane["shard"][0].as_py(): _automaton(lane.filter(is_reference))}
         return _stream(lane.filter(~is_reference), automata, min_words)
 
-    own_lane = F.pmod(F.xxhash64(*_PASSAGE_KEY), F.col("lanes"))
-    lanes = F.when(F.col("is_reference"), F.expr("sequence(0, lanes - 1)")).otherwise(F.array(own_lane))
-    return map_groups(pieces.withColumn("lane", F.explode(lanes)), ["shard", "lane"], match, _OUTCOME)
+    own_lane = F.array(F.pmod(F.xxhash64(*_PASSAGE_KEY), F.col("lanes")))
+    lanes = F.when(F.col("is_reference"), F.expr("sequence(0, lanes - 1)")).otherwise(own_lane)
+    in_lanes = pieces.withColumn("lane", F.explode(lanes))
+    return map_groups(in_lanes, ["shard", "lane"], match, _OUTCOME)
 
 
 def _automaton(references: pa.RecordBatch) -> SuffixAutomaton:
@@ -211,7 +222,9 @@ def _automaton(references: pa.RecordBatch) -> SuffixAutomaton:
     return SuffixAutomaton.of(zip(references["doc_id"].to_pylist(), texts, strict=True))
 
 
-def _stream(pieces: pa.RecordBatch, automata: Mapping[int, SuffixAutomaton], min_words: int) -> Columns:
+def _stream(
+    pieces: pa.RecordBatch, automata: Mapping[int, SuffixAutomaton], min_words: int
+) -> Columns:
     """Split pieces into maximal repeated spans and the passages whose windows did not match."""
 
     def outcomes() -> Iterator[tuple]:

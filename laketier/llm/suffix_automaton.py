@@ -20,7 +20,7 @@ class SuffixAutomaton(NamedTuple):
         """Build it from (document id, text) in linear time, as in Blumer et al. (1985)."""
         edges, links, lengths, earliest = automaton = cls([{}], [-1], [0], [0])
 
-        def new_state(outgoing: dict[bytes, int], link: int, length: int, doc_id: int) -> int:
+        def add(outgoing: dict[bytes, int], link: int, length: int, doc_id: int) -> int:
             edges.append(outgoing)
             links.append(link)
             lengths.append(length)
@@ -30,7 +30,7 @@ class SuffixAutomaton(NamedTuple):
         last = 0
         for doc_id, text in sorted(set(passages)):
             for word in [*text.split(), _SEPARATOR]:
-                state, last = last, new_state({}, 0, lengths[last] + 1, doc_id)
+                state, last = last, add({}, 0, lengths[last] + 1, doc_id)
                 while state >= 0 and word not in edges[state]:
                     edges[state][word] = last
                     state = links[state]
@@ -38,7 +38,7 @@ class SuffixAutomaton(NamedTuple):
                     continue
                 old = links[last] = edges[state][word]
                 if lengths[old] > lengths[state] + 1:
-                    twin = new_state(dict(edges[old]), links[old], lengths[state] + 1, earliest[old])
+                    twin = add(dict(edges[old]), links[old], lengths[state] + 1, earliest[old])
                     links[old] = links[last] = twin
                     while state >= 0 and edges[state].get(word) == old:
                         edges[state][word] = twin

@@ -9,7 +9,7 @@ widened until it does, or until one chunk covers the other.
 
 import json
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -49,22 +49,22 @@ class JsonEncoder:
         self._tokenizer = Tokenizer.from_buffer(model)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._encode = partial(self._tokenizer.encode, add_special_tokens=False)
         self._specials = list(self._tokenizer.get_added_tokens_decoder().values())
         self._margin = max((len(token.content) for token in self._specials), default=0)
 
     def encode(self, text: str, start: int, end: int) -> Chunk:
         stretch = text[start:end]
-        encoding = self._tokenizer.encode(stretch, add_special_tokens=False)
+        encoding = self._encode(stretch)
         offsets = encoding.offsets
         heads = (np.flatnonzero(np.diff(encoding.word_ids)) + 1).tolist()
         inner = [at for at in heads if self._margin < offsets[at][0] < len(stretch) - self._margin]
         return Chunk(encoding.ids, {start + offsets[at][0]: at for at in inner[1:-2]})
 
     def counts(self, texts: pa.Array) -> np.ndarray:
-        """The counts of texts that fit one chunk. Repeated words are encoded once where possible."""
+        """The counts of texts that fit one chunk. Where possible, a word is encoded only once."""
         if not self._splits_before_spaces:
-            encoded = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
-            return np.fromiter(map(len, encoded), np.int64)
+            return np.fromiter(map(len, map(self._encode, texts.to_pylist())), np.int64)
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
@@ -74,18 +74,19 @@ class JsonEncoder:
         counts = np.zeros(len(pieces.dictionary), np.int64)
         for first in range(0, len(counts), _PIECES_PER_CALL):
             some = pieces.dictionary[first : first + _PIECES_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = self._encode(some, is_pretokenized=True)
             counts[first : first + len(some)] = np.bincount(encoding.word_ids, minlength=len(some))
         return sums(counts[pieces.indices.to_numpy()], np.searchsorted(cuts, offsets))
 
     @cached_property
     def _splits_before_spaces(self) -> bool:
-        """Whether a space after a visible character is a seam in every text, as in byte-level BPE."""
+        """Whether a space after a visible character is always a seam, as in byte-level BPE."""
         splitter = self._tokenizer.pre_tokenizer
-        settings = json.loads(splitter.__getstate__()) if splitter else {}
+        settings = {} if splitter is None else json.loads(splitter.__getstate__())
         plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
         sticky = (t.lstrip or t.rstrip or t.single_word or " " in t.content for t in self._specials)
-        return plain.items() <= settings.items() and not self._tokenizer.normalizer and not any(sticky)
+        is_plain = plain.items() <= settings.items() and self._tokenizer.normalizer is None
+        return is_plain and not any(sticky)
 
 
 class PieceEncoder:
