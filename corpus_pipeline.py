@@ -20,7 +20,7 @@ from laketier.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Null texts are judged as empty; without labels, all stay."""
+    """Drop what the classifier rejects. Null texts count as empty; without labels, all stay."""
     return drop_low_quality(docs, quality_model(spark, docs, sf_dir), QUALITY_THRESHOLD)
 
 
