@@ -1,6 +1,7 @@
 """The three jobs and table maintenance as commands for a scheduler.
 
 Every command continues from what it finds in storage, so it can be run again after any failure.
+It prints the paths that earlier runs wrote and that nothing needs any more, for you to remove.
 """
 
 import os
@@ -18,7 +19,7 @@ from laketier.operators.file_listing import RETENTION
 from laketier.operators.history import Dimension
 from laketier.plans.database_load import DatabaseLoad, LayerPaths, LoadSpec
 from laketier.plans.dimension_load import CUSTOMERS, CUSTOMER_SCHEMA, DimensionLoad
-from laketier.plans.event_job import EventJob
+from laketier.plans.event_job import EventJob, EventSpec
 from laketier.plans.maintenance import maintain
 from laketier.session import build_session
 from laketier.sources.origins import DatabaseSource, FrameSource, Source
@@ -48,6 +49,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     ):
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
+        subparser.add_argument(
+            "--retention", type=_hours, default=RETENTION, help="hours to keep superseded versions"
+        )
         add_options(subparser)
     options = parser.parse_args(arguments)
     options.command(SparkSession.getActiveSession() or build_session(), options)
@@ -64,7 +68,8 @@ def _database_options(parser: ArgumentParser) -> None:
     add("--rule", type=_named, action="append", default=[], help="NAME=CONDITION for valid rows")
     add("--gold", nargs=3, metavar=("GROUP", "AVERAGED", "TOTALLED"), help="the gold aggregate")
     add("--lookback", type=_hours, default=timedelta(), help="hours to read behind the mark")
-    add("--retention", type=_hours, default=RETENTION, help="hours to keep superseded versions")
+    add("--capture-changes", action="store_true", help="publish bronze's and silver's changes")
+    add("--rebuild", action="store_true", help="rebuild the layers from raw instead of loading")
     add("--jdbc-option", type=_named, action="append", default=[], help="NAME=VALUE, such as user")
     add("--password-variable", help="the environment variable that holds the database password")
     add("--split-by", help="a numeric or time column by which connections share the read")
@@ -74,7 +79,7 @@ def _database_options(parser: ArgumentParser) -> None:
 
 
 def _load_database(spark: SparkSession, options: Namespace) -> None:
-    """Load a table's changed rows through raw, bronze and silver to gold; print expired paths."""
+    """Load a table's changed rows through raw, bronze and silver to gold."""
     spec = LoadSpec(
         keys=options.key,
         watermark=options.watermark,
@@ -82,14 +87,18 @@ def _load_database(spark: SparkSession, options: Namespace) -> None:
         rules=dict(options.rule),
         lookback=options.lookback,
         retention=options.retention,
+        capture_changes=options.capture_changes,
     )
     if options.gold:
         group, averaged, totalled = options.gold
         spec = replace(spec, summarize=MeasureSummary([group], averaged, totalled).of)
     chosen = {layer: path for layer in _LAYERS if (path := getattr(options, f"{layer}_path"))}
     paths = replace(LayerPaths.under(options.target), **chosen)
-    for path in DatabaseLoad(spark, paths, spec).run(_source(spark, options)).expired:
-        print(path)
+    load = DatabaseLoad(spark, paths, spec)
+    if options.rebuild:
+        load.rebuild()
+    else:
+        _print_paths(load.run(_source(spark, options)).expired)
 
 
 def _source(spark: SparkSession, options: Namespace) -> Source:
@@ -117,16 +126,17 @@ def _load_dimension(spark: SparkSession, options: Namespace) -> None:
     """Stream newly landed files into a type 2 dimension."""
     schema = read_schema(spark, options.schema) if options.schema else CUSTOMER_SCHEMA
     intake = Intake.from_folder(spark, options.source, options.format, schema, options.on_drift)
-    load = DimensionLoad(spark, options.target, Dimension(options.key))
+    load = DimensionLoad(spark, options.target, Dimension(options.key), retention=options.retention)
     if options.live:
         load.start(intake, LIVE_INTERVAL, options.format).awaitTermination()
     else:
-        load.run(intake, options.format)
+        _print_paths(load.run(intake, options.format))
 
 
 def _event_options(parser: ArgumentParser) -> None:
     parser.add_argument("source", help="the folder in which Parquet files of events land")
     parser.add_argument("target", help="the folder for the job's tables and checkpoints")
+    parser.add_argument("--on-drift", type=OnDrift, choices=list(OnDrift), default=OnDrift.RESCUE)
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--task", choices=_EVENT_TASKS, default="all")
     mode.add_argument("--live", action="store_true", help="ingest and deduplicate until stopped")
@@ -134,9 +144,10 @@ def _event_options(parser: ArgumentParser) -> None:
 
 def _run_event_job(spark: SparkSession, options: Namespace) -> None:
     """Ingest and deduplicate event files, merge their history and publish daily counts."""
-    job = EventJob(spark, options.source, options.target)
+    spec = EventSpec(on_drift=options.on_drift, retention=options.retention)
+    job = EventJob(spark, options.source, options.target, spec)
     if not options.live:
-        _EVENT_TASKS[options.task](job)
+        _print_paths(_EVENT_TASKS[options.task](job) or ())
         return
     with job.live() as catch_up, suppress(KeyboardInterrupt):
         while True:
@@ -146,15 +157,16 @@ def _run_event_job(spark: SparkSession, options: Namespace) -> None:
 
 
 def _maintenance_options(parser: ArgumentParser) -> None:
-    add = parser.add_argument
-    add("table", help="the folder of a table that no job is writing to")
-    add("--split-by", help="the column whose values the table keeps in separate files")
-    add("--retention", type=_hours, default=RETENTION, help="hours to keep superseded versions")
+    parser.add_argument("table", help="the folder of a table that no job is writing to")
 
 
 def _maintain(spark: SparkSession, options: Namespace) -> None:
     """Compact a table, and print the paths that no retained version needs."""
-    for path in maintain(Table(spark, options.table, options.split_by), options.retention):
+    _print_paths(maintain(Table(spark, options.table), options.retention))
+
+
+def _print_paths(paths: Sequence[str]) -> None:
+    for path in paths:
         print(path)
 
 

@@ -1,12 +1,17 @@
 """Strict reading of JSON objects, keeping the type that each value was sent with."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from laketier.functions.columns import is_finite
 from laketier.functions.parsing import parse_text
 
 JSON_FIELDS = "map<string,variant>"
+# All that precedes the next number outside a string, and that number.
+_UP_TO_A_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
 def json_fields(line: Column) -> Column:
@@ -27,21 +32,17 @@ def json_fields(line: Column) -> Column:
     return F.transform(F.array(sealed), unseal)[0]
 
 
-def json_object(fields: Column) -> Column:
-    """A map of ``json_fields`` as text again.
+def json_members(line: Column, names: Column) -> Column:
+    """The object of a valid line with only the members of these names, and all numbers as spelled.
 
-    Unlike ``to_json``, this does not write 12.0 as 12, which a later reader would take for an
-    integer.
+    Parsing would round long numbers and turn 12.0 into 12. So each number is put into quotes behind
+    a one-off mark before the line is parsed, and taken out of them in the result.
     """
-
-    def member(entry: Column) -> Column:
-        name, value = entry["key"].cast("variant"), entry["value"]
-        is_whole = F.schema_of_variant(value).like("DECIMAL(%,0)")
-        point = F.when(is_whole & value.try_cast("bigint").isNotNull(), ".0")
-        return F.concat_ws("", F.to_json(name), F.lit(":"), F.to_json(value), point)
-
-    members = F.array_join(F.transform(F.map_entries(fields), member), ",")
-    return F.concat(F.lit("{"), members, F.lit("}"))
+    mark = uuid.uuid4().hex
+    quoted = F.regexp_replace(line, _UP_TO_A_NUMBER, f'$1"{mark}$2"')
+    members = F.try_variant_get(F.try_parse_json(quoted), "$", JSON_FIELDS)
+    wanted = F.map_filter(members, lambda name, _: F.array_contains(names, name))
+    return F.regexp_replace(F.to_json(wanted), f'"{mark}([^"]*)"', "$1")
 
 
 def json_type(value: Column) -> Column:
@@ -57,23 +58,27 @@ def json_type(value: Column) -> Column:
     )
 
 
-def json_value(value: Column, data_type: T.DataType) -> Column:
+def json_value(value: Column, data_type: T.DataType, reads_strings: bool = True) -> Column:
     """A JSON value as ``data_type``, or null if it does not fit.
 
-    A string fits any type whose value it spells. Nothing else becomes text, and a number with a
-    point or an exponent never becomes an integer. Objects and arrays fit only ``variant``.
+    Nothing but a string becomes text, and a number with a point or an exponent never becomes an
+    integer. Objects and arrays fit only ``variant``. With ``reads_strings``, a string also fits any
+    type whose value it spells, and ``variant`` takes every value.
     """
     kind = F.schema_of_variant(value)
     if isinstance(data_type, T.VariantType):
-        return F.when(kind != "VOID", value)
-    fitted = F.when(kind == "STRING", parse_text(value.try_cast("string"), data_type))
+        is_nested = json_type(value).isin("object", "array")
+        return F.when(kind != "VOID" if reads_strings else is_nested, value)
+    is_text = (kind == "STRING") & F.lit(reads_strings or data_type == T.StringType())
+    fitted = F.when(is_text, parse_text(value.try_cast("string"), data_type))
     match data_type:
         case T.IntegralType():
             return fitted.when(kind == "BIGINT", value.try_cast(data_type))
         case T.DecimalType():
             return fitted.otherwise(parse_text(F.to_json(value), data_type))
         case T.FractionalType():
-            return fitted.when(json_type(value) == "number", value.try_cast(data_type))
+            number = value.try_cast(data_type)
+            return fitted.when((json_type(value) == "number") & is_finite(number), number)
         case T.BooleanType():
             return fitted.when(kind == "BOOLEAN", value.try_cast(data_type))
     return fitted

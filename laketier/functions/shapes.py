@@ -1,5 +1,8 @@
 """Giving DataFrames the columns of a schema without reading any rows."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,11 @@ def aligned(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
     return with_metadata(both, rows.schema)
 
 
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames, with nulls in the columns that some of them lack."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def with_metadata(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows with the column metadata of ``schema``, which expressions and unions drop."""
     for field in schema:

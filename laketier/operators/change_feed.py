@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketier.functions.columns import all_present
+from laketier.functions.shapes import stacked
 from laketier.operators.dedup import last_per_key
-from laketier.operators.skew import join_on, narrowed
+from laketier.operators.merge import INSERTED_BY, UPDATED_BY, merge_action, upsert
+from laketier.operators.skew import join_on, narrowed, with_key_in
+from laketier.sources.scratch import settle
 
 INSERT, DELETE = "insert", "delete"
 PREIMAGE, POSTIMAGE = "update_preimage", "update_postimage"
@@ -49,6 +52,22 @@ def feed_between(
     return _images(before.join(after, list(keys), "full"), keys)
 
 
+def feed_of_upsert(
+    table: DataFrame, source: DataFrame, keys: Sequence[str], update_if: Column | None = None
+) -> DataFrame:
+    """The feed of an evolving ``upsert``, with whole rows as images. Null keys are inserts."""
+    before = settle(with_key_in(table, source, keys))
+    merged = upsert(before, source, keys, evolve=True, update_if=update_if, number=1)
+    after = settle(merged.withColumn("change_type", merge_action(1)).drop(INSERTED_BY, UPDATED_BY))
+    updated = after.where("change_type = 'updated'")
+    images = {
+        INSERT: after.where("change_type = 'inserted'"),
+        POSTIMAGE: updated,
+        PREIMAGE: with_key_in(before, updated, keys),
+    }
+    return stacked(rows.withColumn("change_type", F.lit(kind)) for kind, rows in images.items())
+
+
 def row_sign() -> Column:
     """+1 for a feed row that enters the table, -1 for one that leaves it."""
     return F.when(F.col("change_type").isin(INSERT, POSTIMAGE), 1).otherwise(-1)

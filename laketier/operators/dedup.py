@@ -9,13 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketier.functions.clock import utc_day_number
 from laketier.functions.columns import all_present, packed, quoted, text_last
+from laketier.operators.time_filter import covering
 from laketier.sizing import dwarfs
 
-# A batch that is spread over more days than this is compared with the whole table.
-_MAX_SPANS = 256
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that comes first in ``order`` for each key. Null is a key value like any other."""
@@ -61,23 +58,12 @@ def first_unseen(
     """
     known = seen.select(*keys)
     if dwarfs(seen, arrivals):
-        known = known.where(_spans_of(arrivals, time))
+        known = known.where(covering(arrivals, time, time))
     # Known keys read null in the flag, which puts them ahead of every arrival.
     both = arrivals.withColumn("_is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
     return first_per_key(both, keys, ["_is_new", *order]).where("_is_new").drop("_is_new")
 
 
-def _spans_of(rows: DataFrame, time: str) -> str:
-    """A filter that Parquet statistics can answer: per day, from the first to the last ``time``."""
-    days = rows.groupBy(utc_day_number(time))
-    spans = days.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).take(_MAX_SPANS + 1)
-    if len(spans) > _MAX_SPANS:
-        return "true"
-    between = "BETWEEN timestamp_micros({}) AND timestamp_micros({})"
-    tests = ("IS NULL" if day is None else between.format(*span) for day, *span in spans)
-    return " OR ".join(f"{quoted(time)} {test}" for test in tests) or "false"
-
-
 def _top_row(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str
 ) -> DataFrame:

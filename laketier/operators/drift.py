@@ -9,24 +9,26 @@ Every ``conform_*`` function returns the declared columns, the input's lineage c
     Whether the record could not be read at all.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laketier.functions.clock import EXACT_JSON_TIMES
-from laketier.functions.columns import column_named, listed, quoted
+from laketier.functions.columns import any_of, column_named, listed, quoted
 from laketier.functions.csv_lines import csv_fields, header_names, is_record
 from laketier.functions.json_lines import (
     JSON_FIELDS,
     json_fields,
-    json_object,
+    json_members,
     json_type,
     json_value,
 )
 from laketier.functions.parsing import parse_text
 from laketier.functions.shapes import with_metadata
+from laketier.operators.dedup import first_per_key
 from laketier.operators.skew import lookup
 from laketier.sizing import spread
 from laketier.sources.scratch import materialize
@@ -35,9 +37,13 @@ LINE, HEADER = "raw_line", "header_line"
 RESCUED, MALFORMED = "rescued_data", "is_malformed"
 # Key of a column's metadata that holds the sender's name for it, where the two differ.
 SENT_AS = "sent_as"
+# Key of a column's metadata that says that its type was taken from values, not declared.
+INFERRED = "inferred"
 
 # The types that text can be inferred to have, narrowest first.
 _INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType(), T.TimestampType())
+# The types that a new JSON field can get. Of those that fit equally many values, the first wins.
+_JSON_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType(), T.StringType(), T.VariantType())
 
 
 def sent_name(field: T.StructField) -> str:
@@ -45,9 +51,16 @@ def sent_name(field: T.StructField) -> str:
 
 
 def conform_json(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Type the JSON object in each ``raw_line``. Names must match exactly, case included."""
-    fields = F.col("_fields")
-    typed = {field.name: json_value(fields[sent_name(field)], field.dataType) for field in schema}
+    """Type the JSON object in each ``raw_line``. Names must match exactly, case included.
+
+    A declared column also takes strings that spell its type. An inferred one does not.
+    """
+
+    def value_of(field: T.StructField) -> Column:
+        sent = F.col("_fields")[sent_name(field)]
+        return json_value(sent, field.dataType, reads_strings=INFERRED not in field.metadata)
+
+    typed = {field.name: value_of(field) for field in schema}
     parsed = _with_fields(lines, json_fields(F.col(LINE))).withColumns(typed)
     return _with_rescue(parsed, schema)
 
@@ -61,29 +74,14 @@ def conform_csv(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def conform_columns(rows: DataFrame, schema: T.StructType, lineage: Sequence[Column]) -> DataFrame:
-    """Fit typed columns, such as those of one Parquet layout. Only lossless conversions count."""
-    sent = {field.name: field.dataType for field in rows.schema}
-    typed, rescued = [], []
-    for field in schema:
-        name = sent_name(field)
-        sent_type = sent.pop(name, None)
-        if sent_type is None:
-            value = F.lit(None).cast(field.dataType)
-        elif sent_type.simpleString() == field.dataType.simpleString():
-            value = column_named(name)
-        else:
-            value = _convert(column_named(name), sent_type, field.dataType)
-            rescued.append(F.when(value.isNull(), column_named(name)).alias(name))
-        typed.append(value.alias(field.name, metadata=field.metadata))
-    rescued += [column_named(name) for name in sent]
+    """Fit typed columns, such as those of one Parquet layout. Only lossless conversions count.
+
+    Structs are fitted field by field, so a new nested field does not cost the known ones.
+    """
+    typed, rests = _fit_fields(column_named, rows.schema, schema)
     options = {**EXACT_JSON_TIMES, "ignoreNullFields": "true"}
-    document = F.to_json(F.struct(*rescued), options) if rescued else F.lit("{}")
-    return rows.select(
-        *typed,
-        *lineage,
-        F.nullif(document, F.lit("{}")).alias(RESCUED),
-        F.lit(False).alias(MALFORMED),
-    )
+    document = F.to_json(_any_left(rests), options) if rests else F.lit(None).cast("string")
+    return rows.select(*typed, *lineage, document.alias(RESCUED), F.lit(False).alias(MALFORMED))
 
 
 def rescued_names() -> Column:
@@ -138,6 +136,37 @@ def json_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def first_json_types(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each ``column_name`` with a value, and the ``column_type`` that most of its first values fit.
+
+    ``order`` starts with the landing time, and the first values are all those that share the
+    earliest. Of names that differ only in case, just the one that came first is returned.
+    """
+    fields = spread(lines).select(*order, LINE, F.explode(json_fields(F.col(LINE))))
+    place = F.struct(*order, F.array_position(F.json_object_keys(LINE), F.col("key")))
+    fitted = (json_value(F.col("value"), kind, reads_strings=False) for kind in _JSON_TYPES)
+    counts = fields.where(~F.is_variant_null("value")).groupBy("key", order[0])
+    counts = counts.agg(F.min(place).alias("place"), F.array(*map(F.count, fitted)).alias("fits"))
+    first = first_per_key(counts.withColumn("folded", F.lower("key")), ["folded"], ["place"])
+    best = F.array_position("fits", F.array_max("fits")).cast("int")
+    column_type = F.element_at(F.lit([kind.simpleString() for kind in _JSON_TYPES]), best)
+    return first.select(F.col("key").alias("column_name"), column_type.alias("column_type"))
+
+
+def unknown_fields(sent: T.DataType, declared: T.DataType) -> Iterator[str]:
+    """The dotted paths of the columns and nested fields that only ``sent`` has."""
+    if isinstance(sent, T.ArrayType) and isinstance(declared, T.ArrayType):
+        yield from unknown_fields(sent.elementType, declared.elementType)
+    elif isinstance(sent, T.StructType) and isinstance(declared, T.StructType):
+        known = {sent_name(field): field.dataType for field in declared}
+        for field in sent:
+            if field.name not in known:
+                yield field.name
+            else:
+                inner = unknown_fields(field.dataType, known[field.name])
+                yield from (f"{field.name}.{path}" for path in inner)
+
+
 def csv_column_names(lines: DataFrame, readable_only: bool) -> DataFrame:
     """The distinct ``column_name`` values in the headers of all lines, or of the readable ones."""
     if readable_only:
@@ -191,13 +220,14 @@ def _with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def _with_rest(parsed: DataFrame, taken: Mapping[str, Column], unread: str) -> DataFrame:
     """Rescue the ``_fields`` that were not ``taken``, or column ``unread`` if there are none."""
     is_json = ("_fields", JSON_FIELDS) in parsed.dtypes
-    is_null, as_text = (F.is_variant_null, json_object) if is_json else (F.isnull, F.to_json)
+    is_null = F.is_variant_null if is_json else F.isnull
+    text = json_members(F.col(unread), F.map_keys("_rest")) if is_json else F.to_json("_rest")
 
     def is_left(name: Column, value: Column) -> Column:
         verdicts = [F.when(name == declared, is_taken) for declared, is_taken in taken.items()]
         return ~F.coalesce(*verdicts, F.lit(False)) & ~is_null(value)
 
-    document = F.when(F.size("_rest") > 0, as_text(F.col("_rest")))
+    document = F.when(F.size("_rest") > 0, text)
     rescued = F.when(F.isnull("_fields"), F.col(unread)).otherwise(document)
     sifted = parsed.withColumn("_rest", F.map_filter("_fields", is_left))
     return sifted.withColumn(RESCUED, rescued).drop("_rest")
@@ -209,6 +239,45 @@ def _with_rescue(parsed: DataFrame, schema: T.StructType) -> DataFrame:
     return rescued.withColumn(MALFORMED, F.isnull("_fields")).drop("_fields", LINE)
 
 
+def _fit_fields(
+    value_of: Callable[[str], Column], sent: T.StructType, declared: T.StructType
+) -> tuple[list[Column], dict[str, Column]]:
+    """The declared fields of a row or struct, and what is left over under each name."""
+    unclaimed = {field.name: field.dataType for field in sent}
+    typed, rests = [], {}
+    for field in declared:
+        name, value = sent_name(field), F.lit(None).cast(field.dataType)
+        if name in unclaimed:
+            value, rest = _fit(value_of(name), unclaimed.pop(name), field.dataType)
+            rests |= {} if rest is None else {name: rest}
+        typed.append(value.alias(field.name, metadata=field.metadata))
+    return typed, rests | {name: value_of(name) for name in unclaimed}
+
+
+def _fit(value: Column, sent: T.DataType, declared: T.DataType) -> tuple[Column, Column | None]:
+    """As much of a value as fits the declared type, and the rest if there can be any."""
+    if sent.simpleString() == declared.simpleString():
+        return value, None
+    if isinstance(sent, T.StructType) and isinstance(declared, T.StructType):
+        typed, rests = _fit_fields(value.getField, sent, declared)
+        return F.when(value.isNotNull(), F.struct(*typed)), _any_left(rests) if rests else None
+    if isinstance(sent, T.ArrayType) and isinstance(declared, T.ArrayType):
+        fit = partial(_fit, sent=sent.elementType, declared=declared.elementType)
+        elements = F.transform(value, lambda element: fit(element)[0])
+        if fit(value[0])[1] is None:
+            return elements, None
+        rests = F.transform(value, lambda element: fit(element)[1])
+        return elements, F.when(F.exists(rests, F.isnotnull), rests)
+    converted = _convert(value, sent, declared)
+    return converted, F.when(converted.isNull(), value)
+
+
+def _any_left(rests: Mapping[str, Column]) -> Column:
+    """The rests as a struct; null if all of them are."""
+    fields = (rest.alias(name) for name, rest in rests.items())
+    return F.when(any_of(map(F.isnotnull, rests.values())), F.struct(*fields))
+
+
 def _convert(value: Column, sent: T.DataType, declared: T.DataType) -> Column:
     if isinstance(sent, T.StringType):
         return parse_text(value, declared)

@@ -11,16 +11,19 @@ from pyspark.sql import types as T
 from laketier.functions.clock import instant
 from laketier.functions.columns import all_present, holds, overridden
 from laketier.functions.hashing import fingerprint, surrogate_key
-from laketier.functions.shapes import widened
+from laketier.functions.shapes import stacked, widened
 from laketier.operators.dedup import last_per_key
 from laketier.operators.merge import incoming, merge, unmatched, update_matched
 from laketier.operators.skew import lookup, sparse_lookup
+from laketier.operators.time_filter import covering
 from laketier.operators.timeline import Timeline
+from laketier.sizing import is_small
 from laketier.sources.scratch import settle
 
 # The batch whose arrival ended a version; null if something else ended it.
 CLOSED_BY = "closed_by_batch"
 _CLOSED_BY_SCHEMA = T.StructType([T.StructField(CLOSED_BY, T.LongType())])
+_END_OF_TIME = "timestamp_micros(9000000000000000000)"
 
 
 @dataclass(frozen=True)
@@ -188,6 +191,11 @@ def earliest_times(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
 
 def reached_by(history: DataFrame, since: DataFrame, dimension: Dimension) -> DataFrame:
     """The versions that rows arriving at or after their key's ``earliest_times`` can alter."""
+    if not is_small(history):
+        # As a literal, the bound reaches the scan and rules out files of long-ended versions.
+        (first,) = since.agg(F.unix_micros(F.min("_since"))).first()
+        ends_later = F.col(dimension.end) >= F.timestamp_micros(F.lit(first).cast("long"))
+        history = history.where(F.col(dimension.current) | ends_later)
     return sparse_lookup(history, since, dimension.keys, "inner").where(_is_reached(dimension))
 
 
@@ -249,6 +257,31 @@ def splice_changes(
     return stored.where(~is_reached).drop("_since").unionByName(rebuilt)
 
 
+def replay_log(
+    reached: DataFrame,
+    fresh: DataFrame,
+    earlier: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+) -> DataFrame:
+    """As much of a grown log as ``splice_changes`` needs, reading little of its ``earlier`` rows.
+
+    The ``reached`` versions stand in for the earlier rows that opened them. Any other earlier row
+    can open a version only if a ``fresh`` row comes right before it. So earlier rows are read just
+    from each fresh row that falls into a stored version up to its key's next row. For a batch that
+    is newer than the whole log, those are none.
+    """
+    time, openers = order[0], reached.select(*fresh.columns)
+    if not is_small(earlier):
+        both = stacked([openers.withColumn("_opens", F.lit(True)), fresh])
+        placed = Timeline.of(both, keys, order).following("_next", time).max_before("_in", "_opens")
+        until = F.coalesce("_next", F.expr(_END_OF_TIME))
+        gaps = placed.rows().where("_opens IS NULL AND _in").withColumn("_until", until)
+        earlier = earlier.where(covering(gaps, time, "_until"))
+    # An opener that comes twice folds into itself.
+    return stacked([openers, fresh, earlier])
+
+
 def _is_reached(dimension: Dimension) -> Column:
     since = F.col("_since")
     return since.isNotNull() & (F.col(dimension.current) | (F.col(dimension.end) >= since))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -11,44 +12,35 @@ from pyspark.sql import functions as F
 
 from laketier.functions.clock import EPOCH, micros, midnight
 from laketier.functions.columns import any_of, quoted
-from laketier.operators.skew import lookup
-from laketier.sources.scratch import materialize
+from laketier.functions.shapes import stacked
 
 SOURCE_TABLE = "source_table"
 # The mark of a table that has never been loaded.
 INITIAL_MARK = midnight(1900, 1, 1)
-# Up to this many marks are written into the filter that the source evaluates.
-MAX_PUSHED_MARKS = 64
+# One filter holds the marks of this many tables. Databases refuse much longer conditions.
+MARKS_PER_FILTER = 64
 
 
 @dataclass(frozen=True)
 class Marks:
     """Per source table, the change times to extract: after ``mark`` and, if set, before ``limit``.
 
-    A few marks become a predicate that a database or the Parquet reader evaluates, so other rows
-    are never read. With more than ``MAX_PUSHED_MARKS`` only the oldest is pushed down, and a join
-    does the rest.
+    The marks become predicates that a database or the Parquet reader evaluates, so other rows are
+    never read. Many tables are read in several scans, each with the marks of its own tables.
     """
 
-    frame: DataFrame
-    listed: list[Row] | None
-    oldest: datetime
+    # Rows of table name, mark and limit, with times in microseconds.
+    listed: list[Row]
 
     @classmethod
     def of(cls, marks: DataFrame) -> Marks:
-        """From a DataFrame of ``source_table``, ``mark`` and optionally ``limit``."""
+        """From one row per table, of ``source_table``, ``mark`` and optionally ``limit``."""
         limit = "unix_micros(limit)" if "limit" in marks.columns else "bigint(NULL)"
-        frame = marks.selectExpr(SOURCE_TABLE, "unix_micros(mark) AS _mark", f"{limit} AS _limit")
-        listed = frame.limit(MAX_PUSHED_MARKS + 1).collect()
-        if len(listed) <= MAX_PUSHED_MARKS:
-            oldest = min((row["_mark"] for row in listed), default=0)
-        else:
-            frame, listed = materialize(frame), None
-            (oldest,) = frame.agg(F.min("_mark")).first()
-        return cls(frame, listed, EPOCH + timedelta(microseconds=oldest))
-
-    def is_empty(self) -> bool:
-        return self.listed == []
+        return cls(marks.selectExpr(SOURCE_TABLE, "unix_micros(mark)", limit).collect())
+
+    @property
+    def oldest(self) -> datetime:
+        return EPOCH + timedelta(microseconds=min((row[1] for row in self.listed), default=0))
 
     def select(
         self, rows: DataFrame, watermark: str, lookback: timedelta = timedelta()
@@ -57,22 +49,19 @@ class Marks:
 
         Rows with a null ``watermark`` and rows of tables without a mark are left out.
         """
-        time, slack = quoted(watermark), micros(lookback)
+        name, time, slack = F.col(SOURCE_TABLE), quoted(watermark), micros(lookback)
 
-        def in_range(mark: int | str, limit: int | str | None = None) -> str:
+        def in_range(mark: int | str, limit: int | None = None) -> str:
             is_past = f"{time} > timestamp_micros({mark} - {slack}L)"
             return is_past if limit is None else f"{is_past} AND {time} < timestamp_micros({limit})"
 
-        if self.listed is None:
-            recent = rows.where(in_range(micros(self.oldest - EPOCH)))
-            marked = lookup(recent, self.frame, [SOURCE_TABLE], "inner")
-            marked = marked.where(f"_limit IS NULL OR {in_range('_mark', '_limit')}")
-        else:
-            name = F.col(SOURCE_TABLE)
-            ranges = [(name == table) & F.expr(in_range(*span)) for table, *span in self.listed]
-            by_table = json.dumps({table: mark for table, mark, _ in self.listed})
-            mark = F.from_json(F.lit(by_table), "map<string,bigint>")[name]
-            marked = rows.where(any_of(ranges)).withColumn("_mark", mark)
+        def scan(group: Sequence[Row]) -> DataFrame:
+            ranges = [(name == table) & F.expr(in_range(*span)) for table, *span in group]
+            by_table = json.dumps({table: mark for table, mark, _ in group})
+            mark = F.timestamp_micros(F.from_json(F.lit(by_table), "map<string,bigint>")[name])
+            return rows.where(any_of(ranges)).withColumn("start_mark", mark)
+
+        starts = range(0, max(len(self.listed), 1), MARKS_PER_FILTER)
+        marked = stacked(scan(self.listed[start : start + MARKS_PER_FILTER]) for start in starts)
         # Checked in Spark too, because a database may compare table names without regard to case.
-        exact = marked.where(in_range("_mark"))
-        return exact.withColumn("start_mark", F.timestamp_micros("_mark")).drop("_mark", "_limit")
+        return marked.where(in_range("unix_micros(start_mark)"))

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from laketier.functions.columns import all_present, choose, column_named, holds, overridden, quoted
 from laketier.functions.shapes import aligned, widened
@@ -15,6 +16,8 @@ from laketier.operators.skew import hot_keys, join_on, narrowed, sparse_lookup,
 from laketier.sizing import can_spare
 from laketier.sources.scratch import settle
 
+# The numbers of the merges that inserted a row and that last updated it.
+INSERTED_BY, UPDATED_BY = "inserted_by_merge", "updated_by_merge"
 _SOURCE, _IS_STORED = "_source", "_is_stored"
 
 
@@ -82,25 +85,31 @@ def upsert(
     *,
     evolve: bool = False,
     update_if: Column | None = None,
-    action: str | None = None,
+    number: int | None = None,
 ) -> DataFrame:
     """A type 1 merge: matched rows take the source's values, nulls too, and new keys are added.
 
     Columns that only the target has keep their values. Columns that only the source has are added
-    if ``evolve`` is set and ignored otherwise. ``action`` names a column to fill with ``updated``,
-    ``inserted`` or ``kept``.
+    if ``evolve`` is set and ignored otherwise. A merge with a ``number`` signs the rows that it
+    writes with it, for ``merge_action`` to read. It leaves all other rows as they are.
     """
     if evolve and not set(source.dtypes) <= set(target.dtypes):
         target = widened(target, source.schema)
         source = aligned(source, target.select(*map(quoted, source.columns)).schema)
     values = {name: incoming(name) for name in source.columns if name in target.columns}
     update, insert = dict(values), dict(values)
-    if action:
-        target = target.withColumn(action, F.lit("kept"))
-        update[action], insert[action] = F.lit("updated"), F.lit("inserted")
+    if number is not None:
+        target = widened(target, T.StructType.fromDDL(f"{INSERTED_BY} long, {UPDATED_BY} long"))
+        insert[INSERTED_BY] = update[UPDATED_BY] = F.lit(number)
     return merge(target, source, keys, update=update, insert=insert, update_if=update_if)
 
 
+def merge_action(number: int) -> Column:
+    """What the latest numbered ``upsert`` did to a row: inserted, updated or kept it."""
+    inserted = F.when(F.col(INSERTED_BY) == number, "inserted")
+    return inserted.when(F.col(UPDATED_BY) == number, "updated").otherwise("kept")
+
+
 def apply_changes(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], is_delete: Column
 ) -> DataFrame:

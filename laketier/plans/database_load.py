@@ -7,23 +7,27 @@ from dataclasses import dataclass, field, fields
 from datetime import datetime, timedelta
 from enum import IntEnum, auto
 from functools import partial
-from itertools import chain
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laketier.functions.clock import Clock, instant, utc_now
+from laketier.functions.columns import all_present, packed
+from laketier.operators.change_feed import feed_of_upsert
+from laketier.operators.dedup import reduce_changes
 from laketier.operators.file_listing import RETENTION
 from laketier.operators.marks import SOURCE_TABLE
 from laketier.operators.merge import incoming, upsert
 from laketier.operators.monitoring import FAILED, SUCCESS
 from laketier.operators.quality import Rules, passes
+from laketier.operators.skew import lookup
 from laketier.plans.extraction import Extraction
-from laketier.plans.maintenance import AUTO_COMPACT_FILES, maintain
-from laketier.plans.merging import merge_into, upsert_into
-from laketier.session import side_by_side
+from laketier.plans.maintenance import AUTO_COMPACT_FILES, OnExpired, maintain_all
+from laketier.plans.merging import merge_into
 from laketier.sources.control import RUN, ControlTable, RunLog
-from laketier.sources.origins import Source
+from laketier.sources.origins import LOAD_COLUMNS, Source
+from laketier.sources.scratch import scratch_scope, settle
+from laketier.sources.sized import in_key_ranges
 from laketier.sources.table import Batch, Table, Transform
 
 # The writer name under which bronze remembers how far it has read raw.
@@ -41,6 +45,9 @@ class Stage(IntEnum):
     MAINTENANCE = auto()
 
 
+BeforeStage = Callable[[Stage], None]
+
+
 @dataclass(frozen=True)
 class LayerPaths:
     raw: str
@@ -62,6 +69,7 @@ class LoadSpec:
     A record is identified by its source table and ``keys``; of its versions the newest is the last
     by ``watermark``, then ``tie_breakers``. Only records that pass ``rules`` reach silver, through
     ``refine``. ``summarize`` makes gold out of silver. A load may end early, at ``last_stage``.
+    With ``capture_changes``, bronze and silver publish every insert and update to a feed.
     """
 
     keys: Sequence[str]
@@ -73,6 +81,12 @@ class LoadSpec:
     lookback: timedelta = timedelta()
     retention: timedelta = RETENTION
     last_stage: Stage = Stage.MAINTENANCE
+    capture_changes: bool = False
+
+    def __post_init__(self) -> None:
+        for name in (*self.keys, self.watermark, *self.tie_breakers):
+            if name.lower() in LOAD_COLUMNS:
+                raise ValueError(f"{name} is a column of the load; the source's is source_{name}")
 
 
 @dataclass
@@ -88,34 +102,90 @@ class Run:
 class DatabaseLoad:
     """Runs the stages in order, passing only the new rows from layer to layer.
 
-    Every stage records in its own table how far it got. So after a failure at any point, calling
-    ``run`` again, in this process or another, gives what an undisturbed run would have.
+    Every stage records in its own table how far it got. So after a failure or a kill at any point,
+    calling ``run`` again, in this process or another, gives what undisturbed runs would have.
+    Maintenance hands the expired paths of earlier runs to ``on_expired``.
     """
 
     def __init__(
-        self, spark: SparkSession, paths: LayerPaths, spec: LoadSpec, clock: Clock = utc_now
+        self,
+        spark: SparkSession,
+        paths: LayerPaths,
+        spec: LoadSpec,
+        clock: Clock = utc_now,
+        on_expired: OnExpired | None = None,
     ):
         self.paths = paths
         self.spec = spec
         self.clock = clock
+        self.on_expired = on_expired
         self.raw = Table(spark, paths.raw, clock=clock)
         self.bronze = Table(spark, paths.bronze, clock=clock)
         self.silver = Table(spark, paths.silver, clock=clock)
         self.gold = Table(spark, paths.gold, clock=clock)
         self.control = ControlTable(Table(spark, paths.control, clock=clock))
         self.log = RunLog(Table(spark, paths.log, clock=clock))
+        self.feeds = {
+            layer: Table(spark, f"{layer.root.path}_changes", clock=clock)
+            for layer in (self.bronze, self.silver)
+        }
         self._keys = [SOURCE_TABLE, *spec.keys]
         self._order = [spec.watermark, *spec.tie_breakers]
         self.extraction = Extraction(
             self.raw, self.control, spec.watermark, spec.lookback, [*spec.keys, *self._order]
         )
 
-    def run(self, source: Source, before_stage: Callable[[Stage], None] | None = None) -> Run:
-        """Load what has changed and log the outcome. A failure is logged, then raised.
+    def run(self, source: Source, before_stage: BeforeStage | None = None) -> Run:
+        """``resume``, then load what has changed. A failure is logged, then raised.
 
         ``before_stage`` is told of each stage about to start, and can cancel the run by raising.
         """
-        run = self._next_attempt(source)
+        last = self.log.last_attempt(source.tables())
+        self._resume(source, last, before_stage)
+        return self._attempt(source, self.extraction.next_run(), last, before_stage)
+
+    def resume(self, source: Source) -> None:
+        """Finish and log the last run, if it landed its rows but never came to its end."""
+        self._resume(source, self.log.last_attempt(source.tables()))
+
+    def changes(self, layer: Table, from_run: int = 1) -> DataFrame:
+        """The captured feed of ``bronze`` or ``silver``; ``commit_version`` is the run's number."""
+        return self.feeds[layer].read().where(F.col("commit_version") >= from_run)
+
+    def rebuild(self) -> None:
+        """Replace bronze, silver and gold by what all runs in raw give under this load's spec.
+
+        The source is not read, and raw and the marks stay as they are. A rebuild can be repeated.
+        """
+        if self.spec.capture_changes:
+            raise ValueError("a rebuild would leave the change feeds behind their layers")
+        run = Batch(RUN, self.raw.last_batch(RUN))
+        with scratch_scope():
+            offers = settle(self._offers_of_all_runs())
+            bronze = reduce_changes(offers, self._keys, ["run_no"])
+            silver = reduce_changes(offers.where("is_valid"), self._keys, ["run_no"])
+            for layer, rows, batch in (
+                (self.bronze, bronze, Batch(_RAW_VERSION, self.raw.version().number)),
+                (self.silver, self._refined(silver), run),
+            ):
+                layer.replace(in_key_ranges(rows, self._keys), None if layer.has(batch) else batch)
+        if self.spec.summarize:
+            self.gold.replace(self.spec.summarize(self.silver.read()))
+
+    def _resume(
+        self, source: Source, last: Row | None, before_stage: BeforeStage | None = None
+    ) -> None:
+        """A killed process logs nothing, so raw is asked which run was the last to start."""
+        landed = self.raw.last_batch(RUN)
+        succeeded = 0 if last is None else last.run_no - (last.status == FAILED)
+        if landed > succeeded:
+            self._attempt(source, landed, last, before_stage)
+
+    def _attempt(
+        self, source: Source, number: int, last: Row | None, before_stage: BeforeStage | None
+    ) -> Run:
+        is_retry = last is not None and last.run_no == number
+        run = Run(number, last.attempt + 1 if is_retry else 1, self.clock())
         stages = {
             Stage.RAW: lambda: self.extraction.land(source, run.number),
             Stage.MARKS: lambda: self.extraction.commit_marks(source, run.number),
@@ -124,7 +194,11 @@ class DatabaseLoad:
             Stage.GOLD: lambda: self._refresh_gold(run),
             Stage.MAINTENANCE: lambda: self._maintain(run),
         }
-        status = FAILED
+
+        def log(status: str) -> None:
+            marks = self.control.marks(source.tables())
+            self.log.append(marks, run.number, run.attempt, status, run.started)
+
         try:
             for stage, work in stages.items():
                 if stage > self.spec.last_stage:
@@ -132,47 +206,80 @@ class DatabaseLoad:
                 if before_stage:
                     before_stage(stage)
                 work()
-            status = SUCCESS
-        finally:
-            marks = self.control.marks(source.tables())
-            self.log.append(marks, run.number, run.attempt, status, run.started)
+        except Exception:
+            log(FAILED)
+            raise
+        log(SUCCESS)
         return run
 
-    def _next_attempt(self, source: Source) -> Run:
-        last, number = self.log.last_attempt(source.tables()), self.extraction.next_run()
-        if last is not None and last.status == FAILED and last.run_no >= number - 1:
-            return Run(last.run_no, last.attempt + 1, self.clock())
-        return Run(number, 1, self.clock())
-
     def _update_bronze(self, run: Run) -> None:
         landed = self.raw.read_appended(self.bronze.last_batch(_RAW_VERSION))
-        stamps = {"ingestion_timestamp": instant(run.started), "is_valid": passes(self.spec.rules)}
+        newest = reduce_changes(landed, self._keys, self._order)
         # A look-back can land a version that is older than the stored one.
         offered = F.struct(*(incoming(name).alias(name) for name in self._order))
-        upsert_into(
+        self._upsert(
             self.bronze,
-            landed.drop("start_mark").withColumns(stamps),
-            self._keys,
+            self._stamped(newest, instant(run.started)),
+            run,
             Batch(_RAW_VERSION, self.raw.version().number),
-            newest_by=self._order,
-            evolve=True,
             update_if=offered >= F.struct(*self._order),
         )
 
     def _update_silver(self, run: Run) -> None:
-        is_new = F.col("run_no") > self.silver.last_batch(RUN)
-        valid = self.bronze.read().where(is_new & F.col("is_valid")).drop("is_valid")
-        if self.spec.refine:
-            valid = self.spec.refine(valid)
-        merge = partial(upsert, keys=self._keys, evolve=True)
-        merge_into(self.silver, valid, self._keys, merge, Batch(RUN, run.number))
+        done = self.silver.last_batch(RUN)
+        raw_then = self.raw.version_at(Batch(RUN, done))
+        bronze_then = self.bronze.version_at(Batch(_RAW_VERSION, raw_then.number))
+        recent = self.bronze.read_written_after(bronze_then)
+        valid = recent.where((F.col("run_no") > done) & F.col("is_valid"))
+        self._upsert(self.silver, self._refined(valid), run, Batch(RUN, run.number))
+
+    def _upsert(
+        self, layer: Table, rows: DataFrame, run: Run, batch: Batch, update_if: Column | None = None
+    ) -> None:
+        """The feed is written first, while the layer still has the rows that it describes."""
+        if layer.has(batch):
+            return
+        with scratch_scope():
+            if self.spec.capture_changes:
+                rows = settle(rows)
+                stored = layer.read() if layer.exists() else rows.limit(0)
+                feed = feed_of_upsert(stored, rows, self._keys, update_if)
+                numbered = feed.withColumn("commit_version", F.lit(run.number))
+                self.feeds[layer].append(numbered, Batch(RUN, run.number))
+            merge = partial(upsert, keys=self._keys, evolve=True, update_if=update_if)
+            merge_into(layer, rows, self._keys, merge, batch)
+
+    def _stamped(self, landed: DataFrame, time: Column) -> DataFrame:
+        stamps = {"ingestion_timestamp": time, "is_valid": passes(self.spec.rules)}
+        return landed.drop("start_mark").withColumns(stamps)
+
+    def _refined(self, valid: DataFrame) -> DataFrame:
+        rows = valid.drop("is_valid")
+        return self.spec.refine(rows) if self.spec.refine else rows
+
+    def _offers_of_all_runs(self) -> DataFrame:
+        """The rows that bronze took from each run, stamped with the time of that run."""
+        offers = reduce_changes(self.raw.read(), [*self._keys, "run_no"], self._order)
+        if self.spec.lookback:
+            # A key has at most one row per run here, so no window is crowded.
+            has_key, place = all_present(self._keys), packed(self._order)
+            newest_yet = F.max(place).over(Window.partitionBy(*self._keys).orderBy("run_no"))
+            keyed = offers.where(has_key).withColumn("_is_taken", place == newest_yet)
+            offers = keyed.where("_is_taken").drop("_is_taken").unionByName(offers.where(~has_key))
+        now = instant(self.clock())
+        if not self.log.table.exists():
+            return self._stamped(offers, now)
+        runs = self.log.table.read().groupBy(SOURCE_TABLE, "run_no")
+        times = runs.agg(F.max("run_time").alias("ingestion_timestamp"))
+        timed = lookup(offers, times, [SOURCE_TABLE, "run_no"])
+        return self._stamped(timed, F.coalesce("ingestion_timestamp", now))
 
     def _refresh_gold(self, run: Run) -> None:
         if self.spec.summarize:
             self.gold.replace(self.spec.summarize(self.silver.read()), Batch(RUN, run.number))
 
     def _maintain(self, run: Run) -> None:
-        tables = (self.bronze, self.silver, self.gold, self.control.table)
-        jobs = [partial(maintain, table, self.spec.retention) for table in tables]
-        jobs.append(partial(maintain, self.log.table, self.spec.retention, AUTO_COMPACT_FILES))
-        run.expired += chain.from_iterable(side_by_side(self.raw.spark, jobs))
+        replaced = (self.bronze, self.silver, self.gold, self.control.table)
+        growing = (self.raw, self.log.table, *self.feeds.values())
+        for tables, at_least in ((replaced, 2), (growing, AUTO_COMPACT_FILES)):
+            run.expired += maintain_all(tables, self.spec.retention, self.on_expired, at_least)

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from laketier.functions.clock import Clock, utc_now
 from laketier.operators import history
+from laketier.operators.file_listing import RETENTION
 from laketier.operators.history import Dimension
 from laketier.plans.history_table import HistoryTable
+from laketier.plans.maintenance import OnExpired, maintain_all
+from laketier.sources.scratch import settle
 from laketier.sources.table import Batch, Table
 from laketier.streaming.feed import Handler
 from laketier.streaming.handlers import compacting
 from laketier.streaming.ingest import Intake, OnDrift
-from laketier.streaming.landing import ARRIVAL_ORDER
+from laketier.streaming.landing import FILE_ORDER
 
 CUSTOMER_SCHEMA = T.StructType(
     [
@@ -31,7 +35,7 @@ CUSTOMERS = Dimension(keys=("customer_id",))
 
 
 class DimensionLoad:
-    """Keeps ``history``, ``malformed`` and the feeds' checkpoints below ``target``.
+    """Keeps ``history``, ``malformed`` lines and files, and the checkpoints below ``target``.
 
     A version takes effect when its row landed, and ends when the next row of its key does. Several
     feeds can load one dimension, one after the other and in any order. ``arrival_order`` starts
@@ -43,25 +47,32 @@ class DimensionLoad:
         spark: SparkSession,
         target: str,
         dimension: Dimension = CUSTOMERS,
-        arrival_order: Sequence[str] = ARRIVAL_ORDER,
+        arrival_order: Sequence[str] = FILE_ORDER,
+        retention: timedelta = RETENTION,
+        clock: Clock = utc_now,
+        on_expired: OnExpired | None = None,
     ):
         self.target = target
         self.dimension = dimension
         self.arrival_order = arrival_order
-        self.history = HistoryTable(spark, f"{target}/history", dimension)
-        self.malformed = Table(spark, f"{target}/malformed")
+        self.retention = retention
+        self.on_expired = on_expired
+        self.history = HistoryTable(spark, f"{target}/history", dimension, clock)
+        self.malformed = Table(spark, f"{target}/malformed", clock=clock)
 
     def run(
         self,
         intake: Intake,
         feed: str = "files",
         after_merge: Callable[[Batch], None] | None = None,
-    ) -> None:
-        """Work off what has landed, then stop. Versions carry the name of their ``feed``.
+    ) -> list[str]:
+        """Work off what has landed, compact, and stop. Versions carry the name of their ``feed``.
 
-        ``after_merge`` is told of each batch once it is stored, before its progress is saved.
+        ``after_merge`` is told of each batch once it is stored, before its progress is saved. The
+        expired paths of earlier runs are handed to ``on_expired``, and returned.
         """
         intake.drain(self._handler(feed, after_merge), self._checkpoint(feed), self.malformed)
+        return maintain_all([self.history, self.malformed], self.retention, self.on_expired)
 
     def start(self, intake: Intake, every: timedelta, feed: str = "files") -> StreamingQuery:
         """Like ``run``, but keep looking for new files until the returned query is stopped."""
@@ -73,6 +84,7 @@ class DimensionLoad:
             return
         dimension, order = self.dimension, self.arrival_order
         versions = history.new_versions(arrivals, dimension, F.col(order[0]), batch.number, order)
+        versions = settle(versions)
         if not self.history.exists():
             first = history.chain_arrivals(versions, dimension, order, batch.number)
             self.history.replace(first, batch)
@@ -104,10 +116,11 @@ def load_dimension(
     *,
     schema: T.StructType = CUSTOMER_SCHEMA,
     dimension: Dimension = CUSTOMERS,
-    arrival_order: Sequence[str] = ARRIVAL_ORDER,
+    arrival_order: Sequence[str] = FILE_ORDER,
     on_drift: OnDrift = OnDrift.RESCUE,
+    on_expired: OnExpired | None = None,
 ) -> Table:
     """Load the files that have landed in ``source``, by default customers; return the history."""
-    load = DimensionLoad(spark, target, dimension, arrival_order)
+    load = DimensionLoad(spark, target, dimension, arrival_order, on_expired=on_expired)
     load.run(Intake.from_folder(spark, source, file_format, schema, on_drift), file_format)
     return load.history

@@ -8,20 +8,23 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketier.functions.clock import Clock, utc_now
 from laketier.functions.columns import all_present, holds
-from laketier.functions.shapes import empty_rows
 from laketier.operators import history
 from laketier.operators.aggregates import daily_counts
 from laketier.operators.dedup import first_per_key
+from laketier.operators.file_listing import RETENTION
 from laketier.operators.history import Dimension
 from laketier.operators.skew import with_key_in
 from laketier.plans.history_table import HistoryTable
-from laketier.sources.schemas import SchemaStore
+from laketier.plans.maintenance import OnExpired, maintain_all
 from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table
-from laketier.streaming.feed import LIVE_INTERVAL, Feed, Handler, wait_for_next_look
+from laketier.streaming.feed import LIVE_INTERVAL, Handler, wait_for_next_look
+from laketier.streaming.follower import Follower
 from laketier.streaming.handlers import compacting, first_arrivals
-from laketier.streaming.landing import ARRIVAL_ORDER, has_files, parquet_rows, remembered_schema
+from laketier.streaming.ingest import Intake, OnDrift
+from laketier.streaming.landing import ARRIVAL_ORDER
 
 # The writer name under which the history remembers how far it has read silver.
 _SILVER_VERSION = "silver_version"
@@ -33,7 +36,7 @@ class EventSpec:
 
     Rows with the same ``sender_key`` and ``time`` are copies of one event. The history has a new
     version whenever an event changes the ``tracked`` columns of its ``dimension`` key, and keeps
-    the ``carried`` columns of that event.
+    the ``carried`` columns of that event. ``on_drift`` is for fields that the first files lacked.
     """
 
     sender_key: Sequence[str] = ("primary_key",)
@@ -41,6 +44,8 @@ class EventSpec:
     dimension: Dimension = Dimension(keys=("id",), start="start_date", end="end_date")
     tracked: Sequence[str] = ("hash",)
     carried: Sequence[str] = ("name",)
+    on_drift: OnDrift = OnDrift.RESCUE
+    retention: timedelta = RETENTION
 
     @property
     def identity(self) -> list[str]:
@@ -59,47 +64,62 @@ class EventJob:
     """
 
     def __init__(
-        self, spark: SparkSession, landing: str, target: str, spec: EventSpec = EventSpec()
+        self,
+        spark: SparkSession,
+        landing: str,
+        target: str,
+        spec: EventSpec = EventSpec(),
+        clock: Clock = utc_now,
+        on_expired: OnExpired | None = None,
     ):
         self.spark = spark
         self.landing = landing
         self.spec = spec
-        self.bronze = Table(spark, f"{target}/bronze")
-        self.silver = Table(spark, f"{target}/silver")
-        self.history = HistoryTable(spark, f"{target}/history", spec.dimension)
-        self.summary = Table(spark, f"{target}/daily_summary")
-        self._bronze_checkpoint = f"{target}/checkpoints/bronze"
-        self._silver_checkpoint = f"{target}/checkpoints/silver"
-
-    def run(self) -> None:
-        """Run the tasks in order. An error in one is raised, and the later ones do not start."""
+        self.on_expired = on_expired
+        self.bronze = Table(spark, f"{target}/bronze", clock=clock)
+        self.silver = Table(spark, f"{target}/silver", clock=clock, sorted_by=[spec.time])
+        self.history = HistoryTable(spark, f"{target}/history", spec.dimension, clock)
+        self.summary = Table(spark, f"{target}/daily_summary", clock=clock)
+        self.unreadable = Table(spark, f"{target}/unreadable", clock=clock)
+        self._checkpoint = f"{target}/checkpoints/bronze"
+        self._bronze_follower = Follower(self.bronze, f"{target}/checkpoints/silver")
+
+    def run(self) -> list[str]:
+        """Run the tasks in order. An error in one is raised, and the later ones do not start.
+
+        Once all layers have caught up, they are compacted. The expired paths of earlier runs are
+        then handed to ``on_expired``, and returned.
+        """
         self.ingest()
         self.deduplicate()
         self.update_history()
         self.publish_summary()
+        tables = self.bronze, self.silver, self.history, self.summary, self.unreadable
+        return maintain_all(tables, self.spec.retention, self.on_expired)
 
     def ingest(self) -> None:
-        """Append the rows of new files to bronze, each with its ``source_file``."""
-        if self.bronze.exists() or has_files(self.spark, self.landing):
-            self._landed().drain(self.bronze.append, self._bronze_checkpoint)
+        """Append the rows of new files to bronze, each with its ``source_file``.
+
+        The columns are those of the first files. Damaged files are listed in ``unreadable``.
+        """
+        self._intake().drain(self._append_to_bronze, self._checkpoint, self.unreadable)
 
     def deduplicate(self) -> None:
         """Append the first arrival of each new event in bronze to silver."""
         if self.bronze.exists():
-            Feed(self.bronze.stream()).drain(self._first_arrivals(), self._silver_checkpoint)
+            self._bronze_follower.drain(self._first_arrivals())
 
     def update_history(self) -> None:
         """Merge the new events of silver into the history, putting late ones in their place."""
         if not self.silver.exists():
             return
-        spec, batch = self.spec, Batch(_SILVER_VERSION, self.silver.version().number)
+        spec, batch = self.spec, Batch(_SILVER_VERSION, self.silver.last_append())
         if not self.history.exists():
             log, order = self._log(self.silver.read()), spec.event_order
             versions = history.history_of_changes(log, spec.dimension, order, spec.tracked)
             self.history.replace(versions, batch)
         elif not self.history.has(batch):
-            fresh = self.silver.read_appended(self.history.last_batch(_SILVER_VERSION))
-            self._rebuild_history(fresh, self.silver.read(), batch)
+            self._extend_history(self.history.last_batch(_SILVER_VERSION), batch)
 
     def publish_summary(self) -> None:
         """Replace the daily counts of current versions."""
@@ -112,18 +132,13 @@ class EventJob:
 
         The block gets a function that waits until all files landed so far have reached silver.
         The streams share their checkpoints with the scheduled tasks, so the modes can alternate.
-        The first file must have landed, because the columns are learned from it.
         """
-        landed = self._landed()
-        if not self.bronze.exists():
-            self.bronze.replace(empty_rows(self.spark, landed.stream.schema))
-        ingest = compacting(self.bronze, self.bronze.append)
-        deduplicate = compacting(self.silver, self._first_arrivals(), sort_by=self.spec.time)
+        ingest = compacting(self.bronze, self._append_to_bronze)
+        deduplicate = compacting(self.silver, self._first_arrivals())
         with ExitStack() as running:
-            ingestion = landed.start(ingest, self._bronze_checkpoint, every)
+            ingestion = self._intake().start(ingest, self._checkpoint, every, self.unreadable)
             running.callback(ingestion.stop)
-            appended = Feed(self.bronze.stream())
-            deduplication = appended.start(deduplicate, self._silver_checkpoint, every)
+            deduplication = self._bronze_follower.start(deduplicate, every)
             running.callback(deduplication.stop)
 
             def catch_up() -> None:
@@ -152,16 +167,19 @@ class EventJob:
                 return silver.where(is_good).unionByName(reinstated)
 
             if self.history.exists():
-                affected = withdrawn.unionByName(reinstated)
-                self._rebuild_history(affected, corrected(self.silver.read()))
+                since = self._earliest_times(withdrawn.unionByName(reinstated))
+                self._splice(self._log(corrected(self.silver.read())), since, self._reached(since))
                 self.publish_summary()
             self.silver.update(corrected, lambda rows: rows.where(is_bad))
         self.bronze.update(lambda rows: rows.where(is_good), lambda rows: rows.where(is_bad))
 
-    def _landed(self) -> Feed:
-        store = SchemaStore(self.spark, f"{self._bronze_checkpoint}/schema")
-        schema = remembered_schema(self.spark, self.landing, store)
-        return parquet_rows(self.spark, self.landing, schema)
+    def _intake(self) -> Intake:
+        return Intake.from_folder(self.spark, self.landing, "parquet", on_drift=self.spec.on_drift)
+
+    def _append_to_bronze(self, rows: DataFrame, batch: Batch) -> None:
+        # Until a readable file has landed, a batch has neither rows nor an event's columns.
+        if self.spec.time in rows.columns or not rows.isEmpty():
+            self.bronze.append(rows, batch)
 
     def _first_arrivals(self) -> Handler:
         return first_arrivals(self.silver, self.spec.identity, self.spec.time, ARRIVAL_ORDER)
@@ -172,20 +190,35 @@ class EventJob:
         placed = events.where(all_present([*keys, spec.time]))
         return placed.select(*keys, *spec.event_order, *spec.tracked, *spec.carried)
 
-    def _rebuild_history(
-        self, affected: DataFrame, events: DataFrame, batch: Batch | None = None
-    ) -> None:
-        """Rebuild each key's versions from ``events``, from its earliest ``affected`` event on."""
-        spec, log = self.spec, self._log(events)
+    def _extend_history(self, after_version: int, batch: Batch) -> None:
+        """Replay what silver gained after a version, reading older events only around late ones."""
+        keys, order = self.spec.dimension.keys, self.spec.event_order
+        fresh = self._log(self.silver.read_appended(after_version))
+        earlier = self._log(self.silver.read_at_least(after_version))
         with scratch_scope():
-            since = history.earliest_times(self._log(affected), spec.dimension.keys, spec.time)
-            self.history.update(
-                lambda stored: history.splice_changes(
-                    stored, log, since, spec.dimension, spec.event_order, spec.tracked
-                ),
-                lambda stored: history.reached_by(stored, since, spec.dimension),
-                batch,
-            )
+            since = self._earliest_times(fresh)
+            reached = self._reached(since)
+            log = history.replay_log(reached, fresh, earlier, keys, order)
+            self._splice(log, since, reached, batch)
+
+    def _earliest_times(self, events: DataFrame) -> DataFrame:
+        return history.earliest_times(self._log(events), self.spec.dimension.keys, self.spec.time)
+
+    def _reached(self, since: DataFrame) -> DataFrame:
+        stored = self.history.read_with_files()
+        return settle(history.reached_by(stored, since, self.spec.dimension))
+
+    def _splice(
+        self, log: DataFrame, since: DataFrame, reached: DataFrame, batch: Batch | None = None
+    ) -> None:
+        """Rebuild the ``reached`` versions from the log. Only their files are rewritten."""
+        spec = self.spec
+
+        def spliced(stored: DataFrame) -> DataFrame:
+            order = spec.event_order
+            return history.splice_changes(stored, log, since, spec.dimension, order, spec.tracked)
+
+        self.history.update(spliced, lambda _: reached, batch)
 
 
 def current_counts(versions: DataFrame, spec: EventSpec = EventSpec()) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketier.functions.clock import Clock, utc_now
 from laketier.functions.shapes import empty_rows
 from laketier.operators import history
 from laketier.operators.history import Dimension
@@ -17,12 +18,14 @@ from laketier.sources.table import Batch, Table
 class HistoryTable(Table):
     """Keeps ended versions in files of their own, which merges rarely have to rewrite.
 
-    Each merge takes at most one row per key, and applies the function of the same name in
-    ``operators.history``.
+    Compaction orders ended versions by their end, and current ones by their key. Each merge takes
+    at most one row per key, and applies the function of the same name in ``operators.history``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dimension: Dimension):
-        super().__init__(spark, path, split_by=dimension.current)
+    def __init__(
+        self, spark: SparkSession, path: str, dimension: Dimension, clock: Clock = utc_now
+    ):
+        super().__init__(spark, path, dimension.current, clock, [dimension.end, *dimension.keys])
         self.dimension = dimension
 
     def version_every_arrival(self, versions: DataFrame, batch: Batch | None = None) -> None:

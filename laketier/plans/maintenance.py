@@ -1,19 +1,29 @@
 """Keeping stored tables in few, well-sized files, and letting old versions go."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketier.operators.file_listing import RETENTION, FileSizes
+from laketier.session import side_by_side
+from laketier.sources.sized import in_key_ranges
 from laketier.sources.table import Table
 
+# The caller's way of removing a file or folder that no retained version needs.
+OnExpired = Callable[[str], None]
+
 AUTO_COMPACT_FILES = 16
+FILES_PER_REWRITE = 10_000
 # Files are planned this full, because their size is only known once they are written.
 _FILL = 0.875
 _ATTEMPTS = 4
+_WRITTEN_ORDER = ("_metadata.file_path", "_metadata.row_index")
 
 
 class _Missized(Exception):
@@ -29,29 +39,17 @@ def small_files(table: Table, sizes: FileSizes = FileSizes()) -> DataFrame:
     return table.files().where(F.col("size_bytes") < sizes.small)
 
 
-def compact(
-    table: Table, sizes: FileSizes = FileSizes(), at_least: int = 2, sort_by: str | None = None
-) -> bool:
+def compact(table: Table, sizes: FileSizes = FileSizes(), at_least: int = 2) -> bool:
     """Rewrite the small files as few large ones if there are ``at_least`` so many; true if it did.
 
-    Rows and larger files stay as they are. Compression changes when files are merged, so the new
-    files are measured before they are published, and written again if they miss ``sizes``.
-    Sorting each file by ``sort_by`` lets filters on that column skip most of it.
+    Rows and larger files stay as they are, and so does the order of the rows: that of the table's
+    ``sorted_by``, or else the one they were written in. Each value of a split table is counted and
+    compacted on its own, and a great many files are compacted in several rewrites.
     """
     if table.version().file_count < at_least:
         return False
-    # File names only: Spark holds the full list in this process anyway to plan a scan.
-    small = dict(small_files(table, sizes).collect())
-    file_count = _files_for(sum(small.values()), sizes)
-    if len(small) < at_least or file_count >= len(small):
-        return False
-    for _ in range(_ATTEMPTS):
-        try:
-            _rewrite(table, list(small), file_count, sizes, sort_by)
-            return True
-        except _Missized as refusal:
-            file_count = refusal.file_count
-    raise RuntimeError(f"could not fit the rows of {table.root.path} into files of {sizes}")
+    groups = _groups(small_files(table, sizes))
+    return any([_merge_files(table, files, sizes) for files in groups if len(files) >= at_least])
 
 
 def auto_compact(table: Table, sizes: FileSizes = FileSizes()) -> bool:
@@ -60,9 +58,7 @@ def auto_compact(table: Table, sizes: FileSizes = FileSizes()) -> bool:
 
 
 def expire_versions(
-    table: Table,
-    retention: timedelta = RETENTION,
-    on_expired: Callable[[str], None] | None = None,
+    table: Table, retention: timedelta = RETENTION, on_expired: OnExpired | None = None
 ) -> list[str]:
     """Let go of the files needed only by versions superseded more than ``retention`` ago.
 
@@ -78,38 +74,75 @@ def expire_versions(
     return expired
 
 
-def maintain(table: Table, retention: timedelta = RETENTION, at_least: int = 2) -> list[str]:
+def maintain(
+    table: Table,
+    retention: timedelta = RETENTION,
+    on_expired: OnExpired | None = None,
+    at_least: int = 2,
+) -> list[str]:
     """``compact`` the table, then ``expire_versions`` and return what that leaves to the caller."""
     compact(table, at_least=at_least)
-    return expire_versions(table, retention)
+    return expire_versions(table, retention, on_expired)
+
+
+def maintain_all(
+    tables: Sequence[Table],
+    retention: timedelta = RETENTION,
+    on_expired: OnExpired | None = None,
+    at_least: int = 2,
+) -> list[str]:
+    """``maintain`` the tables of a job. They are compacted side by side."""
+    side_by_side(tables[0].spark, (partial(compact, table, at_least=at_least) for table in tables))
+    return [path for table in tables for path in expire_versions(table, retention, on_expired)]
+
+
+def _groups(files: DataFrame) -> Iterator[dict[str, int]]:
+    """Paths and sizes of up to ``FILES_PER_REWRITE`` files with one split value, oldest first."""
+    split = F.regexp_extract("file_path", r"/split=([^/]*)/[^/]*$", 1)
+    listing = files.select(split.alias("split"), "file_path", "size_bytes")
+    while True:
+        page = listing.orderBy("split", "file_path").take(FILES_PER_REWRITE)
+        for _, group in groupby(page, itemgetter("split")):
+            yield {path: size for _, path, size in group}
+        if len(page) < FILES_PER_REWRITE:
+            return
+        last = F.struct(*(F.lit(page[-1][name]).alias(name) for name in ("split", "file_path")))
+        listing = listing.where(F.struct("split", "file_path") > last)
+
+
+def _merge_files(table: Table, files: dict[str, int], sizes: FileSizes) -> bool:
+    """Compression changes when files are merged, so a rewrite that misses ``sizes`` is repeated."""
+    file_count = _files_for(sum(files.values()), sizes)
+    for _ in range(_ATTEMPTS):
+        if file_count >= len(files):
+            return False
+        try:
+            _rewrite(table, list(files), file_count, sizes)
+            return True
+        except _Missized as refusal:
+            file_count = refusal.file_count
+    raise RuntimeError(f"could not fit the rows of {table.root.path} into files of {sizes}")
 
 
 def _files_for(total_bytes: int, sizes: FileSizes) -> int:
     return max(1, math.ceil(total_bytes / (sizes.largest * _FILL)))
 
 
-def _rewrite(
-    table: Table, files: list[str], file_count: int, sizes: FileSizes, sort_by: str | None
-) -> None:
+def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes) -> None:
+    keys = table.sorted_by or table.version().sorted_by
+
     def verify(listing: DataFrame) -> None:
         count, total, largest = listing.selectExpr(
             "count(*)", "sum(size_bytes)", "max(size_bytes)"
         ).first()
         if count and largest > sizes.largest:
             raise _Missized(_files_for(largest * file_count, sizes))
-        if table.split_by is None and count > total // sizes.small + 1:
+        if count and count > total // sizes.small + 1:
             raise _Missized(_files_for(total, sizes))
 
-    def deal_out(rows: DataFrame) -> DataFrame:
-        if file_count == 1:
-            return rows.coalesce(1)
-        if table.split_by is None:
-            return rows.repartition(file_count)
-        return rows.repartitionByRange(
-            file_count, table.split_by, "_metadata.file_path", "_metadata.row_index"
-        )
-
     def lay_out(rows: DataFrame) -> DataFrame:
-        return deal_out(rows).sortWithinPartitions(sort_by) if sort_by else deal_out(rows)
+        if file_count == 1:
+            return rows.coalesce(1).sortWithinPartitions(*keys) if keys else rows.coalesce(1)
+        return in_key_ranges(rows, keys or _WRITTEN_ORDER, file_count)
 
     table.rewrite(lay_out, files, verify=verify)

@@ -1,7 +1,7 @@
 """Merges into stored tables.
 
 Each creates its table if absent. Of a table much larger than the batch, it rewrites only the files
-that hold a key of the batch.
+that hold a key of the batch. Files hold ranges of keys, so neighbouring keys concern few of them.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from laketier.operators.merge import apply_changes, require_unique_keys, upsert
 from laketier.operators.skew import sparse_lookup, with_key_in
 from laketier.sizing import can_spare, dwarfs, is_large, is_small
 from laketier.sources.scratch import scratch_scope, settle
+from laketier.sources.sized import in_key_ranges
 from laketier.sources.table import Batch, Table, Transform
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -30,16 +31,26 @@ def merge_into(
     first_load: Transform = lambda rows: rows,
     among: str | None = None,
     nulls_match: bool = False,
+    spare_files: bool = False,
 ) -> None:
     """Replace the stored rows by ``merge(stored, source)``, or create the table by ``first_load``.
 
     ``merge`` must neither alter nor depend on the rows whose key is not in the source, since it
     may not see them. With ``among``, the same goes for the rows in which that column is not true.
+    ``spare_files`` leaves unconcerned files in place even where rewriting all would be quicker.
     """
     if table.has(batch):
         return
+    table.sorted_by = table.sorted_by or keys
+    split_by = table.split_by or table.version().split_by
+
+    def laid_out(rows: DataFrame) -> DataFrame:
+        if is_small(rows):
+            return rows
+        return in_key_ranges(rows, [split_by, *table.sorted_by] if split_by else table.sorted_by)
+
     if not table.exists():
-        table.replace(first_load(source), batch)
+        table.replace(laid_out(first_load(source)), batch)
         return
 
     def candidates(rows: DataFrame) -> DataFrame:
@@ -53,11 +64,11 @@ def merge_into(
         if is_large(stored) or dwarfs(stored, source):
             # A filtered or reduced source shows how small it is only once it has been computed.
             source = settle(source)
-        if table.split_by in keys or dwarfs(stored, source):
+        if spare_files or split_by in keys or dwarfs(stored, source):
             files = table.files_holding(matches)
         elif among and not is_small(stored):
             files = table.files_holding(candidates)
-        table.rewrite(lambda rows: merge(rows, source), files, batch)
+        table.rewrite(lambda rows: laid_out(merge(rows, source)), files, batch)
 
 
 def upsert_into(

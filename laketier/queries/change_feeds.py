@@ -23,7 +23,7 @@ from laketier.queries.recordings import (
     read_table,
 )
 from laketier.sources.scratch import scratch_folder
-from laketier.streaming.feed import Feed
+from laketier.streaming.follower import Follower
 from laketier.streaming.handlers import replica
 
 _RECORD_KEYS = ("source_table", "id")
@@ -119,7 +119,7 @@ def stream_change_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     follow = replica(active, keys, keep=F.col("status") == "active")
     for delivery in periods(read_table(spark, data_dir, "customer_files"), "landed_at"):
         customers.commit(final_changes(delivery, None, keys, ["landed_at", "row_id"]))
-        Feed(customers.feed.stream()).drain(follow, f"{root}/checkpoint")
+        Follower(customers.feed, f"{root}/checkpoint").drain(follow)
     return active.read().select("customer_id", "name", "email", "address", "commit_version")
 
 

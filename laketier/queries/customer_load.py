@@ -9,9 +9,9 @@ from laketier.plans.dimension_load import CUSTOMER_SCHEMA, DimensionLoad, load_d
 from laketier.queries.database_load import Interruption
 from laketier.queries.recordings import (
     MID_MONTH,
+    TextRecording,
     deliver,
     read_table,
-    recorded_lines,
     write_unnamed_parquet,
 )
 from laketier.queries.text_feeds import CSV_CUSTOMERS_SQL, JSON_CUSTOMERS_SQL
@@ -24,7 +24,7 @@ _RECORDED_SCHEMA = T.StructType(
     [T.StructField("row_id", T.LongType()), T.StructField("landed_at", T.TimestampType())]
     + CUSTOMER_SCHEMA.fields
 )
-_RECORDED_ORDER = ("landed_at", "row_id")
+RECORDED_ORDER = ("landed_at", "row_id")
 _INTERVAL = ("effective_date", "expiry_date", "is_current")
 
 _CUSTOMER_SQL = ", ".join(CUSTOMER_SCHEMA.names)
@@ -40,7 +40,7 @@ def customer_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = f"{root}/landing"
     for _ in deliver(read_table(spark, data_dir, "customer_files"), landing, MID_MONTH):
         history = load_dimension(
-            spark, landing, root, schema=_RECORDED_SCHEMA, arrival_order=_RECORDED_ORDER
+            spark, landing, root, schema=_RECORDED_SCHEMA, arrival_order=RECORDED_ORDER
         )
     columns = ("row_id", *CUSTOMER_SCHEMA.names, "surrogate_key", *_INTERVAL, "batch_id")
     return history.read().select(*columns)
@@ -54,9 +54,9 @@ FROM customer_files WINDOW arrivals AS (PARTITION BY customer_id ORDER BY landed
 def customer_history_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension continued from the feed, with a crash that replays a batch."""
     root = scratch_folder(spark, "customers")
-    load = DimensionLoad(spark, root, arrival_order=_RECORDED_ORDER)
+    load = DimensionLoad(spark, root, arrival_order=RECORDED_ORDER)
     load.history.replace(read_table(spark, data_dir, "customer_history"))
-    intake = _parquet_intake(spark, f"{root}/landing")
+    intake = parquet_intake(spark, f"{root}/landing")
 
     def interrupt(batch: Batch) -> None:
         raise Interruption(f"stopped before the progress of batch {batch.number} was saved")
@@ -90,9 +90,10 @@ FROM ({VERSION_PER_ARRIVAL_SQL})"""
 def customer_history_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension built from the drifting JSON feed, noting the versions with rescued values."""
     root, lines = scratch_folder(spark, "customers"), read_table(spark, data_dir, "customer_json")
-    load = DimensionLoad(spark, root, arrival_order=_RECORDED_ORDER)
-    for _ in deliver(lines, f"{root}/landing", MID_MONTH):
-        load.run(Intake(recorded_lines(lines, f"{root}/landing"), JsonRecords, CUSTOMER_SCHEMA))
+    load = DimensionLoad(spark, root, arrival_order=RECORDED_ORDER)
+    recording = TextRecording(lines, f"{root}/landing", MID_MONTH)
+    for _ in recording.deliveries():
+        load.run(Intake(recording.feed(), JsonRecords, CUSTOMER_SCHEMA))
     return load.history.read().selectExpr(
         "row_id AS line_id",
         *CUSTOMER_SCHEMA.names,
@@ -107,24 +108,20 @@ FROM customers WINDOW arrivals AS (PARTITION BY customer_id ORDER BY landed_at,
 
 
 def customer_history_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dimension loaded by the Parquet, CSV and JSON streams in turn.
+    """One dimension loaded by streams of Parquet, CSV and JSON files in turn.
 
     A customer's versions follow landing time whichever ``feed`` sent them, so each later stream
     slots its rows in between those already stored.
     """
     root = scratch_folder(spark, "customers")
     load = DimensionLoad(spark, root, arrival_order=("landed_at", "feed", "row_id"))
-    for feed, table, records in (
-        ("parquet", "customer_files", None),
-        ("csv", "customer_csv", CsvRecords),
-        ("json", "customer_json", JsonRecords),
-    ):
-        recorded, landing = read_table(spark, data_dir, table), f"{root}/landing/{feed}"
-        write_unnamed_parquet(recorded, landing)
-        if records is None:
-            load.run(_parquet_intake(spark, landing), feed)
-        else:
-            load.run(Intake(recorded_lines(recorded, landing), records, CUSTOMER_SCHEMA), feed)
+    write_unnamed_parquet(read_table(spark, data_dir, "customer_files"), f"{root}/landing/parquet")
+    load.run(parquet_intake(spark, f"{root}/landing/parquet"), "parquet")
+    for feed, records in (("csv", CsvRecords), ("json", JsonRecords)):
+        lines = read_table(spark, data_dir, f"customer_{feed}")
+        recording = TextRecording(lines, f"{root}/landing/{feed}")
+        for _ in recording.deliveries():
+            load.run(Intake(recording.feed(), records, CUSTOMER_SCHEMA), feed)
     columns = ("feed", "row_id", *CUSTOMER_SCHEMA.names, "rescued_data", "surrogate_key")
     return load.history.read().select(*columns, *_INTERVAL)
 
@@ -140,5 +137,6 @@ SELECT feed, row_id, {_CUSTOMER_SQL}, {_INTERVAL_SQL}
 FROM records WINDOW arrivals AS (PARTITION BY customer_id ORDER BY landed_at, feed, row_id)"""
 
 
-def _parquet_intake(spark: SparkSession, landing: str) -> Intake:
+def parquet_intake(spark: SparkSession, landing: str) -> Intake:
+    """The intake of customer files that were landed with their recorded ids and times."""
     return Intake.from_folder(spark, landing, "parquet", _RECORDED_SCHEMA)

@@ -1,15 +1,16 @@
 """The incremental database load and its stages, over a recorded change log."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketier.functions.clock import ManualClock
-from laketier.functions.shapes import empty_rows
+from laketier.functions.shapes import empty_rows, stacked
 from laketier.operators.aggregates import MeasureSummary
 from laketier.plans.database_load import DatabaseLoad, LayerPaths, LoadSpec, Stage
 from laketier.queries.recordings import (
@@ -22,7 +23,7 @@ from laketier.queries.recordings import (
     states,
 )
 from laketier.sources.origins import FrameSource
-from laketier.sources.scratch import materialize, scratch_folder
+from laketier.sources.scratch import materialize, own_scratch_folder, scratch_folder
 
 REGION_MEASURES = MeasureSummary(
     groups=("source_table", "some_dimension_column"),
@@ -98,7 +99,11 @@ pending AS (FROM marked WHERE last_updated > mark)"""
 
 
 class Interruption(RuntimeError):
-    """Stops a job on purpose, to rehearse its recovery."""
+    """Fails a job on purpose, to rehearse its recovery."""
+
+
+class Kill(BaseException):
+    """Stops a job as the end of its process would: no handler runs, and nothing is logged."""
 
 
 def incremental_load_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,9 +229,9 @@ FROM attempts"""
 
 
 def incremental_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and marks after runs that were cut off after their raw and their bronze write."""
+    """Row counts and marks after runs that were killed after their raw and their bronze write."""
     spec = replace(RECORD_LOAD, last_stage=Stage.SILVER)
-    load = _load_month(spark, data_dir, spec, {2: Stage.MARKS, 3: Stage.SILVER})
+    load = _load_month(spark, data_dir, spec, {2: Stage.MARKS, 3: Stage.SILVER}, Kill)
     report = load.control.read().selectExpr(
         "table_name AS source_table", "last_processed_timestamp AS mark"
     )
@@ -242,6 +247,61 @@ SELECT source_table, count(change_id) AS raw_rows,
 FROM mark3 LEFT JOIN raw USING (source_table) GROUP BY source_table, mark"""
 
 
+def incremental_load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every insert and update that three runs of the whole load made in bronze and in silver."""
+    load = _load_month(spark, data_dir, replace(RECORD_LOAD, capture_changes=True))
+    columns = "commit_version AS run_no", "change_type", "change_id", *RECORD_COLUMNS
+    return stacked(
+        load.changes(layer).selectExpr(f"'{name}' AS layer", *columns)
+        for name, layer in (("bronze", load.bronze), ("silver", load.silver))
+    )
+
+
+LAYER_CHANGES_SQL = f"""{THREE_RUN_LAYERS_SQL},
+offers AS (
+    SELECT 'bronze' AS layer, * FROM newest
+    UNION ALL SELECT 'silver', * FROM newest WHERE other_measure >= 0),
+steps AS (
+    SELECT *, id IS NULL OR lag(run_no) OVER key IS NULL AS is_new,
+           IF(id IS NULL, NULL, lead(run_no) OVER key) AS replaced_in
+    FROM offers WINDOW key AS (PARTITION BY layer, source_table, id ORDER BY run_no))
+SELECT layer, run_no, IF(is_new, 'insert', 'update_postimage') AS change_type, change_id,
+       {RECORD_COLUMNS_SQL}
+FROM steps
+UNION ALL
+SELECT layer, replaced_in, 'update_preimage', change_id, {RECORD_COLUMNS_SQL}
+FROM steps WHERE replaced_in IS NOT NULL"""
+
+
+def rebuild_layers_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold as three runs without rules left it, and as rebuilt from raw under the usual rules."""
+    spec = replace(RECORD_LOAD, summarize=REGION_MEASURES.of)
+    lenient = _load_month(spark, data_dir, replace(spec, rules={}))
+    measures = "row_count", "avg_measure", "total_measure"
+    old = lenient.gold.read().withColumnsRenamed({name: f"old_{name}" for name in measures})
+    strict = DatabaseLoad(spark, lenient.paths, spec, lenient.clock)
+    strict.rebuild()
+    both = stacked([old, strict.gold.read()]).groupBy(*REGION_MEASURES.groups)
+    names = (f"{age}{name}" for age in ("old_", "") for name in measures)
+    restated = both.agg(*(F.max(name).alias(name) for name in names))
+    return restated.fillna(0, ["old_row_count", "row_count"])
+
+
+RESTATED_GOLD_SQL = f"""{THREE_RUN_LAYERS_SQL},
+both_silvers AS (
+    SELECT *, true AS is_old FROM newest
+    QUALIFY id IS NULL OR run_no = max(run_no) OVER (PARTITION BY source_table, id)
+    UNION ALL SELECT *, false FROM silver)
+SELECT source_table, some_dimension_column,
+       count(*) FILTER (is_old) AS old_row_count,
+       avg(some_measure_column) FILTER (is_old) AS old_avg_measure,
+       (sum(other_measure) FILTER (is_old))::BIGINT AS old_total_measure,
+       count(*) FILTER (NOT is_old) AS row_count,
+       avg(some_measure_column) FILTER (NOT is_old) AS avg_measure,
+       (sum(other_measure) FILTER (NOT is_old))::BIGINT AS total_measure
+FROM both_silvers GROUP BY ALL"""
+
+
 def extract_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer when runs read 48 hours behind their marks, flagging the rows that saves."""
     raw = _extract_month(spark, data_dir, replace(RECORD_LOAD, lookback=timedelta(hours=48)))
@@ -323,22 +383,20 @@ def _load_month(
     data_dir: str,
     spec: LoadSpec,
     cut_off_before: Mapping[int, Stage] | None = None,
+    stop: type[BaseException] = Interruption,
 ) -> DatabaseLoad:
-    """Run the month. The runs in ``cut_off_before`` are interrupted once, then started afresh."""
-    clock = ManualClock(RUN_TIMES[0])
-    load = _new_load(spark, spec, clock)
+    """Run the month, each time from storage alone. Runs in ``cut_off_before`` first ``stop``."""
+    clock, root = ManualClock(RUN_TIMES[0]), own_scratch_folder(spark, "load")
+    paths = LayerPaths.under(root.path)
+    open_load = partial(DatabaseLoad, spark, paths, spec, clock, root.remove_path)
     for run_no, source in enumerate(_runs(spark, data_dir, clock), start=1):
         if cut_off_before and run_no in cut_off_before:
-            with suppress(Interruption):
-                load.run(source, _interrupting(cut_off_before[run_no]))
-            load = DatabaseLoad(spark, load.paths, spec, clock)
-        load.run(source)
-    return load
-
+            with suppress(stop):
+                open_load().run(source, partial(_stop_before, cut_off_before[run_no], stop))
+        open_load().run(source)
+    return open_load()
 
-def _interrupting(fatal: Stage) -> Callable[[Stage], None]:
-    def before_stage(stage: Stage) -> None:
-        if stage == fatal:
-            raise Interruption(f"stopped before stage {stage.name}")
 
-    return before_stage
+def _stop_before(fatal: Stage, stop: type[BaseException], stage: Stage) -> None:
+    if stage == fatal:
+        raise stop(f"stopped before stage {stage.name}")

@@ -1,12 +1,12 @@
 """The event job and its tasks, over a recorded feed of event files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketier.functions.clock import instant, midnight, period_number
+from laketier.functions.clock import instant, midnight, period_number, utc_date
 from laketier.operators.aggregates import daily_counts
 from laketier.operators.dedup import first_per_key
-from laketier.operators.skew import join_on
+from laketier.operators.skew import join_on, lookup
 from laketier.plans.event_job import EventJob, current_counts
 from laketier.queries.recordings import (
     CUTOFFS,
@@ -18,6 +18,7 @@ from laketier.queries.recordings import (
     read_table,
     stored,
     write_named_parquet,
+    write_unnamed_parquet,
 )
 from laketier.sources.scratch import materialize, scratch_folder
 from laketier.streaming.landing import ARRIVAL_ORDER
@@ -140,8 +141,7 @@ def bad_delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     job.bronze.append(_as_bronze(events))
     job.deduplicate()
 
-    landed = F.col("landed_at")
-    is_bad = (landed >= instant(midnight(2024, 1, 17))) & (landed < instant(midnight(2024, 1, 19)))
+    is_bad = is_bad_delivery()
     withdrawn = job.silver.read().where(is_bad).selectExpr("row_id AS withdrawn_row_id", *identity)
     job.withdraw(is_bad)
     remaining = job.silver.read().selectExpr(
@@ -164,6 +164,36 @@ FROM before b LEFT JOIN after a
 WHERE b.is_bad"""
 
 
+def event_history_after_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history, with each day's published count, after two days of files were withdrawn.
+
+    The job runs once more after the withdrawal, which must not bring those files back.
+    """
+    job, events = _job_and_events(spark, data_dir)
+    write_unnamed_parquet(events, job.landing)
+    job.run()
+    job.withdraw(is_bad_delivery())
+    job.run()
+    versions = job.history.read().withColumn("event_date", utc_date("start_date"))
+    counted = lookup(versions, job.summary.read(), ["event_date"]).fillna(0, "total_events")
+    interval = ("start_date", "end_date", "is_current")
+    return counted.select("row_id", "id", "name", "hash", *interval, "total_events")
+
+
+HISTORY_WITHOUT_BAD_DELIVERIES_SQL = f"""
+WITH good AS (
+    FROM event_files WHERE timezone('UTC', landed_at)::DATE NOT IN ('2024-01-17', '2024-01-18'))
+SELECT *, count(*) FILTER (is_current) OVER (PARTITION BY timezone('UTC', start_date)::DATE)
+              AS total_events
+FROM (WITH event_files AS (FROM good) FROM ({EVENT_HISTORY_SQL}))"""
+
+
+def is_bad_delivery() -> Column:
+    """The rows that landed on the two days whose files are to be withdrawn."""
+    landed = F.col("landed_at")
+    return (landed >= instant(midnight(2024, 1, 17))) & (landed < instant(midnight(2024, 1, 19)))
+
+
 def _job_and_events(spark: SparkSession, data_dir: str) -> tuple[EventJob, DataFrame]:
     root = scratch_folder(spark, "events")
     return EventJob(spark, f"{root}/landing", root), read_table(spark, data_dir, "event_files")

@@ -80,7 +80,7 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events after their many small files were compacted, each with the file it is now in."""
     table = Table(spark, scratch_folder(spark, "events"))
     events = read_table(spark, data_dir, "event_files")
-    _append_file_by_file(table, events.hint("rebalance", "file_name"))
+    table.append(events.hint("rebalance", "file_name"), apart="file_name")
     maintenance.compact(table)
     return table.read_with_files().select(
         "row_id",
@@ -103,7 +103,7 @@ def auto_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     table, reports = Table(spark, scratch_folder(spark, "events")), []
     deliveries = periods(read_table(spark, data_dir, "event_files"), "landed_at")
     for number, events in enumerate(deliveries, start=1):
-        _append_file_by_file(table, events.repartition(shuffle_width(spark), "file_name"))
+        table.append(events.repartition(shuffle_width(spark), "file_name"), apart="file_name")
         before = maintenance.small_files(table)
         was_compacted = maintenance.auto_compact(table)
         reports.append(
@@ -170,8 +170,3 @@ SELECT table_path, count(*) FILTER (is_live) AS live_files,
        sum(IF(is_live OR is_expired, 0, size_bytes))::BIGINT AS retained_bytes,
        sum(IF(is_expired, size_bytes, 0))::BIGINT AS reclaimable_bytes
 FROM files GROUP BY ALL"""
-
-
-def _append_file_by_file(table: Table, events: DataFrame) -> None:
-    """Append the events so that those from different landed files never share a data file."""
-    Table(table.spark, table.root.path, split_by="file_name").append(events)

@@ -2,20 +2,25 @@
 
 from contextlib import suppress
 from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketier.functions.clock import instant
 from laketier.operators.change_feed import final_changes
 from laketier.operators.dedup import reduce_changes
-from laketier.operators.merge import DuplicateKeyError, key_conflicts, upsert
+from laketier.operators.merge import DuplicateKeyError, key_conflicts, merge_action, upsert
 from laketier.plans.merging import merge_into, mirror_into, upsert_into
 from laketier.queries.database_load import RECORD_COLUMNS, RECORD_COLUMNS_SQL
 from laketier.queries.recordings import MONTH_END, read_table, stored
+from laketier.sources.scratch import scratch_folder
+from laketier.sources.sized import in_key_ranges
+from laketier.sources.table import Table
 
 _KEYS = ("source_table", "id")
 _NEWEST_BY = ("last_updated", "change_id")
+_LEAST_FILES = 32
 
 _NEWEST_CHANGES_SQL = """
 WITH newest AS (
@@ -27,10 +32,9 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after upserting each key's newest change, with what the merge did to every row."""
     silver = stored(read_table(spark, data_dir, "silver_records"), "silver")
     source = reduce_changes(read_table(spark, data_dir, "source_changes"), _KEYS, _NEWEST_BY)
-    merge_into(silver, source, _KEYS, partial(upsert, keys=_KEYS, action="merge_action"))
-    # Rows in files that the merge had no need to rewrite read null in the new column.
-    merged = silver.read().fillna({"merge_action": "kept"})
-    return merged.select(*RECORD_COLUMNS, "customer_id", "merge_action")
+    merge_into(silver, source, _KEYS, partial(upsert, keys=_KEYS, number=1))
+    action = merge_action(1).alias("merge_action")
+    return silver.read().select(*RECORD_COLUMNS, "customer_id", action)
 
 
 UPSERTED_RECORDS_SQL = f"""{_NEWEST_CHANGES_SQL},
@@ -42,6 +46,38 @@ SELECT {RECORD_COLUMNS_SQL}, customer_id, 'kept'
 FROM silver_records ANTI JOIN newest USING (source_table, id)"""
 
 
+def merge_small_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver, stored in ranges of keys, after one quiet day's changes: which rows changed files?"""
+    records = read_table(spark, data_dir, "silver_records")
+    rows_per_file = ceil(records.count() / _LEAST_FILES)
+    silver = Table(spark, scratch_folder(spark, "silver"), rows_per_file=rows_per_file)
+    silver.replace(in_key_ranges(records, _KEYS))
+    first_folder = next(iter(silver.version().folders))
+
+    def in_table(path: Column) -> Column:
+        return F.substring_index(path, "/", -2)
+
+    def merge(rows: DataFrame, source: DataFrame) -> DataFrame:
+        return upsert(rows.withColumn("old_file", in_table(F.input_file_name())), source, _KEYS)
+
+    changes = reduce_changes(read_table(spark, data_dir, "day_changes"), _KEYS, _NEWEST_BY)
+    merge_into(silver, changes, _KEYS, merge, spare_files=True)
+    rows = silver.read_with_files().withColumn("data_file", in_table(F.col("data_file")))
+    stayed = F.when(F.col("data_file").startswith(first_folder), F.col("data_file"))
+    rows = rows.withColumn("old_file", F.coalesce(stayed, "old_file"))
+    counts = rows.selectExpr(
+        "count(DISTINCT old_file) AS files_before",
+        "count(DISTINCT nullif(old_file, data_file)) AS files_rewritten",
+    ).first()
+    totals = {name: F.lit(count).cast("long") for name, count in counts.asDict().items()}
+    return rows.select(*RECORD_COLUMNS, "customer_id", "old_file", "data_file").withColumns(totals)
+
+
+RECORDS_AFTER_ONE_DAY_SQL = f"""
+WITH source_changes AS (FROM day_changes)
+SELECT * EXCLUDE (merge_action) FROM ({UPSERTED_RECORDS_SQL})"""
+
+
 def merge_upsert_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after an upsert that adds the source's own columns and preserves the target's."""
     silver = stored(read_table(spark, data_dir, "silver_records"), "silver")

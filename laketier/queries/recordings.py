@@ -6,10 +6,10 @@ from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laketier.functions.clock import instant, midnight
+from laketier.functions.clock import instant, midnight, period_number
 from laketier.functions.text import from_folder_name, to_folder_name
 from laketier.operators.drift import HEADER, LINE
 from laketier.operators.skew import lookup
@@ -17,10 +17,10 @@ from laketier.session import side_by_side
 from laketier.sizing import HOT_KEY_ROWS, setting, shuffle_width
 from laketier.sources.files import Location, OwnFolder
 from laketier.sources.parquet import write_parquet
-from laketier.sources.scratch import scratch_folder, settle
+from laketier.sources.scratch import materialize, scratch_folder, settle
 from laketier.sources.table import Table
 from laketier.streaming.feed import Feed
-from laketier.streaming.landing import parquet_rows
+from laketier.streaming.landing import headed_lines, parquet_rows, text_lines
 
 # The recordings cover January 2024. Jobs run at the two cutoffs and once more at the month's end.
 CUTOFFS = (midnight(2024, 1, 11), midnight(2024, 1, 21))
@@ -105,6 +105,46 @@ def write_text(lines: DataFrame, folder: str, separator: str) -> None:
     _write_parts(pieces, file, "line_id", [LINE], folder, format="text", lineSep=separator)
 
 
+class TextRecording:
+    """Recorded lines landed as real JSON or CSV files, and read back with their ids and times.
+
+    A text file has no room for either, so they are looked up by each line's file and position.
+    """
+
+    def __init__(self, lines: DataFrame, landing: str, cutoffs: Sequence[datetime] = ()):
+        self.landing = landing
+        self.cutoffs = cutoffs
+        self.separator = line_separator(lines)
+        self._has_headers = HEADER in lines.columns
+        self._file = ["file_name", "delivery", *([HEADER] if self._has_headers else [])]
+        dated = lines.withColumn("delivery", period_number("landed_at", cutoffs))
+        pieces, _ = _in_parts(dated, self._file, "line_id")
+        place = F.row_number().over(Window.partitionBy("file").orderBy("line_id"))
+        named = pieces.withColumn("file", _part_name(self._file))
+        self._lines = materialize(named.withColumn("place", place))
+
+    def deliveries(self) -> Iterator[int]:
+        return deliver(self._lines, self.landing, self.cutoffs, self._write)
+
+    def feed(self) -> Feed:
+        open_feed = headed_lines if self._has_headers else text_lines
+        return open_feed(self._lines.sparkSession, self.landing, self.separator).map(self._restore)
+
+    def _write(self, lines: DataFrame, folder: str) -> None:
+        if self._has_headers:
+            headers = lines.where("place = 1").withColumns({LINE: F.col(HEADER), "place": F.lit(0)})
+            lines = lines.unionByName(headers)
+        options = {"format": "text", "lineSep": self.separator}
+        _write_parts(lines, self._file, "place", [LINE], folder, **options)
+
+    def _restore(self, lines: DataFrame) -> DataFrame:
+        file = F.regexp_extract("source_file", r"/file=([^/]*)/[^/]*$", 1)
+        place = F.col("row_id") + int(not self._has_headers)
+        located = lines.withColumns({"file": file, "place": place}).drop("row_id", "landed_at")
+        recorded = self._lines.selectExpr("file", "place", "line_id AS row_id", "landed_at")
+        return lookup(located, recorded, ["file", "place"]).drop("file", "place")
+
+
 def line_separator(lines: DataFrame) -> str:
     """A line feed, or a one-off marker if recorded lines have line feeds inside them."""
     text = F.concat(*(name for name in (LINE, HEADER) if name in lines.columns))
@@ -134,13 +174,16 @@ def _in_parts(rows: DataFrame, file: list[str], row_id: str) -> tuple[DataFrame,
     return pieces, counts.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
 
 
+def _part_name(file: list[str]) -> Column:
+    return F.concat_ws("@", to_folder_name(F.col("file_name")), F.xxhash64(*file, "part"))
+
+
 def _write_parts(
     pieces: DataFrame, file: list[str], row_id: str, columns: list[str], folder: str, **options: str
 ) -> None:
     spark = pieces.sparkSession
-    name = F.concat_ws("@", to_folder_name(F.col("file_name")), F.xxhash64(*file, "part"))
     laid_out = (
-        pieces.withColumn("file", name)
+        pieces.withColumn("file", _part_name(file))
         .repartition(shuffle_width(spark), "file")
         .sortWithinPartitions("file", row_id)
         .select("file", *columns)

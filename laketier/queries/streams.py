@@ -1,11 +1,13 @@
 """Tables that streams over the recorded feeds keep current. Each stream is restarted on the way."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laketier.operators.aggregates import hourly_arrivals
 from laketier.operators.history import current_versions
+from laketier.operators.skew import hot_keys
 from laketier.plans.dimension_load import CUSTOMERS, CUSTOMER_SCHEMA
 from laketier.queries.gold import CURRENT_CUSTOMERS_SQL
 from laketier.queries.recordings import CUTOFFS, MID_MONTH, deliver, new_table, read_table
@@ -36,12 +38,13 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of arriving rows, and of those over a day late, per event hour and channel."""
 
     def count(events: DataFrame) -> DataFrame:
-        groups, late_after = ["payload.channel"], timedelta(hours=24)
+        groups, late_after = ["channel"], timedelta(hours=24)
         return hourly_arrivals(events, "event_timestamp", "landed_at", groups, late_after)
 
     counts = new_table(spark, "counts")
     add = handlers.running_totals(counts, ["hour_start", "channel"], count)
-    _stream_month(read_table(spark, data_dir, "event_files"), add)
+    needed = "event_timestamp", "landed_at", "payload.channel"
+    _stream_month(read_table(spark, data_dir, "event_files"), add, needed)
     return counts.read()
 
 
@@ -76,7 +79,9 @@ def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     events, root = read_table(spark, data_dir, "event_files"), scratch_folder(spark, "stream")
     silver = new_table(spark, "silver")
     arriving = parquet_rows(spark, f"{root}/landing", events.drop("file_name").schema).stream
-    unique = drop_recent_repeats(arriving, ["primary_key"], "event_timestamp", timedelta(hours=72))
+    key, time = "primary_key", "event_timestamp"
+    floods = bool(hot_keys(events.dropna(subset=time), [key, time]))
+    unique = drop_recent_repeats(arriving, [key], time, timedelta(hours=72), floods)
     for _ in deliver(events, f"{root}/landing", CUTOFFS):
         Feed(unique).drain(silver.append, f"{root}/checkpoint")
     return silver.read().select("primary_key", "event_timestamp", "row_id", "id")
@@ -87,9 +92,11 @@ SELECT DISTINCT primary_key, event_timestamp FROM event_files
 QUALIFY event_timestamp > max(event_timestamp) OVER (ORDER BY landed_at) - INTERVAL 72 HOURS"""
 
 
-def _stream_month(recorded: DataFrame, handler: Handler) -> None:
+def _stream_month(recorded: DataFrame, handler: Handler, columns: Sequence[str] = ("*",)) -> None:
+    """Columns are chosen on the stream, because a handler's choice does not reach the scan."""
     spark = recorded.sparkSession
     root = scratch_folder(spark, "stream")
-    feed = parquet_rows(spark, f"{root}/landing", recorded.drop("file_name").schema)
+    landed = parquet_rows(spark, f"{root}/landing", recorded.drop("file_name").schema)
+    feed = Feed(landed.stream.select(*columns))
     for _ in deliver(recorded, f"{root}/landing", MID_MONTH):
         feed.drain(handler, f"{root}/checkpoint")

@@ -1,13 +1,15 @@
 """Ingestion and profiling of the recorded JSON and CSV customer feeds, whose columns drift."""
 
+import json
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laketier.functions.clock import period_number
 from laketier.functions.columns import column_named
+from laketier.functions.json_lines import json_members
 from laketier.functions.shapes import empty_rows
 from laketier.operators import drift
 from laketier.plans.dimension_load import CUSTOMER_SCHEMA
@@ -16,6 +18,7 @@ from laketier.queries.recordings import (
     DELIVERY_SQL,
     MID_MONTH,
     RUN_TIMES,
+    TextRecording,
     deliver,
     landed_file_name,
     line_separator,
@@ -160,6 +163,56 @@ SELECT line_id, column_name, text AS cell_value
 FROM grid LEFT JOIN cells USING (line_id, column_name)"""
 
 
+def drift_add_columns_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value of the fields that the JSON feed added: in its new typed column, or rescued."""
+    root, lines = scratch_folder(spark, "json"), read_table(spark, data_dir, "customer_json")
+    target, malformed = Table(spark, f"{root}/target"), Table(spark, f"{root}/malformed")
+    recording = TextRecording(lines, f"{root}/landing", MID_MONTH)
+    for _ in recording.deliveries():
+        intake = Intake(recording.feed(), JsonRecords, CUSTOMER_SCHEMA, OnDrift.ADD_COLUMNS)
+        intake.drain(target.append, f"{root}/checkpoint", malformed)
+
+    table = target.read()
+    added = [field for field in table.schema if drift.INFERRED in field.metadata]
+    types = {drift.sent_name(field): _column_type(field) for field in added}
+    type_of = F.from_json(F.lit(json.dumps(types)), "map<string,string>")
+
+    def rescued_cell(name: Column) -> Column:
+        member = json_members(F.col(drift.RESCUED), F.array(name))
+        value = F.regexp_extract(member, r'(?s)^\{"(?:[^"\\]|\\.)*+":(.*)\}$', 1)
+        return _cell(name, type_of[name], is_rescued=True, json_value=value)
+
+    rescued = F.transform(F.json_object_keys(drift.RESCUED), rescued_cell)
+    cells = F.concat(F.coalesce(rescued, F.array()), F.array(*map(_typed_cell, added)))
+    long_form = table.select(F.col("row_id").alias("line_id"), F.inline(F.array_compact(cells)))
+    return long_form.where(~F.col("field_name").isin(CUSTOMER_SCHEMA.names))
+
+
+ADDED_JSON_VALUES_SQL = f"""{JSON_CUSTOMERS_SQL},
+added AS (
+    SELECT line_id, landed_at, e.key, e.id AS place, e.value ->> '$' AS text, list_filter([
+               IF(e.type LIKE '%BIGINT' AND try_cast(text AS BIGINT) IS NOT NULL, 'bigint', NULL),
+               IF(e.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(try_cast(text AS DOUBLE)),
+                  'double', NULL),
+               CASE e.type WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
+                           WHEN 'OBJECT' THEN 'nested' WHEN 'ARRAY' THEN 'nested' END
+           ], lambda kind: kind IS NOT NULL) AS fits
+    FROM objects, json_each(doc) e WHERE e.type != 'NULL' AND e.key NOT IN {_DECLARED_SQL}),
+firsts AS (
+    SELECT key, landed_at FROM added WHERE lower(key) NOT IN {_DECLARED_SQL}
+    QUALIFY row_number() OVER (PARTITION BY lower(key) ORDER BY landed_at, line_id, place) = 1),
+kinds(kind, rank) AS (
+    VALUES ('bigint', 1), ('double', 2), ('boolean', 3), ('string', 4), ('nested', 5)),
+types AS (
+    SELECT key, kind FROM firsts JOIN added USING (key, landed_at), kinds GROUP BY key, kind, rank
+    QUALIFY row_number() OVER (PARTITION BY key ORDER BY count_if(kind IN fits) DESC, rank) = 1)
+SELECT line_id, key AS field_name, kind AS column_type,
+       NOT coalesce(kind IN fits, false) AS is_rescued,
+       IF(NOT is_rescued AND kind IN ('bigint', 'boolean', 'string'), text, NULL) AS text_value,
+       IF(NOT is_rescued AND kind = 'double', try_cast(text AS DOUBLE), NULL) AS double_value
+FROM added LEFT JOIN types USING (key)"""
+
+
 def drift_fail(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of three CSV deliveries under a policy that stops at the first unknown column."""
     lines, root = read_table(spark, data_dir, "customer_csv"), scratch_folder(spark, "strict")
@@ -285,6 +338,29 @@ SELECT line_id, max(text) FILTER (key = 'phone') AS phone,
 FROM objects LEFT JOIN entries USING (line_id) GROUP BY line_id"""
 
 
+def _column_type(field: T.StructField) -> str:
+    return "nested" if field.dataType == T.VariantType() else field.dataType.simpleString()
+
+
+def _typed_cell(field: T.StructField) -> Column:
+    """The cell of an added column; null in rows without a value."""
+    value, kind = column_named(field.name), _column_type(field)
+    special = {"nested": {"json_value": F.to_json(value)}, "double": {"double_value": value}}
+    shown = special.get(kind, {"text_value": value.cast("string")})
+    cell = _cell(F.lit(drift.sent_name(field)), F.lit(kind), is_rescued=False, **shown)
+    return F.when(value.isNotNull(), cell)
+
+
+def _cell(name: Column, column_type: Column, is_rescued: bool, **values: Column) -> Column:
+    kinds = {"text_value": "string", "double_value": "double", "json_value": "string"}
+    return F.struct(
+        name.alias("field_name"),
+        column_type.alias("column_type"),
+        F.lit(is_rescued).alias("is_rescued"),
+        *(values.get(slot, F.lit(None)).cast(kind).alias(slot) for slot, kind in kinds.items()),
+    )
+
+
 def _ingest_text(lines: DataFrame, file_format: str) -> DataFrame:
     """Land recorded lines as text files in two deliveries, and stream them into a typed table."""
     spark, separator = lines.sparkSession, line_separator(lines)

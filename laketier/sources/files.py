@@ -47,6 +47,12 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def copy_to(self, target: Location) -> None:
+        """Copy this file or folder to a path that does not exist yet."""
+        ends = self._file_system, self._hadoop_path, target._file_system, target._hadoop_path
+        file_util = self.spark._jvm.org.apache.hadoop.fs.FileUtil
+        file_util.copy(*ends, False, False, self._file_system.getConf())
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -84,6 +90,12 @@ class OwnFolder(Location):
             raise ValueError(f"{name} leads out of {self.path}")
         self._file_system.delete((self / name)._hadoop_path, True)
 
+    def remove_path(self, path: str) -> None:
+        """Remove something in the folder by its whole path."""
+        if not path.startswith(f"{self.path}/"):
+            raise ValueError(f"{path} is not in {self.path}")
+        self.remove(path.removeprefix(f"{self.path}/"))
+
     def remove_at_exit(self) -> None:
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)

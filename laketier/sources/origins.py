@@ -1,7 +1,8 @@
 """What an incremental load extracts from: a folder, a DataFrame or a relational database.
 
 Either kind presents its rows with a ``source_table`` column. The column is read from the rows when
-one relation holds the changes of several tables, and is a constant otherwise.
+one relation holds the changes of several tables, and is a constant otherwise. Columns of the source
+that have a name which the load uses for itself are presented with the prefix ``source_``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,17 @@ from pyspark.sql import functions as F
 from laketier.operators.marks import SOURCE_TABLE
 from laketier.sources.parquet import read_merged
 
+# The columns that a load adds to the rows of its layers and their change feeds.
+LOAD_COLUMNS = (
+    "source_watermark",
+    "start_mark",
+    "run_no",
+    "ingestion_timestamp",
+    "is_valid",
+    "commit_version",
+    "change_type",
+)
+
 
 class Source(Protocol):
     def tables(self) -> DataFrame:
@@ -39,13 +51,13 @@ class FrameSource:
         rows = read_merged(spark, path)
         if table is None:
             return cls(rows)
-        return cls(rows.withColumn(SOURCE_TABLE, F.lit(table)), _table_names(spark, [table]))
+        return cls(_as_table(rows, table), _table_names(spark, [table]))
 
     def tables(self) -> DataFrame:
         return self.frame.select(SOURCE_TABLE).distinct() if self.names is None else self.names
 
     def rows(self, watermark: str, since: datetime) -> DataFrame:
-        return self.frame
+        return _clear_of(self.frame, LOAD_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -70,8 +82,8 @@ class DatabaseSource:
 
     def rows(self, watermark: str, since: datetime) -> DataFrame:
         reader = self._reader().options(dbtable=self.relation, **self._shares(watermark, since))
-        rows = reader.load()
-        return rows.withColumn(SOURCE_TABLE, F.lit(self.relation)) if self.names is None else rows
+        rows = _clear_of(reader.load(), LOAD_COLUMNS)
+        return _as_table(rows, self.relation) if self.names is None else rows
 
     def _reader(self) -> DataFrameReader:
         settings = {"url": self.url, "fetchsize": "10000", **self.options}
@@ -101,5 +113,20 @@ class DatabaseSource:
         }
 
 
+def _as_table(rows: DataFrame, name: str) -> DataFrame:
+    return _clear_of(rows, [SOURCE_TABLE]).withColumn(SOURCE_TABLE, F.lit(name))
+
+
+def _clear_of(rows: DataFrame, reserved: Sequence[str]) -> DataFrame:
+    """Prefix the columns that have a reserved name, in any case, until their name is free."""
+    taken = {*reserved, *map(str.lower, rows.columns)}
+    for name in (name for name in rows.columns if name.lower() in reserved):
+        free = name
+        while free.lower() in taken:
+            free = f"source_{free}"
+        rows = rows.withColumnRenamed(name, free)
+    return rows
+
+
 def _table_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(SOURCE_TABLE))

@@ -1,10 +1,13 @@
 """Plain Parquet folders: writing them, reading across layouts, and listing their files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# The schema of Spark's binaryFile source.
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _WRITE_OPTIONS = {
     # Codes and names fit a small dictionary. Ids, hashes and times never fit one, and with the
     # default of 1 MiB the writer spends a third of its time finding that out.
@@ -12,29 +15,64 @@ _WRITE_OPTIONS = {
     # Folders are handed to readers once they are complete, so nobody looks for a marker.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
+# What the errors of the Parquet and Hadoop readers say when the fault is in a file's own bytes.
+_SIGNS_OF_DAMAGE = ("not a Parquet file", "corrupted file", "can not read class", "Checksum error")
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+class UnreadableFile(Exception):
+    """A file that is cut off or is not Parquet, as opposed to one that cannot be reached."""
+
+
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, rows_per_file: int | None = None
+) -> None:
     """Write ``rows`` to a folder that does not exist yet."""
-    rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**_WRITE_OPTIONS, **limit).parquet(path, partitionBy=partition_by)
+
+
+def layout_reader(spark: SparkSession) -> Callable[[str], str]:
+    """A function from a file's path to its schema as text, by the session's storage settings.
+
+    It reads the footer alone, and raises ``UnreadableFile`` if there is no sound one.
+    """
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+
+    def layout(path: str) -> str:
+        try:
+            return read_footer(settings, hadoop_path(path)).getFileMetaData().getSchema().toString()
+        except Py4JJavaError as error:
+            reason = error.java_exception.toString()
+            if any(sign in reason for sign in _SIGNS_OF_DAMAGE):
+                raise UnreadableFile(reason) from None
+            raise
+
+    return layout
+
+
+def in_utc(schema: T.StructType) -> T.StructType:
+    """The schema with UTC instants for times without a zone, which pandas writes by default."""
+    return T.StructType(list(map(_in_utc, schema)))
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """All Parquet files below ``path`` as one table, under the union of their schemas.
 
-    Columns and nested fields are matched by name, and read null where a file lacks them. Columns
-    of times without a zone, which pandas writes by default, are taken to be in UTC.
+    Columns and nested fields are matched by name, and read null where a file lacks them. Times
+    are taken ``in_utc``.
     """
     reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
     rows = reader.parquet(path)
-    zoned = T.StructType(list(map(_in_utc, rows.schema)))
+    zoned = in_utc(rows.schema)
     return rows if zoned == rows.schema else reader.schema(zoned).parquet(path)
 
 
-def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The data files below ``folders`` as ``file_path`` and ``size_bytes``; none is opened."""
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The data files at or below ``paths`` as ``file_path`` and ``size_bytes``; none is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(list(folders)).selectExpr("path AS file_path", "length AS size_bytes")
+    return reader.load(list(paths)).selectExpr("path AS file_path", "length AS size_bytes")
 
 
 def _in_utc(field: T.StructField) -> T.StructField:

@@ -15,6 +15,11 @@ _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new ``own_scratch_folder``."""
+    return own_scratch_folder(spark, label).path
+
+
+def own_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
     folder = OwnFolder(Location(spark, _shared_root(spark)), label)
     scope = _scoped_folders.get()
@@ -22,7 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager

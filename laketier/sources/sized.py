@@ -1,4 +1,4 @@
-"""Writing groups of very different sizes into well-sized files in one go."""
+"""Laying rows out in well-sized files: by groups of very different sizes, or by ranges of keys."""
 
 from collections.abc import Sequence
 
@@ -46,6 +46,17 @@ def write_sized(
         dealt.drop("_files").write.partitionBy("split").parquet(path)
 
 
+def in_key_ranges(rows: DataFrame, keys: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """Sort rows into ranges of ``keys``, by default as many as Spark sees fit.
+
+    Files written from them overlap only at their ends. A crowded key fills several ranges.
+    """
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    order = [*keys, F.xxhash64(*map(column_named, hashable))]
+    ranged = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*keys)
+
+
 def folder_sizes(rows: DataFrame, group: str) -> DataFrame:
     """Per group of rows read straight from files: its rows, files, bytes and largest file."""
     files = rows.groupBy(group, "_metadata.file_path", "_metadata.file_size").count()

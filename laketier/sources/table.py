@@ -21,7 +21,6 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,7 @@ from laketier.functions.shapes import aligned, empty_rows
 from laketier.functions.text import to_folder_name
 from laketier.sizing import is_small
 from laketier.sources.files import Location, OwnFolder
-from laketier.sources.parquet import list_files, write_parquet
+from laketier.sources.parquet import FILE_LISTING, list_files, write_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -67,6 +66,11 @@ class Version:
     retired: list[str] = field(default_factory=list)
     # The last batch number of each writer.
     batches: dict[str, int] = field(default_factory=dict)
+    # The newest append that has lost files to a rewrite, by this version or an earlier one.
+    superseded_append: int = 0
+    # How later writes are to lay out the rows; see ``Table``.
+    split_by: str | None = None
+    sorted_by: list[str] = field(default_factory=list)
 
     @property
     def file_count(self) -> int:
@@ -74,11 +78,12 @@ class Version:
 
     def without(self, files: Collection[str] | None) -> Version:
         """This version less some of its live files, or less all of them for None."""
-        if files is None:
-            return replace(self, folders={}, retired=[])
-        folders = Counter(self.folders) - Counter(map(_folder_of, files))
-        retired = [file for file in (*self.retired, *files) if _folder_of(file) in folders]
-        return replace(self, folders=dict(folders), retired=retired)
+        lost = Counter(self.folders if files is None else map(_folder_of, files))
+        folders = Counter(self.folders) - lost
+        retired = [file for file in (*self.retired, *(files or ())) if _folder_of(file) in folders]
+        appends = (_number_of(folder) for folder in lost if folder.endswith(_APPEND))
+        superseded = max([self.superseded_append, *appends])
+        return replace(self, folders=dict(folders), retired=retired, superseded_append=superseded)
 
     def to_json(self) -> str:
         plain = {"written_at": self.written_at.isoformat(), "schema": self.schema.jsonValue()}
@@ -96,17 +101,26 @@ class Table:
     """A table at ``path``, created by its first write.
 
     ``split_by`` names a column whose values never share a file, so that an update of some values
-    leaves the files of the others alone. Every write takes an optional ``batch``, and does nothing
-    if that batch has been written before.
+    leaves the files of the others alone. ``sorted_by`` names the columns in whose order compaction
+    keeps the rows. The table remembers both. Every write takes an optional ``batch``, and does
+    nothing if that batch has been written before.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, split_by: str | None = None, clock: Clock = utc_now
+        self,
+        spark: SparkSession,
+        path: str,
+        split_by: str | None = None,
+        clock: Clock = utc_now,
+        sorted_by: Sequence[str] = (),
+        rows_per_file: int | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, path)
         self.split_by = split_by
         self.clock = clock
+        self.sorted_by = sorted_by
+        self.rows_per_file = rows_per_file
         self._own_folders: dict[str, OwnFolder] = {}
         self._last_seen = Version()
 
@@ -134,6 +148,13 @@ class Table:
         count = bisect_left(numbers, moment, key=lambda number: self._retained(number).written_at)
         return self._retained(numbers[count - 1]) if count else Version()
 
+    def version_at(self, batch: Batch) -> Version:
+        """The last retained version with no batch after this one; version 0 if there is none."""
+        version = self.version()
+        while version.batches.get(batch.writer, 0) > batch.number:
+            version = self._retained(version.number - 1)
+        return version
+
     def exists(self) -> bool:
         return self.version().number > 0
 
@@ -147,21 +168,39 @@ class Table:
         """The rows of the newest version, or of an earlier one. Later writes do not alter them."""
         return self._rows(self.version(version))
 
-    def read_appended(self, after_version: int) -> DataFrame:
-        """The rows appended after a version, without opening older files.
+    def read_at_least(self, version: int) -> DataFrame:
+        """The rows of a version, or those of the newest if that one has expired."""
+        return self.read(version if self._description(version) else None)
 
-        Raises ``LookupError`` if some of them may have expired.
-        """
+    def read_appended(self, after_version: int, until_version: int | None = None) -> DataFrame:
+        """The rows appended after a version, without opening older files."""
+        newest = self.version()
+        self.require_appends(after_version)
+        later = range(after_version + 1, (until_version or newest.number) + 1)
+        return self._scan(self._paths(self._appends(later)), newest.schema)
+
+    def require_appends(self, after_version: int) -> None:
+        """Raise ``LookupError`` if rows that were appended after a version may have expired."""
+        if after_version < self.version().number and not self._description(after_version + 1):
+            retained = map(self._retained, sorted(self._version_folders()))
+            oldest = next(version for version in retained if version.number)
+            if oldest.superseded_append > after_version:
+                raise LookupError(f"{self.root.path} has expired appends after {after_version}")
+
+    def read_written_after(self, earlier: Version) -> DataFrame:
+        """The rows of the live files that are newer than a version: all that changed, and more."""
         newest = self.version()
-        if after_version < newest.number:
-            self.version(after_version + 1)
-        later = range(after_version + 1, newest.number + 1)
-        return self._scan(list(self._appends(later)), newest.schema)
+        later = {name: n for name, n in newest.folders.items() if _number_of(name) > earlier.number}
+        return self._rows(replace(newest, folders=later))
 
-    def read_last_appended(self) -> DataFrame:
+    def last_append(self) -> int:
+        """The number of the newest version that appended rows; 0 if none did."""
         newest = self.version()
-        newest_first = self._appends(range(newest.number, 0, -1))
-        return self._scan(list(islice(newest_first, 1)), newest.schema)
+        later = self._appends(range(newest.number, newest.superseded_append, -1))
+        return next(map(_number_of, later), newest.superseded_append)
+
+    def read_last_appended(self) -> DataFrame:
+        return self.read_appended(max(self.last_append() - 1, 0))
 
     def read_with_files(self) -> DataFrame:
         """The table's rows, each with the ``data_file`` that holds it and its ``file_bytes``."""
@@ -170,13 +209,17 @@ class Table:
         size = "_metadata.file_size" if version.folders else "0L"
         return self._rows(version).selectExpr("*", f"{path} AS data_file", f"{size} AS file_bytes")
 
-    def files(self) -> DataFrame:
-        """The live files, as ``file_path`` and ``size_bytes``."""
-        version = self.version()
-        if not version.folders:
-            return empty_rows(self.spark, "file_path string, size_bytes bigint")
-        listing = list_files(self.spark, self._paths(version.folders))
-        return listing.where(f"NOT {_in_files(version.retired)}")
+    def read_everything(self) -> DataFrame:
+        """The rows of all published files that are still in storage, superseded ones included."""
+        return self._scan(self._paths(self._version_folders().values()), self.version().schema)
+
+    def files(self, version: int | None = None) -> DataFrame:
+        """The files of the newest version or an earlier one: ``file_path`` and ``size_bytes``."""
+        return self._listing(self._live_paths(self.version(version)))
+
+    def all_files(self) -> DataFrame:
+        """Like ``files``, but all published ones that are still in storage."""
+        return self._listing(self._paths(self._version_folders().values()))
 
     def files_holding(self, wanted: Transform) -> list[str]:
         """The live files with a row that ``wanted`` selects."""
@@ -184,19 +227,24 @@ class Table:
         found = wanted(self.read_with_files()).select("data_file").distinct()
         return [path for (path,) in found.collect()]
 
-    def stream(self) -> DataFrame:
-        """Follow the table's appends. Updates and compactions do not send rows again."""
-        reader = self.spark.readStream.schema(self.version().schema)
-        return reader.option("recursiveFileLookup", True).parquet(f"{self.root.path}/*-{_APPEND}")
+    def append_numbers(self, files_per_batch: int) -> DataFrame:
+        """A stream with the ``number`` of its version for each appended file; none is opened."""
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+        reader = self.spark.readStream.format("binaryFile").schema(FILE_LISTING).options(**options)
+        folder = F.regexp_extract("path", _FILE_IN_TABLE, 1).cast("long").alias("number")
+        return reader.load(f"{self.root.path}/*-{_APPEND}").select(folder)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, apart: str | None = None) -> None:
+        """Add rows. New columns join the schema, and rows read null in the columns they lack.
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. New columns join the schema, and rows read null in the columns they lack."""
+        In a table that is not split, ``apart`` names a column to split these rows by.
+        """
         if self.has(batch):
             return
         base = self.version()
         if base.number and base.schema.simpleString() != rows.schema.simpleString():
             rows = aligned(rows, base.schema)
-        self._publish(_APPEND, rows, base, batch)
+        self._publish(_APPEND, rows, base, batch, apart=apart)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -218,16 +266,19 @@ class Table:
     ) -> None:
         """Replace live ``files``, by default all, with what ``change`` makes of their rows.
 
+        A change of type that the other files cannot be read under is applied to them too.
         ``verify`` sees the listing of the new files before readers do, and may raise to refuse it.
         """
         if self.has(batch):
             return
         base = self.version()
-        rows, names = self._rows(base), None
         if files is not None and len(files) < base.file_count:
-            names = [re.search(_FILE_IN_TABLE, path)[0] for path in files]
-            rows = rows.where(_in_files(names))
-        self._publish(_UPDATE, change(rows), base.without(names), batch, verify)
+            names = list(map(_name_in_table, files))
+            rows = change(self._scan(self._paths(names), base.schema))
+            if _reads_as(base.schema, rows.schema.toNullable()):
+                self._publish(_UPDATE, rows, base.without(names), batch, verify)
+                return
+        self._publish(_UPDATE, change(self._rows(base)), base.without(None), batch, verify)
 
     def expire_before(self, oldest: Version) -> list[str]:
         """Let go of everything that only versions before ``oldest`` need.
@@ -259,6 +310,7 @@ class Table:
         kept: Version,
         batch: Batch | None,
         verify: Callable[[DataFrame], None] | None = None,
+        apart: str | None = None,
     ) -> None:
         schema = rows.schema.toNullable()
         if kept.folders and not _reads_as(kept.schema, schema):
@@ -268,19 +320,22 @@ class Table:
             )
         name = _folder_name(kept.number + 1, kind)
         folder = OwnFolder(self.root / _STAGING, kind)
+        split_by = self.split_by or kept.split_by
         try:
-            self._write_files(rows, folder.path)
+            self._write_files(rows, folder.path, split_by or apart)
             if verify:
                 verify(list_files(self.spark, [folder.path]))
             written = folder.count(_DATA_FILES)
-            version = Version(
+            version = replace(
+                kept,
                 number=kept.number + 1,
                 table_id=kept.table_id or uuid.uuid4().hex,
                 written_at=self.clock(),
                 schema=schema,
                 folders=kept.folders | ({name: written} if written else {}),
-                retired=kept.retired,
                 batches=kept.batches | ({batch.writer: batch.number} if batch else {}),
+                split_by=split_by,
+                sorted_by=list(self.sorted_by or kept.sorted_by),
             )
             (folder / VERSION_FILE).write_text(version.to_json())
             if self.version().number != kept.number:
@@ -291,14 +346,14 @@ class Table:
             raise
         self._own_folders[name], self._last_seen = folder, version
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        if self.split_by is None:
-            write_parquet(rows, path)
+    def _write_files(self, rows: DataFrame, path: str, split_by: str | None) -> None:
+        if split_by is None:
+            write_parquet(rows, path, rows_per_file=self.rows_per_file)
             return
-        split = F.col(self.split_by)
-        if rows.schema[self.split_by].dataType != T.BooleanType():
+        split = F.col(split_by)
+        if rows.schema[split_by].dataType != T.BooleanType():
             split = to_folder_name(split)
-        write_parquet(rows.select("*", split.alias("split")), path, "split")
+        write_parquet(rows.select("*", split.alias("split")), path, "split", self.rows_per_file)
 
     def _version_folders(self) -> dict[int, str]:
         matches = (re.fullmatch(_FOLDER_NAME, name) for name in self.root.names())
@@ -320,17 +375,28 @@ class Table:
     def _rows(self, version: Version) -> DataFrame:
         if not version.number:
             raise FileNotFoundError(f"there is no table at {self.root.path}")
-        rows = self._scan(version.folders, version.schema)
-        return rows.where(f"NOT {_in_files(version.retired)}") if version.retired else rows
-
-    def _scan(self, folders: Collection[str], schema: T.StructType) -> DataFrame:
-        if not folders:
+        return self._scan(self._live_paths(version), version.schema)
+
+    def _live_paths(self, version: Version) -> list[str]:
+        """The version's intact folders, and the live files of its other folders."""
+        retired = set(version.retired)
+        thinned = version.folders.keys() & map(_folder_of, retired)
+        files = self._scan(self._paths(thinned), version.schema).inputFiles() if thinned else []
+        names = (version.folders.keys() - thinned) | (set(map(_name_in_table, files)) - retired)
+        return self._paths(sorted(names))
+
+    def _scan(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not paths:
             return empty_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*self._paths(folders))
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _paths(self, folders: Collection[str]) -> list[str]:
-        return [(self.root / folder).path for folder in folders]
+    def _listing(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_rows(self.spark, "file_path string, size_bytes bigint")
+        return list_files(self.spark, paths)
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [(self.root / name).path for name in names]
 
 
 def _folder_name(number: int, kind: str) -> str:
@@ -341,10 +407,12 @@ def _folder_of(file: str) -> str:
     return file.partition("/")[0]
 
 
-def _in_files(files: Collection[str]) -> str:
-    """A filter that Spark applies to the listing, so that other files are not opened."""
-    ends = ", ".join(repr("/".join(file.split("/")[-2:])) for file in files)
-    return f"substring_index(_metadata.file_path, '/', -2) IN ({ends})" if files else "false"
+def _number_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
+def _name_in_table(path: str) -> str:
+    return re.search(_FILE_IN_TABLE, path)[0]
 
 
 def _reads_as(stored: T.DataType, wanted: T.DataType) -> bool:

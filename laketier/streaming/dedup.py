@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 
 def drop_recent_repeats(
-    stream: DataFrame, keys: Sequence[str], time: str, delay: timedelta
+    stream: DataFrame, keys: Sequence[str], time: str, delay: timedelta, floods: bool = False
 ) -> DataFrame:
     """One row per ``keys`` and event ``time``, remembering only the last ``delay`` of event time.
 
     Rows further than ``delay`` behind the newest event seen may be dropped, as are rows without
-    an event time. Nothing is ever emitted twice.
+    an event time. Nothing is ever emitted twice. Set ``floods`` for a feed that can repeat
+    one event millions of times; that guard sends all rows through Python.
     """
+    timed = stream.where(F.isnotnull(time))
     # Spark's watermark starts at the epoch and would drop older rows even at the stream's start.
     clamped = F.greatest(time, F.timestamp_millis(F.lit(1)))
     return (
-        _thinned(stream.where(F.isnotnull(time)), [*keys, time])
+        (_thinned(timed, [*keys, time]) if floods else timed)
         .withColumn("_event_time", clamped)
         .withWatermark("_event_time", f"{delay // timedelta(milliseconds=1)} milliseconds")
         .dropDuplicates([*keys, time, "_event_time"])

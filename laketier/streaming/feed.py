@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from laketier.functions.clock import utc_now
-from laketier.sources.scratch import scratch_scope
+from laketier.sources.files import Location
+from laketier.sources.scratch import scratch_folder, scratch_scope
 from laketier.sources.table import Batch, Transform
 
 # Applies one micro-batch. Spark replays a batch whose progress was not saved, so a handler passes
@@ -51,6 +52,15 @@ class Feed:
         finally:
             query.stop()
 
+    def preview(self, look: Callable[[DataFrame], None], checkpoint: str) -> None:
+        """Show the batches that ``drain`` would work off, and leave them for it."""
+        spark = self.stream.sparkSession
+        with scratch_scope():
+            copy = Location(spark, scratch_folder(spark, "preview"))
+            if Location(spark, checkpoint).exists():
+                Location(spark, checkpoint).copy_to(copy)
+            self.drain(lambda rows, _: look(rows), copy.path)
+
     def start(self, handler: Handler, checkpoint: str, every: timedelta) -> StreamingQuery:
         """Keep looking for new input at an interval, until the returned query is stopped."""
         interval = f"{every // timedelta(milliseconds=1)} milliseconds"

@@ -19,13 +19,13 @@ from laketier.streaming.feed import Handler
 BATCHES_PER_COMPACTION = 16
 
 
-def compacting(table: Table, handler: Handler, sort_by: str | None = None) -> Handler:
+def compacting(table: Table, handler: Handler) -> Handler:
     """Run a ``handler`` that writes to ``table``, and compact it every so many batches."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         handler(rows, batch)
         if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
-            compact(table, sort_by=sort_by)
+            compact(table)
 
     return handle
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from laketier.functions.shapes import empty_rows, stacked
 from laketier.operators import drift
+from laketier.sources.parquet import in_utc
 from laketier.sources.schemas import SchemaStore
 from laketier.sources.scratch import materialize
 from laketier.sources.table import Batch, Table
@@ -26,6 +28,10 @@ from laketier.streaming.landing import ARRIVAL_ORDER
 # More names than this in one batch are data taken for headers, not a wider table.
 MAX_COLUMNS = 10_000
 _RESERVED_NAMES = (*ARRIVAL_ORDER, drift.LINE, drift.HEADER, drift.RESCUED, drift.MALFORMED)
+_BOOKKEEPING = (
+    "source_file string, landed_at timestamp, row_id bigint, "
+    f"{drift.RESCUED} string, {drift.MALFORMED} boolean"
+)
 
 
 class OnDrift(StrEnum):
@@ -37,7 +43,7 @@ class OnDrift(StrEnum):
 
 
 class SchemaDriftError(ValueError):
-    """A batch has columns that are not declared. None of it has been written."""
+    """Files have columns that are not declared. Nothing that came with them has been written."""
 
     def __init__(self, columns: Iterable[str]):
         self.columns = sorted(columns)
@@ -47,8 +53,8 @@ class SchemaDriftError(ValueError):
 class Records(Protocol):
     """One batch of a feed in some file format."""
 
-    def announced(self) -> list[str]:
-        """Every column name that the batch mentions."""
+    def unknown(self, schema: T.StructType) -> set[str]:
+        """The names in the batch that the schema lacks; ``MAX_COLUMNS`` of them, if it has more."""
 
     def carried(self) -> T.StructType:
         """The columns of the batch's readable records."""
@@ -58,16 +64,16 @@ class Records(Protocol):
 
 
 class JsonRecords:
-    """A batch of ``text_lines``. New columns get the narrowest type that their values fit."""
+    """A batch of ``text_lines``. A new column gets the type that most of its first values fit."""
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
 
-    def announced(self) -> list[str]:
-        return self.carried().names
+    def unknown(self, schema: T.StructType) -> set[str]:
+        return _undeclared(drift.json_column_types(self.lines), schema)
 
     def carried(self) -> T.StructType:
-        return schema_of(drift.json_column_types(self.lines))
+        return schema_of(drift.first_json_types(self.lines, ARRIVAL_ORDER))
 
     def conform(self, schema: T.StructType) -> DataFrame:
         return drift.conform_json(self.lines, schema)
@@ -79,46 +85,54 @@ class CsvRecords:
     def __init__(self, lines: DataFrame):
         self.lines = lines
 
-    def announced(self) -> list[str]:
-        return self._columns(readable_only=False).names
+    def unknown(self, schema: T.StructType) -> set[str]:
+        return _undeclared(drift.csv_column_names(self.lines, readable_only=False), schema)
 
     def carried(self) -> T.StructType:
-        return self._columns(readable_only=True)
+        names = drift.csv_column_names(self.lines, readable_only=True)
+        return schema_of(names.withColumn("column_type", F.lit("string")))
 
     def conform(self, schema: T.StructType) -> DataFrame:
         return drift.conform_csv(self.lines, schema)
 
-    def _columns(self, readable_only: bool) -> T.StructType:
-        names = drift.csv_column_names(self.lines, readable_only)
-        return schema_of(names.withColumn("column_type", F.lit("string")))
-
 
 class ParquetRecords:
-    """A batch of ``parquet_paths``. New columns keep the type that they were sent with."""
+    """A batch of ``parquet_paths``. New columns keep the type that they were sent with.
+
+    An unreadable file is one malformed record, with the reader's error as its rescued data.
+    """
 
     def __init__(self, paths: DataFrame):
-        self.layouts = landing.read_by_layout(paths)
+        self.spark = paths.sparkSession
+        self.layouts, self.unreadable = landing.read_by_layout(paths)
 
-    def announced(self) -> list[str]:
-        return self.carried().names
+    def unknown(self, schema: T.StructType) -> set[str]:
+        return {path for rows in self.layouts for path in drift.unknown_fields(rows.schema, schema)}
 
     def carried(self) -> T.StructType:
-        fields = {field.name: field for layout in self.layouts for field in layout.schema}
-        return T.StructType(list(fields.values()))
+        return in_utc(reduce(_merged, (rows.schema for rows in self.layouts), T.StructType()))
 
     def conform(self, schema: T.StructType) -> DataFrame:
         lineage = landing.lineage_columns(schema)
-        conformed = [drift.conform_columns(layout, schema, lineage) for layout in self.layouts]
-        return reduce(DataFrame.unionByName, conformed)
+        parts = [drift.conform_columns(layout, schema, lineage) for layout in self.layouts]
+        if not parts:
+            parts = [empty_rows(self.spark, schema), empty_rows(self.spark, _BOOKKEEPING)]
+        if self.unreadable is not None:
+            errors = self.unreadable.withColumnRenamed("error", drift.RESCUED)
+            parts.append(errors.withColumn(drift.MALFORMED, F.lit(True)))
+        return stacked(parts)
 
 
 @dataclass(frozen=True)
 class Intake:
-    """A feed, the format of its ``records``, and the ``schema`` that they are fitted to."""
+    """A feed, the format of its ``records``, and the ``schema`` that they are fitted to.
+
+    Without a schema, that of the first batch with rows is saved in the checkpoint and kept.
+    """
 
     feed: Feed
     records: Callable[[DataFrame], Records]
-    schema: T.StructType
+    schema: T.StructType | None = None
     on_drift: OnDrift = OnDrift.RESCUE
 
     @classmethod
@@ -127,7 +141,7 @@ class Intake:
         spark: SparkSession,
         folder: str,
         file_format: str,
-        schema: T.StructType,
+        schema: T.StructType | None = None,
         on_drift: OnDrift = OnDrift.RESCUE,
     ) -> Intake:
         """The files that land below ``folder``, in one of the ``FILE_FORMATS``."""
@@ -137,7 +151,8 @@ class Intake:
     def drain(self, handler: Handler, checkpoint: str, malformed: Table | None = None) -> None:
         """Hand the backlog to ``handler`` as typed rows, then stop.
 
-        Malformed lines go to the side table ``malformed``; without one they are handed on, flagged.
+        Malformed lines and unreadable files go to the side table ``malformed``; without one they
+        are handed on, flagged. A strict intake refuses the whole backlog if any of it drifts.
         """
         self._typed(checkpoint).drain(self._setting_aside(malformed, handler), checkpoint)
 
@@ -150,27 +165,54 @@ class Intake:
 
     def _typed(self, checkpoint: str) -> Feed:
         store = SchemaStore(self.feed.stream.sparkSession, f"{checkpoint}/schema")
+        if self.on_drift == OnDrift.FAIL:
+            self._inspect_backlog(checkpoint, store)
         return self.feed.map(lambda batch: self._conform(self.records(batch), store))
 
+    def _inspect_backlog(self, checkpoint: str, store: SchemaStore) -> None:
+        """A delivery can span several batches, and none may be written if a later one drifts."""
+        unknown: set[str] = set()
+
+        def look(batch: DataFrame) -> None:
+            records = self.records(batch)
+            unknown.update(records.unknown(self._known_schema(records, store)))
+
+        self.feed.preview(look, checkpoint)
+        if unknown:
+            raise SchemaDriftError(unknown)
+
+    def _known_schema(self, records: Records, store: SchemaStore) -> T.StructType:
+        if self.schema and self.on_drift != OnDrift.ADD_COLUMNS:
+            return self.schema
+        if known := store.load() or self.schema:
+            return known
+        first = records.carried()
+        if first and not records.conform(first).where(~F.col(drift.MALFORMED)).isEmpty():
+            store.save(first)
+        return first
+
     def _conform(self, records: Records, store: SchemaStore) -> DataFrame:
-        schema = self.schema
+        schema = known = self._known_schema(records, store)
         if self.on_drift == OnDrift.FAIL:
-            if unknown := set(records.announced()) - set(map(drift.sent_name, schema)):
+            if unknown := records.unknown(known):
                 raise SchemaDriftError(unknown)
         elif self.on_drift == OnDrift.ADD_COLUMNS:
-            known = store.load() or schema
             schema = _grow(known, records.carried())
             if schema != known:
                 store.save(schema)
         return records.conform(schema)
 
     def _setting_aside(self, malformed: Table | None, handler: Handler) -> Handler:
+        is_text = self.records is not ParquetRecords
+
         def split(rows: DataFrame, batch: Batch) -> None:
-            is_malformed, line = F.col(drift.MALFORMED), F.col(drift.RESCUED).alias(drift.LINE)
-            if self.records is not ParquetRecords:
-                # Parsing costs more than a copy, and a handler may read its rows several times.
-                rows = materialize(rows)
-                malformed.append(rows.where(is_malformed).select(*ARRIVAL_ORDER, line), batch)
+            # Parsing costs more than a copy, and a handler may read its rows several times.
+            rows = materialize(rows) if is_text else rows
+            is_malformed = F.col(drift.MALFORMED)
+            remains = F.col(drift.RESCUED).alias(drift.LINE if is_text else "error")
+            aside = rows.where(is_malformed).select(*ARRIVAL_ORDER, remains)
+            if is_text or not aside.isEmpty():
+                malformed.append(aside, batch)
             handler(rows.where(~is_malformed).drop(drift.MALFORMED), batch)
 
         return handler if malformed is None else split
@@ -192,17 +234,33 @@ def schema_of(columns: DataFrame) -> T.StructType:
     return T.StructType(fields)
 
 
+def _undeclared(columns: DataFrame, schema: T.StructType) -> set[str]:
+    names = columns.select("column_name").orderBy("column_name")
+    unknown = names.where(~F.col("column_name").isin(*map(drift.sent_name, schema)))
+    return {name for (name,) in unknown.take(MAX_COLUMNS)}
+
+
+def _merged(one: T.DataType, other: T.DataType) -> T.DataType:
+    """Structs with the fields of both. Of two numbers' types the wider one, else the first."""
+    if isinstance(one, T.StructType) and isinstance(other, T.StructType):
+        types = {field.name: field.dataType for field in one}
+        for field in other:
+            types[field.name] = _merged(types.get(field.name, field.dataType), field.dataType)
+        return T.StructType([T.StructField(*field) for field in types.items()])
+    widens = (one, other) in ((T.IntegerType(), T.LongType()), (T.FloatType(), T.DoubleType()))
+    return other if widens else one
+
+
 def _grow(known: T.StructType, found: T.StructType) -> T.StructType:
-    """Add the new columns, each under a plain name that clashes with no other in any case."""
+    """Add the new columns under plain names. One that differs only in case from another is not."""
     grown = T.StructType(list(known))
-    sent = set(map(drift.sent_name, known))
     for field in found:
-        if field.name in sent:
+        if field.name.lower() in (drift.sent_name(column).lower() for column in grown):
             continue
         taken = {name.lower() for name in (*grown.names, *_RESERVED_NAMES)}
         name = re.sub(r"\W", "_", field.name, flags=re.ASCII).lstrip("_") or "unnamed"
         while name.lower() in taken:
             name += "_"
-        metadata = {} if name == field.name else {drift.SENT_AS: field.name}
-        grown.add(name, field.dataType, metadata=metadata)
+        renamed = {} if name == field.name else {drift.SENT_AS: field.name}
+        grown.add(name, field.dataType, metadata={drift.INFERRED: True, **renamed})
     return grown

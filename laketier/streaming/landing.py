@@ -1,31 +1,34 @@
 """Feeds over a landing folder. Each reads every file that appears below the folder once.
 
 Rows carry three lineage columns: ``source_file``, ``landed_at`` and ``row_id``. Files may bring
-the last two themselves; otherwise they are the file's modification time and the row's position.
+the last two themselves; otherwise they are the file's modification time and the row's position in
+the file. None of them depends on how files are batched or split among tasks.
 """
 
 import re
 from collections import defaultdict
-from urllib.parse import quote
+from concurrent.futures import ThreadPoolExecutor
 
-from pyarrow import fs, parquet
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from laketier.operators.drift import HEADER, LINE
+from laketier.operators.skew import lookup
 from laketier.sources.files import Location
-from laketier.sources.parquet import list_files, read_merged
-from laketier.sources.schemas import SchemaStore
+from laketier.sources.parquet import FILE_LISTING, UnreadableFile, layout_reader
+from laketier.sources.scratch import materialize
 from laketier.streaming.feed import Feed
 
-# The order in which rows arrived.
+# The order in which rows arrived, where their sender numbers them across files.
 ARRIVAL_ORDER = ("landed_at", "row_id", "source_file")
-# Bounds the file names and headers that one batch has to pass around; the rest wait their turn.
+# The same, where a row's number is its position in its file.
+FILE_ORDER = ("landed_at", "source_file", "row_id")
+# A batch has at most this many files, the oldest first; the rest wait their turn.
 FILES_PER_BATCH = 20_000
-# Reading this many footers takes less time than starting a Python worker.
-_FEW_FILES = 32
+_FOOTER_THREADS = 16
 _GLOB_SIGNS = r"[\\*?\[\]{}]"
 
 
@@ -39,19 +42,6 @@ def lineage_columns(declared: T.StructType) -> list[Column]:
     return [F.col(value).alias(name) for name, value in known.items() if name not in declared.names]
 
 
-def has_files(spark: SparkSession, folder: str) -> bool:
-    return Location(spark, folder).exists() and not list_files(spark, [folder]).isEmpty()
-
-
-def remembered_schema(spark: SparkSession, folder: str, store: SchemaStore) -> T.StructType:
-    """The schema inferred from the first Parquet files found; later files do not alter it."""
-    schema = store.load()
-    if schema is None:
-        schema = read_merged(spark, folder).schema
-        store.save(schema)
-    return schema
-
-
 def parquet_rows(spark: SparkSession, folder: str, schema: T.StructType) -> Feed:
     """The rows of Parquet files that keep to ``schema``. Undeclared columns are not read."""
     rows = _reader(spark, folder).schema(schema).parquet(folder)
@@ -60,77 +50,78 @@ def parquet_rows(spark: SparkSession, folder: str, schema: T.StructType) -> Feed
 
 def parquet_paths(spark: SparkSession, folder: str) -> Feed:
     """The ``path`` of each file, for Parquet files whose layouts differ; see ``read_by_layout``."""
-    listing = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = _reader(spark, folder).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return Feed(reader.format("binaryFile").schema(listing).load(folder).select("path"))
+    files = _reader(spark, folder).format("binaryFile").schema(FILE_LISTING).load(folder)
+    return Feed(files.selectExpr("path", "unix_micros(modificationTime) AS modified"))
 
 
 def text_lines(spark: SparkSession, folder: str, separator: str | None = None) -> Feed:
     """Each ``raw_line`` of text files. Lines end at ``separator``, by default at any line break."""
-    return Feed(_lines(spark, folder, separator)).map(lambda lines: _numbered(lines).drop("_block"))
+    return Feed(_lines(spark, folder, separator)).map(lambda lines: _numbered(lines).drop(HEADER))
 
 
 def headed_lines(spark: SparkSession, folder: str, separator: str | None = None) -> Feed:
     """Each ``raw_line`` of text files but the first, which comes with it as ``header_line``."""
-    return Feed(_lines(spark, folder, separator)).map(_numbered).map(_with_headers)
+    numbered = Feed(_lines(spark, folder, separator)).map(_numbered)
+    return numbered.map(lambda lines: lines.where("row_id > 0"))
 
 
-def read_by_layout(paths: DataFrame) -> list[DataFrame]:
-    """Read a batch of ``parquet_paths`` as one DataFrame per distinct file schema.
+def read_by_layout(paths: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """A batch of ``parquet_paths`` as one DataFrame per distinct file schema, and its bad files.
 
-    Spark reads all files of a scan under one schema and fails on a conflicting type. So the
-    footers are read first, by executors unless there are few, and like files are scanned together.
+    Spark reads all files of a scan under one schema and fails on a conflicting type. So the footers
+    are read first, and like files are scanned together. The files without a sound footer, if any,
+    come as ``source_file``, ``landed_at`` and ``error``.
     """
-
-    def layout(path: str) -> str:
-        uri = quote(path.replace("s3a://", "s3://", 1), safe=":/@")
-        file_system, name = fs.FileSystem.from_uri(uri)
-        schema = parquet.read_schema(name, filesystem=file_system)
-        return repr([(column.name, str(column.type)) for column in schema])
-
-    # At most FILES_PER_BATCH paths, which Spark has listed in this process already.
-    listed = paths.collect()
-    if len(listed) <= _FEW_FILES:
-        described = [(path, layout(path)) for (path,) in listed]
-    else:
-        described = paths.select("path", F.xxhash64(F.udf(layout, useArrow=True)("path"))).collect()
-    groups = defaultdict(list)
-    for path, key in described:
-        groups[key].append(re.sub(_GLOB_SIGNS, r"\\\g<0>", path))
-    return [paths.sparkSession.read.parquet(*files) for files in groups.values()]
+    spark, read_layout = paths.sparkSession, layout_reader(paths.sparkSession)
+    groups, bad = defaultdict(list), []
+    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+        # At most FILES_PER_BATCH paths, which Spark has listed in this process already.
+        reads = {file: pool.submit(read_layout, file.path) for file in paths.collect()}
+    for (path, modified), layout in reads.items():
+        try:
+            groups[layout.result()].append(re.sub(_GLOB_SIGNS, r"\\\g<0>", path))
+        except UnreadableFile as error:
+            bad.append({"path": path, "modified": modified, "error": str(error)})
+    layouts = [spark.read.parquet(*files) for files in groups.values()]
+    if not bad:
+        return layouts, None
+    columns = "path AS source_file", "timestamp_micros(modified) AS landed_at", "error"
+    return layouts, spark.createDataFrame(pa.Table.from_pylist(bad)).selectExpr(*columns)
 
 
 def _reader(spark: SparkSession, folder: str) -> DataStreamReader:
     Location(spark, folder).make_folder()
     # By default Spark ignores files that are a week older than the newest, as restored files are.
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=FILES_PER_BATCH
+    )
 
 
 def _lines(spark: SparkSession, folder: str, separator: str | None) -> DataFrame:
-    return (
-        _reader(spark, folder)
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .text(folder, lineSep=separator)
-        .selectExpr(
-            "_metadata.file_path AS source_file",
-            "_metadata.file_modification_time AS landed_at",
-            "_metadata.file_block_start AS _block",
-            f"value AS {LINE}",
-        )
+    lines = _reader(spark, folder).text(folder, lineSep=separator)
+    return lines.selectExpr(
+        "_metadata.file_path AS source_file",
+        "_metadata.file_modification_time AS landed_at",
+        "_metadata.file_block_start AS _block",
+        f"value AS {LINE}",
     )
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("row_id", F.monotonically_increasing_id())
-
+    """Add each line's position in its file as ``row_id``, and the first line as ``header_line``.
 
-def _with_headers(lines: DataFrame) -> DataFrame:
-    """A large file is read in blocks by several tasks, and only the first block has the header."""
-    headers = (
-        lines.where(F.col("_block") == 0)
-        .groupBy("source_file")
-        .agg(F.min("row_id").alias("_header_id"), F.min_by(LINE, "row_id").alias(HEADER))
+    A large file is read in blocks by several tasks, so a first pass counts the lines of each block.
+    """
+    lines = lines.withColumn("_id", F.monotonically_increasing_id())
+    blocks = lines.groupBy("source_file", "_block").agg(
+        F.count("*").alias("lines"), F.min("_id").alias("first"), F.min_by(LINE, "_id").alias(LINE)
+    )
+    in_file = Window.partitionBy("source_file").orderBy("_block")
+    blocks = blocks.select(
+        "source_file",
+        "_block",
+        (F.sum("lines").over(in_file) - F.col("lines") - F.col("first")).alias("_shift"),
+        F.first(LINE).over(in_file).alias(HEADER),
     )
-    # One row per file, so at most FILES_PER_BATCH.
-    headed = lines.join(F.broadcast(headers), "source_file")
-    return headed.where(F.col("row_id") != F.col("_header_id")).drop("_block", "_header_id")
+    placed = lookup(lines, materialize(blocks), ["source_file", "_block"])
+    return placed.withColumn("row_id", F.expr("_id + _shift")).drop("_block", "_id", "_shift")

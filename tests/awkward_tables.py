@@ -215,6 +215,15 @@ def write_awkward_tables(folder: Path, rows: int, days: Sequence[float], seed: i
         **measures,
         remark=text,
     )
+    write(
+        "day_changes",
+        rows // 20,
+        change_id=serial,
+        source_table=table_name,
+        id=any_key,
+        last_updated=one_of(TIME, [None, *past]),
+        **measures,
+    )
     write(
         "source_deletes",
         rows // 3,

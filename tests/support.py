@@ -2,7 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import shutil
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -34,6 +35,17 @@ def crash(*_: object) -> NoReturn:
     raise Crash
 
 
+def remover(root: Path) -> Callable[[str], None]:
+    """An ``on_expired`` that removes paths within a test's own folder."""
+
+    def remove(expired: str) -> None:
+        path = Path(expired)
+        assert path.is_relative_to(root)
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+
+    return remove
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

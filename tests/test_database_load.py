@@ -6,11 +6,13 @@ from functools import partial
 
 import pytest
 
-from laketier.operators.marks import INITIAL_MARK, MAX_PUSHED_MARKS
+from laketier.functions.clock import ManualClock
+from laketier.operators.marks import INITIAL_MARK, MARKS_PER_FILTER
 from laketier.plans.database_load import DatabaseLoad, LayerPaths, LoadSpec, Stage
+from laketier.queries.database_load import Kill
 from laketier.session import side_by_side
 from laketier.sources.origins import FrameSource
-from tests.support import Crash, crash, day, frame, tuples
+from tests.support import Crash, crash, day, frame, remover, tuples
 
 CHANGES = "source_table string, id int, at timestamp, amount int"
 SPEC = LoadSpec(
@@ -27,8 +29,8 @@ def source(spark, rows):
     return FrameSource(frame(spark, CHANGES, rows).coalesce(1))
 
 
-def open_load(spark, root, spec=SPEC):
-    return DatabaseLoad(spark, LayerPaths.under(str(root)), spec)
+def open_load(spark, root, spec=SPEC, **options):
+    return DatabaseLoad(spark, LayerPaths.under(str(root)), spec, **options)
 
 
 def test_a_crash_before_any_stage_is_logged_and_made_good_by_the_next_attempt(spark, tmp_path):
@@ -45,8 +47,9 @@ def test_a_crash_before_any_stage_is_logged_and_made_good_by_the_next_attempt(sp
         log = load.log.table.read().where("source_table = 'a'")
         assert tuples(log, "run_no", "attempt", "status", "records_processed") == [
             (1, 1, "SUCCESS", 3),
-            (2, 1, "FAILED", 3 if fatal > Stage.MARKS else 0),
+            (2, 1, "FAILED", 0),
             (2, 2, "SUCCESS", 3),
+            *([(3, 1, "SUCCESS", 0)] if fatal > Stage.RAW else []),
         ]
 
     side_by_side(spark, [partial(recover_from, stage) for stage in Stage])
@@ -78,7 +81,7 @@ def test_a_late_commit_is_caught_by_the_look_back_but_replaces_nothing_newer(spa
 
 
 def test_more_tables_than_fit_a_pushed_filter_keep_their_own_marks(spark, tmp_path):
-    extraction, count = open_load(spark, tmp_path).extraction, MAX_PUSHED_MARKS + 6
+    extraction, count = open_load(spark, tmp_path).extraction, MARKS_PER_FILTER + 6
     extraction.run(source(spark, [(f"t{n}", 1, day(n), 1) for n in range(count)]))
     extraction.run(source(spark, [(f"t{n}", 1, day(10), 1) for n in range(count)]))
     landed = extraction.raw.read_last_appended()
@@ -95,7 +98,7 @@ def test_loads_that_share_their_bookkeeping_recover_independently(spark, tmp_pat
     with pytest.raises(Crash):
         a.run(source(spark, FIRST), lambda stage: stage == Stage.MARKS and crash())
     b.run(source(spark, [("b", 1, day(9), 1)]))
-    a.run(source(spark, FIRST))
+    a.resume(source(spark, FIRST))
 
     assert a.raw.read().count() == 3
     marks = tuples(a.control.read(), "table_name", "last_processed_timestamp")
@@ -119,3 +122,89 @@ def test_a_backfill_that_stopped_before_its_commit_continues_there(spark, tmp_pa
     extraction = open_load(spark, tmp_path).extraction
     extraction.backfill(changes, span)
     assert tuples(extraction.raw.read(), "id", "run_no") == [(1, 1), (2, 1), (3, 2), (50, 3)]
+
+
+def test_a_killed_run_is_finished_and_logged_before_the_grown_source_is_read(spark, tmp_path):
+    def recover_from(fatal):
+        def kill(stage):
+            if stage == fatal:
+                raise Kill
+
+        load = open_load(spark, tmp_path / fatal.name)
+        with pytest.raises(Kill):
+            open_load(spark, tmp_path / fatal.name).run(source(spark, FIRST), kill)
+        assert not load.log.table.exists()
+        load.run(source(spark, FIRST + SECOND))
+
+        assert tuples(load.silver.read(), "amount") == [(2,), (4,), (16,), (32,), (64,)], fatal
+        log = load.log.table.read().where("records_processed > 0")
+        counts = tuples(log, "run_no", "source_table", "records_processed")
+        assert counts == [(1, "a", 3), (2, "a", 3), (2, "b", 1)], fatal
+
+    side_by_side(spark, [partial(recover_from, stage) for stage in Stage if stage > Stage.RAW])
+
+
+def test_source_columns_with_the_loads_own_names_are_kept(spark, tmp_path):
+    ddl = f"{CHANGES}, run_no int, source_run_no int, IS_VALID boolean"
+    load = open_load(spark, tmp_path, replace(SPEC, last_stage=Stage.SILVER))
+    load.run(FrameSource(frame(spark, ddl, [("a", 1, day(1), 1, 777, 5, False)])))
+    columns = "run_no", "source_source_run_no", "source_run_no", "source_IS_VALID"
+    assert tuples(load.silver.read(), *columns) == [(1, 777, 5, False)]
+    with pytest.raises(ValueError, match="source_run_no"):
+        replace(SPEC, keys=["run_no"])
+
+
+def test_runs_of_separate_processes_have_their_old_files_removed(spark, tmp_path):
+    for number in (1, 10, 20):
+        clock = ManualClock(day(number))
+        load = open_load(spark, tmp_path, clock=clock, on_expired=remover(tmp_path))
+        load.run(source(spark, [("a", 1, day(number), number)]))
+    assert not list(tmp_path.glob("[bsg]*/00000001-*"))
+    assert [tuples(load.gold.read(version)) for version in (2, 3)] == [[(10,)], [(20,)]]
+    assert load.raw.read().count() == 3
+
+
+def test_a_backfill_reads_its_source_once(spark, tmp_path, either_size):
+    reads = []
+
+    class Counted(FrameSource):
+        def rows(self, *arguments):
+            reads.append(arguments)
+            return super().rows(*arguments)
+
+    changes = Counted(source(spark, [("a", n, day(n), 1) for n in (1, 2, 3, 4, 5, 50)]).frame)
+    extraction = open_load(spark, tmp_path).extraction
+    extraction.backfill(changes, timedelta(days=3))
+    assert [run for _, run in tuples(extraction.raw.read(), "id", "run_no")] == [1, 1, 1, 2, 2, 3]
+    assert len(reads) == 1
+
+
+def test_a_retried_run_publishes_its_changes_once_and_an_idle_run_none(spark, tmp_path):
+    spec = replace(SPEC, capture_changes=True)
+    load = open_load(spark, tmp_path, spec)
+    load.run(source(spark, FIRST))
+    load.silver.rewrite = crash
+    with pytest.raises(Crash):
+        load.run(source(spark, FIRST + SECOND))
+    load = open_load(spark, tmp_path, spec)
+    load.run(source(spark, FIRST + SECOND))
+    changes = load.changes(load.silver, from_run=2)
+    assert tuples(changes, "commit_version", "change_type", "amount") == [
+        (2, "insert", 32),
+        (2, "insert", 64),
+        (2, "update_postimage", 16),
+        (2, "update_preimage", 1),
+    ]
+
+
+def test_a_rebuild_applies_new_rules_to_all_runs_and_the_next_run_continues(spark, tmp_path):
+    spec = replace(SPEC, lookback=timedelta(days=2), last_stage=Stage.GOLD)
+    overtaken = [("a", 2, day(2.5), 128)]
+    for rows in (FIRST, FIRST + SECOND, FIRST + SECOND + overtaken):
+        open_load(spark, tmp_path, replace(spec, rules={})).run(source(spark, rows))
+    load = open_load(spark, tmp_path, spec)
+    assert tuples(load.gold.read()) == [(-1 + 4 + 16 + 32 + 64,)]
+    load.rebuild()
+    assert tuples(load.gold.read()) == [(2 + 4 + 16 + 32 + 64,)]
+    load.run(source(spark, FIRST + SECOND + [("a", 9, day(9), 256)]))
+    assert tuples(load.gold.read()) == [(2 + 4 + 16 + 32 + 64 + 256,)]

@@ -5,10 +5,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from laketier.plans.event_job import EventJob
+from laketier.operators import history
+from laketier.plans.event_job import EventJob, EventSpec
 from laketier.streaming import handlers
 from laketier.streaming.dedup import drop_recent_repeats
 from laketier.streaming.feed import Feed
+from laketier.streaming.ingest import OnDrift, SchemaDriftError
 from laketier.streaming.landing import parquet_rows
 from tests.support import Crash, crash, day, frame, land_parquet, tuples
 
@@ -82,6 +84,48 @@ def test_the_schema_of_the_first_files_is_remembered(job, land, tmp_path):
     job.ingest()
     assert job.bronze.read().count() == 2
     assert "extra" not in job.bronze.read().columns
+    assert tuples(job.bronze.read(), "rescued_data") == [(None,), ('{"extra":5}',)]
+
+
+def test_a_new_nested_field_is_refused_or_rescued_beside_the_known_ones(spark, job, tmp_path):
+    def land_box(name, fields, *boxes):
+        ddl = f"{EVENTS}, box struct<{fields}>"
+        land_parquet(tmp_path / "landing" / name, ddl, [(*event(1, "A"), box) for box in boxes])
+
+    strict = EventJob(spark, job.landing, f"{tmp_path}/target", EventSpec(on_drift=OnDrift.FAIL))
+    land_box("empty", "a int")
+    strict.ingest()
+    land_box("first", "a int, list array<struct<b int>>", {"a": 1})
+    strict.ingest()
+    wider = {"a": 2, "list": [{"b": 3, "c": 4}], "d": ""}
+    land_box("wider", "a int, list array<struct<b int, c int>>, d string", wider, None)
+    with pytest.raises(SchemaDriftError, match="box.d, box.list.c"):
+        strict.ingest()
+    job.ingest()
+    assert tuples(job.bronze.read(), "box IS NULL", "box.a", "box.list.b", "rescued_data") == [
+        (False, 1, None, None),
+        (False, 2, [3], '{"box":{"list":[{"c":4}],"d":""}}'),
+        (True, None, None, None),
+    ]
+
+
+def test_old_events_are_read_only_around_late_ones(job, land, as_if_large, monkeypatch):
+    old_days, replay_log = [], history.replay_log
+
+    def watched(reached, fresh, earlier, *arguments):
+        log = replay_log(reached, fresh, earlier.withColumn("name", F.lit("old")), *arguments)
+        old_days.append([n for (n,) in tuples(log.where("name = 'old'"), "day(event_timestamp)")])
+        return replay_log(reached, fresh, earlier, *arguments)
+
+    monkeypatch.setattr(history, "replay_log", watched)
+    stamped_1970 = ("k", day(-19_722), 1, "Z", "Z")
+    first = [event(n, plan) for n, plan in zip(range(1, 9), "AAAAAACC", strict=True)]
+    for number, events in enumerate([first, [event(20, "D"), stamped_1970], [event(4.5, "B")]]):
+        land(str(number), *events)
+        job.run()
+    assert old_days == [[], [5, 6, 7]]
+    in_order = tuples(job.history.read(), "start_date", "hash")
+    assert "".join(plan for _, plan in in_order) == "ZABACD"
 
 
 def test_a_failed_task_stops_the_later_ones(job, land, monkeypatch):

@@ -2,11 +2,14 @@
 
 import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql import types as T
 
 from laketier.operators.drift import conform_json, promote_rescued, sent_name
+from laketier.operators.history import Dimension
+from laketier.plans.dimension_load import load_dimension
 from laketier.sources.table import Table
 from laketier.streaming.ingest import FILE_FORMATS, Intake, OnDrift, SchemaDriftError
 from tests.support import day, frame, land_lines, land_parquet, settings, tuples
@@ -127,3 +130,74 @@ def test_promoting_a_rescued_field_twice_changes_nothing(spark):
         (5, '{"box":{"a":[1]}}'),
     ]
     assert tuples(promote_rescued(once, points)) == tuples(once)
+
+
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_a_refused_delivery_of_several_batches_writes_nothing(
+    ingest, landing, table, monkeypatch, file_format
+):
+    monkeypatch.setattr("laketier.streaming.landing.FILES_PER_BATCH", 2)
+    monkeypatch.setattr("laketier.streaming.ingest.MAX_COLUMNS", 2)
+    for number, extras in enumerate([{}, {}, {"x": "1", "y": "2", "z": "3"}]):
+        land_record(landing / str(number), file_format, id=str(number), **extras)
+        os.utime(landing / str(number), (0, day(number + 1).timestamp()))
+    with pytest.raises(SchemaDriftError, match="x, y"):
+        ingest(file_format, OnDrift.FAIL)
+    assert not table.exists()
+
+
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_batches_and_splits_change_neither_versions_nor_keys(
+    spark, landing, tmp_path, monkeypatch, file_format
+):
+    formats = {"json": ([], '{{"id": 1, "name": "{}"}}'), "csv": (["id,name"], "1,{}")}
+    (header, line), by_id = formats[file_format], Dimension(["id"])
+    for name, count in (("a", 90), ("b", 60)):
+        land_lines(landing / name, *header, *(line.format(f"{name}{n}") for n in range(count)))
+        os.utime(landing / name, (0, day(1).timestamp()))
+
+    def history(files_per_batch, split_bytes):
+        monkeypatch.setattr("laketier.streaming.landing.FILES_PER_BATCH", files_per_batch)
+        folders = str(landing), f"{tmp_path}/{files_per_batch}"
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            table = load_dimension(spark, *folders, file_format, schema=SCHEMA, dimension=by_id)
+        return tuples(table.read(), "is_current", "name", "surrogate_key")
+
+    at_once = history(10, "1m")
+    assert at_once[-1][:2] == (True, "b59")
+    assert history(1, "200") == at_once
+
+
+def test_rescued_numbers_keep_their_spelling(spark):
+    members = f'"a":{"1234567890" * 4},"b":[1e400,{{"c":-1e-400}}],"d":12.0,"e":"7 \\" -8"'
+    lines = frame(spark, "raw_line string", [(f'{{"id": 1, "points": 5, {members}}}',)])
+    promoted = promote_rescued(conform_json(lines, SCHEMA), T.StructType().add("points", "long"))
+    assert tuples(promoted, "id", "points", "rescued_data") == [(1, 5, f"{{{members}}}")]
+
+
+def test_json_columns_get_the_type_of_most_of_their_first_values(ingest, landing, table):
+    land_lines(landing / "1", '{"n": 1, "x": 1, "Name": "a"}', '{"n": 2, "x": 2.5}', '{"n": "3"}')
+    ingest("json", OnDrift.ADD_COLUMNS)
+    land_lines(landing / "2", '{"n": 4.5, "x": 1e400, "N": 5, "box": [1]}')
+    ingest("json", OnDrift.ADD_COLUMNS)
+    assert tuples(table.read(), "n", "x", "to_json(box)", "rescued_data") == [
+        (None, None, None, '{"n":"3"}'),
+        (None, None, "[1]", '{"N":5,"n":4.5,"x":1e400}'),
+        (1, 1.0, None, '{"Name":"a"}'),
+        (2, 2.5, None, None),
+    ]
+
+
+def test_bad_files_are_set_aside_once_on_a_store_that_only_spark_reaches(spark, tmp_path, table):
+    side, inbox = Table(spark, f"{tmp_path}/unreadable"), tmp_path / "inbox"
+    mount = {f"fs.viewfs.mounttable.{(store := uuid.uuid4().hex)}.link./in": f"file://{tmp_path}"}
+    land_lines(inbox / "junk", "not Parquet at all")
+    with settings(spark, mount):
+        intake = Intake.from_folder(spark, f"viewfs://{store}/in/inbox", "parquet", SCHEMA)
+        for number in range(2):
+            intake.drain(table.append, f"{tmp_path}/checkpoint", side)
+            land_record(inbox / f"sound-{number}", "parquet", id=str(number))
+            (inbox / f"cut-{number}").write_bytes((inbox / f"sound-{number}").read_bytes()[:-20])
+    assert tuples(table.read(), "id") == [(0,)]
+    reported = "substring_index(source_file, '/', -1)", "error LIKE '%not a Parquet file%'"
+    assert tuples(side.read(), *reported) == [("cut-0", True), ("junk", True)]

@@ -39,12 +39,26 @@ def test_compaction_merges_small_files_and_leaves_large_ones(spark, table):
 def test_compaction_keeps_split_values_apart(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/table", split_by="is_even")
     table.append(noise(spark, 8_000, files=12).selectExpr("*", "id % 2 = 0 AS is_even"))
-    assert compact(table, SIZES)
+    assert compact(Table(spark, table.root.path), SIZES)
+    assert not compact(table, SIZES)
     rows = table.read_with_files()
     assert rows.select("data_file", "is_even").distinct().count() == table.files().count() < 8
     assert rows.count() == 8_000
 
 
+def test_a_split_table_with_one_small_file_per_value_is_left_alone(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table", split_by="is_even")
+    table.append(noise(spark, 10, files=1).selectExpr("*", "id % 2 = 0 AS is_even"))
+    assert not compact(table)
+
+
+def test_a_great_many_files_are_compacted_in_several_rewrites(spark, table, monkeypatch):
+    monkeypatch.setattr("laketier.plans.maintenance.FILES_PER_REWRITE", 4)
+    table.append(noise(spark, 100, files=10))
+    assert compact(table)
+    assert (table.version().number, table.version().file_count, table.read().count()) == (4, 3, 100)
+
+
 def test_an_interrupted_compaction_leaves_the_old_files_in_use(spark, table):
     table.append(noise(spark, 100, files=4))
     files = tuples(table.files())
@@ -63,7 +77,8 @@ def test_automatic_compaction_waits_for_sixteen_small_files(spark, table):
 
 
 def test_a_stream_compacts_and_sorts_its_table_now_and_then(spark, table):
-    append = compacting(table, table.append, sort_by="text")
+    table = Table(spark, table.root.path, sorted_by=["text"])
+    append = compacting(table, table.append)
     for number, files in ((BATCHES_PER_COMPACTION - 2, 3), (BATCHES_PER_COMPACTION - 1, 1)):
         append(noise(spark, 9, files=3), Batch("stream", number))
         assert table.version().file_count == files

@@ -1,15 +1,20 @@
 """Type 1 merges, change feeds and the aggregates that follow them."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from laketier.operators.aggregates import MeasureSummary
 from laketier.operators.change_feed import feed_between, final_changes
 from laketier.operators.dedup import reduce_changes
-from laketier.operators.merge import DuplicateKeyError, incoming, merge, upsert
-from laketier.plans.merging import mirror_into, upsert_into
+from laketier.operators.file_listing import FileSizes
+from laketier.operators.merge import DuplicateKeyError, incoming, merge, merge_action, upsert
+from laketier.plans.maintenance import compact
+from laketier.plans.merging import merge_into, mirror_into, upsert_into
 from laketier.plans.tracked_table import TrackedTable
-from tests.support import frame, tuples
+from laketier.sources.table import Table
+from tests.support import frame, settings, tuples
 
 PAIRS = "id int, value string"
 
@@ -17,7 +22,8 @@ PAIRS = "id int, value string"
 def test_upsert_updates_inserts_and_keeps(spark, either_size):
     target = frame(spark, PAIRS, [(1, "old"), (1, "twice"), (2, "kept"), (None, "stored")])
     source = frame(spark, PAIRS, [(1, None), (3, "new"), (None, "sent"), (None, "sent")])
-    assert tuples(upsert(target, source, ["id"], action="action")) == [
+    merged = upsert(target, source, ["id"], number=7)
+    assert tuples(merged.select("id", "value", merge_action(7))) == [
         (None, "sent", "inserted"),
         (None, "sent", "inserted"),
         (None, "stored", "kept"),
@@ -120,3 +126,35 @@ def test_merge_clauses_see_both_rows(spark):
         insert={"id": incoming("id")},
     )
     assert tuples(merged) == [(1, 50), (2, 10), (3, None), (3, -1)]
+
+
+def test_a_widened_type_reaches_the_files_that_the_batch_does_not(spark, table, either_size):
+    table.append(spark.range(8, numPartitions=4).selectExpr("id", "1.5::decimal(10, 2) AS amount"))
+    wider = spark.sql("SELECT 0L AS id, 123456789012::decimal(14, 2) AS amount")
+    upsert_into(table, wider, ["id"], evolve=True)
+    assert tuples(table.read(), "string(sum(amount))") == [("123456789022.50",)]
+
+
+def test_successive_merges_report_their_own_actions(spark, table, either_size):
+    table.append(spark.range(4, numPartitions=4))
+    for number, ids in enumerate([[0, 7], [2, 9]]):
+        numbered = partial(upsert, keys=["id"], number=number)
+        merge_into(table, frame(spark, "id long", zip(ids)), ["id"], numbered)
+    actions = dict(tuples(table.read().select("id", merge_action(1))))
+    assert actions == {0: "kept", 1: "kept", 2: "updated", 3: "kept", 7: "kept", 9: "inserted"}
+
+
+def test_near_keys_share_files_after_a_first_load_and_a_compaction(spark, table, as_if_large):
+    def files_replaced_by_a_small_batch():
+        before = set(tuples(table.files()))
+        upsert_into(table, spark.range(5_000, 5_100).selectExpr("id", "'new' AS text"), ["id"])
+        assert len(before) >= 6
+        return len(before - set(tuples(table.files())))
+
+    rows = spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS text").repartition(8)
+    many = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, many):
+        upsert_into(table, rows, ["id"])
+    assert files_replaced_by_a_small_batch() <= 2
+    assert compact(Table(spark, table.root.path), FileSizes(small=100_000, largest=200_000))
+    assert files_replaced_by_a_small_batch() <= 2

@@ -24,6 +24,7 @@ from laketier.queries import (
     merges,
     point_in_time,
     quality,
+    retention,
     streams,
     text_feeds,
 )
@@ -111,6 +112,13 @@ EXPECTED = {
     maintenance.retention_sweep: maintenance.EXPIRED_FILES_SQL,
     maintenance.compaction_plan: maintenance.COMPACTION_CANDIDATES_SQL,
     maintenance.storage_health_report: maintenance.STORAGE_HEALTH_SQL,
+    database_load.incremental_load_change_feed: database_load.LAYER_CHANGES_SQL,
+    database_load.rebuild_layers_from_raw: database_load.RESTATED_GOLD_SQL,
+    event_job.event_history_after_rollback: event_job.HISTORY_WITHOUT_BAD_DELIVERIES_SQL,
+    merges.merge_small_batch: merges.RECORDS_AFTER_ONE_DAY_SQL,
+    text_feeds.drift_add_columns_json: text_feeds.ADDED_JSON_VALUES_SQL,
+    retention.scheduled_loads_retention: retention.ROWS_AFTER_EACH_RUN_SQL,
+    retention.customer_erasure: retention.ERASURE_RECEIPTS_SQL,
 }
 
 # The awkward tables also get the plans for large inputs, and a time zone far from UTC.

@@ -2,6 +2,8 @@
 
 import json
 from bisect import bisect_left, bisect_right
+from collections import Counter
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from laketier.queries import (
     estimates,
     load_audits,
     maintenance,
+    merges,
     streams,
     text_feeds,
 )
@@ -143,3 +146,15 @@ def test_later_volumes_do_not_influence_the_forecast(spark, data_dir):
     )
     assert honest == blind
     assert all(0 <= predicted < float("inf") for *_, predicted in honest)
+
+
+def test_a_quiet_day_leaves_most_files_of_silver_in_place(spark, recorded_dir):
+    rows = records(merges.merge_small_batch(spark, recorded_dir))
+    sizes = Counter(row["old_file"] for row in rows if row["old_file"])
+    changed = set(exact("SELECT source_table, id FROM day_changes WHERE id NOT NULL", recorded_dir))
+    matched = {row["old_file"] for row in rows if (row["source_table"], row["id"]) in changed}
+    moved = {row["old_file"] for row in rows if row["old_file"] != row["data_file"]} - {None}
+
+    assert max(sizes.values()) <= ceil(sizes.total() / 32)
+    assert moved == matched - {None} and len(moved) < len(sizes) / 2
+    assert (rows[0]["files_before"], rows[0]["files_rewritten"]) == (len(sizes), len(moved))

@@ -11,7 +11,7 @@ from laketier.functions.shapes import empty_rows
 from laketier.operators.dedup import first_unseen, last_per_key
 from laketier.operators.identity import resolve_entities
 from laketier.operators.key_filter import sift
-from laketier.operators.marks import Marks
+from laketier.operators.marks import MARKS_PER_FILTER, Marks
 from laketier.operators.merge import upsert
 from laketier.operators.skew import lookup
 from laketier.operators.timeline import Timeline
@@ -107,6 +107,15 @@ def test_marks_reach_the_parquet_scan(spark, recorded_dir):
     assert "GreaterThan(last_updated" in pushed
 
 
+def test_the_marks_of_many_tables_all_reach_the_scan(spark, recorded_dir):
+    names = [f"table{number}" for number in range(MARKS_PER_FILTER + 1)]
+    marks = frame(spark, "source_table string, mark timestamp", [(name, day(5)) for name in names])
+    rows = Marks.of(marks).select(read_table(spark, recorded_dir, "source_changes"), "last_updated")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        plan = plan_of(rows)
+    assert all(f"EqualTo(source_table,{name})" in plan for name in names)
+
+
 def test_entities_follow_long_chains_and_crowded_tokens(spark):
     chain = random.Random(4).sample(range(100), 100)
     claims = [(member, f"t{place + step}") for place, member in enumerate(chain) for step in (0, 1)]

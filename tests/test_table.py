@@ -1,16 +1,19 @@
 """Stored tables: atomic writes, repeated batches, growing schemas and partial rewrites."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from laketier.plans.maintenance import compact
+from laketier.plans.erasure import erase
+from laketier.plans.maintenance import compact, maintain
+from laketier.sources.parquet import read_merged
 from laketier.sources.scratch import materialize, scratch_scope
 from laketier.sources.table import Batch, Table
-from laketier.streaming.feed import Feed
-from tests.support import frame, tuples
+from laketier.streaming.follower import Follower
+from tests.support import frame, land_parquet, remover, tuples
 
 
 def test_reading_a_missing_table_fails_and_creates_nothing(table):
@@ -92,7 +95,7 @@ def test_followers_see_appends_but_not_rewrites(spark, table, tmp_path):
     for start in (0, 2):
         table.append(spark.range(start, start + 2, numPartitions=2))
         assert compact(table)
-        Feed(table.stream()).drain(copy.append, f"{tmp_path}/checkpoint")
+        Follower(table, f"{tmp_path}/checkpoint").drain(copy.append)
     assert tuples(copy.read()) == [(0,), (1,), (2,), (3,)]
     assert tuples(table.read_appended(after_version=1)) == [(2,), (3,)]
 
@@ -104,3 +107,48 @@ def test_working_copies_live_in_the_shared_folder_until_their_scope_ends(spark):
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
         assert file.exists()
     assert not file.exists()
+
+
+def test_a_follower_raises_if_appends_expired_before_it_read_them(spark, table, tmp_path):
+    copy = Table(spark, f"{tmp_path}/copy")
+    eager, lagging = (Follower(table, f"{tmp_path}/{name}") for name in ("eager", "lagging"))
+    table.append(spark.range(5))
+    lagging.drain(lambda rows, batch: None)
+    for _ in range(2):
+        table.append(spark.range(5))
+        eager.drain(copy.append)
+        maintain(table, retention=timedelta())
+    assert copy.read().count() == table.read().count() == 15
+    with pytest.raises(LookupError):
+        lagging.drain(copy.append)
+
+
+def test_a_followers_backlog_is_cut_between_appends(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("laketier.streaming.landing.FILES_PER_BATCH", 2)
+    for start in (0, 3):
+        table.append(spark.range(start, start + 3, numPartitions=3))
+    batches = []
+    Follower(table, f"{tmp_path}/checkpoint").drain(lambda rows, _: batches.append(tuples(rows)))
+    assert batches == [[(0,), (1,), (2,)], [(3,), (4,), (5,)], []]
+
+
+def test_files_with_different_nested_fields_read_as_one_table(spark, tmp_path):
+    ddl = "box struct<a int>, list array<struct<b int>>"
+    land_parquet(tmp_path / "a", ddl, [({"a": 1}, [{"b": 2}])])
+    land_parquet(tmp_path / "sub/b", "new int, box struct<c int>", [(3, {"c": 4})])
+    merged = tuples(read_merged(spark, str(tmp_path)), "box.a", "box.c", "list.b", "new")
+    assert merged == [(None, 4, None, 3), (1, None, [2], None)]
+
+
+@pytest.mark.parametrize(("unlink", "left"), [(False, [None, 2]), (True, [None, None, None, 2])])
+def test_an_erased_subject_is_in_no_file_of_any_version(
+    spark, table, tmp_path, either_size, unlink, left
+):
+    table.append(frame(spark, "owner int", [(1,), (3,)]))
+    table.replace(frame(spark, "owner int", [(1,), (1,), (2,), (None,)]))
+    subjects = frame(spark, "id int", [(1,), (1,), (3,), (None,)])
+    for erased in (2, 0):
+        receipt = erase(Table(spark, table.root.path), "owner", subjects, remover(tmp_path), unlink)
+        assert tuples(receipt) == [(1, erased, 0), (3, 0, 0)]
+        in_any_file = read_merged(spark, table.root.path)
+        assert tuples(in_any_file) == tuples(table.read()) == list(zip(left))
