@@ -71,7 +71,7 @@ class LeakSearch:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """One row per distinct document and item (``item_id``, ``text``) that leaked into it.
+    """One row per input row and distinct item (``item_id``, ``text``) that leaked into it.
 
     Columns: ``ROW_KEY``, ``item_id``, the best alignment's ``score``, its ``similarity`` (1 for a
     verbatim copy), and the ``first_word`` and ``n_words`` that it spans in the document. Texts and

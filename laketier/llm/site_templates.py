@@ -155,22 +155,28 @@ def _article(root: Element, template: Collection[int]) -> list[Element]:
     elements = [element for element in scope.kept() if element.chars]
     titles = [element for element in elements if element.tag == "h1"]
     title = min(titles, key=lambda heading: heading.digest in template, default=None)
-    articles = [element for element in elements if element.tag == "article"]
-    if articles:
+    if articles := [element for element in elements if element.tag == "article"]:
         best = max(articles, key=lambda one: (one.holds_title, one.plain_chars))
         parts = {best}
     elif scores := _prose_scores(elements, title, template):
         best = max(scores, key=scores.get)
-        kind = best.parent, best.tag, best.attributes
-        siblings = {one for one in scores if (one.parent, one.tag, one.attributes) == kind}
-        parts = {best, *(one for one in siblings if one.digest not in template)}
+        # An article can be spread over like containers, with headings or a lead between them.
+        alike = {one for one in scores if _kind(one) == _kind(best)}
+        beside = (one for one in elements if one.parent is best.parent)
+        related = (one for one in beside if one in alike or one.tag in PROSE)
+        parts = {best, *(one for one in related if one.digest not in template)}
     else:
-        parts = set()
-    if title and not any(part.holds_title for part in parts):
+        return [title] if title else []
+    is_site_name = title and title.digest in template and best.digest not in template
+    if title and not is_site_name and not any(part.holds_title for part in parts):
         parts.add(title)
     return [element for element in elements if element in parts]
 
 
+def _kind(element: Element) -> tuple[str, str]:
+    return element.tag, re.sub(r"\d+", "", element.attributes)
+
+
 def _prose_scores(
     elements: list[Element], title: Element | None, template: Collection[int]
 ) -> dict[Element, float]:

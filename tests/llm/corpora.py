@@ -18,14 +18,14 @@ SYLLABLES = {
 
 
 def prose(random: Random, words: int, language: str = "aa") -> str:
-    syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 5))) for _ in range(words))
+    spellings = (random.choices(SYLLABLES[language], k=random.randint(1, 5)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def junk(random: Random, words: int) -> str:
     """Prose spoiled in one of three ways."""
     clean = prose(random, words).split()
-    spoiled = [[f"{word}$$$" for word in clean], [word.upper() for word in clean], clean[:1] * words]
+    spoiled = [[f"{word}$$$" for word in clean], map(str.upper, clean), clean[:1] * words]
     return " ".join(random.choice(spoiled))
 
 

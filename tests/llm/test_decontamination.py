@@ -51,6 +51,7 @@ def test_odd_items_and_rows(spark):
     items = frame(spark, ITEMS, [(None, item), (None, item), (1, None), (2, ""), (3, "clean")])
     docs = documents(spark, [(None, item), (1, item), (1, item), (1, "clean"), (2, None)])
 
-    assert tuples(find_leaks(docs, items), "doc_id", "item_id") == [(None, None), (1, None)]
+    leaks = tuples(find_leaks(docs, items), "doc_id", "item_id")
+    assert leaks == [(None, None), (1, None), (1, None)]
     assert tuples(drop_contaminated(docs, items)) == [(1, "clean"), (2, None)]
     assert drop_contaminated(docs, items.limit(0)).count() == 5

@@ -14,7 +14,10 @@ def brute_force(rows, similarity):
     """Each row's id, set size, smallest reachable id and number of links."""
     width, threshold = similarity.shingle_words, Fraction(str(similarity.threshold))
     texts = ([word.encode().lower() for word in words_of(text)] for _, text in rows)
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in texts]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+        for words in texts
+    ]
     links = [
         {j for j, b in enumerate(sets) if a and len(a & b) >= threshold * len(a | b)} for a in sets
     ]
@@ -88,6 +91,6 @@ def test_a_large_group_of_near_copies_is_verified_in_small_blocks_once(spark, mo
 
 def test_one_row_of_each_group_stays(spark, either_size):
     text = prose(Random(3), 80)
-    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (8, None), (9, ""), (None, "x")]
-    kept = drop_near_duplicates(documents(spark, [*rows, (None, "x")]))
+    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (8, None), (9, "")]
+    kept = drop_near_duplicates(documents(spark, [*rows, (None, "x"), (None, "x")]))
     assert tuples(kept) == [(None, "x"), (5, text), (8, None), (9, "")]

@@ -26,7 +26,7 @@ def test_differences_in_wording_are_reported_and_decisive_ones_are_not_confirmed
     harmless = NOTICES["MIT"].replace("any person", "anyone")
     restricted = NOTICES["MIT"].replace("and/or sell", "but not sell")
     newer = NOTICES["GPL-3.0"].replace("version 3", "version 4")
-    rows = scanned(spark, [harmless, restricted, newer, "It is not released under the MIT License."])
+    rows = scanned(spark, [harmless, restricted, newer, "Not released under the MIT License."])
     findings = [row["license_findings"][0] for row in rows]
 
     assert [row["licenses"] for row in rows] == [["MIT"], [], [], []]
@@ -54,4 +54,5 @@ def test_texts_without_a_statement_have_no_findings(spark):
 
 def test_callers_can_bring_their_own_templates(spark):
     options = {"templates": [("House", "for use within the house alone")], "cues": "house"}
-    assert scanned(spark, ["For use within the house alone!"], **options)[0]["licenses"] == ["House"]
+    (row,) = scanned(spark, ["For use within the house alone!"], **options)
+    assert row["licenses"] == ["House"]

@@ -1,4 +1,4 @@
-from math import log
+from math import ceil, log
 from random import Random
 
 import pytest
@@ -29,8 +29,8 @@ def test_what_full_sources_cannot_take_is_shared_by_weight(spark):
 def test_rates_are_tilted_exponentially_and_copies_meet_the_targets(spark, either_size):
     random = Random(1)
     sources = ["hot", "hot", "up", "down", None]
-    rows = [(n, random.choice(sources), int(random.lognormvariate(5, 1.2)) + 1) for n in range(1500)]
-    docs, weights = frame(spark, SIZED, rows), {"hot": 8, "up": 7, "down": 0.5, None: 3}
+    rows = [(n, random.choice(sources), ceil(random.lognormvariate(5, 1.2))) for n in range(1500)]
+    docs, weights = frame(spark, SIZED, rows), {"hot": 8, "up": 5, "down": 0.5, None: 3}
     plan = planned(docs, weights, budget=1.0)
 
     sums = (F.sum(F.col("size") * F.col(name)) for name in ("rate", "copies"))

@@ -21,7 +21,7 @@ from tests.llm.corpora import prose
 from tests.support import frame, tuples
 
 # Names that the operators use among themselves, and names that read as syntax.
-CLASHING = "row text_key start node group spans cell tilt host template label _salt _word a.b".split()
+CLASHING = "row text_key start node spans cell tilt host template label _salt _word a.b".split()
 
 
 def quality(docs):

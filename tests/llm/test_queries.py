@@ -48,7 +48,8 @@ def test_verbatim_leaks_and_license_lines_are_all_found(spark, recorded_dir):
     leaks = {(doc_id, item_id) for doc_id, text in texts for item_id, item in items if item in text}
     stated = [(doc_id,) for doc_id, text in texts if re.search("Licens|rights reserved", text)]
 
-    assert set() < leaks <= set(tuples(queries.benchmark_leaks(spark, recorded_dir), "doc_id", "item_id"))
+    found = tuples(queries.benchmark_leaks(spark, recorded_dir), "doc_id", "item_id")
+    assert set() < leaks <= set(found)
     licensed = queries.document_licenses(spark, recorded_dir).where("licenses != ''")
     assert tuples(licensed, "doc_id") == stated
 
@@ -65,8 +66,8 @@ def test_page_texts_are_the_articles(spark, recorded_dir):
 
 def test_the_mix_takes_half_as_much_again_as_the_corpus_has(spark, recorded_dir):
     mix = queries.source_mix(spark, recorded_dir)
-    size, taken, too_often = mix.selectExpr("sum(size)", "sum(taken)", "any(taken > 2 * size)").first()
-    assert taken == pytest.approx(1.5 * size, rel=0.03) and not too_often
+    size, taken = mix.selectExpr("sum(size)", "sum(taken)").first()
+    assert taken == pytest.approx(1.5 * size, rel=0.03) and mix.where("taken > 2 * size").isEmpty()
 
 
 def test_long_documents_are_over_the_token_limit(spark, recorded_dir):

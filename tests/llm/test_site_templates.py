@@ -12,7 +12,8 @@ from tests.support import frame, tuples
 
 
 def extracted(spark, pages):
-    rows = frame(spark, "n int, url string, html string", ((n, *page) for n, page in enumerate(pages)))
+    numbered = ((n, *page) for n, page in enumerate(pages))
+    rows = frame(spark, "n int, url string, html string", numbered)
     return [text for _, text in tuples(extract_main_text(rows), "n", "text")]
 
 
@@ -66,8 +67,9 @@ def test_copied_articles_and_quoted_paragraphs_are_not_a_template(spark):
         "<div class=sidebar>S</div><div class=x><div><p>{}</div></div></div></form>",
         "<div class=a><a>Home</a> <a>News</a></div><div class=b><h1>T</h1>{}"
         "<ul><li><a>More</a><li><a>Next</a></ul></div><div class=c><div><p>{}</div></div>",
+        "<div><h2>T</h2><div id=p1>{}</div></div><div><div><a>{}</a></div></div>",
     ],
-    ids=["semantic", "named", "anonymous"],
+    ids=["semantic", "named", "anonymous", "lead"],
 )
 def test_a_single_page_is_judged_by_its_markup(spark, layout):
     random = Random(3)

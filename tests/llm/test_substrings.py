@@ -33,7 +33,9 @@ def outcome(spark, rows, *arguments):
     return ordered((doc_id, words_of(text), *counts) for doc_id, text, *counts in cut)
 
 
-@given(st.lists(st.text("ab", max_size=12), max_size=5), st.text("abc", max_size=14), st.integers(0, 5))
+@given(
+    st.lists(st.text("ab", max_size=12), max_size=5), st.text("abc", max_size=14), st.integers(0, 5)
+)
 def test_matching_statistics_count_only_earlier_documents(references, query, before):
     automaton = SuffixAutomaton.of(enumerate(" ".join(text).encode() for text in references))
     earlier = "|".join(references[:before])
@@ -55,7 +57,7 @@ def test_the_words_removed_are_those_of_all_windows(spark, as_if_large, sharding
     texts += [edited(random, original, edits) for edits in (9, 0, 3, 30)]
     texts += ["echo " * 200, "echo " * 12, "echo " * 11, None, "", original.upper()]
     random.shuffle(texts)
-    rows = [*enumerate(texts, start=-5), (None, original), (70, original), (70, original), (2, "b " * 30)]
+    rows = [*enumerate(texts, start=-5), (None, original), *[(70, original)] * 2, (2, "b " * 30)]
     assert outcome(spark, rows, 12, sharding) == brute_force(rows, 12)
 
 

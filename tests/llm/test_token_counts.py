@@ -17,7 +17,7 @@ FRAGMENTS = [
 ]
 
 
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.fixture(params=["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def tokenizer_file(request) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], request.param)
 

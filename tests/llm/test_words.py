@@ -18,7 +18,8 @@ def test_words_are_split_and_hashed_as_one_text_at_a_time_would_be(texts, skippe
 
     assert words.counts.tolist() == list(map(len, expected))
     assert vocabulary.take(entries).to_pylist() == flat
-    assert len(set(zip(flat, words.hashes, strict=True))) == len(set(flat)) == len(set(words.hashes))
+    hashed = set(zip(flat, words.hashes, strict=True))
+    assert len(hashed) == len(set(flat)) == len(set(words.hashes))
 
 
 @given(st.lists(st.integers(0, 99), max_size=30), st.integers(1, 12))
