@@ -30,6 +30,7 @@ ROW_KEY = ["doc_id", "text_key"]
 SLICE_BYTES = 2**20
 # Spark gives a task no less of a file than this, however costly its rows are.
 _LEAST_SPLIT_BYTES = 4 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -102,7 +103,9 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: s
         for batch in batches:
             for part in slices(batch["text"]):
                 yield _batch(work(batch[part]), schema)
+            _release_memory()
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(mapped, ddl)
 
 
@@ -126,8 +129,11 @@ def text_function(
 
     def applied(*columns: pa.Array) -> pa.Array:
         parts = ([column[part] for column in columns] for part in slices(columns[0], slice_bytes))
-        return pa.concat_batches([_batch(work(*part), schema) for part in parts]).to_struct_array()
+        results = pa.concat_batches([_batch(work(*part), schema) for part in parts])
+        _release_memory()
+        return results.to_struct_array()
 
+    _bound_batches(SparkSession.active())
     function = F.arrow_udf(applied, StructType.fromDDL(ddl))
     return lambda text, *others: function(clean_text(text), *others)
 
@@ -178,6 +184,21 @@ def training_sample(examples: DataFrame, rows_per_label: int, max_bytes: int) ->
     return sample.append_column("weight", pa.array(map(weights.get, labels), pa.float64()))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, have texts sent to Python in small batches.
+
+    Each batch is held several times outside the executor's heap, and the default is 64 MiB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise hold on to the most they ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
