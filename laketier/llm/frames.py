@@ -23,6 +23,7 @@ from laketier.operators.skew import join_on
 from laketier.sizing import fits_broadcast, input_bytes, is_small, spread
 from laketier.sources.parquet import write_parquet
 from laketier.sources.scratch import materialize, scratch_folder, scratch_scope
+from laketier.sources.table import Transform
 
 # The hash of the text tells apart rows whose ids are equal or null.
 ROW_KEY = ["doc_id", "text_key"]
@@ -154,15 +155,19 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, start + length)
 
 
-def training_sample(examples: DataFrame, rows_per_label: int, max_bytes: int) -> pa.Table:
-    """A repeatable sample of keyed rows with a ``label``, as ``text``, ``label`` and ``weight``.
+def training_sample(
+    docs: DataFrame, labelled: Transform, rows_per_label: int, max_bytes: int
+) -> pa.Table:
+    """A repeatable sample of documents, as ``text``, ``label`` and ``weight``.
 
-    It has at most ``rows_per_label`` whole texts of each label and ``max_bytes`` of text in all,
-    shared equally among the labels. A row's weight is the number of examples it stands for.
+    ``labelled`` adds the ``label`` to keyed rows. The sample has at most ``rows_per_label`` whole
+    texts of each label and ``max_bytes`` of text in all, shared equally among the labels. A row's
+    weight is the number of examples that it stands for.
     """
     with scratch_scope():
-        examples = examples.where(F.isnotnull("label"))
-        sizes = materialize(examples.select(*ROW_KEY, "label", F.octet_length("text").alias("n")))
+        rows, keys = keyed(docs), [*ROW_KEY, "label"]
+        examples = labelled(rows.withColumn("n", F.octet_length("text")))
+        sizes = materialize(examples.where(F.isnotnull("label")).select(*keys, "n"))
         totals = dict(sizes.groupBy("label").count().collect())
         allowance = max_bytes // max(len(totals), 1)
         draw = Window.partitionBy("label").orderBy(F.xxhash64(*ROW_KEY))
@@ -174,9 +179,8 @@ def training_sample(examples: DataFrame, rows_per_label: int, max_bytes: int) ->
             .withColumn("spent", F.sum("n").over(draw))
             .where(F.col("spent") <= allowance)
         )
-        keys = [*ROW_KEY, "label"]
         chosen = F.broadcast(drawn.select(*keys, "place"))
-        texts = join_on(examples.select(*keys, "text"), chosen, keys, "inner", nulls_match=True)
+        texts = join_on(rows, chosen, ROW_KEY, "inner", nulls_match=True)
         sample = texts.select("text", "label", "place").distinct().toArrow()
     sample = sample.sort_by([("place", "ascending"), ("label", "ascending")])
     labels = sample["label"].to_pylist()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from laketier.llm.arrays import combine, mix, offsets_of, owners_of, ranges, runs, sums
 from laketier.llm.chain import forward_backward
-from laketier.llm.frames import Columns, keyed, model_function, on_all_cores, training_sample
+from laketier.llm.frames import Columns, model_function, on_all_cores, training_sample
 from laketier.llm.words import Words, character_ngrams, folded
 
 UNDETERMINED = "und"
@@ -107,9 +107,9 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
     Without any such document, the model leaves every text undetermined.
     """
-    examples = keyed(docs).withColumn("label", F.col("row.lang"))
-    examples = examples.where(F.col("text").rlike(_LETTER))
-    sample = training_sample(examples, training.rows_per_language, training.max_sample_bytes)
+    label = F.when(F.col("text").rlike(_LETTER), F.col("row.lang"))
+    bounds = training.rows_per_language, training.max_sample_bytes
+    sample = training_sample(docs, lambda rows: rows.withColumn("label", label), *bounds)
     languages, text_labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     words = _words(sample["text"].combine_chunks())
     labels = np.repeat(text_labels, words.counts)

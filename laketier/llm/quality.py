@@ -15,17 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketier.llm.arrays import combine, offsets_of, owners_of, ranges, sums
-from laketier.llm.frames import (
-    Columns,
-    join_findings,
-    keyed,
-    model_function,
-    on_all_cores,
-    slices,
-    training_sample,
-)
+from laketier.llm.frames import Columns, model_function, on_all_cores, slices, training_sample
 from laketier.llm.words import Words, character_ngrams
-from laketier.sources.scratch import materialize, scratch_scope
 
 NGRAM_WIDTHS = (2, 3, 4)
 # Every text ends in this feature. Its share of the mean tells the model how short the text is.
@@ -72,9 +63,8 @@ def fit_quality_model(
     """
     labels = labels.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
     labels = labels.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(label AS int) AS label")
-    with scratch_scope():
-        examples = join_findings(keyed(docs), materialize(labels.distinct()), "inner", ["doc_id"])
-        sample = training_sample(examples, training.rows_per_label, training.max_sample_bytes)
+    bounds = training.rows_per_label, training.max_sample_bytes
+    sample = training_sample(docs, lambda rows: rows.join(labels.distinct(), "doc_id"), *bounds)
     return _descend(sample, training)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laketier.llm.chain import forward_backward
-from laketier.llm.frames import keyed, training_sample
+from laketier.llm.frames import training_sample
 from laketier.llm.language import fit_language_model, identify_languages
 from laketier.llm.quality import drop_low_quality, fit_quality_model, score_quality
 from tests.llm.corpora import SYLLABLES, documents, junk, prose
@@ -27,7 +27,7 @@ def language_model(spark):
 
 def test_quality_is_learned_from_some_documents_and_predicted_for_others(spark):
     random = Random(1)
-    texts = [(prose if number % 4 else junk)(random, random.randint(20, 200)) for number in range(400)]
+    texts = [(prose if n % 4 else junk)(random, random.randint(20, 200)) for n in range(400)]
     docs = documents(spark, enumerate(texts))
     labels = [(number, int(number % 4 > 0)) for number in range(200)]
     model = fit_quality_model(docs, frame(spark, LABELS, [*labels, (None, 0), (1, None), (999, 0)]))
@@ -35,7 +35,7 @@ def test_quality_is_learned_from_some_documents_and_predicted_for_others(spark):
     kept = drop_low_quality(docs.where("doc_id >= 200"), model)
     assert tuples(kept) == [(number, texts[number]) for number in range(200, 400) if number % 4]
     spoiled_late = texts[1] + "".join(f" {word}$$$" for word in prose(random, 20_000).split())
-    assert tuples(score_quality(documents(spark, [(1, spoiled_late)]), model), "predicted") == [(0,)]
+    assert drop_low_quality(documents(spark, [(1, spoiled_late)]), model).isEmpty()
     again = fit_quality_model(docs.repartition(3), frame(spark, LABELS, labels))
     assert np.array_equal(again.embeddings, model.embeddings)
 
@@ -48,8 +48,12 @@ def test_without_labels_every_text_scores_one_half(spark):
 
 def test_a_training_sample_is_bounded_in_rows_and_bytes(spark):
     rows = [(number, "x" * (10 if number < 50 else 300)) for number in range(100)]
-    examples = keyed(documents(spark, rows)).withColumn("label", F.col("doc_id") < 50)
-    sample = training_sample(examples, rows_per_label=5, max_bytes=1_400)
+    sample = training_sample(
+        documents(spark, rows),
+        lambda docs: docs.withColumn("label", F.col("doc_id") < 50),
+        rows_per_label=5,
+        max_bytes=1_400,
+    )
     drawn = sorted(zip(*sample.select(["label", "weight"]).to_pydict().values(), strict=True))
     assert drawn == [(False, 25)] * 2 + [(True, 10)] * 5
 
