@@ -7,8 +7,9 @@ set meets all of its partners if it spends ``needed`` probes, up to two per segm
 
 1. Equal sets become one. A set with ``needed`` segments that nobody else has is done: these probes
    cost nothing and find nobody. Most of a corpus ends here, at the price of one shuffle of hashes.
-2. The other sets index their segments and those segments' one-deletion neighbourhoods. Each spends
-   its probes on the shortest lists, which avoids the segments that boilerplate makes common.
+2. The other sets index their segments, and each spends its probes on the shortest lists. Sets that
+   still meet in crowded lists also index their segments' one-deletion neighbourhoods and allocate
+   again. Second probes let them avoid the segments that boilerplate makes common.
 3. Probed lists are not expanded into pairs. They tie their members into clusters of candidates.
 4. Clusters are verified on the texts, in blocks of bounded size. Each block gets the cluster's most
    central set as a hub, and sets that reach the hub need no comparing with each other. A huge group
@@ -43,6 +44,8 @@ from laketier.sources.scratch import materialize
 
 # A block holds about this many shingles. Each set counts for at least a thousandth of that.
 BLOCK_SHINGLES = 400_000
+# Verifying the members of a list up to this long costs less than indexing their neighbourhoods.
+CROWDED_LIST = 4
 _SET_KEY = ["digest_low", "digest_high"]
 
 
@@ -170,21 +173,26 @@ def _suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     return found.select("node", "copies", "n_shingles", "text")
 
 
-def _entries(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The index: each segment under its own signature, and under those of its deletions."""
+def _entries(suspects: DataFrame, similarity: Similarity, depth: int) -> DataFrame:
+    """The index: each segment under its signature, and at depth 2 under its deletions' as well.
+
+    A set could make ``depth`` probes per segment, and has ``spare`` more of them than it needs.
+    """
 
     def entries(batch: pa.RecordBatch) -> Columns:
         segments = Segments(_sets(batch["text"], similarity), similarity)
-        shrunk, deletions = segments.deletions()
-        segment = np.concatenate([np.arange(len(segments.signature)), shrunk])
+        listed = [(np.arange(len(segments.signature)), segments.signature)]
+        if depth > 1:
+            listed.append(segments.deletions())
+        segment, signature = map(np.concatenate, zip(*listed, strict=True))
         placement = segments.placement[segment]
         return [
-            np.concatenate([segments.signature, deletions]),
+            signature,
             np.arange(len(segment)) < len(segments.signature),
             batch["node"].take(segments.text[placement]),
             segments.band[placement],
             segments.number[segment],
-            (2 * segments.width - segments.needed)[placement],
+            (depth * segments.width - segments.needed)[placement],
         ]
 
     ddl = "signature long, is_whole boolean, node long, band int, segment int, spare int"
@@ -200,46 +208,68 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
         F.min(F.when(F.col("is_whole"), F.col("node"))).alias("head"),
     )
     lists = materialize(lists.where("n_whole > 0 AND n_whole + n_shrunk > 1"))
-    return join_findings(entries, lists, "inner", ["signature"])
+    return entries.join(lists, "signature")
 
 
-def _probes(shared: DataFrame) -> DataFrame:
-    """Each set's cheapest probes that find anybody, as ``node``, ``signature`` and ``is_deep``.
+@stored
+def _probes(shared: DataFrame, depth: int) -> DataFrame:
+    """Each set's cheapest probes that find anybody: all but the ``spare`` ones that cost most.
 
     A segment's first probe reads the equal segments. Its second reads the neighbours: deletions of
-    others that equal it (a deep read of its list), and the segments that equal its own deletions.
-    Of its two probes per segment, a set leaves out the ``spare`` ones that cost most.
+    others that equal it (a read of its list that ``is_deep``), and the segments that equal its own
+    deletions.
     """
-    costs = shared.groupBy("node", "band", "segment", "spare").agg(
-        F.expr("sum(IF(is_whole, n_whole - 1, 0))").alias("equal"),
-        F.expr("sum(IF(is_whole, n_shrunk, n_whole))").alias("near"),
-        F.collect_list(F.struct("signature", "is_whole")).alias("lists"),
-    )
-    offers = costs.selectExpr("*", "posexplode(array(equal, equal + near)) AS (second, cost)")
     dearest = Window.partitionBy("node", "band").orderBy(F.desc("cost"), F.desc("second"))
+    entry = F.struct("signature", "head", "is_whole")
+    if depth == 1:
+        offer = {"cost": F.col("n_whole") - 1, "second": F.lit(0), "lists": F.array(entry)}
+        offers = shared.withColumns(offer)
+    else:
+        costs = shared.groupBy("node", "band", "segment", "spare").agg(
+            F.expr("sum(IF(is_whole, n_whole - 1, 0))").alias("equal"),
+            F.expr("sum(IF(is_whole, n_shrunk, n_whole))").alias("near"),
+            F.collect_list(entry).alias("lists"),
+        )
+        offers = costs.selectExpr("*", "posexplode(array(equal, equal + near)) AS (second, cost)")
     ranked = offers.where("cost > 0").withColumn("rank", F.row_number().over(dearest))
     reads = ranked.where("rank > spare").select("node", "second", F.inline("lists"))
     reads = reads.where("is_whole OR second = 1")
-    return reads.selectExpr("node", "signature", "is_whole AND second = 1 AS is_deep")
+    return reads.withColumn("is_deep", F.expr("is_whole AND second = 1"))
 
 
 @stored
-def _clusters(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The suspects that probes tie to others, with their ``cluster`` and their ``centrality``."""
-    shared = _shared_entries(_entries(suspects, similarity))
-    probes = materialize(_probes(shared))
+def _candidates(shared: DataFrame, depth: int) -> DataFrame:
+    """Each ``node`` that a probe starts from or finds, with the list's first one as ``head``."""
+    probes = _probes(shared, depth)
     read = materialize(probes.groupBy("signature").agg(F.max("is_deep").alias("is_deep")))
-    found = shared.join(read, "signature").where("is_whole OR is_deep").select("node", "head")
-    probing = shared.join(probes, ["node", "signature"], "left_semi").select("node", "head")
-    ties = found.union(probing).where("node != head")
+    found = shared.join(read, "signature").where("is_whole OR is_deep")
+    found = found.select("node", "head", (F.col("n_whole") > CROWDED_LIST).alias("is_crowded"))
+    shrunk = probes.where("NOT is_whole").select("node", "head", F.lit(False))
+    return found.union(shrunk).distinct()
+
+
+@stored
+def _clusters(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The suspects that probes tie to others, with their ``cluster`` and their ``centrality``.
+
+    Centrality is the number of sets that share an average segment.
+    """
+    shared = _shared_entries(_entries(suspects, similarity, depth=1))
+    plain = _candidates(shared, depth=1)
+    crowded = materialize(suspects.join(plain.where("is_crowded"), "node", "left_semi"))
+    ties = plain.where("NOT is_crowded")
+    if not crowded.isEmpty():
+        neighbours = _shared_entries(_entries(crowded, similarity, depth=2))
+        ties = ties.union(_candidates(neighbours, depth=2))
     ties = ties.selectExpr("greatest(node, head) AS node", "least(node, head) AS parent")
-    roots = component_roots(ties.distinct()).withColumnRenamed("parent", "cluster")
+    roots = component_roots(ties.where("parent < node").distinct())
 
+    roots = roots.withColumnRenamed("parent", "cluster")
     clustered = roots.union(roots.select("cluster", "cluster").distinct())
-    company = shared.where("is_whole").groupBy("node", "band")
-    company = company.agg((F.sum("n_whole") / F.max("spare")).alias("company"))
+    per_segment = F.sum("n_whole") / (F.max("segment") + 1)
+    company = shared.groupBy("node", "band").agg(per_segment.alias("company"))
     central = company.groupBy("node").agg(F.max("company").alias("centrality"))
-    return suspects.join(clustered, "node").join(central, "node", "left").fillna(0, "centrality")
+    return suspects.join(clustered, "node").join(central, "node")
 
 
 def _load(block_shingles: int) -> Column:
