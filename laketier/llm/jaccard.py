@@ -7,7 +7,7 @@ set meets all of its partners if it spends ``needed`` probes, up to two per segm
 
 1. Equal sets become one. A set with ``needed`` segments that nobody else has is done: these probes
    cost nothing and find nobody. Most of a corpus ends here, at the price of one shuffle of hashes.
-2. The other sets index their segments, and each spends its probes on the shortest lists. Sets that
+2. The other sets index their segments, and each spends its probes on the cheapest lists. Sets that
    still meet in crowded lists also index their segments' one-deletion neighbourhoods and allocate
    again. Second probes let them avoid the segments that boilerplate makes common.
 3. Probed lists are not expanded into pairs. They tie their members into clusters of candidates.
@@ -68,8 +68,8 @@ def jaccard_components(
     texts = keyed(on_all_cores(docs.select("doc_id", "text"))).drop("row")
     profiles = materialize(_profiles(texts, similarity))
     sets = materialize(_distinct_sets(profiles))
-    suspects = _suspects(texts, sets, similarity)
-    members = _clusters(suspects, similarity)
+    census = _census(texts, similarity)
+    members = _clusters(_suspects(texts, sets, census), census, similarity)
     verify = _verify_all_blocks if count_links else _verify_around_hubs
     verdicts = verify(members, similarity, block_shingles)
 
@@ -146,8 +146,11 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
 
 
 @stored
-def _suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that cannot spend all their probes on segments of their own, with their texts."""
+def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The lists of the whole corpus, counted by their first ``doc_id``, ``band`` and ``length``.
+
+    A list of three rows or more keeps its ``signature``.
+    """
 
     def signatures(batch: pa.RecordBatch) -> Columns:
         segments = Segments(_sets(batch["text"], similarity), similarity)
@@ -156,14 +159,22 @@ def _suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
     entries = map_texts(texts, signatures, "signature long, doc_id long, band int")
     lists = entries.groupBy("signature").agg(
-        F.min("doc_id").alias("doc_id"), F.min("band").alias("band"), F.count("*").alias("copies")
+        F.min("doc_id").alias("doc_id"), F.min("band").alias("band"), F.count("*").alias("length")
     )
+    signature = F.expr("IF(length > 2, signature, NULL) AS signature")
+    return lists.groupBy("doc_id", "band", "length", signature).count()
+
+
+@stored
+def _suspects(texts: DataFrame, sets: DataFrame, census: DataFrame) -> DataFrame:
+    """The sets that cannot spend all their probes on segments of their own, with their texts."""
     # A list is a set's own if it is as long as the set has copies. An id that stands for several
     # sets does not say whose list it is, so those sets stay suspects.
     its_set = F.first(F.struct("node", "copies", "needs")).alias("set")
     named = sets.where(F.isnotnull("doc_id")).groupBy("doc_id")
     named = named.agg(F.count("*").alias("n"), its_set)
-    own = lists.groupBy("doc_id", "copies", "band").count()
+    own = census.groupBy("doc_id", F.col("length").alias("copies"), "band")
+    own = own.agg(F.sum("count").alias("count"))
     own = own.join(named.where("n = 1").select("doc_id", "set.*"), ["doc_id", "copies"])
     cleared = own.where("count >= needs[band]").groupBy("node", F.size("needs").alias("bands"))
     loners = cleared.count().where("count = bands")
@@ -189,26 +200,32 @@ def _entries(suspects: DataFrame, similarity: Similarity, depth: int) -> DataFra
         return [
             signature,
             np.arange(len(segment)) < len(segments.signature),
-            batch["node"].take(segments.text[placement]),
+            *batch.select(["node", "copies"]).take(segments.text[placement]).columns,
             segments.band[placement],
             segments.number[segment],
             (depth * segments.width - segments.needed)[placement],
         ]
 
-    ddl = "signature long, is_whole boolean, node long, band int, segment int, spare int"
-    return map_texts(on_all_cores(suspects), entries, ddl)
+    ddl = "signature long, is_whole boolean, node long, copies long, band int, segment int"
+    return map_texts(on_all_cores(suspects), entries, f"{ddl}, spare int")
 
 
 @stored
-def _shared_entries(entries: DataFrame) -> DataFrame:
-    """The entries of lists in which a whole segment has company, with their lists' lengths."""
+def _shared_entries(entries: DataFrame, census: DataFrame) -> DataFrame:
+    """The entries of lists in which a whole segment has company, with their lists' lengths.
+
+    ``outsiders`` counts the rows that have the segment too but are not indexed here.
+    """
     lists = entries.groupBy("signature").agg(
         F.count_if("is_whole").alias("n_whole"),
         F.count_if(~F.col("is_whole")).alias("n_shrunk"),
         F.min(F.when(F.col("is_whole"), F.col("node"))).alias("head"),
+        F.sum(F.when(F.col("is_whole"), F.col("copies"))).alias("insiders"),
     )
-    lists = materialize(lists.where("n_whole > 0 AND n_whole + n_shrunk > 1"))
-    return entries.join(lists, "signature")
+    lists = lists.where("n_whole > 0 AND n_whole + n_shrunk > 1")
+    lists = lists.join(census.select("signature", "length"), "signature", "left")
+    lists = lists.withColumn("outsiders", F.expr("coalesce(length - insiders, 0)"))
+    return entries.drop("copies").join(materialize(lists.drop("length", "insiders")), "signature")
 
 
 @stored
@@ -217,9 +234,11 @@ def _probes(shared: DataFrame, depth: int) -> DataFrame:
 
     A segment's first probe reads the equal segments. Its second reads the neighbours: deletions of
     others that equal it (a read of its list that ``is_deep``), and the segments that equal its own
-    deletions.
+    deletions. The dearest lists are those with outsiders, which show that a segment is boilerplate
+    and would tie unrelated sets together. Next come the longest.
     """
-    dearest = Window.partitionBy("node", "band").orderBy(F.desc("cost"), F.desc("second"))
+    order = map(F.desc, ("outsiders", "cost", "second"))
+    dearest = Window.partitionBy("node", "band").orderBy(*order)
     entry = F.struct("signature", "head", "is_whole")
     if depth == 1:
         offer = {"cost": F.col("n_whole") - 1, "second": F.lit(0), "lists": F.array(entry)}
@@ -228,9 +247,11 @@ def _probes(shared: DataFrame, depth: int) -> DataFrame:
         costs = shared.groupBy("node", "band", "segment", "spare").agg(
             F.expr("sum(IF(is_whole, n_whole - 1, 0))").alias("equal"),
             F.expr("sum(IF(is_whole, n_shrunk, n_whole))").alias("near"),
+            F.expr("array(sum(IF(is_whole, outsiders, 0)), sum(outsiders))").alias("outsiders"),
             F.collect_list(entry).alias("lists"),
         )
         offers = costs.selectExpr("*", "posexplode(array(equal, equal + near)) AS (second, cost)")
+        offers = offers.withColumn("outsiders", F.expr("outsiders[second]"))
     ranked = offers.where("cost > 0").withColumn("rank", F.row_number().over(dearest))
     reads = ranked.where("rank > spare").select("node", "second", F.inline("lists"))
     reads = reads.where("is_whole OR second = 1")
@@ -249,17 +270,17 @@ def _candidates(shared: DataFrame, depth: int) -> DataFrame:
 
 
 @stored
-def _clusters(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _clusters(suspects: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
     """The suspects that probes tie to others, with their ``cluster`` and their ``centrality``.
 
     Centrality is the number of sets that share an average segment.
     """
-    shared = _shared_entries(_entries(suspects, similarity, depth=1))
+    shared = _shared_entries(_entries(suspects, similarity, depth=1), census)
     plain = _candidates(shared, depth=1)
     crowded = materialize(suspects.join(plain.where("is_crowded"), "node", "left_semi"))
     ties = plain.where("NOT is_crowded")
     if not crowded.isEmpty():
-        neighbours = _shared_entries(_entries(crowded, similarity, depth=2))
+        neighbours = _shared_entries(_entries(crowded, similarity, depth=2), census)
         ties = ties.union(_candidates(neighbours, depth=2))
     ties = ties.selectExpr("greatest(node, head) AS node", "least(node, head) AS parent")
     roots = component_roots(ties.where("parent < node").distinct())
