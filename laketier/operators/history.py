@@ -17,7 +17,7 @@ from laketier.operators.merge import incoming, merge, unmatched, update_matched
 from laketier.operators.skew import lookup, sparse_lookup
 from laketier.operators.time_filter import covering
 from laketier.operators.timeline import Timeline
-from laketier.sizing import is_small
+from laketier.sizing import dwarfs, is_small
 from laketier.sources.scratch import settle
 
 # The batch whose arrival ended a version; null if something else ended it.
@@ -269,17 +269,17 @@ def replay_log(
     The ``reached`` versions stand in for the earlier rows that opened them. Any other earlier row
     can open a version only if a ``fresh`` row comes right before it. So earlier rows are read just
     from each fresh row that falls into a stored version up to its key's next row. For a batch that
-    is newer than the whole log, those are none.
+    is newer than the whole log, those are none. A log not much larger than it is read whole.
     """
+    if not dwarfs(earlier, fresh):
+        return fresh.unionByName(earlier)
     time, openers = order[0], reached.select(*fresh.columns)
-    if not is_small(earlier):
-        both = stacked([openers.withColumn("_opens", F.lit(True)), fresh])
-        placed = Timeline.of(both, keys, order).following("_next", time).max_before("_in", "_opens")
-        until = F.coalesce("_next", F.expr(_END_OF_TIME))
-        gaps = placed.rows().where("_opens IS NULL AND _in").withColumn("_until", until)
-        earlier = earlier.where(covering(gaps, time, "_until"))
+    both = stacked([openers.withColumn("_opens", F.lit(True)), fresh])
+    placed = Timeline.of(both, keys, order).following("_next", time).max_before("_in", "_opens")
+    until = F.coalesce("_next", F.expr(_END_OF_TIME))
+    gaps = placed.rows().where("_opens IS NULL AND _in").withColumn("_until", until)
     # An opener that comes twice folds into itself.
-    return stacked([openers, fresh, earlier])
+    return stacked([openers, fresh, earlier.where(covering(gaps, time, "_until"))])
 
 
 def _is_reached(dimension: Dimension) -> Column:

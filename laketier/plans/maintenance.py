@@ -48,7 +48,8 @@ def compact(table: Table, sizes: FileSizes = FileSizes(), at_least: int = 2) ->
     """
     if table.version().file_count < at_least:
         return False
-    groups = _groups(small_files(table, sizes))
+    is_split = bool(table.split_by or table.version().split_by)
+    groups = _groups(small_files(table, sizes), is_split)
     return any([_merge_files(table, files, sizes) for files in groups if len(files) >= at_least])
 
 
@@ -96,9 +97,9 @@ def maintain_all(
     return [path for table in tables for path in expire_versions(table, retention, on_expired)]
 
 
-def _groups(files: DataFrame) -> Iterator[dict[str, int]]:
+def _groups(files: DataFrame, is_split: bool) -> Iterator[dict[str, int]]:
     """Paths and sizes of up to ``FILES_PER_REWRITE`` files with one split value, oldest first."""
-    split = F.regexp_extract("file_path", r"/split=([^/]*)/[^/]*$", 1)
+    split = F.regexp_extract("file_path", r"/split=([^/]*)/[^/]*$", 1) if is_split else F.lit("")
     listing = files.select(split.alias("split"), "file_path", "size_bytes")
     while True:
         page = listing.orderBy("split", "file_path").take(FILES_PER_REWRITE)
@@ -132,13 +133,11 @@ def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes)
     keys = table.sorted_by or table.version().sorted_by
 
     def verify(listing: DataFrame) -> None:
-        count, total, largest = listing.selectExpr(
-            "count(*)", "sum(size_bytes)", "max(size_bytes)"
-        ).first()
-        if count and largest > sizes.largest:
-            raise _Missized(_files_for(largest * file_count, sizes))
-        if count and count > total // sizes.small + 1:
-            raise _Missized(_files_for(total, sizes))
+        written = [size for (size,) in listing.select("size_bytes").collect()]
+        if max(written, default=0) > sizes.largest:
+            raise _Missized(_files_for(max(written) * file_count, sizes))
+        if len(written) > sum(written) // sizes.small + 1 and not table.rows_per_file:
+            raise _Missized(_files_for(sum(written), sizes))
 
     def lay_out(rows: DataFrame) -> DataFrame:
         if file_count == 1:
