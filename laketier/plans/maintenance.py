@@ -130,7 +130,8 @@ def _files_for(total_bytes: int, sizes: FileSizes) -> int:
 
 
 def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes) -> None:
-    keys = table.sorted_by or table.version().sorted_by
+    version = table.version()
+    keys = [key for key in table.sorted_by or version.sorted_by if key in version.schema.names]
 
     def verify(listing: DataFrame) -> None:
         written = [size for (size,) in listing.select("size_bytes").collect()]
