@@ -43,6 +43,7 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in
 class Element:
     """An element with its ``children``, which are elements and decoded text, in page order.
 
+    ``chars`` counts the text of the whole subtree, and ``own_chars`` that of the element itself.
     ``digest`` covers the names and text of the subtree. Attributes are left out, so a menu keeps
     its digest whichever of its entries is marked as current.
     """
@@ -51,7 +52,7 @@ class Element:
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.block = self if parent is None or tag in BLOCKS else parent.block
         self.children: list[Element | str] = []
-        self.chars = self.link_chars = self.links = self.digest = 0
+        self.chars = self.own_chars = self.link_chars = self.links = self.digest = 0
         self.holds_title = tag in ("h1", "main")
         self.is_deleted = False
 
@@ -89,6 +90,7 @@ class Element:
             if isinstance(child, str):
                 if text := " ".join(child.split()):
                     self.chars += len(text)
+                    self.own_chars += len(text)
                     parts.append(text)
             elif child.chars:
                 self.chars += child.chars

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from laketier.llm.frames import Columns, on_all_cores, stored, text_function, unpacked
-from laketier.llm.html_tree import CONTAINERS, LISTS, PROSE, Element, parse
+from laketier.llm.html_tree import CONTAINERS, PROSE, Element, parse
 from laketier.operators.skew import lookup
 from laketier.sources.scratch import materialize
 
@@ -33,6 +33,8 @@ FURNITURE_WORDS = set(
     "reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as "has-comments" say what an element has, not what it is.
+_QUALIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z][a-z0-9]*")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none""", re.IGNORECASE)
 
@@ -118,14 +120,16 @@ def _without_furniture(root: Element) -> Element:
 def _main_text(root: Element, template: Mapping[int, float], prose_share: float) -> str:
     parts = _article(_without_furniture(root), template)
     size = sum(part.chars for part in parts)
-    for part in parts:
-        for element in part.kept():
-            if element.block is element and element is not part and not element.holds_title:
-                # The bulk of an article is treated as prose: where it recurs, it is a copy.
-                is_minor = 2 * element.chars < size
-                least_share = 0 if is_minor and element.tag in CONTAINERS else prose_share
-                recurs = template.get(element.digest, -1) >= least_share
-                element.is_deleted = recurs or (is_minor and _is_link_list(element))
+    below = (element for part in parts for element in part.kept() if element is not part)
+    blocks = [one for one in below if one.block is one and one.chars and not one.holds_title]
+    # If every block recurs, the article is a copy, and only what recurs more often is template.
+    bodies = [part for part in parts if part.own_chars]
+    copied = min((template.get(block.digest, 0) for block in blocks + bodies), default=0)
+    for block in blocks:
+        share, is_minor = template.get(block.digest, 0), 2 * block.chars < size
+        is_box = is_minor and block.tag in CONTAINERS
+        recurs = share > copied and (is_box or share >= prose_share)
+        block.is_deleted = recurs or (is_minor and _is_link_list(block))
     return " ".join(filter(None, (part.text() for part in parts)))
 
 
@@ -134,7 +138,7 @@ def _is_furniture(element: Element, root: Element) -> bool:
     if element.holds_title and 2 * element.plain_chars > root.plain_chars:
         return False
     names = " ".join(_NAMES.findall(element.attributes)) if element.attributes else ""
-    words = {word.lower() for word in _NAME_WORDS.findall(names)} if names else set()
+    words = {word.lower() for word in _NAME_WORDS.findall(_QUALIFIER.sub("", names))}
     if element.tag == "header" or "header" in words:
         heads_article = element.parent.block.tag in ("article", "main")
         return not (heads_article or words & {"article", "entry", "post", "story"})
@@ -155,10 +159,15 @@ def _article(root: Element, template: Collection[int]) -> list[Element]:
     elements = [element for element in scope.kept() if element.chars]
     titles = [element for element in elements if element.tag == "h1"]
     title = min(titles, key=lambda heading: heading.digest in template, default=None)
-    if articles := [element for element in elements if element.tag == "article"]:
-        best = max(articles, key=lambda one: (one.holds_title, one.plain_chars))
+    articles = (element for element in elements if element.tag == "article")
+    best = max(articles, key=lambda one: (one.holds_title, one.plain_chars), default=None)
+    if best and best.holds_title:
+        return [best]
+    scores = _prose_scores(elements, title, template)
+    # An article element without the title may be a mere teaser.
+    if best and 2 * best.plain_chars >= max(scores.values(), default=0):
         parts = {best}
-    elif scores := _prose_scores(elements, title, template):
+    elif scores:
         best = max(scores, key=scores.get)
         # An article can be spread over like containers, with headings or a lead between them.
         alike = {one for one in scores if _kind(one) == _kind(best)}
@@ -193,11 +202,10 @@ def _prose_scores(
         home = homes[element] = element if is_home else homes[element.parent]
         if element is title:
             before_title = len(scores) - (home in scores)
-        elif element.plain_chars:
-            chars = sum(len(child.strip()) for child in element.children if isinstance(child, str))
-            weight = 1 if element.block.tag in PROSE | LISTS else 0.5
-            if chars:
-                scores[home] += chars * (0.01 if element.block.digest in template else weight)
+        elif element.plain_chars and element.own_chars:
+            weight = 0.5 if element.block.tag in CONTAINERS else 1
+            is_own = element.block.digest not in template
+            scores[home] += element.own_chars * (weight if is_own else 0.01)
     return {
         home: score / (1 + abs(place - before_title)) if title else score
         for place, (home, score) in enumerate(scores.items())

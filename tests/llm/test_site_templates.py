@@ -57,6 +57,12 @@ def test_copied_articles_and_quoted_paragraphs_are_not_a_template(spark):
     assert extracted(spark, pages) == [" ".join(article) for article in articles]
 
 
+def test_one_article_on_all_pages_of_a_host_stays(spark):
+    article = "<article><h1>T</h1><p>one</p><div>two</div></article>"
+    pages = [("http://a.example", f"<div>visit {number}</div>{article}") for number in range(5)]
+    assert extracted(spark, pages) == ["T one two"] * 5
+
+
 @pytest.mark.parametrize(
     "layout",
     [
@@ -68,8 +74,10 @@ def test_copied_articles_and_quoted_paragraphs_are_not_a_template(spark):
         "<div class=a><a>Home</a> <a>News</a></div><div class=b><h1>T</h1>{}"
         "<ul><li><a>More</a><li><a>Next</a></ul></div><div class=c><div><p>{}</div></div>",
         "<div><h2>T</h2><div id=p1>{}</div></div><div><div><a>{}</a></div></div>",
+        "<article><p>Teaser</article><div class='post has-comments'><h1>T</h1>{}</div>"
+        "<div class=comments><p>{}</div>",
     ],
-    ids=["semantic", "named", "anonymous", "lead"],
+    ids=["semantic", "named", "anonymous", "lead", "teaser"],
 )
 def test_a_single_page_is_judged_by_its_markup(spark, layout):
     random = Random(3)
