@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from laketier.functions.columns import any_of
 from laketier.llm.arrays import runs
 from laketier.operators.key_filter import sift
 from laketier.operators.skew import join_on
@@ -170,9 +171,15 @@ def training_sample(
         sizes = materialize(examples.where(F.isnotnull("label")).select(*keys, "n"))
         totals = dict(sizes.groupBy("label").count().collect())
         allowance = max_bytes // max(len(totals), 1)
-        draw = Window.partitionBy("label").orderBy(F.xxhash64(*ROW_KEY))
+        # Only about twice the rows that are wanted of a label are ranked, however many it has.
+        luck = F.shiftrightunsigned(F.xxhash64(*ROW_KEY), 11) / 2**53
+        is_lucky = any_of(
+            (F.col("label") == label) & (luck < 2 * (rows_per_label + 10) / total)
+            for label, total in totals.items()
+        )
+        draw = Window.partitionBy("label").orderBy(luck)
         drawn = (
-            sizes.where(F.col("n") <= allowance)
+            sizes.where(is_lucky & (F.col("n") <= allowance))
             .distinct()
             .withColumn("place", F.row_number().over(draw))
             .where(F.col("place") <= rows_per_label)
