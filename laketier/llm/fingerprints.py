@@ -7,6 +7,7 @@ a hash only if they share the picks and their order, so unlike plain MinHash it
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from laketier.llm.arrays import combine, mix, over_windows, ranges, runs
-from laketier.llm.frames import Columns, text_function
+from laketier.llm.frames import Columns, clean_text, text_function
 
 # A fingerprint has this many hexadecimal digits per permutation.
 _DIGITS = 8
@@ -35,11 +36,17 @@ class OrderMinHash:
 
     def fingerprint(self, text: Column | str = "text") -> Column:
         """The whole text's fingerprint in hexadecimal. Null and empty texts share one."""
+        return self.fingerprints(text)[0]
 
-        def sign_all(texts: pa.Array) -> Columns:
-            return [list(map(self.sign, texts.to_pylist()))]
+    def fingerprints(self, text: Column | str, *others: Column | str) -> Column:
+        """An array with the fingerprints of several columns. Equal texts nearby are signed once."""
 
-        return text_function(sign_all, "digits string")(text)["digits"]
+        def sign_all(*columns: pa.Array) -> Columns:
+            sign, rows = cache(self.sign), zip(*(one.to_pylist() for one in columns), strict=True)
+            return [[list(map(sign, row)) for row in rows]]
+
+        signed = text_function(sign_all, "digits array<string>")
+        return signed(text, *map(clean_text, others))["digits"]
 
     def likeness(self, one: Column, other: Column) -> Column:
         """From 0 to 1: an estimate of the share of k-mers that both texts have, in like order.
