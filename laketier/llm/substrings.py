@@ -148,7 +148,7 @@ def _pieces(
     )
     homes = materialize(homes.where("recurs").drop("recurs"))
     hit = F.struct("first", "windows", "home", F.expr("home = place AS is_reference"))
-    hits = join_findings(anchors, homes, "inner", ["anchor"]).groupBy(*_PASSAGE_KEY)
+    hits = anchors.join(homes, "anchor").groupBy(*_PASSAGE_KEY)
     hits = materialize(hits.agg(F.array_sort(F.collect_set(hit)).alias("hits")))
 
     def pieces(batch: pa.RecordBatch) -> Columns:
