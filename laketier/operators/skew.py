@@ -1,6 +1,8 @@
 """Detection of hot keys, and joins that no single key can overload."""
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,9 @@ from laketier.sizing import (
 
 # A key on the threshold of being hot shows up this many times in the sample.
 SAMPLES_PER_TASK = 16
-# Any further key holds under a thousandth of the rows and takes the ordinary route.
-MAX_HOT_KEYS = 1_000
+# So many hot keys are spread, or as many as a shuffle has partitions if that is more. Any further
+# key therefore has fewer rows than an average partition, and takes the ordinary route.
+SPREAD_KEYS = 1_000
 
 
 def sample_keys(rows: DataFrame, keys: Sequence[str], *columns: Column) -> DataFrame:
@@ -31,12 +34,25 @@ def sample_keys(rows: DataFrame, keys: Sequence[str], *columns: Column) -> DataF
 def frequent_keys(sample: DataFrame) -> dict[int, int]:
     """The hashes of the hot keys in a ``sample_keys`` sample, and how often each was drawn."""
     counts = sample.groupBy("key").count().where(f"count >= {SAMPLES_PER_TASK}")
-    return dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    most = max(SPREAD_KEYS, shuffle_width(sample.sparkSession))
+    return dict(counts.orderBy(F.desc("count")).take(most))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Collection[int]:
-    """The hashes of the keys that have too many rows for one task."""
-    return () if is_small(rows) else frequent_keys(sample_keys(rows, keys))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The ``frequent_keys`` of ``rows``: those that have too many rows for one task."""
+    return {} if is_small(rows) else frequent_keys(sample_keys(rows, keys))
+
+
+def salt_count(key_hash: Column, hot: Mapping[int, int], most: int) -> Column:
+    """Over how many tasks a key is spread: at least twice as many as it fills, up to ``most``.
+
+    Counts are powers of four, so that a row is looked up in a few sets, however many keys are hot.
+    """
+    tiers: dict[int, list[int]] = defaultdict(list)
+    for key, drawn in hot.items():
+        tiers[min(most, 4 ** ceil(log(2 * drawn / SAMPLES_PER_TASK, 4)))].append(key)
+    counts = (F.when(key_hash.isin(keys), count) for count, keys in tiers.items())
+    return F.coalesce(*counts, F.lit(1))
 
 
 def lookup(
@@ -56,7 +72,7 @@ def lookup(
         return join_on(rows, table, keys, how, nulls_match)
     # Equal numbers of different widths hash differently, so both sides hash the same types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salts = F.when(key_hash.isin(*hot), shuffle_width(rows.sparkSession)).otherwise(1)
+    salts = salt_count(key_hash, hot, shuffle_width(rows.sparkSession))
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, replicated, [*keys, "_salt"], how, nulls_match).drop("_salt")

@@ -20,7 +20,7 @@ from laketier.functions.columns import text_last
 from laketier.operators import skew
 from laketier.sizing import is_small, shuffle_width
 
-# With skew.MAX_HOT_KEYS, this bounds the rows of the summaries that are broadcast.
+# With the number of keys that are spread, this bounds the rows of the summaries that are broadcast.
 MAX_CUTS = 8_192
 _IS_HOT, _SEGMENT = "_is_hot", "_segment"
 

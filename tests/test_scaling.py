@@ -13,7 +13,7 @@ from laketier.operators.identity import resolve_entities
 from laketier.operators.key_filter import sift
 from laketier.operators.marks import MARKS_PER_FILTER, Marks
 from laketier.operators.merge import upsert
-from laketier.operators.skew import lookup
+from laketier.operators.skew import hot_keys, lookup, salt_count
 from laketier.operators.timeline import Timeline
 from laketier.queries.recordings import read_table
 from laketier.sizing import PRUNE_RATIO
@@ -66,6 +66,16 @@ def test_a_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
     assert joined.where("name = string(key)").count() == joined.count() == ROWS
 
 
+def test_every_key_that_outweighs_a_partition_is_salted_by_its_size(
+    spark, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("laketier.operators.skew.SPREAD_KEYS", 1)
+    sizes = {1: 3, 2: 20, 3: 100, 4: 2_000}
+    rows = frame(spark, "key int", [(key,) for key, size in sizes.items() for _ in range(size)])
+    salts = salt_count(F.xxhash64("key"), hot_keys(rows, ["key"]), most=200)
+    assert tuples(rows.select("key", salts).distinct()) == [(1, 1), (2, 4), (3, 16), (4, 200)]
+
+
 @pytest.mark.parametrize("prune_ratio", ["0", "1000000"], ids=["small batch", "large batch"])
 @pytest.mark.parametrize("key", [7, None])
 def test_a_merge_spreads_a_key_that_crowds_its_target(spark, skewed, as_if_large, key, prune_ratio):
