@@ -32,6 +32,7 @@ _EVENT_TASKS = {
     "all": EventJob.run,
     "ingest": EventJob.ingest,
     "deduplicate": EventJob.deduplicate,
+    "resynchronize": EventJob.resynchronize,
     "history": EventJob.update_history,
     "summary": EventJob.publish_summary,
 }

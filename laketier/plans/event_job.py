@@ -109,6 +109,11 @@ class EventJob:
         if self.bronze.exists():
             self._bronze_follower.drain(self._first_arrivals())
 
+    def resynchronize(self) -> None:
+        """``deduplicate`` all of bronze, for when appends expired before silver had seen them."""
+        if self.bronze.exists():
+            self._bronze_follower.resynchronize(self._first_arrivals())
+
     def update_history(self) -> None:
         """Merge the new events of silver into the history, putting late ones in their place."""
         if not self.silver.exists():

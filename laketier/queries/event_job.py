@@ -1,5 +1,7 @@
 """The event job and its tasks, over a recorded feed of event files."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from laketier.operators.aggregates import daily_counts
 from laketier.operators.dedup import first_per_key
 from laketier.operators.skew import join_on, lookup
 from laketier.plans.event_job import EventJob, current_counts
+from laketier.plans.maintenance import maintain
 from laketier.queries.recordings import (
     CUTOFFS,
     DELIVERY_SQL,
@@ -58,8 +61,24 @@ def event_dedup_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in periods(_as_bronze(events), "landed_at"):
         job.bronze.append(delivery)
         job.deduplicate()
-    delivery_no = period_number("landed_at", CUTOFFS).alias("delivery")
-    return job.silver.read().select(*job.spec.identity, delivery_no, "row_id", "id", "name", "hash")
+    return _silver_events(job)
+
+
+def follower_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same silver, when bronze compacts and expires the second delivery before it is followed.
+
+    Silver catches up from a snapshot of bronze, and then follows the third delivery as usual.
+    """
+    job, events = _job_and_events(spark, data_dir)
+    first, missed, last = periods(_as_bronze(events), "landed_at")
+    job.bronze.append(first)
+    job.deduplicate()
+    job.bronze.append(missed)
+    maintain(job.bronze, retention=timedelta())
+    job.resynchronize()
+    job.bronze.append(last)
+    job.deduplicate()
+    return _silver_events(job)
 
 
 SILVER_EVENTS_SQL = f"""
@@ -201,3 +220,8 @@ def _job_and_events(spark: SparkSession, data_dir: str) -> tuple[EventJob, DataF
 
 def _as_bronze(events: DataFrame) -> DataFrame:
     return events.withColumnRenamed("file_name", "source_file")
+
+
+def _silver_events(job: EventJob) -> DataFrame:
+    delivery_no = period_number("landed_at", CUTOFFS).alias("delivery")
+    return job.silver.read().select(*job.spec.identity, delivery_no, "row_id", "id", "name", "hash")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from laketier.sources.files import Location
+from laketier.sources.scratch import scratch_scope
 from laketier.sources.table import Batch, Table
 from laketier.streaming import landing
 from laketier.streaming.feed import Feed, Handler
@@ -16,13 +17,14 @@ class Follower:
 
     A backlog is cut into batches between appends, never within one, so rows that were appended
     together are judged together. A follower that has fallen behind the table's retention raises
-    ``LookupError`` rather than skip the rows that it missed.
+    ``LookupError`` rather than skip the rows that it missed, until it is resynchronized.
     """
 
     def __init__(self, table: Table, checkpoint: str):
         self.table = table
         self.checkpoint = checkpoint
         self._positions = Location(table.spark, checkpoint) / "positions"
+        self._snapshots = Location(table.spark, checkpoint) / "snapshots"
 
     def drain(self, handler: Handler) -> None:
         """Work off what has been appended since the checkpoint was last used, then stop."""
@@ -32,6 +34,18 @@ class Follower:
         """Keep looking for appends at an interval, until the returned query is stopped."""
         return self._feed().start(self._in_whole_appends(handler), self.checkpoint, every)
 
+    def resynchronize(self, handler: Handler) -> None:
+        """Hand over all rows that the table has now, and follow only later appends from then on.
+
+        The handler must be one that recognizes the rows it has had, such as ``first_arrivals``.
+        The follower must not be running. If this is interrupted, it can be repeated.
+        """
+        version = self.table.version()
+        batch = Batch(f"snapshot of {version.table_id}", version.number)
+        with scratch_scope():
+            handler(self.table.read(version.number), batch)
+        (self._snapshots / str(version.number)).make_folder()
+
     def _feed(self) -> Feed:
         last_batch = max(map(int, self._positions.names()), default=-1)
         self.table.require_appends(self._position(last_batch))
@@ -42,15 +56,14 @@ class Follower:
             # At most FILES_PER_BATCH numbers.
             listed = [number for (number,) in numbers.collect()]
             after = self._position(batch.number - 1)
-            until = max(after, *listed)
+            until = max([after, *listed])
             handler(self.table.read_appended(after, until), batch)
             (self._positions / str(batch.number) / str(until)).make_folder()
 
         return handle
 
     def _position(self, batch_number: int) -> int:
-        """The last append that the batches up to this one have handled; 0 if none is on record."""
-        for number in (batch_number, batch_number - 1):
-            if recorded := (self._positions / str(number)).names():
-                return int(recorded[0])
-        return 0
+        """The last version that a snapshot or the batches up to this one have handled, or 0."""
+        recorded = (self._positions / str(batch_number)).names()
+        recorded = recorded or (self._positions / str(batch_number - 1)).names()
+        return max(map(int, [*recorded, *self._snapshots.names()]), default=0)

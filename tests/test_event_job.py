@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laketier.operators import history
 from laketier.plans.event_job import EventJob, EventSpec
+from laketier.plans.maintenance import maintain
 from laketier.streaming import handlers
 from laketier.streaming.dedup import drop_recent_repeats
 from laketier.streaming.feed import Feed
@@ -35,6 +36,23 @@ def land(tmp_path):
     return lambda name, *rows: land_parquet(tmp_path / "landing" / name, EVENTS, rows)
 
 
+def test_silver_catches_up_on_appends_that_expired_unseen(job, land, either_size):
+    land("first", event(1, "A"))
+    job.run()
+    land("missed", event(1, "ignored copy"), event(2, "B"))
+    job.ingest()
+    maintain(job.bronze, retention=timedelta())
+    with pytest.raises(LookupError):
+        job.run()
+
+    for _ in range(2):
+        job.resynchronize()
+    land("later", event(2, "ignored copy"), event(3, "C"))
+    job.run()
+    assert tuples(job.silver.read(), "hash") == [("A",), ("B",), ("C",)]
+    assert versions(job) == [(1, 2, "A"), (2, 3, "B"), (3, None, "C")]
+
+
 def test_a_late_event_splits_a_version_until_it_is_withdrawn(job, land, either_size):
     land("first", event(1, "A"), event(5, "A"), event(7, "C"))
     job.run()
