@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketier.functions.columns import all_present
-from laketier.functions.shapes import stacked
+from laketier.functions.columns import all_present, quoted
+from laketier.functions.shapes import aligned, stacked
 from laketier.operators.dedup import last_per_key
 from laketier.operators.merge import INSERTED_BY, UPDATED_BY, merge_action, upsert
 from laketier.operators.skew import join_on, narrowed, with_key_in
@@ -52,6 +52,21 @@ def feed_between(
     return _images(before.join(after, list(keys), "full"), keys)
 
 
+def feed_of_replacement(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``feed_between``, with whole rows as images, in the columns of both states.
+
+    Rows with a null key cannot be paired, so those that differ are deleted and inserted.
+    """
+    schema = stacked([old, new]).schema
+    old, new, has_key = aligned(old, schema), aligned(new, schema), all_present(keys)
+    values = [quoted(name) for name in schema.names if name not in keys]
+    keyed = feed_between(old.where(has_key), new.where(has_key), keys, values)
+    old, new = old.where(~has_key), new.where(~has_key)
+    deleted = old.exceptAll(new).withColumn("change_type", F.lit(DELETE))
+    inserted = new.exceptAll(old).withColumn("change_type", F.lit(INSERT))
+    return stacked([keyed, deleted, inserted])
+
+
 def feed_of_upsert(
     table: DataFrame, source: DataFrame, keys: Sequence[str], update_if: Column | None = None
 ) -> DataFrame:

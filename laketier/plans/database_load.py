@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from laketier.functions.clock import Clock, instant, utc_now
 from laketier.functions.columns import all_present, packed
-from laketier.operators.change_feed import feed_of_upsert
+from laketier.operators.change_feed import feed_of_replacement, feed_of_upsert
 from laketier.operators.dedup import reduce_changes
 from laketier.operators.file_listing import RETENTION
 from laketier.operators.marks import SOURCE_TABLE
@@ -32,6 +32,8 @@ from laketier.sources.table import Batch, Table, Transform
 
 # The writer name under which bronze remembers how far it has read raw.
 _RAW_VERSION = "raw_version"
+# The writer name under which layers and their feeds count the rebuilds that were published.
+_REBUILD = "rebuild"
 
 
 class Stage(IntEnum):
@@ -69,7 +71,7 @@ class LoadSpec:
     A record is identified by its source table and ``keys``; of its versions the newest is the last
     by ``watermark``, then ``tie_breakers``. Only records that pass ``rules`` reach silver, through
     ``refine``. ``summarize`` makes gold out of silver. A load may end early, at ``last_stage``.
-    With ``capture_changes``, bronze and silver publish every insert and update to a feed.
+    With ``capture_changes``, bronze and silver publish every change of their rows to a feed.
     """
 
     keys: Sequence[str]
@@ -148,39 +150,58 @@ class DatabaseLoad:
         """Finish and log the last run, if it landed its rows but never came to its end."""
         self._resume(source, self.log.last_attempt(source.tables()))
 
-    def changes(self, layer: Table, from_run: int = 1) -> DataFrame:
-        """The captured feed of ``bronze`` or ``silver``; ``commit_version`` is the run's number."""
-        return self.feeds[layer].read().where(F.col("commit_version") >= from_run)
+    def changes(self, layer: Table, from_version: int = 1) -> DataFrame:
+        """The feed of ``bronze`` or ``silver``. Its ``commit_version`` counts runs and rebuilds."""
+        return self.feeds[layer].read().where(F.col("commit_version") >= from_version)
 
     def rebuild(self) -> None:
         """Replace bronze, silver and gold by what all runs in raw give under this load's spec.
 
         The source is not read, and raw and the marks stay as they are. A rebuild can be repeated.
+        With ``capture_changes``, the rows that it alters are published as a version of their own.
+        The last run must then have reached silver, and the next finishes an interrupted rebuild.
         """
-        if self.spec.capture_changes:
-            raise ValueError("a rebuild would leave the change feeds behind their layers")
-        run = Batch(RUN, self.raw.last_batch(RUN))
+        progress = {
+            self.bronze: Batch(_RAW_VERSION, self.raw.version().number),
+            self.silver: Batch(RUN, self.raw.last_batch(RUN)),
+        }
+        if self.spec.capture_changes and not self.silver.has(progress[self.silver]):
+            raise ValueError("the last run has not published its changes; resume it first")
         with scratch_scope():
             offers = settle(self._offers_of_all_runs())
             bronze = reduce_changes(offers, self._keys, ["run_no"])
             silver = reduce_changes(offers.where("is_valid"), self._keys, ["run_no"])
-            for layer, rows, batch in (
-                (self.bronze, bronze, Batch(_RAW_VERSION, self.raw.version().number)),
-                (self.silver, self._refined(silver), run),
-            ):
-                layer.replace(in_key_ranges(rows, self._keys), None if layer.has(batch) else batch)
+            for layer, rows in ((self.bronze, bronze), (self.silver, self._refined(silver))):
+                batch = None if layer.has(progress[layer]) else progress[layer]
+                if self.spec.capture_changes:
+                    rows = settle(rows)
+                    batch = self._publish_rebuild(layer, rows)
+                layer.replace(in_key_ranges(rows, self._keys), batch)
         if self.spec.summarize:
             self.gold.replace(self.spec.summarize(self.silver.read()))
 
+    def _publish_rebuild(self, layer: Table, rows: DataFrame) -> Batch:
+        """Silver is replaced last, so a repeated attempt gets the number of the interrupted one."""
+        rebuild = Batch(_REBUILD, self.silver.last_batch(_REBUILD) + 1)
+        version = F.lit(self.silver.last_batch(RUN) + rebuild.number)
+        feed = feed_of_replacement(layer.read(), rows, self._keys)
+        self.feeds[layer].append(feed.withColumn("commit_version", version), rebuild)
+        return rebuild
+
     def _resume(
         self, source: Source, last: Row | None, before_stage: BeforeStage | None = None
     ) -> None:
-        """A killed process logs nothing, so raw is asked which run was the last to start."""
+        """A killed process logs nothing, so the tables are asked what was the last to start."""
+        if self.spec.capture_changes and self._is_half_rebuilt():
+            self.rebuild()
         landed = self.raw.last_batch(RUN)
         succeeded = 0 if last is None else last.run_no - (last.status == FAILED)
         if landed > succeeded:
             self._attempt(source, landed, last, before_stage)
 
+    def _is_half_rebuilt(self) -> bool:
+        return self.feeds[self.bronze].last_batch(_REBUILD) > self.silver.last_batch(_REBUILD)
+
     def _attempt(
         self, source: Source, number: int, last: Row | None, before_stage: BeforeStage | None
     ) -> Run:
@@ -244,7 +265,8 @@ class DatabaseLoad:
                 rows = settle(rows)
                 stored = layer.read() if layer.exists() else rows.limit(0)
                 feed = feed_of_upsert(stored, rows, self._keys, update_if)
-                numbered = feed.withColumn("commit_version", F.lit(run.number))
+                version = F.lit(run.number + layer.last_batch(_REBUILD))
+                numbered = feed.withColumn("commit_version", version)
                 self.feeds[layer].append(numbered, Batch(RUN, run.number))
             merge = partial(upsert, keys=self._keys, evolve=True, update_if=update_if)
             merge_into(layer, rows, self._keys, merge, batch)

@@ -302,6 +302,30 @@ SELECT source_table, some_dimension_column,
 FROM both_silvers GROUP BY ALL"""
 
 
+def rebuild_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What silver publishes when three runs without rules are rebuilt under the usual ones."""
+    spec = replace(RECORD_LOAD, capture_changes=True, last_stage=Stage.SILVER)
+    lenient = _load_month(spark, data_dir, replace(spec, rules={}))
+    strict = DatabaseLoad(spark, lenient.paths, spec, lenient.clock)
+    strict.rebuild()
+    changes = strict.changes(strict.silver, from_version=len(RUN_TIMES) + 1)
+    return changes.select("commit_version", "change_type", "change_id", *RECORD_COLUMNS)
+
+
+RESTATED_SILVER_SQL = f"""{THREE_RUN_LAYERS_SQL},
+lenient AS (
+    FROM newest QUALIFY id IS NULL OR run_no = max(run_no) OVER (PARTITION BY source_table, id)),
+differing AS (
+    SELECT *, true AS is_old FROM (FROM lenient EXCEPT ALL FROM silver)
+    UNION ALL SELECT *, false FROM (FROM silver EXCEPT ALL FROM lenient))
+SELECT 4 AS commit_version,
+       IF(count(id) OVER (PARTITION BY source_table, id) = 2,
+          IF(is_old, 'update_preimage', 'update_postimage'),
+          IF(is_old, 'delete', 'insert')) AS change_type,
+       change_id, {RECORD_COLUMNS_SQL}
+FROM differing"""
+
+
 def extract_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer when runs read 48 hours behind their marks, flagging the rows that saves."""
     raw = _extract_month(spark, data_dir, replace(RECORD_LOAD, lookback=timedelta(hours=48)))

@@ -188,7 +188,7 @@ def test_a_retried_run_publishes_its_changes_once_and_an_idle_run_none(spark, tm
         load.run(source(spark, FIRST + SECOND))
     load = open_load(spark, tmp_path, spec)
     load.run(source(spark, FIRST + SECOND))
-    changes = load.changes(load.silver, from_run=2)
+    changes = load.changes(load.silver, from_version=2)
     assert tuples(changes, "commit_version", "change_type", "amount") == [
         (2, "insert", 32),
         (2, "insert", 64),
@@ -208,3 +208,32 @@ def test_a_rebuild_applies_new_rules_to_all_runs_and_the_next_run_continues(spar
     assert tuples(load.gold.read()) == [(2 + 4 + 16 + 32 + 64,)]
     load.run(source(spark, FIRST + SECOND + [("a", 9, day(9), 256)]))
     assert tuples(load.gold.read()) == [(2 + 4 + 16 + 32 + 64 + 256,)]
+
+
+def test_an_interrupted_rebuild_is_finished_and_publishes_its_changes_once(spark, tmp_path):
+    spec = replace(SPEC, capture_changes=True, last_stage=Stage.SILVER)
+    second = FIRST + SECOND + [("a", 7, day(3), -7)] + [("a", None, day(3), -5)] * 2
+    for rows in (FIRST, second):
+        open_load(spark, tmp_path, replace(spec, rules={})).run(source(spark, rows))
+    load = open_load(spark, tmp_path, spec)
+    load.silver.replace = crash
+    with pytest.raises(Crash):
+        load.rebuild()
+    load = open_load(spark, tmp_path, spec)
+    load.run(source(spark, second + [("a", 9, day(9), 256)]))
+    changes = load.changes(load.silver, from_version=3)
+    assert tuples(changes, "commit_version", "change_type", "amount") == [
+        (3, "delete", -7),
+        (3, "delete", -5),
+        (3, "delete", -5),
+        (3, "update_postimage", 2),
+        (3, "update_preimage", -1),
+        (4, "insert", 256),
+    ]
+
+
+def test_a_rebuild_does_not_overtake_a_run_that_has_yet_to_publish(spark, tmp_path):
+    load = open_load(spark, tmp_path, replace(SPEC, capture_changes=True))
+    load.extraction.run(source(spark, FIRST))
+    with pytest.raises(ValueError, match="resume"):
+        load.rebuild()
