@@ -49,6 +49,7 @@ EXPECTED = {
     load_audits.load_volume_forecast: load_audits.ACTUAL_AND_MEAN_VOLUMES_SQL,
     event_job.event_ingest_to_bronze: event_job.BRONZE_EVENTS_SQL,
     event_job.event_dedup_to_silver: event_job.SILVER_EVENTS_SQL,
+    event_job.follower_catch_up: event_job.SILVER_EVENTS_SQL,
     event_job.event_history_to_gold: event_job.EVENT_HISTORY_SQL,
     event_job.daily_summary: event_job.STORED_CURRENT_COUNTS_SQL,
     event_job.daily_event_job: event_job.CURRENT_VERSION_COUNTS_SQL,
@@ -114,6 +115,7 @@ EXPECTED = {
     maintenance.storage_health_report: maintenance.STORAGE_HEALTH_SQL,
     database_load.incremental_load_change_feed: database_load.LAYER_CHANGES_SQL,
     database_load.rebuild_layers_from_raw: database_load.RESTATED_GOLD_SQL,
+    database_load.rebuild_change_feed: database_load.RESTATED_SILVER_SQL,
     event_job.event_history_after_rollback: event_job.HISTORY_WITHOUT_BAD_DELIVERIES_SQL,
     merges.merge_small_batch: merges.RECORDS_AFTER_ONE_DAY_SQL,
     text_feeds.drift_add_columns_json: text_feeds.ADDED_JSON_VALUES_SQL,
