@@ -13,7 +13,8 @@ set meets all of its partners if it spends ``needed`` probes, up to two per segm
 3. Probed lists are not expanded into pairs. They tie their members into clusters of candidates.
 4. Clusters are verified on the texts, in blocks of bounded size. Each block gets the cluster's most
    central set as a hub, and sets that reach the hub need no comparing with each other. A huge group
-   of near copies thus costs linear work; only its strays meet every block.
+   of near copies thus costs linear work; only its strays meet every block. Further groups in its
+   cluster are set apart by the triangle inequality, and get hubs of their own.
 
 A text's set is its distinct runs of words, with A-Z lowered. A text with too few words is one
 shingle. A null or blank text has an empty set, which links with nothing.
@@ -25,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laketier.functions.shapes import stacked
 from laketier.llm.arrays import mix, offsets_of, sums
 from laketier.llm.frames import (
     ROW_KEY,
@@ -37,7 +39,7 @@ from laketier.llm.frames import (
     stored,
     unpacked,
 )
-from laketier.llm.shingles import Segments, ShingleSets, Similarity, linked, placements
+from laketier.llm.shingles import Segments, ShingleSets, Similarity, compared, placements
 from laketier.operators.identity import component_roots
 from laketier.operators.skew import lookup
 from laketier.sources.scratch import materialize
@@ -46,6 +48,10 @@ from laketier.sources.scratch import materialize
 BLOCK_SHINGLES = 400_000
 # Verifying the members of a list up to this long costs less than indexing their neighbourhoods.
 CROWDED_LIST = 4
+# A cluster gets a further hub only if it shrinks to this share, which bounds the number of passes.
+SHRUNK_SHARE = 15 / 16
+# Distances are compared with this much to spare, which is far more than rounding can add up to.
+_MARGIN = 1e-9
 _SET_KEY = ["digest_low", "digest_high"]
 
 
@@ -312,23 +318,65 @@ def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
 def _verify_around_hubs(
     members: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
-    """Verdicts that span all components: blocks with their hub, then strays with every block."""
-    members = _in_blocks(members, block_shingles)
-    blocks = F.expr("IF(node = hub, sequence(0, blocks - 1), array(block))")
-    with_hubs = members.withColumn("low", F.explode(blocks)).withColumn("high", F.col("low"))
-    first = materialize(_verify_tiles(with_hubs, similarity))
+    """Verdicts that span all components.
+
+    Blocks meet their hub, and strays meet every block. Members that move on start over without the
+    others, around a hub that has not been reached yet.
+    """
+    verdicts, columns = [], members.columns
+    while True:
+        members = _in_blocks(members, block_shingles)
+        blocks = F.expr("IF(node = hub, sequence(0, blocks - 1), array(block))")
+        with_hubs = members.withColumn("low", F.explode(blocks)).withColumn("high", F.col("low"))
+        verdicts.append(materialize(_verify_tiles(with_hubs, similarity)))
+
+        split = members.where("blocks > 1")
+        spokes = split.where("node != hub").select("node", "cluster", "n_shingles")
+        spokes = materialize(spokes.join(verdicts[-1], "node"))
+        if spokes.where("NOT reaches_hub").isEmpty():
+            break
+        split = split.join(_roles(spokes, similarity, block_shingles), "node", "left")
+        verdicts.append(_verify_strays(split, similarity, block_shingles))
+        split = split.withColumn("centrality", F.expr("IF(reaches_hub, -1, centrality)"))
+        members = materialize(split.where("moves_on").select(*columns))
+        if members.isEmpty():
+            break
+    return stacked(verdicts)
 
-    strays = first.where("NOT reaches_hub").select("node", F.lit(True).alias("is_stray"))
-    split = members.where("blocks > 1").join(strays, "node", "left")
-    extra = split.where("is_stray").groupBy("cluster")
+
+@stored
+def _roles(spokes: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Whether each member that was compared with its hub ``is_stray``, ``moves_on``, or is done.
+
+    Nearly all members that reach a hub lie within some radius of it. Jaccard distance is a metric,
+    so these cannot link with a set that lies further beyond the radius than one link spans. If such
+    far sets fill more than a block, they move on, along with those reached beyond the radius.
+    """
+    share, whole = similarity.ratio
+    radius = F.expr("coalesce(approx_percentile(IF(reaches_hub, distance, NULL), 0.99), 0)")
+    radii = materialize(spokes.groupBy("cluster").agg(radius.alias("radius")))
+    spokes = lookup(spokes, radii, ["cluster"], "inner")
+    beyond, is_reached = F.expr("distance - radius"), F.col("reaches_hub")
+    is_far = ~is_reached & (beyond > 1 - share / whole + _MARGIN)
+    is_outside = is_far | (is_reached & (beyond > 0))
+
+    is_crowd = F.sum(F.when(is_far, _load(block_shingles)).otherwise(0)) > 1
+    shrinks = F.avg(is_outside.cast("int")) <= SHRUNK_SHARE
+    clusters = spokes.groupBy("cluster").agg((is_crowd & shrinks).alias("goes_on"))
+    moves_on = is_outside & F.col("goes_on")
+    roles = {"is_stray": ~is_reached & ~moves_on, "moves_on": moves_on}
+    spokes = lookup(spokes, materialize(clusters), ["cluster"], "inner").withColumns(roles)
+    return spokes.select("node", "reaches_hub", *roles)
+
+
+def _verify_strays(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Move the strays to extra blocks, numbered from -1 downwards, which meet all blocks."""
+    extra = members.where("is_stray").groupBy("cluster")
     extra = materialize(extra.agg(F.ceil(F.sum(_load(block_shingles))).alias("extra")))
-    if extra.isEmpty():
-        return first
-    # Strays move to extra blocks, numbered from -1 downwards, which meet all blocks.
     block = F.expr("IF(is_stray, -1 - pmod(xxhash64(node), extra), block)")
-    split = lookup(split, extra, ["cluster"], "inner").withColumn("block", block)
+    members = lookup(members, extra, ["cluster"], "inner").withColumn("block", block)
     others = F.expr("sequence(-extra, IF(is_stray, blocks - 1, -1))")
-    return first.unionByName(_verify_tiles(_tiles(split, others), similarity))
+    return _verify_tiles(_tiles(members, others), similarity)
 
 
 @stored
@@ -348,21 +396,24 @@ def _tiles(members: DataFrame, others: Column) -> DataFrame:
 
 
 def _verify_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and member: the smallest node it reaches there, and the rows it links with."""
+    """Per tile and member: the smallest node it reaches there, and the rows it links with.
+
+    In a tile that has the hub, also whether it ``reaches_hub``, and its ``distance`` from it.
+    """
 
     def verify(tile: pa.RecordBatch) -> Columns:
         tile = tile.sort_by("node")
         nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
-        links = linked(pc.ascii_lower(tile["text"]), similarity)
-        parents = nodes[_first_reachable(links)]
-        reaches_hub = np.isin(parents, parents[nodes == tile["hub"][0].as_py()])
+        links, distances = compared(pc.ascii_lower(tile["text"]), similarity)
+        parents, is_hub = nodes[_first_reachable(links)], nodes == tile["hub"][0].as_py()
+        to_hub = np.isin(parents, parents[is_hub]), distances[is_hub].sum(axis=0)
         if tile["low"][0] != tile["high"][0]:
             links &= blocks[:, None] != blocks
-        return [nodes, parents, reaches_hub, links @ tile["copies"].to_numpy()]
+        return [nodes, parents, links @ tile["copies"].to_numpy(), *to_hub]
 
     keys = ["cluster", "low", "high"]
     tiles = tiles.select(*keys, "block", "hub", "node", "copies", "text")
-    ddl = "node long, parent long, reaches_hub boolean, reached long"
+    ddl = "node long, parent long, reached long, reaches_hub boolean, distance double"
     return map_groups(tiles, keys, verify, ddl)
 
 

@@ -91,8 +91,8 @@ def placements(sizes: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, .
     return text, band, width, needed
 
 
-def linked(texts: pa.Array, similarity: Similarity) -> np.ndarray:
-    """Which of a bounded block of texts link, judged by their words and not by hashes."""
+def compared(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a bounded block of texts link, and their Jaccard distances; by words, not hashes."""
     words = Words(texts)
     width = similarity.shingle_words
     padded, firsts, counts = _shingle_layout(words.vocabulary()[1] + 1, words, width)
@@ -113,7 +113,8 @@ def linked(texts: pa.Array, similarity: Similarity) -> np.ndarray:
         overlaps += (slab @ slab.T).astype(np.int64)
     np.fill_diagonal(overlaps, sizes)
     share, whole = similarity.ratio
-    return whole * overlaps >= share * (sizes[:, None] + sizes - overlaps)
+    unions = sizes[:, None] + sizes - overlaps
+    return whole * overlaps >= share * unions, 1 - overlaps / unions
 
 
 def _shingle_layout(values: np.ndarray, words: Words, width: int) -> tuple[np.ndarray, ...]:

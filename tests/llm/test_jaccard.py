@@ -72,14 +72,21 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
     assert tuples(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
-def test_a_large_group_of_near_copies_is_verified_in_small_blocks_once(spark, monkeypatch):
-    random, tile_sizes, verify = Random(2), [], jaccard._verify_tiles
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """Fills with the number of sets in each tile that is verified."""
+    sizes, verify = [], jaccard._verify_tiles
 
     def measured(tiles, similarity):
-        tile_sizes.extend(size for *_, size in tiles.groupBy("low", "high").count().collect())
+        sizes.extend(size for *_, size in tiles.groupBy("low", "high").count().collect())
         return verify(tiles, similarity)
 
     monkeypatch.setattr(jaccard, "_verify_tiles", measured)
+    return sizes
+
+
+def test_a_large_group_of_near_copies_is_verified_in_small_blocks_once(spark, tile_sizes):
+    random = Random(2)
     original = prose(random, 200)
     copies = [f"{original} copy{number}" for number in range(600)]
     others = [f"{original[:200]} {prose(random, 150)}" for _ in range(300)]
@@ -89,6 +96,21 @@ def test_a_large_group_of_near_copies_is_verified_in_small_blocks_once(spark, mo
     assert max(tile_sizes) < 60 and sum(tile_sizes) < 650
 
 
+def test_large_groups_along_one_chain_of_edits_are_not_compared_with_each_other(spark, tile_sizes):
+    random = Random(4)
+    chain = [prose(random, 200)]
+    for _ in range(16):
+        chain.append(edited(random, chain[-1], 3))
+    copies = [f"{original} copy{number}" for original in chain[::8] for number in range(200)]
+    rows = list(enumerate(copies + chain))
+    found = jaccard_components(documents(spark, rows), block_shingles=6_000)
+
+    expected = [row[:3] for row in brute_force(rows, Similarity())]
+    assert tuples(found, "doc_id", "n_shingles", "component_id") == expected
+    assert {component for *_, component in expected} == {0}
+    assert sum(tile_sizes) < 5 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark, either_size):
     text = prose(Random(3), 80)
     rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (8, None), (9, "")]
