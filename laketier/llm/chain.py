@@ -6,6 +6,8 @@ import numpy as np
 
 # Keeps every path possible, so that no message can vanish.
 _LEAST_LOG_POTENTIAL = -200.0
+# From this many labels on, a matrix product per position costs more than the calls that it saves.
+MANY_LABELS = 24
 
 
 def forward_backward(
@@ -19,8 +21,9 @@ def forward_backward(
     relative = emissions - emissions.max(axis=1, keepdims=True)
     potentials = np.exp(np.maximum(relative, _LEAST_LOG_POTENTIAL), dtype=np.float64)
     moves = np.exp(transitions - transitions.max(), dtype=np.float64)
-    forward = _messages(potentials, moves, is_first) * potentials
-    backward = _messages(potentials[::-1], moves.T, np.roll(is_first, -1)[::-1])[::-1]
+    messages = _messages_in_lanes if len(moves) < MANY_LABELS else _messages_by_sequence
+    forward = messages(potentials, moves, is_first) * potentials
+    backward = messages(potentials[::-1], moves.T, np.roll(is_first, -1)[::-1])[::-1]
     marginals = forward * backward
     marginals /= marginals.sum(axis=1, keepdims=True)
 
@@ -29,9 +32,28 @@ def forward_backward(
     return marginals, moves * (before.T * weights @ after)
 
 
-def _messages(potentials: np.ndarray, moves: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+def _messages_by_sequence(
+    potentials: np.ndarray, moves: np.ndarray, is_first: np.ndarray
+) -> np.ndarray:
     """What each position hears from all earlier ones of its sequence, up to a factor.
 
+    The sequences advance side by side, so it takes as many steps as the longest has positions.
+    """
+    heard = np.ones_like(potentials)
+    continues = np.append(~is_first[1:], False)
+    at = np.flatnonzero(is_first)
+    while len(at := at[continues[at]]):
+        message = (heard[at] * potentials[at]) @ moves
+        at += 1
+        heard[at] = message / message.sum(axis=1, keepdims=True)
+    return heard
+
+
+def _messages_in_lanes(
+    potentials: np.ndarray, moves: np.ndarray, is_first: np.ndarray
+) -> np.ndarray:
+    """The same messages in far fewer steps, at a cost that is cubic in the labels.
+
     The positions are cut into equal lanes that advance side by side, so the number of NumPy calls
     is about the root of the positions, however long a sequence is. One sweep finds each lane's
     transfer matrix, those give the message that enters each lane, and a second sweep passes it on.

@@ -6,7 +6,7 @@ forward-backward gives each word's probabilities. Labels come per document, so t
 runs of words from different documents into code-switched sequences.
 
 The model is fitted on a bounded sample and has a fixed size. Labelling shuffles nothing. Its cost
-per word grows with the cube of the number of languages, which suits up to a few dozen.
+per word grows with the square of the number of languages.
 """
 
 from dataclasses import dataclass
@@ -27,6 +27,8 @@ NGRAM_WIDTHS = (1, 2, 3)
 # Affix lengths count the mark at the word's end.
 AFFIX_WIDTHS = (4, 5)
 _LETTER = r"\p{L}"
+# A word takes several numbers per language, so a slice of text gets this divided by the languages.
+_SLICE_BUDGET = 2**23
 
 # For each kind of feature: its buckets for all words end to end, and how many each word has.
 Features = list[tuple[np.ndarray, np.ndarray]]
@@ -140,7 +142,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     spans = "array<struct<first_word: long, n_words: long, lang: string>>"
     ddl = f"lang_pred string, score double, lang_spans {spans}"
-    found = model_function(docs.sparkSession, model.label, ddl, slice_bytes=2**21)("text")
+    slice_bytes = _SLICE_BUDGET // max(len(model.languages), 4)
+    found = model_function(docs.sparkSession, model.label, ddl, slice_bytes)("text")
     results = {name: found[name] for name in ("lang_pred", "score", "lang_spans")}
     return on_all_cores(docs).withColumns(results)
 

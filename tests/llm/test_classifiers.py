@@ -58,7 +58,9 @@ def test_a_training_sample_is_bounded_in_rows_and_bytes(spark):
     assert drawn == [(False, 25)] * 2 + [(True, 10)] * 5
 
 
-def test_forward_backward_sums_over_all_paths():
+@pytest.mark.parametrize("many_labels", [3, 4], ids=["by sequence", "in lanes"])
+def test_forward_backward_sums_over_all_paths(monkeypatch, many_labels):
+    monkeypatch.setattr("laketier.llm.chain.MANY_LABELS", many_labels)
     random, lengths = np.random.default_rng(1), [1, 7, 2, 6, 1, 5]
     emissions, transitions = random.normal(size=(sum(lengths), 3)), random.normal(size=(3, 3))
     marginals, moves = np.zeros_like(emissions), np.zeros_like(transitions)
