@@ -7,18 +7,19 @@ source minimizes a convex dual, whose gradient is the tokens that the source is
 documents move most: they are the first to be repeated, and the first to go.
 
 Rows need ``doc_id``, ``source`` and ``size``. A null source is a source like any other. Only sums
-per source and size are shuffled, so the size of a source does not matter to any task.
+per source and size are shuffled, so no task has to hold a whole source, or all sources.
 """
 
 from collections.abc import Sequence
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketier.llm.frames import stored, unpacked
 from laketier.llm.words import WORD
 from laketier.operators.skew import lookup
+from laketier.operators.timeline import Timeline
 from laketier.sources.scratch import materialize
 
 # Newton's method stops this near a target, relatively. Rounding makes up the rest.
@@ -43,9 +44,9 @@ def size_histogram(docs: DataFrame) -> DataFrame:
 
 def cyclic_weights(histogram: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per source that repeats ``cycle`` over the sources by code point, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(map(float, cycle)))[place % len(cycle)]
-    return histogram.select("source").distinct().withColumn("weight", weight)
+    sources = _in_order(histogram.select("source").distinct(), "is_null", "source")
+    weight = F.lit(list(map(float, cycle)))[F.col("place") % len(cycle)]
+    return sources.sum_before("place", F.lit(1)).rows().select("source", weight.alias("weight"))
 
 
 def source_targets(
@@ -61,18 +62,18 @@ def source_targets(
     sources = lookup(sizes, weights, ["source"], nulls_match=True)
     weight = F.greatest("weight", F.lit(0.0))
     limit = F.when(weight > 0, F.col("source_size") * float(max_copies)).otherwise(0.0)
+    bounds = {"weight": weight, "limit": limit, "brim": F.try_divide(limit, weight)}
+    sources = materialize(sources.withColumns(bounds))
+    tokens, all_weight = map(F.lit, sources.agg(F.sum("source_size"), F.sum("weight")).first())
 
     # Sources fill up in this order. Taking any number of the first as full gives a level of tokens
     # per weight that is too low, except for the true number, so the highest level is the right one.
-    filling = Window.orderBy(F.try_divide(limit, weight), "source")
-    full = F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - limit
-    emptying = Window.orderBy(F.try_divide(limit, weight).desc(), F.desc("source"))
-    open_weight = F.sum(weight).over(emptying.rowsBetween(Window.unboundedPreceding, 0))
-    everything = Window.partitionBy()
-    level = F.try_divide(F.sum("source_size").over(everything) * budget - full, open_weight)
-    target = F.least(limit, weight * F.max("level").over(everything))
-    sources = sources.withColumn("level", level)
-    return sources.select("source", "source_size", target.alias("target"))
+    filling = _in_order(sources, "brim", "source")
+    filling = filling.sum_before("full", "limit").sum_before("full_weight", "weight").rows()
+    open_weight = F.greatest(all_weight - F.col("full_weight"), "weight")
+    levels = F.try_divide(tokens * budget - F.col("full"), open_weight)
+    level = filling.agg(F.max(F.when(weight > 0, levels))).first()[0] or 0.0
+    return sources.select("source", "source_size", F.least("limit", weight * level).alias("target"))
 
 
 def plan_copies(
@@ -98,6 +99,12 @@ def repeat_copies(planned: DataFrame) -> DataFrame:
     return planned.where("copies > 0").withColumn("copy_no", numbers)
 
 
+def _in_order(sources: DataFrame, *order: str) -> Timeline:
+    """All sources as one timeline, which is cut over several tasks if they are many."""
+    marked = sources.withColumns({"all": F.lit(0), "is_null": F.isnull("source")})
+    return Timeline.of(marked, ["all"], order)
+
+
 def _with_cells(docs: DataFrame) -> DataFrame:
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
     size_class = F.floor(F.log2(size + 1) * _CLASSES_PER_DOUBLING)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laketier.llm import mixing
-from tests.support import frame, plan_of, tuples
+from tests.support import frame, fullest_task, plan_of, tuples
 
 SIZED = "doc_id long, source string, size long"
 
@@ -26,6 +26,17 @@ def test_what_full_sources_cannot_take_is_shared_by_weight(spark):
     assert tuples(targets) == [(None, 200, 400), ("B", 10, 20), ("a", 50, 100), ("é", 140, 80)]
 
 
+def test_a_great_many_sources_are_not_weighed_in_one_task(spark, as_if_large):
+    names = [f"{number:03}" for number in range(899)] + [None]
+    histogram = mixing.size_histogram(frame(spark, SIZED, [(1, name, 12) for name in names]))
+    weights = mixing.cyclic_weights(histogram, (5, 2, 1))
+    targets = mixing.source_targets(histogram, weights, budget=1.5)
+
+    assert fullest_task(weights.where("weight > 0")) < len(names) / 2
+    expected = dict(zip(names, [24, 20, 10] * 300, strict=True))
+    assert dict(tuples(targets, "source", "target")) == expected
+
+
 def test_rates_are_tilted_exponentially_and_copies_meet_the_targets(spark, either_size):
     random = Random(1)
     sources = ["hot", "hot", "up", "down", None]
