@@ -6,6 +6,7 @@ It takes linear time and does not recurse, whatever the nesting or the damage.
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
@@ -37,6 +38,7 @@ _MARKUP = re.compile(
     r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL,
 )
+_MAIN = re.compile(r"""\srole\s*=\s*["']?main(?![\w-])""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 
 
@@ -45,7 +47,8 @@ class Element:
 
     ``chars`` counts the text of the whole subtree, and ``own_chars`` that of the element itself.
     ``digest`` covers the names and text of the subtree. Attributes are left out, so a menu keeps
-    its digest whichever of its entries is marked as current.
+    its digest whichever of its entries is marked as current. ``heading`` is the heading that the
+    subtree's text starts with, and ``article`` the nearest such element at or above this one.
     """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
@@ -53,7 +56,11 @@ class Element:
         self.block = self if parent is None or tag in BLOCKS else parent.block
         self.children: list[Element | str] = []
         self.chars = self.own_chars = self.link_chars = self.links = self.digest = 0
-        self.holds_title = tag in ("h1", "main")
+        self.article = self if tag == "article" else parent and parent.article
+        self.heading = self if tag in HEADINGS else None
+        self.is_code = tag == "span" and (parent.is_code or parent.tag in ("code", "pre"))
+        self.is_main = tag == "main" or ("main" in attributes and bool(_MAIN.search(attributes)))
+        self.holds_title = tag == "h1" or self.is_main
         self.is_deleted = False
 
     @property
@@ -61,6 +68,11 @@ class Element:
         """The characters of the subtree that are not in links."""
         return self.chars - self.link_chars
 
+    @cached_property
+    def wording(self) -> str:
+        """The ``text`` as it was when first asked for."""
+        return self.text()
+
     def kept(self) -> Iterator["Element"]:
         """This element and those below it in page order. One deleted meanwhile is not entered."""
         pending = [self]
@@ -93,6 +105,8 @@ class Element:
                     self.own_chars += len(text)
                     parts.append(text)
             elif child.chars:
+                if not (self.chars or self.heading):
+                    self.heading = child.heading
                 self.chars += child.chars
                 self.link_chars += child.link_chars
                 self.links += child.links

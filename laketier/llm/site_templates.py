@@ -19,25 +19,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from laketier.llm.frames import Columns, on_all_cores, stored, text_function, unpacked
-from laketier.llm.html_tree import CONTAINERS, PROSE, Element, parse
+from laketier.llm.furniture import is_link_list, without_furniture
+from laketier.llm.html_tree import CONTAINERS, LISTS, PROSE, Element, parse
 from laketier.operators.skew import lookup
 from laketier.sources.scratch import materialize
 
-# Elements that are never part of an article.
-FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg template".split())
-# Words in a class, id or role that mark an element as something other than the article.
-FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement adverts alertdialog banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog footer masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# Names such as "has-comments" say what an element has, not what it is.
-_QUALIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
-_NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z][a-z0-9]*")
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none""", re.IGNORECASE)
-
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -107,18 +93,12 @@ def _outlines(htmls: pa.Array) -> Columns:
     for root in map(parse, htmls.to_pylist()):
         blocks = (element for element in root.kept() if element.block is element and element.chars)
         subtrees.append(sorted({block.digest for block in blocks}))
-        articles.append(xxh3_64_intdigest(_without_furniture(root).text().encode()) >> 1)
+        articles.append(xxh3_64_intdigest(without_furniture(root).text().encode()) >> 1)
     return [articles, subtrees]
 
 
-def _without_furniture(root: Element) -> Element:
-    for element in root.kept():
-        element.is_deleted = _is_furniture(element, root)
-    return root
-
-
 def _main_text(root: Element, template: Mapping[int, float], prose_share: float) -> str:
-    parts = _article(_without_furniture(root), template)
+    parts = _article(without_furniture(root), template)
     size = sum(part.chars for part in parts)
     below = (element for part in parts for element in part.kept() if element is not part)
     blocks = [one for one in below if one.block is one and one.chars and not one.holds_title]
@@ -129,33 +109,13 @@ def _main_text(root: Element, template: Mapping[int, float], prose_share: float)
         share, is_minor = template.get(block.digest, 0), 2 * block.chars < size
         is_box = is_minor and block.tag in CONTAINERS
         recurs = share > copied and (is_box or share >= prose_share)
-        block.is_deleted = recurs or (is_minor and _is_link_list(block))
+        block.is_deleted = recurs or (is_minor and is_link_list(block))
     return " ".join(filter(None, (part.text() for part in parts)))
 
 
-def _is_furniture(element: Element, root: Element) -> bool:
-    """Whether markup says so. A wrapper of the title and most of the page is none, by any name."""
-    if element.holds_title and 2 * element.plain_chars > root.plain_chars:
-        return False
-    names = " ".join(_NAMES.findall(element.attributes)) if element.attributes else ""
-    words = {word.lower() for word in _NAME_WORDS.findall(_QUALIFIER.sub("", names))}
-    if element.tag == "header" or "header" in words:
-        heads_article = element.parent.block.tag in ("article", "main")
-        return not (heads_article or words & {"article", "entry", "post", "story"})
-    if element.tag in ("html", "body", "main"):
-        return False
-    is_hidden = bool(element.attributes and _HIDDEN.search(element.attributes))
-    return element.tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS) or is_hidden
-
-
-def _is_link_list(element: Element) -> bool:
-    is_mostly_links = element.links > 1 and element.link_chars > 2 * element.plain_chars
-    return is_mostly_links and element.tag not in PROSE
-
-
 def _article(root: Element, template: Collection[int]) -> list[Element]:
     """The elements that make up the article, in page order."""
-    scope = next((element for element in root.kept() if element.tag == "main"), root)
+    scope = next((element for element in root.kept() if element.is_main), root)
     elements = [element for element in scope.kept() if element.chars]
     titles = [element for element in elements if element.tag == "h1"]
     title = min(titles, key=lambda heading: heading.digest in template, default=None)
@@ -172,7 +132,7 @@ def _article(root: Element, template: Collection[int]) -> list[Element]:
         # An article can be spread over like containers, with headings or a lead between them.
         alike = {one for one in scores if _kind(one) == _kind(best)}
         beside = (one for one in elements if one.parent is best.parent)
-        related = (one for one in beside if one in alike or one.tag in PROSE)
+        related = (one for one in beside if one in alike or _is_content(one))
         parts = {best, *(one for one in related if one.digest not in template)}
     else:
         return [title] if title else []
@@ -182,6 +142,13 @@ def _article(root: Element, template: Collection[int]) -> list[Element]:
     return [element for element in elements if element in parts]
 
 
+def _is_content(element: Element) -> bool:
+    """Whether it is a paragraph or the like, or a list that is not made of links."""
+    if element.tag in LISTS:
+        return element.plain_chars > element.link_chars
+    return element.tag in PROSE and element.tag != "td"
+
+
 def _kind(element: Element) -> tuple[str, str]:
     return element.tag, re.sub(r"\d+", "", element.attributes)
 
@@ -198,7 +165,8 @@ def _prose_scores(
     scores: Counter[Element] = Counter()
     before_title = 0
     for element in elements:
-        is_home = element.tag in CONTAINERS or element.parent not in homes
+        is_column = element.tag == "td" and element.holds_title
+        is_home = element.tag in CONTAINERS or is_column or element.parent not in homes
         home = homes[element] = element if is_home else homes[element.parent]
         if element is title:
             before_title = len(scores) - (home in scores)

@@ -86,6 +86,47 @@ def test_a_single_page_is_judged_by_its_markup(spark, layout):
     assert extracted(spark, [("http://a.example", page)]) == [f"T {first} {second}"]
 
 
+def test_parts_of_an_article_stay_although_they_are_named_like_furniture(spark):
+    parts = [
+        "<pre><code>Related <span class='token comment'>work</span></code></pre>",
+        "<h2 id=related-work>Related work</h2>",
+        "<section id=related_work><h2>Related work</h2></section>",
+        "<section><header><h2>Related</h2></header>work</section>",
+        "<table><tr class=header><th>Related<tr><td>work</table>",
+        "<div aria-label='Social history'>Related work</div>",
+    ]
+    pages = [(None, f"<article><h1>T</h1><p>Lead</p>{part}</article>") for part in parts]
+    assert extracted(spark, pages) == ["T Lead Related work"] * len(parts)
+
+
+def test_comments_and_notices_go_wherever_they_stand_and_however_long_they_are(spark):
+    body, other = prose(Random(4), 30), prose(Random(5), 400)
+    boxes = [
+        "<section class=x><h3>3 Comments</h3><div><p>{}</div></section>",
+        "<div><h2>Kommentare (4)</h2><p>{}</div>",
+        "<ol class=commentlist><li><p>{}</ol>",
+        "<div role=alert>{}</div>",
+        "<div aria-label=Advertisement>{}</div>",
+    ]
+    layouts = [f"<div><h1>T</h1><p>{body}</div>{box}" for box in boxes]
+    boxes.append("<section><article><p>{}</article></section>")
+    layouts += [f"<article><h1>T</h1><p>{body}</p>{box}</article>" for box in boxes]
+    texts = extracted(spark, [(None, layout.format(other)) for layout in layouts])
+    assert texts == [f"T {body}"] * len(layouts)
+
+
+def test_an_article_without_its_element_is_found_whole(spark):
+    layouts = [
+        "<header>Site</header><div class=post><header><h1>T</h1></header><p>one<p>two</div>",
+        "<div><h1>Site</h1><p>A long motto</div><div role=main><h2>T</h2><p>one<p>two</div>",
+        "<div><h1>T</h1><section><p>one</section><ul><li>two</ul><ul><li><a>Home</a></ul></div>",
+        "<table><tr><td><a>Home</a> <a>News</a><td><h1>T</h1><p>one<p>two</table>",
+    ]
+    lead = prose(Random(6), 30)
+    pages = [(None, layout.replace("one", lead)) for layout in layouts]
+    assert extracted(spark, pages) == [f"T {lead} two"] * len(layouts)
+
+
 def test_pages_without_an_article_are_empty(spark):
     pages = [(None, None), ("", ""), ("http://a.example", "<nav><a>Home</a></nav>"), ("?", "bare")]
     assert extracted(spark, pages) == ["", "", "", "bare"]
