@@ -12,6 +12,7 @@ NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "CC0-1.0": ["CC0 1.0", "the Creative Commons CC0 1.0 Universal"],
     "EPL-2.0": ["the Eclipse Public License 2.0"],
+    "GFDL-1.2": ["the GNU Free Documentation License, Version 1.2"],
     "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
@@ -65,6 +66,7 @@ NOTICES = {
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies."
     ),
+    "LGPL-2.0": _GNU.format("Library General", 2),
     "LGPL-2.1": _GNU.format("Lesser General", 2.1),
     "LGPL-3.0": _GNU.format("Lesser General", 3),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
@@ -75,20 +77,33 @@ NOTICES = {
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
         "persons to whom the Software is furnished to do so, subject to the following conditions:"
     ),
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
     ),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The title lines of full license texts, which need not contain their own notice.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+}
+
 
 def standard_templates() -> list[tuple[str, str]]:
     """All known wordings, as (license, text)."""
-    names = dict(NAMES)
+    names, templates = dict(NAMES), [*NOTICES.items(), *TITLES.items()]
     for code, conditions in CREATIVE_COMMONS.items():
         spelled_out = (f"{article} Creative Commons {conditions} 4.0" for article in ("a", "the"))
         names[f"CC-{code}-4.0"] = [f"CC {code} 4.0", *spelled_out]
-    templates = list(NOTICES.items())
     for identifier, aliases in names.items():
         templates.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         templates.append((identifier, f"under the terms of {aliases[0]}"))

@@ -38,7 +38,7 @@ MIN_COVERAGE = 0.85
 # Words that change what a license allows, or which one is meant. Version numbers do too.
 NEGATIONS = {"no", "non", "not", "never", "neither", "nor", "without", "except"}
 DECISIVE_WORDS = NEGATIONS | set(
-    "affero lesser only nc nd sa commercial noncommercial noderivatives sharealike".split()
+    "affero lesser library only nc nd sa commercial noncommercial noderivatives sharealike".split()
 )
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")

@@ -35,6 +35,12 @@ def test_differences_in_wording_are_reported_and_decisive_ones_are_not_confirmed
     assert findings[2]["added"] == ["4"]
 
 
+def test_the_library_license_does_not_pass_for_the_general_one(spark):
+    notice = NOTICES["GPL-2.0"].replace("GNU General", "GNU Library General")
+    assert scanned(spark, [notice])[0]["licenses"] == ["LGPL-2.0"]
+    assert not scanned(spark, [notice], templates=[("GPL-2.0", NOTICES["GPL-2.0"])])[0]["licenses"]
+
+
 def test_all_statements_of_a_long_text_are_found_at_their_places(spark):
     filler = "a license to fish. " * 700
     text = f"é{filler}All Rights Reserved. Also under CC BY-NC 4.0.{filler}{NOTICES['ISC']}"
