@@ -5,6 +5,9 @@ tables, and works on all that the stage before it kept. An empty table stays emp
 other than ``doc_id``, ``text``, ``source`` and ``n_chars`` pass through untouched.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from laketier.llm.quality import drop_low_quality
 from laketier.llm.queries import QUALITY_THRESHOLD, planned_mix, quality_model, read_table
 from laketier.llm.shingles import Similarity
 from laketier.llm.substrings import remove_repeats
+from laketier.session import build_session
+from laketier.sources.files import Location
 from laketier.sources.scratch import materialize
 
 
@@ -67,3 +72,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training mix of a folder's documents as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("target", help="the folder for the mix, which must not exist yet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    if Location(spark, options.target).exists():
+        parser.error(f"{options.target} exists already")
+    run(spark, options.source).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
