@@ -106,7 +106,11 @@ def test_each_stage_of_the_pipeline_catches_its_cases_and_nothing_else(spark, tm
     assert dropped == [list(range(120, 180)), [200, 201], [203], [204]]
     assert tuples(docs) == [*rows[:120], (202, own, "s1", len(own))]
 
-    copies = corpus_pipeline.run(spark, str(tmp_path)).groupBy("source").count()
+    command = [str(tmp_path), f"{tmp_path}/mix.parquet"]
+    corpus_pipeline.main(command)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(command)
+    copies = read_table(spark, str(tmp_path), "mix").groupBy("source").count()
     assert dict(tuples(copies)) == pytest.approx({"s0": 80, "s1": 67, "s2": 34}, abs=2)
 
 
