@@ -16,7 +16,14 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
 # What the errors of the Parquet and Hadoop readers say when the fault is in a file's own bytes.
-_SIGNS_OF_DAMAGE = ("not a Parquet file", "corrupted file", "can not read class", "Checksum error")
+_SIGNS_OF_DAMAGE = (
+    "not a Parquet file",
+    # The footer's length is judged before the closing magic, and in a cut file it is any number.
+    "footer is too large",
+    "corrupted file",
+    "can not read class",
+    "Checksum error",
+)
 
 
 class UnreadableFile(Exception):

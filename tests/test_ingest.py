@@ -201,3 +201,17 @@ def test_bad_files_are_set_aside_once_on_a_store_that_only_spark_reaches(spark,
     assert tuples(table.read(), "id") == [(0,)]
     reported = "substring_index(source_file, '/', -1)", "error LIKE '%not a Parquet file%'"
     assert tuples(side.read(), *reported) == [("cut-0", True), ("junk", True)]
+
+
+def test_a_cut_file_is_set_aside_whatever_its_last_bytes_are(spark, tmp_path, landing, table):
+    side = Table(spark, f"{tmp_path}/unreadable")
+    land_record(landing / "sound", "parquet", id="1")
+    # Made up for the test: endings that read as a footer of no bytes, of 2 GB and of 4 GB.
+    for byte in (0x00, 0x7F, 0xFF):
+        start = (landing / "sound").read_bytes()[:40]
+        (landing / f"cut-{byte:02x}").write_bytes(start + bytes([byte]) * 8)
+    intake = Intake.from_folder(spark, str(landing), "parquet", SCHEMA)
+    intake.drain(table.append, f"{tmp_path}/checkpoint", side)
+    assert tuples(table.read(), "id") == [(1,)]
+    names = tuples(side.read(), "substring_index(source_file, '/', -1)")
+    assert names == [("cut-00",), ("cut-7f",), ("cut-ff",)]
