@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from laketier.operators.file_listing import RETENTION, FileSizes
 from laketier.session import side_by_side
-from laketier.sources.sized import in_key_ranges
+from laketier.sources.sized import concatenated, in_key_ranges
 from laketier.sources.table import Table
 
 # The caller's way of removing a file or folder that no retained version needs.
@@ -23,7 +23,6 @@ FILES_PER_REWRITE = 10_000
 # Files are planned this full, because their size is only known once they are written.
 _FILL = 0.875
 _ATTEMPTS = 4
-_WRITTEN_ORDER = ("_metadata.file_path", "_metadata.row_index")
 
 
 class _Missized(Exception):
@@ -42,9 +41,10 @@ def small_files(table: Table, sizes: FileSizes = FileSizes()) -> DataFrame:
 def compact(table: Table, sizes: FileSizes = FileSizes(), at_least: int = 2) -> bool:
     """Rewrite the small files as few large ones if there are ``at_least`` so many; true if it did.
 
-    Rows and larger files stay as they are, and so does the order of the rows: that of the table's
-    ``sorted_by``, or else the one they were written in. Each value of a split table is counted and
-    compacted on its own, and a great many files are compacted in several rewrites.
+    Rows and larger files stay as they are. The rows are put in the order of the table's
+    ``sorted_by``; without one, files that were written one after the other are joined. Each value
+    of a split table is counted and compacted on its own, and a great many files are compacted in
+    several rewrites.
     """
     if table.version().file_count < at_least:
         return False
@@ -143,6 +143,6 @@ def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes)
     def lay_out(rows: DataFrame) -> DataFrame:
         if file_count == 1:
             return rows.coalesce(1).sortWithinPartitions(*keys) if keys else rows.coalesce(1)
-        return in_key_ranges(rows, keys or _WRITTEN_ORDER, file_count)
+        return in_key_ranges(rows, keys, file_count) if keys else concatenated(rows, file_count)
 
     table.rewrite(lay_out, files, verify=verify)

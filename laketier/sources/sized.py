@@ -1,6 +1,8 @@
 """Laying rows out in well-sized files: by groups of very different sizes, or by ranges of keys."""
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,15 @@ from laketier.sources.scratch import materialize, scratch_folder, scratch_scope
 # A trial write holds this share of the target size, counted before compression.
 _TRIAL_SHARE = 0.25
 _FIXED_WIDTH = 8
+_FILE, _ROW = "_metadata.file_path", "_metadata.row_index"
+
+
+class _Stretch(NamedTuple):
+    """The rows of a file from position ``start`` up to, but without, ``end``."""
+
+    file: str
+    start: int
+    end: int
 
 
 def write_sized(
@@ -57,6 +68,18 @@ def in_key_ranges(rows: DataFrame, keys: Sequence[str], ranges: int | None = Non
     return ranged.sortWithinPartitions(*keys)
 
 
+def concatenated(rows: DataFrame, parts: int) -> DataFrame:
+    """Rows read straight from files, in ``parts`` partitions of equal size on storage.
+
+    Each holds files that are neighbours by name, cut where a part is full. Nothing is shuffled or
+    sorted, so a task needs no memory for the rows that pass through it.
+    """
+    pieces = [_between(rows, part[0], part[-1]) for part in _equal_parts(rows, parts)]
+    # Spark fuses a union of nothing but single partitions into one; a scan of no file prevents it.
+    no_file = rows.where(F.col(_FILE) == "")
+    return reduce(DataFrame.union, [*(piece.coalesce(1) for piece in pieces), no_file])
+
+
 def folder_sizes(rows: DataFrame, group: str) -> DataFrame:
     """Per group of rows read straight from files: its rows, files, bytes and largest file."""
     files = rows.groupBy(group, "_metadata.file_path", "_metadata.file_size").count()
@@ -68,6 +91,29 @@ def folder_sizes(rows: DataFrame, group: str) -> DataFrame:
     )
 
 
+def _equal_parts(rows: DataFrame, count: int) -> list[list[_Stretch]]:
+    """The files in order of name, cut into parts as if all rows of a file had the same size."""
+    # One row per file, and Spark has listed the files in this process already.
+    files = sorted(rows.groupBy(_FILE, "_metadata.file_size").count().collect())
+    share = sum(size for _, size, _ in files) // count + 1
+    parts, offset = [[] for _ in range(count)], 0
+    for file, size, length in files:
+        for part in range(offset // share, (offset + size) // share + 1):
+            start, end = ((edge * share - offset) * length // size for edge in (part, part + 1))
+            if (start := max(start, 0)) < (end := min(end, length)):
+                parts[part].append(_Stretch(file, start, end))
+        offset += size
+    return [part for part in parts if part]
+
+
+def _between(rows: DataFrame, first: _Stretch, last: _Stretch) -> DataFrame:
+    """The rows from the start of one stretch to the end of another. No other file is opened."""
+    file, row = F.col(_FILE), F.col(_ROW)
+    is_early = (file == first.file) & (row < first.start)
+    is_late = (file == last.file) & (row >= last.end)
+    return rows.where(file.between(first.file, last.file) & ~is_early & ~is_late)
+
+
 def _compressed_sizes(
     named: DataFrame, sizes: DataFrame, draw: Column, target_bytes: int
 ) -> DataFrame:

@@ -8,10 +8,11 @@ import pytest
 from laketier.functions.clock import ManualClock
 from laketier.operators.file_listing import FileSizes, sweep_expired
 from laketier.plans.maintenance import auto_compact, compact, expire_versions
+from laketier.sources.parquet import write_parquet
 from laketier.sources.sized import folder_sizes, write_sized
 from laketier.sources.table import Batch, Table
 from laketier.streaming.handlers import BATCHES_PER_COMPACTION, compacting
-from tests.support import Crash, crash, day, frame, tuples
+from tests.support import Crash, crash, day, frame, plan_of, tuples
 
 SIZES = FileSizes(small=100_000, largest=200_000)
 
@@ -21,6 +22,19 @@ def noise(spark, rows, files):
     return spark.range(rows, numPartitions=files).selectExpr("id", "sha2(string(id), 256) AS text")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of each write to a table, oldest first."""
+    plans = []
+
+    def write(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        write_parquet(rows, *arguments, **options)
+
+    monkeypatch.setattr("laketier.sources.table.write_parquet", write)
+    return plans
+
+
 def test_compaction_merges_small_files_and_leaves_large_ones(spark, table):
     table.append(noise(spark, 2_000, files=1))
     ((large, _),) = tuples(table.files())
@@ -76,6 +90,15 @@ def test_automatic_compaction_waits_for_sixteen_small_files(spark, table):
     assert (table.files().count(), table.read().count()) == (1, 16)
 
 
+def test_files_without_an_order_are_joined_without_sort_or_shuffle(spark, table, written_plans):
+    table.append(noise(spark, 9_000, files=17))
+    assert auto_compact(table, SIZES)
+    assert "Sort" not in written_plans[-1] and "Exchange" not in written_plans[-1]
+    assert tuples(table.read()) == tuples(noise(spark, 9_000, files=1))
+    files = [file for _, file in tuples(table.read_with_files(), "id", "data_file")]
+    assert files == sorted(files) and 1 < len(set(files)) < 6
+
+
 def test_a_stream_compacts_and_sorts_its_table_now_and_then(spark, table):
     table = Table(spark, table.root.path, sorted_by=["text"])
     append = compacting(table, table.append)
