@@ -19,7 +19,7 @@ from laketier.queries.recordings import (
     read_table,
     states,
 )
-from laketier.sizing import shuffle_width
+from laketier.sizing import shuffle_width, sort_width
 from laketier.sources.scratch import scratch_folder
 from laketier.sources.sized import folder_sizes, write_sized
 from laketier.sources.table import Table
@@ -80,7 +80,7 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events after their many small files were compacted, each with the file it is now in."""
     table = Table(spark, scratch_folder(spark, "events"))
     events = read_table(spark, data_dir, "event_files")
-    table.append(events.hint("rebalance", "file_name"), apart="file_name")
+    table.append(events.hint("rebalance", sort_width(events), "file_name"), apart="file_name")
     maintenance.compact(table)
     return table.read_with_files().select(
         "row_id",
@@ -103,7 +103,7 @@ def auto_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     table, reports = Table(spark, scratch_folder(spark, "events")), []
     deliveries = periods(read_table(spark, data_dir, "event_files"), "landed_at")
     for number, events in enumerate(deliveries, start=1):
-        table.append(events.repartition(shuffle_width(spark), "file_name"), apart="file_name")
+        table.append(events.repartition(sort_width(events), "file_name"), apart="file_name")
         before = maintenance.small_files(table)
         was_compacted = maintenance.auto_compact(table)
         reports.append(

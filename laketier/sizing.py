@@ -27,6 +27,8 @@ _DEFAULTS = {
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _LEAST_TASK_BYTES = 64 * 2**10
+# Rows take many times their stored size in memory, so a task that sorts gets no more than this.
+_SORT_TASK_BYTES = 16 * 2**20
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -37,6 +39,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sort_width(rows: DataFrame) -> int:
+    """A ``shuffle_width`` that grows with the files of ``rows``, for tasks that will sort them."""
+    return max(shuffle_width(rows.sparkSession), input_bytes(rows) // _SORT_TASK_BYTES + 1)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` reads. A source of unknown size counts as huge."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()

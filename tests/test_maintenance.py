@@ -99,6 +99,16 @@ def test_files_without_an_order_are_joined_without_sort_or_shuffle(spark, table,
     assert files == sorted(files) and 1 < len(set(files)) < 6
 
 
+def test_files_of_uneven_sizes_are_joined_into_even_ones(spark, tmp_path, written_plans):
+    table = Table(spark, f"{tmp_path}/a table")
+    rows = noise(spark, 9_000, files=1).selectExpr("*", "concat('a/', int(sqrt(id / 20))) AS name")
+    table.append(rows, apart="name")
+    assert compact(table, SIZES)
+    assert "Sort" not in written_plans[-1]
+    assert all(SIZES.small <= size <= SIZES.largest for _, size in tuples(table.files()))
+    assert tuples(table.read()) == tuples(rows)
+
+
 def test_a_stream_compacts_and_sorts_its_table_now_and_then(spark, table):
     table = Table(spark, table.root.path, sorted_by=["text"])
     append = compacting(table, table.append)
