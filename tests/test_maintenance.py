@@ -109,6 +109,14 @@ def test_files_of_uneven_sizes_are_joined_into_even_ones(spark, tmp_path, writte
     assert tuples(table.read()) == tuples(rows)
 
 
+def test_nearly_large_files_are_cut_to_fill_the_new_ones(spark, table, written_plans):
+    table.replace(noise(spark, 14_000, files=10))
+    assert compact(table, SIZES)
+    assert "Exchange" not in written_plans[-1]
+    assert all(SIZES.small <= size <= SIZES.largest for _, size in tuples(table.files()))
+    assert tuples(table.read(2)) == tuples(table.read(1))
+
+
 def test_a_stream_compacts_and_sorts_its_table_now_and_then(spark, table):
     table = Table(spark, table.root.path, sorted_by=["text"])
     append = compacting(table, table.append)
