@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from laketier.operators.file_listing import RETENTION, FileSizes
 from laketier.session import side_by_side
+from laketier.sources.scratch import materialize, scratch_scope
 from laketier.sources.sized import concatenated, in_key_ranges
 from laketier.sources.table import Table
 
@@ -23,6 +24,10 @@ FILES_PER_REWRITE = 10_000
 # Files are planned this full, because their size is only known once they are written.
 _FILL = 0.875
 _ATTEMPTS = 4
+# A full file takes gigabytes once it is decoded, so its rows are sorted by this many tasks.
+_SORTS_PER_FILE = 8
+# A rewrite takes in about this many full files at most, which keeps its plan small.
+_FULL_FILES_PER_REWRITE = 128
 
 
 class _Missized(Exception):
@@ -50,7 +55,8 @@ def compact(table: Table, sizes: FileSizes = FileSizes(), at_least: int = 2) ->
         return False
     is_split = bool(table.split_by or table.version().split_by)
     groups = _groups(small_files(table, sizes), is_split)
-    return any([_merge_files(table, files, sizes) for files in groups if len(files) >= at_least])
+    due = (part for files in groups if len(files) >= at_least for part in _portions(files, sizes))
+    return any([_merge_files(table, files, sizes) for files in due])
 
 
 def auto_compact(table: Table, sizes: FileSizes = FileSizes()) -> bool:
@@ -111,6 +117,16 @@ def _groups(files: DataFrame, is_split: bool) -> Iterator[dict[str, int]]:
         listing = listing.where(F.struct("split", "file_path") > last)
 
 
+def _portions(files: dict[str, int], sizes: FileSizes) -> list[dict[str, int]]:
+    """The files in even portions of neighbours, as few as ``_FULL_FILES_PER_REWRITE`` allows."""
+    total, offset = sum(files.values()) + 1, 0
+    portions = [{} for _ in range(math.ceil(total / (sizes.largest * _FULL_FILES_PER_REWRITE)))]
+    for path, size in files.items():
+        portions[offset * len(portions) // total][path] = size
+        offset += size
+    return portions
+
+
 def _merge_files(table: Table, files: dict[str, int], sizes: FileSizes) -> bool:
     """Compression changes when files are merged, so a rewrite that misses ``sizes`` is repeated."""
     file_count = _files_for(sum(files.values()), sizes)
@@ -118,7 +134,7 @@ def _merge_files(table: Table, files: dict[str, int], sizes: FileSizes) -> bool:
         if file_count >= len(files):
             return False
         try:
-            _rewrite(table, list(files), file_count, sizes)
+            _rewrite(table, files, file_count, sizes)
             return True
         except _Missized as refusal:
             file_count = refusal.file_count
@@ -129,7 +145,7 @@ def _files_for(total_bytes: int, sizes: FileSizes) -> int:
     return max(1, math.ceil(total_bytes / (sizes.largest * _FILL)))
 
 
-def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes) -> None:
+def _rewrite(table: Table, files: dict[str, int], file_count: int, sizes: FileSizes) -> None:
     version = table.version()
     keys = [key for key in table.sorted_by or version.sorted_by if key in version.schema.names]
 
@@ -141,8 +157,13 @@ def _rewrite(table: Table, files: list[str], file_count: int, sizes: FileSizes)
             raise _Missized(_files_for(sum(written), sizes))
 
     def lay_out(rows: DataFrame) -> DataFrame:
-        if file_count == 1:
-            return rows.coalesce(1).sortWithinPartitions(*keys) if keys else rows.coalesce(1)
-        return in_key_ranges(rows, keys, file_count) if keys else concatenated(rows, file_count)
-
-    table.rewrite(lay_out, files, verify=verify)
+        if not keys:
+            return rows.coalesce(1) if file_count == 1 else concatenated(rows, file_count)
+        ranges = max(file_count, math.ceil(sum(files.values()) * _SORTS_PER_FILE / sizes.largest))
+        if ranges == 1:
+            return rows.coalesce(1).sortWithinPartitions(*keys)
+        ranged = materialize(in_key_ranges(rows, keys, ranges))
+        return concatenated(ranged, file_count, in_order=True)
+
+    with scratch_scope():
+        table.rewrite(lay_out, list(files), verify=verify)

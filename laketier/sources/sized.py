@@ -68,13 +68,20 @@ def in_key_ranges(rows: DataFrame, keys: Sequence[str], ranges: int | None = Non
     return ranged.sortWithinPartitions(*keys)
 
 
-def concatenated(rows: DataFrame, parts: int) -> DataFrame:
+def concatenated(rows: DataFrame, parts: int, in_order: bool = False) -> DataFrame:
     """Rows read straight from files, in ``parts`` partitions of equal size on storage.
 
     Each holds files that are neighbours by name, cut where a part is full. Nothing is shuffled or
-    sorted, so a task needs no memory for the rows that pass through it.
+    sorted, so a task needs no memory for the rows that pass through it. With ``in_order`` it also
+    reads its files in order of name, which takes a scan for each.
     """
-    pieces = [_between(rows, part[0], part[-1]) for part in _equal_parts(rows, parts)]
+
+    def read(part: list[_Stretch]) -> DataFrame:
+        if in_order:
+            return reduce(DataFrame.union, (_between(rows, stretch, stretch) for stretch in part))
+        return _between(rows, part[0], part[-1])
+
+    pieces = map(read, _equal_parts(rows, parts))
     # Spark fuses a union of nothing but single partitions into one; a scan of no file prevents it.
     no_file = rows.where(F.col(_FILE) == "")
     return reduce(DataFrame.union, [*(piece.coalesce(1) for piece in pieces), no_file])

@@ -117,6 +117,16 @@ def test_nearly_large_files_are_cut_to_fill_the_new_ones(spark, table, written_p
     assert tuples(table.read(2)) == tuples(table.read(1))
 
 
+@pytest.mark.parametrize("rows", [2_000, 6_000], ids=["one file", "several files"])
+def test_no_task_sorts_a_whole_compacted_file(spark, table, written_plans, rows):
+    table = Table(spark, table.root.path, sorted_by=["text"])
+    table.append(noise(spark, rows, files=12))
+    assert compact(table, SIZES)
+    assert "Sort" not in written_plans[-1]
+    placed = tuples(table.read(), "_metadata.file_path", "_metadata.row_index", "text", "id")
+    assert [row[2:] for row in placed] == tuples(table.read(1), "text", "id")
+
+
 def test_a_stream_compacts_and_sorts_its_table_now_and_then(spark, table):
     table = Table(spark, table.root.path, sorted_by=["text"])
     append = compacting(table, table.append)
