@@ -118,7 +118,8 @@ class Timeline:
 
         segment = [*self.keys, _SEGMENT]
         across = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
-        within = Window.partitionBy(*segment).orderBy(*self.order)
+        # Only as part of the grouping does the flag keep other keys out of a later step's summary.
+        within = Window.partitionBy(*segment, _IS_HOT).orderBy(*self.order)
         outside = (
             self.frame.where(_IS_HOT)
             .groupBy(_SEGMENT, *self.keys)

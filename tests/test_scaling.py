@@ -59,6 +59,14 @@ def test_a_timeline_spreads_a_hot_key(skewed, as_if_large):
     assert fullest_task(rows.where("next IS NOT NULL")) < HOT_ROWS / 2
 
 
+def test_a_chain_of_timeline_steps_picks_hot_rows_before_it_shuffles(skewed, as_if_large):
+    timeline = Timeline.of(skewed, ["key"], ["at"]).preceding("before", "at")
+    rows = timeline.where(F.expr("at % 3 = 0 OR before IS NULL")).following("next", "at").rows()
+    filters = [line for line in plan_of(rows).splitlines() if "Filter" in line]
+    assert any("xxhash64" in line for line in filters)
+    assert not any("_is_hot" in line for line in filters)
+
+
 def test_a_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
     names = spark.range(ROWS).selectExpr("int(id) AS key", "string(id) AS name")
     joined = lookup(skewed, names, ["key"])
