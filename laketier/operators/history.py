@@ -13,11 +13,12 @@ from laketier.functions.columns import all_present, holds, overridden
 from laketier.functions.hashing import fingerprint, surrogate_key
 from laketier.functions.shapes import stacked, widened
 from laketier.operators.dedup import last_per_key
+from laketier.operators.key_filter import not_before
 from laketier.operators.merge import incoming, merge, unmatched, update_matched
 from laketier.operators.skew import lookup, sparse_lookup
 from laketier.operators.time_filter import covering
 from laketier.operators.timeline import Timeline
-from laketier.sizing import dwarfs, is_small
+from laketier.sizing import dwarfs, fits_broadcast, is_small
 from laketier.sources.scratch import settle
 
 # The batch whose arrival ended a version; null if something else ended it.
@@ -242,17 +243,26 @@ def splice_changes(
     dimension: Dimension,
     order: Sequence[str],
     tracked: Sequence[str],
+    reached: DataFrame | None = None,
 ) -> DataFrame:
     """Bring a ``history_of_changes`` up to date with a log that has grown, late rows included.
 
     A late row can fall between rows that were folded into one version, so each key's history is
     rebuilt from its ``earliest_times`` onwards. The version in force just before that point
-    stands in for all earlier rows of the log.
+    stands in for all earlier rows of the log. A caller who has the versions ``reached_by`` those
+    times at hand passes them as ``reached``, which saves a join with the history.
     """
-    stored = sparse_lookup(history, since, dimension.keys)
+    keys = dimension.keys
+    stored = sparse_lookup(history, since, keys)
     is_reached, is_replayed = holds(_is_reached(dimension)), F.col(order[0]) >= F.col("_since")
-    anchors = stored.where(is_reached & ~is_replayed).select(*log.columns)
-    tail = sparse_lookup(log, since, dimension.keys, "inner").where(is_replayed).drop("_since")
+    reached = stored.where(is_reached) if reached is None else reached
+    anchors = reached.where(~is_replayed).select(*log.columns)
+    is_shuffled = not is_small(log) and not fits_broadcast(since)
+    if is_shuffled and log.select(*keys).dtypes == since.select(*keys).dtypes:
+        tail = lookup(not_before(log, order[0], since, "_since", keys), since, keys, "inner")
+    else:
+        tail = sparse_lookup(log, since, keys, "inner")
+    tail = tail.where(is_replayed).drop("_since")
     rebuilt = history_of_changes(settle(anchors.unionByName(tail)), dimension, order, tracked)
     return stored.where(~is_reached).drop("_since").unionByName(rebuilt)
 

@@ -29,6 +29,20 @@ def sift(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     return tested.where(may_match).drop("_bits"), tested.where(~may_match).drop("_bits")
 
 
+def not_before(
+    rows: DataFrame, time: str, bounds: DataFrame, bound: str, keys: Sequence[str]
+) -> DataFrame:
+    """At least the rows whose ``time`` has reached their key's ``bound``, without shuffling them.
+
+    Keys that share a word share the earliest of their bounds. As for ``sift``, the keys must have
+    the same types on both sides.
+    """
+    word, _ = _word_and_bits(keys)
+    floors = bounds.groupBy(word.alias("_word")).agg(F.min(bound).alias("_floor"))
+    is_due = (word == F.col("_word")) & (F.col(time) >= F.col("_floor"))
+    return rows.join(F.broadcast(floors), is_due, "left_semi")
+
+
 def _word_and_bits(keys: Sequence[str]) -> tuple[Column, Column]:
     hashed = f"xxhash64({', '.join(map(quoted, keys))})"
     bits = (f"shiftleft(1L, int(shiftright({hashed}, {offset}) & 63))" for offset in _BIT_OFFSETS)

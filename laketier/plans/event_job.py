@@ -220,8 +220,9 @@ class EventJob:
         spec = self.spec
 
         def spliced(stored: DataFrame) -> DataFrame:
-            order = spec.event_order
-            return history.splice_changes(stored, log, since, spec.dimension, order, spec.tracked)
+            return history.splice_changes(
+                stored, log, since, spec.dimension, spec.event_order, spec.tracked, reached
+            )
 
         self.history.update(spliced, lambda _: reached, batch)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from laketier.functions.shapes import empty_rows
 from laketier.operators.dedup import first_unseen, last_per_key
 from laketier.operators.identity import resolve_entities
-from laketier.operators.key_filter import sift
+from laketier.operators.key_filter import not_before, sift
 from laketier.operators.marks import MARKS_PER_FILTER, Marks
 from laketier.operators.merge import upsert
 from laketier.operators.skew import hot_keys, lookup, salt_count
@@ -100,6 +100,16 @@ def test_the_key_filter_passes_every_key_of_the_batch_and_few_others(spark):
     assert 200_000 <= concerned.count() == 1_000_000 - others.count() < 201_000
 
 
+@pytest.mark.parametrize(("words", "most"), [(2**21, 2_300), (4, 10_000)])
+def test_the_time_filter_passes_every_row_from_its_keys_bound_on(spark, monkeypatch, words, most):
+    monkeypatch.setattr("laketier.operators.key_filter.MAX_WORDS", words)
+    log = spark.range(10_000).selectExpr("id DIV 10 AS key", "id % 10 AS at")
+    bounds = spark.range(400).selectExpr("id AS key", "id % 10 AS since")
+    passed = not_before(log, "at", bounds, "since", ["key"])
+    assert passed.where("key < 400 AND at >= key % 10").count() == 2_200
+    assert passed.count() <= most
+
+
 def test_rows_are_reduced_before_they_are_shuffled(skewed):
     _, before_shuffle = plan_of(last_per_key(skewed, ["key"], ["at"])).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
