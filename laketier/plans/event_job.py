@@ -18,6 +18,7 @@ from laketier.operators.history import Dimension
 from laketier.operators.skew import with_key_in
 from laketier.plans.history_table import HistoryTable
 from laketier.plans.maintenance import OnExpired, maintain_all
+from laketier.sources.parquet import DENSE_CODEC
 from laketier.sources.scratch import scratch_scope, settle
 from laketier.sources.table import Batch, Table
 from laketier.streaming.feed import LIVE_INTERVAL, Handler, wait_for_next_look
@@ -76,9 +77,11 @@ class EventJob:
         self.landing = landing
         self.spec = spec
         self.on_expired = on_expired
-        self.bronze = Table(spark, f"{target}/bronze", clock=clock)
-        self.silver = Table(spark, f"{target}/silver", clock=clock, sorted_by=[spec.time])
-        self.history = HistoryTable(spark, f"{target}/history", spec.dimension, clock)
+        self.bronze = Table(spark, f"{target}/bronze", clock=clock, codec=DENSE_CODEC)
+        self.silver = Table(
+            spark, f"{target}/silver", clock=clock, sorted_by=[spec.time], codec=DENSE_CODEC
+        )
+        self.history = HistoryTable(spark, f"{target}/history", spec.dimension, clock, DENSE_CODEC)
         self.summary = Table(spark, f"{target}/daily_summary", clock=clock)
         self.unreadable = Table(spark, f"{target}/unreadable", clock=clock)
         self._checkpoint = f"{target}/checkpoints/bronze"

@@ -23,9 +23,15 @@ class HistoryTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, dimension: Dimension, clock: Clock = utc_now
+        self,
+        spark: SparkSession,
+        path: str,
+        dimension: Dimension,
+        clock: Clock = utc_now,
+        codec: str | None = None,
     ):
-        super().__init__(spark, path, dimension.current, clock, [dimension.end, *dimension.keys])
+        order = [dimension.end, *dimension.keys]
+        super().__init__(spark, path, dimension.current, clock, order, codec=codec)
         self.dimension = dimension
 
     def version_every_arrival(self, versions: DataFrame, batch: Batch | None = None) -> None:

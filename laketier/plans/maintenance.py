@@ -162,7 +162,7 @@ def _rewrite(table: Table, files: dict[str, int], file_count: int, sizes: FileSi
         ranges = max(file_count, math.ceil(sum(files.values()) * _SORTS_PER_FILE / sizes.largest))
         if ranges == 1:
             return rows.coalesce(1).sortWithinPartitions(*keys)
-        ranged = materialize(in_key_ranges(rows, keys, ranges))
+        ranged = materialize(in_key_ranges(rows, keys, ranges), table.codec)
         return concatenated(ranged, file_count, in_order=True)
 
     with scratch_scope():

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 # The schema of Spark's binaryFile source.
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+# For bulky rows that are written more than once: much smaller files than by Spark's default.
+DENSE_CODEC = "zstd"
 _WRITE_OPTIONS = {
     # Codes and names fit a small dictionary. Ids, hashes and times never fit one, and with the
     # default of 1 MiB the writer spends a third of its time finding that out.
@@ -31,11 +33,17 @@ class UnreadableFile(Exception):
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: str | None = None, rows_per_file: int | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    rows_per_file: int | None = None,
+    codec: str | None = None,
 ) -> None:
-    """Write ``rows`` to a folder that does not exist yet."""
+    """Write ``rows`` to a folder that does not exist yet. The session's own codec goes first."""
     limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-    rows.write.options(**_WRITE_OPTIONS, **limit).parquet(path, partitionBy=partition_by)
+    codec = codec and rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", codec)
+    writer = rows.write.options(**_WRITE_OPTIONS, **limit)
+    writer.parquet(path, partitionBy=partition_by, compression=codec)
 
 
 def layout_reader(spark: SparkSession) -> Callable[[str], str]:

@@ -43,14 +43,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back.
 
     The copy survives lost executors, has no lineage, and tells the planner its true size.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
-    write_parquet(rows, path)
+    write_parquet(rows, path, codec=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

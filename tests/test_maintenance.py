@@ -4,15 +4,17 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 
 from laketier.functions.clock import ManualClock
 from laketier.operators.file_listing import FileSizes, sweep_expired
+from laketier.plans.event_job import EventJob
 from laketier.plans.maintenance import auto_compact, compact, expire_versions
 from laketier.sources.parquet import write_parquet
 from laketier.sources.sized import folder_sizes, write_sized
 from laketier.sources.table import Batch, Table
 from laketier.streaming.handlers import BATCHES_PER_COMPACTION, compacting
-from tests.support import Crash, crash, day, frame, plan_of, tuples
+from tests.support import Crash, crash, day, frame, plan_of, settings, tuples
 
 SIZES = FileSizes(small=100_000, largest=200_000)
 
@@ -137,6 +139,18 @@ def test_a_stream_compacts_and_sorts_its_table_now_and_then(spark, table):
     assert texts == sorted(texts)
 
 
+@pytest.mark.parametrize("chosen", [None, "gzip"])
+def test_event_layers_are_stored_densely_unless_the_session_has_a_codec(spark, tmp_path, chosen):
+    job = EventJob(spark, f"{tmp_path}/landing", str(tmp_path))
+    with settings(spark, {"spark.sql.parquet.compression.codec": chosen} if chosen else {}):
+        for table in (job.bronze, job.silver, job.history):
+            table.append(noise(spark, 10, files=2).selectExpr("*", "true AS is_current"))
+            assert compact(table)
+    footers = map(parquet.read_metadata, tmp_path.rglob("part-*.parquet"))
+    codecs = {footer.row_group(0).column(0).compression.lower() for footer in footers}
+    assert codecs == {chosen or "zstd"}
+
+
 def test_a_sized_write_splits_large_groups_and_joins_small_ones(spark, tmp_path):
     rows = noise(spark, 20_000, files=16).selectExpr("*", "IF(id % 500 = 0, 'few', 'many') AS kind")
     write_sized(rows, f"{tmp_path}/out", "kind", ["id"], SIZES.largest)
