@@ -166,4 +166,4 @@ def _rewrite(table: Table, files: dict[str, int], file_count: int, sizes: FileSi
         return concatenated(ranged, file_count, in_order=True)
 
     with scratch_scope():
-        table.rewrite(lay_out, list(files), verify=verify)
+        table.repack(lay_out, list(files), verify)

@@ -62,6 +62,22 @@ def test_compaction_keeps_split_values_apart(spark, tmp_path):
     assert rows.count() == 8_000
 
 
+def test_files_of_one_split_value_are_not_sorted_by_it(spark, table, as_if_large, monkeypatch):
+    table, partitioned_by = Table(spark, table.root.path, split_by="is_even"), []
+    table.append(noise(spark, 100, files=3).selectExpr("*", "id % 2 = 0 AS is_even"))
+
+    def write(rows, path, partition_by=None, *arguments, **options):
+        partitioned_by.append(partition_by)
+        write_parquet(rows, path, partition_by, *arguments, **options)
+
+    monkeypatch.setattr("laketier.sources.table.write_parquet", write)
+    assert compact(table)
+    assert partitioned_by == [None, None]
+    assert table.version().file_count == 2
+    in_place = "contains(data_file, concat('/split=', is_even, '/'))"
+    assert table.read_with_files().where(in_place).count() == 100
+
+
 def test_a_split_table_with_one_small_file_per_value_is_left_alone(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/table", split_by="is_even")
     table.append(noise(spark, 10, files=1).selectExpr("*", "id % 2 = 0 AS is_even"))
