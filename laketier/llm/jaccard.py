@@ -288,8 +288,7 @@ def _clusters(suspects: DataFrame, census: DataFrame, similarity: Similarity) ->
     if not crowded.isEmpty():
         neighbours = _shared_entries(_entries(crowded, similarity, depth=2), census)
         ties = ties.union(_candidates(neighbours, depth=2))
-    ties = ties.selectExpr("greatest(node, head) AS node", "least(node, head) AS parent")
-    roots = component_roots(ties.where("parent < node").distinct())
+    roots = component_roots(_spanning_links(ties))
 
     roots = roots.withColumnRenamed("parent", "cluster")
     clustered = roots.union(roots.select("cluster", "cluster").distinct())
@@ -299,6 +298,18 @@ def _clusters(suspects: DataFrame, census: DataFrame, similarity: Similarity) ->
     return suspects.join(clustered, "node").join(central, "node")
 
 
+def _spanning_links(ties: DataFrame) -> DataFrame:
+    """Links with the components of ``ties``: a node's other heads hang from its smallest.
+
+    A set among many near copies is tied to more heads the larger its group is. But nearly all of
+    them have the same smallest head, so about one link per set remains.
+    """
+    ties = ties.withColumn("low", F.min("head").over(Window.partitionBy("node")))
+    ends = ties.selectExpr("IF(head = low, node, head) AS other", "low")
+    links = ends.selectExpr("greatest(other, low) AS node", "least(other, low) AS parent")
+    return links.where("parent < node").distinct()
+
+
 def _load(block_shingles: int) -> Column:
     """The share of a block that a set takes up."""
     return F.greatest(F.col("n_shingles") / block_shingles, F.lit(0.001))

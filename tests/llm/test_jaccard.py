@@ -6,6 +6,7 @@ import pytest
 from laketier.llm import jaccard
 from laketier.llm.jaccard import drop_near_duplicates, jaccard_components
 from laketier.llm.shingles import Similarity
+from laketier.operators.identity import component_roots
 from tests.llm.corpora import documents, edited, prose, words_of
 from tests.support import ordered, tuples
 
@@ -116,3 +117,21 @@ def test_one_row_of_each_group_stays(spark, either_size):
     rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (8, None), (9, "")]
     kept = drop_near_duplicates(documents(spark, [*rows, (None, "x"), (None, "x")]))
     assert tuples(kept) == [(None, "x"), (5, text), (8, None), (9, "")]
+
+
+def test_a_group_of_near_copies_is_clustered_from_few_links_per_text(spark, monkeypatch):
+    # Made up for the test: one text with two words replaced in each copy.
+    texts = [
+        " ".join(f"own{n}" if at in (n % 200, n * 37 % 199) else f"w{at}" for at in range(200))
+        for n in range(400)
+    ]
+    link_counts = []
+
+    def counted(links):
+        link_counts.append(links.count())
+        return component_roots(links)
+
+    monkeypatch.setattr("laketier.llm.jaccard.component_roots", counted)
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    assert [row.component_id for row in jaccard_components(docs).collect()] == [0] * len(texts)
+    assert max(link_counts) < 3 * len(texts)
