@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,15 @@ from laketier.functions.columns import column_named
 from laketier.functions.text import to_folder_name
 from laketier.operators.file_listing import FileSizes
 from laketier.operators.skew import lookup
+from laketier.session import side_by_side
 from laketier.sizing import shuffle_width
 from laketier.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A trial write holds this share of the target size, counted before compression.
 _TRIAL_SHARE = 0.25
 _FIXED_WIDTH = 8
-_FILE, _ROW = "_metadata.file_path", "_metadata.row_index"
+_FILE, _SIZE, _ROW = "_metadata.file_path", "_metadata.file_size", "_metadata.row_index"
+_END_OF_FILE = 2**63 - 1
 
 
 class _Stretch(NamedTuple):
@@ -99,20 +102,33 @@ def folder_sizes(rows: DataFrame, group: str) -> DataFrame:
 
 
 def _equal_parts(rows: DataFrame, count: int) -> list[list[_Stretch]]:
-    """The files in order of name, cut into parts as if all rows of a file had the same size."""
+    """The files in order of name, cut into parts as if all rows of a file had the same size.
+
+    Only the files that are cut have their rows counted, so no task groups rows by their file.
+    """
     # One row per file, and Spark has listed the files in this process already.
-    files = sorted(rows.groupBy(_FILE, "_metadata.file_size").count().collect())
-    share = sum(size for _, size, _ in files) // count + 1
-    parts, offset = [[] for _ in range(count)], 0
-    for file, size, length in files:
+    sizes = dict(sorted(rows.where(F.col(_ROW) == 0).select(_FILE, _SIZE).collect()))
+    share = sum(sizes.values()) // count + 1
+    files = list(zip(sizes, sizes.values(), accumulate(sizes.values(), initial=0), strict=False))
+    cut = [file for file, size, offset in files if offset // share < (offset + size) // share]
+    lengths, parts = _row_counts(rows, cut), [[] for _ in range(count)]
+    for file, size, offset in files:
+        if (length := lengths.get(file)) is None:
+            parts[offset // share].append(_Stretch(file, 0, _END_OF_FILE))
+            continue
         for part in range(offset // share, (offset + size) // share + 1):
             start, end = ((edge * share - offset) * length // size for edge in (part, part + 1))
             if (start := max(start, 0)) < (end := min(end, length)):
                 parts[part].append(_Stretch(file, start, end))
-        offset += size
     return [part for part in parts if part]
 
 
+def _row_counts(rows: DataFrame, files: Sequence[str]) -> dict[str, int]:
+    """The number of rows in each of ``files``. No other file is opened."""
+    counts = (rows.where(F.col(_FILE) == file).count for file in files)
+    return dict(zip(files, side_by_side(rows.sparkSession, counts), strict=True))
+
+
 def _between(rows: DataFrame, first: _Stretch, last: _Stretch) -> DataFrame:
     """The rows from the start of one stretch to the end of another. No other file is opened."""
     file, row = F.col(_FILE), F.col(_ROW)

@@ -1,5 +1,6 @@
 """Compaction, sized writes and retention on real files, with size limits scaled down."""
 
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from laketier.operators.file_listing import FileSizes, sweep_expired
 from laketier.plans.event_job import EventJob
 from laketier.plans.maintenance import auto_compact, compact, expire_versions
 from laketier.sources.parquet import write_parquet
-from laketier.sources.sized import folder_sizes, write_sized
+from laketier.sources.sized import concatenated, folder_sizes, write_sized
 from laketier.sources.table import Batch, Table
 from laketier.streaming.handlers import BATCHES_PER_COMPACTION, compacting
 from tests.support import Crash, crash, day, frame, plan_of, settings, tuples
@@ -135,6 +136,24 @@ def test_nearly_large_files_are_cut_to_fill_the_new_ones(spark, table, written_p
     assert tuples(table.read(2)) == tuples(table.read(1))
 
 
+def test_files_are_joined_without_grouping_their_rows(spark, table, monkeypatch):
+    table.append(noise(spark, 900, files=10))
+    rows, plans = table.read(), []
+    collect = type(rows).collect
+
+    def recorded(result):
+        plans.append(plan_of(result))
+        return collect(result)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "collect", recorded)
+        joined = concatenated(rows, 3)
+    assert plans and not any("Aggregate" in plan or "Exchange" in plan for plan in plans)
+    assert tuples(joined) == tuples(rows)
+    lengths = Counter(tuples(joined, "spark_partition_id()")).values()
+    assert len(lengths) == 3 and all(290 <= length <= 310 for length in lengths)
+
+
 @pytest.mark.parametrize("rows", [2_000, 6_000], ids=["one file", "several files"])
 def test_no_task_sorts_a_whole_compacted_file(spark, table, written_plans, rows):
     table = Table(spark, table.root.path, sorted_by=["text"])
