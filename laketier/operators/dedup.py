@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketier.functions.columns import all_present, packed, quoted, text_last
+from laketier.operators.skew import hot_keys
 from laketier.operators.time_filter import covering
-from laketier.sizing import dwarfs
+from laketier.sizing import dwarfs, is_small, sort_width
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -48,6 +49,22 @@ def reduce_changes(
     return newest.unionByName(changes.where(~has_key))
 
 
+def reduce_stored_changes(
+    changes: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """``reduce_changes`` for a whole stored log, whose files are too large for a task to sort.
+
+    Rows are shuffled first, to as many tasks as the log's size needs. Only those of hot keys, which
+    would crowd one of these tasks, are reduced where they are read.
+    """
+    if is_small(changes):
+        return reduce_changes(changes, keys, order)
+    is_ordinary = all_present(keys) & ~F.xxhash64(*keys).isin(list(hot_keys(changes, keys)))
+    dealt = changes.where(is_ordinary).repartition(sort_width(changes), *keys)
+    others = reduce_changes(changes.where(~is_ordinary), keys, order)
+    return last_per_key(dealt, keys, order).unionByName(others)
+
+
 def first_unseen(
     arrivals: DataFrame, seen: DataFrame, keys: Sequence[str], order: Sequence[str], time: str
 ) -> DataFrame:

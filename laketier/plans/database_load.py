@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from laketier.functions.clock import Clock, instant, utc_now
 from laketier.functions.columns import all_present, packed
 from laketier.operators.change_feed import feed_of_replacement, feed_of_upsert
-from laketier.operators.dedup import reduce_changes
+from laketier.operators.dedup import reduce_changes, reduce_stored_changes
 from laketier.operators.file_listing import RETENTION
 from laketier.operators.marks import SOURCE_TABLE
 from laketier.operators.merge import incoming, upsert
@@ -169,8 +169,8 @@ class DatabaseLoad:
             raise ValueError("the last run has not published its changes; resume it first")
         with scratch_scope():
             offers = settle(self._offers_of_all_runs())
-            bronze = reduce_changes(offers, self._keys, ["run_no"])
-            silver = reduce_changes(offers.where("is_valid"), self._keys, ["run_no"])
+            bronze = reduce_stored_changes(offers, self._keys, ["run_no"])
+            silver = reduce_stored_changes(offers.where("is_valid"), self._keys, ["run_no"])
             for layer, rows in ((self.bronze, bronze), (self.silver, self._refined(silver))):
                 batch = None if layer.has(progress[layer]) else progress[layer]
                 if self.spec.capture_changes:
@@ -281,7 +281,7 @@ class DatabaseLoad:
 
     def _offers_of_all_runs(self) -> DataFrame:
         """The rows that bronze took from each run, stamped with the time of that run."""
-        offers = reduce_changes(self.raw.read(), [*self._keys, "run_no"], self._order)
+        offers = reduce_stored_changes(self.raw.read(), [*self._keys, "run_no"], self._order)
         if self.spec.lookback:
             # A key has at most one row per run here, so no window is crowded.
             has_key, place = all_present(self._keys), packed(self._order)

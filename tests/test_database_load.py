@@ -12,7 +12,8 @@ from laketier.plans.database_load import DatabaseLoad, LayerPaths, LoadSpec, Sta
 from laketier.queries.database_load import Kill
 from laketier.session import side_by_side
 from laketier.sources.origins import FrameSource
-from tests.support import Crash, crash, day, frame, remover, tuples
+from laketier.sources.parquet import write_parquet
+from tests.support import AS_IF_LARGE, Crash, crash, day, frame, remover, settings, tuples
 
 CHANGES = "source_table string, id int, at timestamp, amount int"
 SPEC = LoadSpec(
@@ -210,6 +211,25 @@ def test_a_rebuild_applies_new_rules_to_all_runs_and_the_next_run_continues(spar
     assert tuples(load.gold.read()) == [(2 + 4 + 16 + 32 + 64 + 256,)]
 
 
+def test_a_rebuild_sorts_raw_in_as_many_tasks_as_its_size_needs(spark, tmp_path, monkeypatch):
+    load = open_load(spark, tmp_path)
+    versions = [("a", key, day(number), number) for key in range(600) for number in (1, 2)]
+    load.extraction.run(source(spark, versions))
+    ((_, raw_bytes),) = tuples(load.raw.files())
+    tasks = []
+
+    def write(rows, *arguments, **options):
+        tasks.append(len(set(tuples(rows, "spark_partition_id()"))))
+        write_parquet(rows, *arguments, **options)
+
+    monkeypatch.setattr("laketier.sizing._SORT_TASK_BYTES", raw_bytes // 20)
+    monkeypatch.setattr("laketier.sources.scratch.write_parquet", write)
+    with settings(spark, AS_IF_LARGE):
+        load.rebuild()
+    assert tasks[0] >= 20
+    assert tuples(load.silver.read(), "id", "amount") == [(key, 2) for key in range(600)]
+
+
 def test_an_interrupted_rebuild_is_finished_and_publishes_its_changes_once(spark, tmp_path):
     spec = replace(SPEC, capture_changes=True, last_stage=Stage.SILVER)
     second = FIRST + SECOND + [("a", 7, day(3), -7)] + [("a", None, day(3), -5)] * 2

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laketier.functions.shapes import empty_rows
-from laketier.operators.dedup import first_unseen, last_per_key
+from laketier.operators.dedup import first_unseen, last_per_key, reduce_stored_changes
 from laketier.operators.identity import resolve_entities
 from laketier.operators.key_filter import not_before, sift
 from laketier.operators.marks import MARKS_PER_FILTER, Marks
@@ -115,6 +115,14 @@ def test_rows_are_reduced_before_they_are_shuffled(skewed):
     assert "WindowGroupLimit" in before_shuffle
 
 
+@pytest.mark.parametrize("key", [7, None])
+def test_a_stored_log_is_reduced_with_its_hot_and_null_keys(skewed, as_if_large, key):
+    log = skewed.replace({7: key}, subset="key").selectExpr("key % 1000 AS key", "at")
+    ordinary = [(at % 1000, at) for at in range(ROWS - 1000, ROWS, 10)]
+    hot = [(key, ROWS - 1)] if key else [(None, at) for at in range(ROWS) if at % 10]
+    assert tuples(reduce_stored_changes(log, ["key"], ["at"])) == ordered(ordinary + hot)
+
+
 def test_a_batch_under_the_broadcast_limit_does_not_shuffle_the_rows_of_its_target(spark):
     target = spark.range(10**10).selectExpr("id", "'old' AS value")
     plan = plan_of(upsert(target, frame(spark, "id bigint, value string", [(1, "new")]), ["id"]))
